@@ -4,11 +4,16 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.plans.learning import categories, customers, forecast, recommendations
-from tillwright.schema import PRODUCT
+from tillwright.plans.learning import baskets, categories, customers, forecast, recommendations
+from tillwright.schema import PRODUCT, SALE
 from tillwright.sources.store import Store
 
 
+def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The sets of products that are often bought in one visit."""
+    return baskets.frequent_product_sets(Store.open(spark, folder)[SALE.name])
+
+
 def product_category_model(spark: SparkSession, folder: str) -> DataFrame:
     """A category for every product, predicted from its name."""
     return categories.predict_categories(Store.open(spark, folder)[PRODUCT.name])
