@@ -3,10 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from tillwright import build_session
+from tests.odd_store import OddStore
+from tests.small_log import SMALL_LOG
+from tests.support import frame, write_tables
+from tillwright import Store, build_session
 from tillwright.operators.skew import MAX_GROUP_ROWS
-
-pytest.register_assert_rewrite("tests.support")
+from tillwright.plans.migration.migrate import migrate
+from tillwright.schema import WIDE_LOG
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +51,34 @@ def either_session(request):
 def sample_data():
     """The folder that holds the sample stores sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_store(sample_data):
+    return str(sample_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_store(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **OddStore(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_store(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_store", "odd_store", "empty_store"])
+def any_store(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def small_store(spark, tmp_path_factory):
+    """The small log, migrated. Tests that change it take ``small_copy``."""
+    return migrate(frame(spark, WIDE_LOG.ddl, SMALL_LOG), Store.create(spark, tmp_path_factory.mktemp("small")))
+
+
+@pytest.fixture
+def small_copy(small_store, tmp_path):
+    return small_store.copy_to(tmp_path / "copy")

@@ -4,8 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.odd_store import OddStore
-from tests.support import assert_rows, duckdb_result, tuples, write_tables
+from tests.support import assert_rows, duckdb_result, tuples
 from tillwright.plans.access import queries as access
 from tillwright.plans.access import sql as access_sql
 from tillwright.plans.audit import queries as audit
@@ -111,13 +110,9 @@ RESTATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def stores(spark, crowded, sample_data, tmp_path_factory):
+def stores(spark, crowded, sample_store, odd_store, empty_store):
     """The session and folder of each case. The odd rows take the paths that are meant for large tables."""
-    return {
-        "sample": (spark, str(sample_data / "sf0.001")),
-        "odd": (crowded, write_tables(tmp_path_factory.mktemp("odd"), **OddStore(seed=1).tables())),
-        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
-    }
+    return {"sample": (spark, sample_store), "odd": (crowded, odd_store), "empty": (spark, empty_store)}
 
 
 @pytest.fixture(scope="module")

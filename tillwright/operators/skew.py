@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,27 +14,34 @@ MAX_HOT_KEYS = 1000
 
 _DEFAULT_GROUP_ROWS = 200_000
 _SAMPLES_PER_FULL_GROUP = 100
+# Salts are dealt to tasks by hash and not in turn, so it takes many per task to load them evenly.
+_SALTS_PER_TASK = 16
 _SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest keys of a table, by their hash, and the number of tasks that the heaviest needs."""
+    """The heaviest values of some key columns: for the hash of each, the number of ``tasks`` that it fills."""
 
     keys: Sequence[str]
-    hashes: Sequence[int]
-    tasks: int
+    tasks: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.tasks)
 
     @property
     def is_complete(self) -> bool:
         """False if more keys may be hot than are listed."""
-        return len(self.hashes) < MAX_HOT_KEYS
+        return len(self.tasks) < MAX_HOT_KEYS
 
     def matches(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return F.xxhash64(*self.keys).isin(*self.tasks)
+
+    def salts(self, partitions: int) -> Column:
+        """How many ways a row's key is split: in proportion to its rows, and 1 for an ordinary key."""
+        pairs = [(key, _SALTS_PER_TASK * min(tasks, 2 * partitions)) for key, tasks in self.tasks.items()]
+        per_key = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in pairs)})")
+        return F.when(self.matches(), per_key[F.xxhash64(*self.keys)]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -46,8 +53,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / limit)
     sizes = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
     heaviest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    tasks = math.ceil(heaviest[0]["count"] / (limit * fraction)) if heaviest else 1
-    return HotKeys(keys, [row["hash"] for row in heaviest], tasks)
+    return HotKeys(keys, {key: math.ceil(sampled / (limit * fraction)) for key, sampled in heaviest})
 
 
 def lookup(
@@ -65,17 +71,15 @@ def lookup(
     the hot keys. The key columns must have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    spark = rows.sparkSession
     if can_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     sampled = rows if keys_like is None else keys_like
     hot = None if sampled.isStreaming else find_hot_keys(sampled, keys)
     if not hot:
         return rows.join(table, keys, how)
-    # Several salts per shuffle partition, because salts are dealt to partitions by hash and not in turn.
-    salts = 4 * min(hot.tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    one_salt = F.when(hot.matches(), F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.matches(), salts - 1).otherwise(0)))
+    salts = hot.salts(shuffle_partitions(rows.sparkSession))
+    one_salt = F.pmod(F.hash(*rows.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     salted = rows.withColumn(_SALT, one_salt).join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how)
     return salted.drop(_SALT)
 
@@ -93,6 +97,10 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, but no more than that of the files read.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.numbering import number_rows
-from tillwright.operators.skew import lookup
+from tillwright.operators.skew import lookup, shuffle_partitions
 from tillwright.workspace import materialize
 
 # A visit with more products than this is more likely a stuck till clock than a basket.
@@ -49,7 +49,7 @@ def _mine(lines: DataFrame, needed: int) -> DataFrame:
     n_baskets = baskets.count()
     if n_baskets < needed:
         return baskets.selectExpr("items AS productos", "0L AS n_visitas").where(F.lit(False))
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(lines.sparkSession)
     # Spark rounds the support times the baskets up; the half keeps a floating-point error from adding one.
     found = FPGrowth(minSupport=(needed - 0.5) / n_baskets, numPartitions=tasks).fit(baskets).freqItemsets
     return found.where(F.size("items") > 1).selectExpr("sort_array(items) AS productos", "freq AS n_visitas")

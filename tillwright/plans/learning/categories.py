@@ -54,8 +54,13 @@ def _evidence(words: DataFrame) -> DataFrame:
     priors = lookup(sizes, sizes.groupBy("fold").agg(F.sum("seen").alias("labelled")), "fold").selectExpr(
         "fold", "predicted", "seen / labelled AS prior"
     )
+    # A word weighs as much as the chance that two products with it share a category, which mutes pack sizes.
+    seen, word = F.col("seen").cast("double"), Window.partitionBy("fold", "word")
+    all_seen = F.sum(seen).over(word)
+    agreement = (F.sum(seen * (seen - 1)).over(word) + 1) / (all_seen * (all_seen - 1) + 2)
+    evidence = agreement * F.log1p(seen / (SMOOTHING * F.col("prior")))
     learned = lookup(counts.where(F.col("word") != ""), priors, ["fold", "predicted"]).select(
-        "fold", "word", "predicted", "prior", F.log1p(F.col("seen") / (SMOOTHING * F.col("prior"))).alias("evidence")
+        "fold", "word", "predicted", "prior", evidence.alias("evidence")
     )
     commonest = least_per_group(priors, ["fold"], [-F.col("prior"), "predicted"])
     return learned.unionByName(commonest.withColumns({"word": F.lit(""), "evidence": F.lit(0.0)}))

@@ -33,10 +33,10 @@ def customer_segments(tables: Tables, today: date, segments: int = 5) -> DataFra
     )
     customers = materialize(_registered(per_customer, tables))
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in customers.columns[1:]]
-    n_customers, *moments = customers.agg(F.count("*"), *(F.array(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
-    if n_customers == 0:
+    moments = customers.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs)).first()
+    coordinates = [(x - mean) / spread for x, (mean, spread, varies) in zip(logs, moments) if varies]
+    if not coordinates:
         return customers.withColumn("segment", F.lit(0))
-    coordinates = [(x - mean) / spread if spread > 1e-12 else F.lit(0.0) for x, (mean, spread) in zip(logs, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
     model = KMeans(k=segments, seed=0, maxIter=40, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwright.operators.numbering import index_in_partition
-from tillwright.operators.skew import lookup
+from tillwright.operators.skew import lookup, shuffle_partitions
 
 # The columns of ``read_lines`` that put lines in order: by file name, and within a file from top to bottom.
 READING_ORDER = ["archivo", "split_start", "row_in_task"]
@@ -44,5 +44,5 @@ def number_lines(lines: DataFrame, among: DataFrame) -> DataFrame:
 
 def write_lines(lines: DataFrame, order: str, path: str) -> None:
     """Write the column ``texto`` to a new folder, so that reading its files by name follows ``order``."""
-    files = min(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_ORDERED_FILES)
+    files = min(shuffle_partitions(lines.sparkSession), _MAX_ORDERED_FILES)
     lines.repartitionByRange(files, order).sortWithinPartitions(order).select("texto").write.text(path)

@@ -14,6 +14,7 @@ from tillwright.plans.migration.migrate import INCOMPLETE_ROWS, absent_rows, der
 from tillwright.schema import SALE
 from tillwright.sources.store import Store
 from tillwright.streaming.sink import into_store
+from tillwright.workspace import materialize
 
 BRANCH_VOTES = "branch_votes"
 # A stream cannot know the ids that tills will choose later, so its own come from far above theirs.
@@ -43,15 +44,24 @@ def stream_register_cities(statements: DataFrame, store: Store) -> DataStreamWri
 
 
 def _migrate_batch(store: Store, batch: DataFrame) -> Store:
-    votes = dimensions.branch_votes(batch)
+    new_rows = _first_deliveries(store, batch)
+    votes = dimensions.branch_votes(new_rows)
     if BRANCH_VOTES in store:
         votes = votes.union(store[BRANCH_VOTES]).groupBy("nombre", "ciudad_fk").agg(F.sum("votes").alias("votes"))
-    masters = absent_rows(store, derive_masters(batch, store, votes, ties_by_name=True))
-
-    # Sales arrive roughly in order of id, so this range skips most stored files.
-    lowest, highest = batch.agg(F.min("id_venta"), F.max("id_venta")).first()
-    nearby = store[SALE.name].where(F.col("id_venta").between(F.lit(lowest), F.lit(highest)))
-    sales = absent_from(nearby, dimensions.sales(batch), ["id_venta"])
+    masters = absent_rows(store, derive_masters(new_rows, store, votes, ties_by_name=True))
     return store.commit(
-        append={**masters, SALE.name: sales, INCOMPLETE_ROWS: incomplete_rows(masters)}, replace={BRANCH_VOTES: votes}
+        append={**masters, SALE.name: dimensions.sales(new_rows), INCOMPLETE_ROWS: incomplete_rows(masters)},
+        replace={BRANCH_VOTES: votes},
     )
+
+
+def _first_deliveries(store: Store, batch: DataFrame) -> DataFrame:
+    """One row for each id that the store lacks, so that a row delivered twice is neither stored nor votes twice."""
+    sale_id = F.col("id_venta")
+    figures = batch.agg(F.min(sale_id), F.max(sale_id), F.count("*") == F.count_distinct(sale_id))
+    lowest, highest, all_distinct = figures.first()
+    # Sales arrive roughly in order of id, so this range skips most stored files, and often all.
+    nearby = store[SALE.name].where(sale_id.between(F.lit(lowest), F.lit(highest)))
+    if all_distinct and nearby.isEmpty():
+        return batch
+    return materialize(absent_from(nearby, batch.dropDuplicates(["id_venta"]), ["id_venta"]))
