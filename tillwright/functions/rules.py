@@ -42,8 +42,12 @@ def broken_rule(field: Field, value: Column) -> Column:
 
 
 def first_fault(faults: Iterable[tuple[str, Column]]) -> Column:
-    """``"<column>: <rule>"`` for the first of some (column, broken rule) pairs whose rule is not null."""
-    return F.coalesce(*(F.concat(F.lit(f"{column}: "), rule) for column, rule in faults))
+    """``"<column>: <rule>"`` for the first of some (column, broken rule) pairs whose rule is not null.
+
+    With ``coalesce``, Spark would fuse the checks of a wide table into one method that is too long for the JVM
+    to compile, and run several times slower. ``array_compact`` makes it generate small methods instead.
+    """
+    return F.get(F.array_compact(F.array(*(F.concat(F.lit(f"{column}: "), rule) for column, rule in faults))), 0)
 
 
 def every_fault(faults: Iterable[tuple[str, Column]]) -> Column:

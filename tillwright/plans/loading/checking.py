@@ -50,9 +50,9 @@ def check_lines(lines: DataFrame, loaded_at: datetime) -> DataFrame:
         .when(F.isnotnull("bad_value"), RULE)
         .otherwise(LOADED)
     )
-    return texts.withColumns({"bad_form": bad_form, "bad_value": bad_value}).select(
-        *lines.columns, "tabla", outcome.alias("outcome"), F.coalesce("bad_form", "bad_value").alias("detail"), *values
-    )
+    typed = texts.select(*lines.columns, "tabla", *values, bad_form.alias("bad_form"), bad_value.alias("bad_value"))
+    judged = typed.withColumns({"outcome": outcome, "detail": F.coalesce("bad_form", "bad_value")})
+    return judged.drop("bad_form", "bad_value")
 
 
 def refuse_repeated_ids(checked: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """How a table lies in Parquet files. The layout does the work that indexes do in a database.
 
 * Sales and audit rows get one folder per month, so a period is read without the other months.
-* Within a file they are sorted by key, so the minimum and maximum of each page find an id.
+* Within a month they are sorted by key, so the minimum and maximum of each file and page find an id.
 * Bloom filters on their links let a search for one customer, seller, product or sale skip row groups.
 """
 
@@ -17,22 +17,22 @@ MONTH = "month"
 _SEARCHED_COLUMNS = {SALE.name: [link.name for link in SALE.links], AUDIT.name: ["id_venta"]}
 
 
-def write_table(name: str, rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder, in the layout of the table called ``name``."""
+def write_table(name: str, rows: DataFrame, path: str, in_time_order: bool = False) -> None:
+    """Write rows to a new folder, in the layout of the table called ``name``.
+
+    Dated rows are shuffled into ranges of month and key, which splits a busy month over as many tasks as it
+    needs. That is skipped if they come ``in_time_order``, so that each task holds few months anyway.
+    """
     table = TABLES.get(name)
     if table is None or table.dated_by is None:
         rows.write.parquet(path)
         return
-    bloom_filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in _SEARCHED_COLUMNS[name]}
-    (
-        rows.withColumn(MONTH, month_of(table.dated_by))
-        # Unlike a repartition, a rebalance splits a busy month over as many tasks as its size calls for.
-        .hint("rebalance", MONTH)
-        .sortWithinPartitions(MONTH, table.key.name)
-        .write.options(**bloom_filters, **{"parquet.bloom.filter.adaptive.enabled": "true"})
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
+    order = [MONTH, table.key.name]
+    dated = rows.withColumn(MONTH, month_of(table.dated_by))
+    ranged = dated if in_time_order else dated.repartitionByRange(*order)
+    options = ["adaptive.enabled", *(f"enabled#{column}" for column in _SEARCHED_COLUMNS[name])]
+    bloom_filters = {f"parquet.bloom.filter.{option}": "true" for option in options}
+    ranged.sortWithinPartitions(*order).write.options(**bloom_filters).partitionBy(MONTH).parquet(path)
 
 
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:

@@ -203,15 +203,15 @@ class Store(Mapping[str, DataFrame]):
         """Sorts after every earlier commit, and differs from any attempt that stopped before committing."""
         return f"v{self.version + 1:010d}-{uuid4().hex[:8]}"
 
-    def _replace(self, name: str, rows: DataFrame) -> _Entry:
+    def _replace(self, name: str, rows: DataFrame, in_time_order: bool = False) -> _Entry:
         if name in TABLES:
             rows = rows.selectExpr(*(f"CAST({field.name} AS {field.type})" for field in TABLES[name].fields))
         part = f"{name}/{_COMMIT}={self._new_label()}"
-        write_table(name, rows, f"{self.folder}/{part}")
+        write_table(name, rows, f"{self.folder}/{part}", in_time_order)
         return _Entry(dict(rows.dtypes), [part])
 
     def _append(self, name: str, rows: DataFrame) -> _Entry:
-        added = self._replace(name, rows)
+        added = self._replace(name, rows, in_time_order=name == AUDIT.name)
         entry = self._entries.get(name, _Entry(added.columns))
         return dataclasses.replace(entry, parts=[*entry.parts, *added.parts])
 
