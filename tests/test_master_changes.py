@@ -33,7 +33,7 @@ def test_sample_queue(spark, sample_store, tmp_path):
     apply_and_compare(spark, tmp_path, tables)
 
 
-@pytest.mark.parametrize("seed", [2])
+@pytest.mark.parametrize("seed", [2, 15])
 def test_tangled_queue_on_few_keys(spark, tmp_path, seed):
     _, outcomes = apply_and_compare(spark, tmp_path, OddStore(seed).tables())
     assert {"applied", "duplicate_key", "duplicate_name", "in_use", "not_found", "unknown_parent"} <= {*outcomes.values()}

@@ -31,6 +31,7 @@ RESTATEMENTS = {
     loading.load_pos_csv: loading_sql.CSV_WIDE_LOG,
     loading.load_pos_json: loading_sql.JSON_WIDE_LOG,
     loading.load_rejects: loading_sql.REFUSED_LINES,
+    loading.export_round_trip: loading_sql.VALID_LOG_ROWS,
     migration.migrate: migration_sql.MIGRATED_KEYS,
     migration.migrate_incremental: migration_sql.ADDED_KEYS,
     migration.log_to_city_revenue: migration_sql.LOGGED_CITY_REVENUE,

@@ -47,8 +47,11 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys have too many rows for one task.
 
-    The answer only decides where rows are processed. No result depends on it.
+    The answer only decides where rows are processed. No result depends on it. A table that is small enough
+    to broadcast fits any task, and is not sampled.
     """
+    if can_broadcast(rows):
+        return HotKeys(keys, {})
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_GROUP_ROWS)))
     fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / limit)
     sizes = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()

@@ -49,13 +49,10 @@ def apply_master_changes(store: Store, statements: DataFrame, stamp: Stamp | Non
     * a sale gets one audit row, under ``stamp``, for the net change of its links.
     """
     fresh = materialize(pending.unprocessed(store, MASTER_STATEMENTS, statements))
-    named_by_stored = union_all(store[child.name].select(link.name) for child, link in children_of(CITY))
-    all_cities = store[CITY.name].unionByName(unregistered_cities(store[CITY.name], named_by_stored))
-    prepared = in_parallel(
-        store.spark, {"checked": lambda: materialize(_checked(fresh)), "cities": lambda: materialize(all_cities)}
-    )
-    checked = prepared["checked"]
-    tables = {table.name: store[table.name] for table in NORMALISED} | {CITY.name: prepared["cities"]}
+    if pending.applied_table(MASTER_STATEMENTS) in store and fresh.isEmpty():
+        return store
+    checked = materialize(_checked(fresh))
+    tables = _with_named_cities(store)
 
     valid = checked.where(F.isnull("reason")).drop("reason", "statement")
     outline = valid.select("seq", "tabla", "operacion", "slot", "new_slot", "sets_link", "link_slot", "name")
@@ -68,18 +65,30 @@ def apply_master_changes(store: Store, statements: DataFrame, stamp: Stamp | Non
         .selectExpr("tabla", "substring(slot, length(tabla) + 2) AS clave", "final_key AS clave_nueva")
         .where(F.col("clave") != F.col("clave_nueva"))
     )
-    masters = {table.name: _changed_table(table, relink(tables[table.name], table, mapping), endings) for table in MASTERS}
-    sales, audited = relink_sales(store, mapping, stamp or Stamp.now(store.spark))
     refused = verdicts.statements.select("seq", "reason").dropna()
-    ledgers = pending.ledger_entries(MASTER_STATEMENTS, checked, applied.select("seq"), refused)
-    return store.commit(replace={**masters, SALE.name: sales}, append={AUDIT.name: audited, **ledgers})
+    appended = dict(pending.ledger_entries(MASTER_STATEMENTS, checked, applied.select("seq"), refused))
+    replaced = {
+        table.name: _changed_table(table, relink(tables[table.name], table, mapping), endings) for table in MASTERS
+    }
+    if not mapping.where(F.col("tabla").isin(*(link.parent for link in SALE.links))).isEmpty():
+        replaced[SALE.name], appended[AUDIT.name] = relink_sales(store, mapping, stamp or Stamp.now(store.spark))
+    return store.commit(replace=replaced, append=appended)
 
 
 def statement_outcomes(store: Tables, statements: DataFrame) -> DataFrame:
     """Each processed master statement with its ``outcome``: ``applied``, or the reason why it was not."""
     applied = store[pending.applied_table(MASTER_STATEMENTS)].selectExpr("seq", "'applied' AS outcome")
     refused = store[pending.refused_table(MASTER_STATEMENTS)].select("seq", "reason")
-    return statements.select("seq", "tabla", "operacion", "clave", "clave_nueva").distinct().join(applied.union(refused), "seq")
+    headings = statements.select("seq", "tabla", "operacion", "clave", "clave_nueva").distinct()
+    return headings.join(applied.union(refused), "seq")
+
+
+def _with_named_cities(store: Tables) -> Tables:
+    """The normalised tables, with every city that a stored row names registered."""
+    tables = {table.name: store[table.name] for table in NORMALISED}
+    named = union_all(tables[child.name].select(link.name) for child, link in children_of(CITY))
+    cities = tables[CITY.name]
+    return tables | {CITY.name: materialize(cities.unionByName(unregistered_cities(cities, named)))}
 
 
 def _checked(statements: DataFrame) -> DataFrame:
@@ -93,13 +102,15 @@ def _checked(statements: DataFrame) -> DataFrame:
 
 def _checked_on(table: Table, statements: DataFrame) -> DataFrame:
     key, new_key = F.col("clave"), F.when(pending.is_operation(UPDATE), F.col("statement.clave_nueva"))
-    checked = pending.validated(table, statements).withColumnRenamed(table.key.name, "clave")
     if table.key.type == ID:
-        checked = pending.refuse(checked, pending.is_operation(INSERT) & ~is_plain_id(key), "id: type")
-        checked = pending.refuse(checked, ~is_plain_id(new_key), "clave_nueva: type")
+        key_rules = [
+            ("id", F.when(pending.is_operation(INSERT) & ~is_plain_id(F.col("id")), "type")),
+            ("clave_nueva", F.when(~is_plain_id(new_key), "type")),
+        ]
     else:
-        checked = pending.refuse(checked, broken_rule(table.key, new_key) == "type", "clave_nueva: type")
+        key_rules = [("clave_nueva", F.when(new_key.isNotNull(), broken_rule(table.key, new_key)))]
         new_key = conform(table.key, new_key)
+    checked = pending.validated(table, statements, key_rules).withColumnRenamed(table.key.name, "clave")
     table_name = F.lit(table.name)
     return checked.withColumns(
         {

@@ -7,6 +7,8 @@ Each queue has two tables beside it in the store: ``<queue>_applied`` and ``<que
 committed with the changes themselves, so no statement is ever processed twice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,12 +83,12 @@ def broken_rules(table: Table) -> list[tuple[str, Column]]:
     return [(table.key.name, F.when(is_operation(INSERT), broken_rule(table.key, F.col(table.key.name)))), *rules]
 
 
-def validated(table: Table, statements: DataFrame) -> DataFrame:
+def validated(table: Table, statements: DataFrame, further_rules: Sequence[tuple[str, Column]] = ()) -> DataFrame:
     """``statements_on`` with values as they would be stored, and a ``reason`` where no state could accept one."""
     key = F.col(table.key.name)
     reason = F.coalesce(
         F.when(~is_operation(INSERT, UPDATE, DELETE), UNKNOWN_OPERATION),
-        first_fault(broken_rules(table)),
+        first_fault([*broken_rules(table), *further_rules]),
         F.when(key.isNull() & ~is_operation(INSERT), NOT_FOUND),
     )
     stored_values = {field.name: conform(field, F.col(field.name)) for field in table.attributes}

@@ -8,7 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.operators.skew import use_all_cores
 from tillwright.plans.loading.bootstrap import bootstrap, row_counts
+from tillwright.plans.loading.export import export_log
 from tillwright.plans.loading.load import REFUSED_LINES, load_files, quarantine_lines
 from tillwright.schema import LOAD_LINES, NARROW_LOG, WIDE_LOG
 from tillwright.sources.store import Store
@@ -52,6 +54,13 @@ def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return refused.select("linea_id", "archivo", "formato", "reason")
 
 
+def export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the wide log as JSON lines and load them into a new store, to show that a backup restores."""
+    files = work_folder(spark, "export")
+    export_log(use_all_cores(Store.open(spark, folder)[WIDE_LOG.name]), files, "json")
+    return load_files(Store.open(spark, work_folder(spark, "store")), files, "json")[WIDE_LOG.name]
+
+
 def _unpack(spark: SparkSession, folder: str, formato: str) -> str:
     files = work_folder(spark, f"{formato}-files")
     write_lines(Store.open(spark, folder)[LOAD_LINES.name].where(F.col("formato") == formato), "linea_id", files)

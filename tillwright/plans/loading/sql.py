@@ -105,6 +105,10 @@ JSON_WIDE_LOG = f"WITH {_JUDGED_LINES} {_loaded('json', WIDE_LOG)}"
 
 REFUSED_LINES = f"WITH {_JUDGED_LINES} SELECT linea_id, archivo, formato, reason FROM judged WHERE reason IS NOT NULL"
 
+VALID_LOG_ROWS = f"""
+SELECT * FROM pos_general WHERE coalesce({", ".join(broken_rule(f, f.name) for f in WIDE_LOG.fields)}) IS NULL
+"""
+
 _MIGRATED_COUNTS = " UNION ALL ".join(
     f"SELECT '{table.name}', count(*) FROM new_{table.name} WHERE {nothing_is_missing()}" for table in NORMALISED
 )

@@ -1,6 +1,8 @@
 """Functional dependencies in the wide log: those that the normalisation assumes, and those that really hold."""
 
-from pyspark.sql import DataFrame
+from itertools import permutations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.sets import union_all
@@ -55,33 +57,61 @@ def fd_violations(log: DataFrame) -> DataFrame:
 def fd_discovery(log: DataFrame) -> DataFrame:
     """For every ordered pair of columns, the fewest rows to remove for the first to determine the second.
 
-    The joint counts of two columns serve both directions, so they are taken once per unordered pair.
+    Each determinant value keeps the rows of its commonest dependent value: one row, plus that pair of values'
+    repeats. So only repeated pairs matter, and they are counted once for both directions. Values travel as
+    64-bit hashes, which halves the work, unless two values of a column turn out to share one.
     """
     columns = WIDE_LOG.columns[1:]
-    texts = use_all_cores(log.selectExpr(*(f"CAST({column} AS string)" for column in columns)))
-    joint = (
-        texts.select(F.array(*columns).alias("values"))
-        .selectExpr("values", "posexplode(values) AS (a, a_value)")
-        .selectExpr("a", "a_value", "posexplode(values) AS (b, b_value)")
-        .where("a < b")
-        .groupBy("a", "b", "a_value", "b_value")
-        .count()
+    texts = [F.col(column).cast("string") for column in columns]
+    rows = use_all_cores(log.select(*columns))
+    sizes = materialize(_column_sizes(rows, texts))
+    hashes_are_exact = sizes.where("hashes_collide").isEmpty()
+    codes = [F.when(text.isNotNull(), _hash_of(text)) for text in texts] if hashes_are_exact else texts
+    repeats = _commonest_repeats(rows.select(F.array(*codes).alias("codes")))
+
+    pairs = ", ".join(map(str, permutations(range(len(columns)), 2)))
+    every_pair = log.sparkSession.sql(f"VALUES {pairs} AS pairs (a, b)")
+    measured = every_pair.join(sizes, "a", "left").join(repeats, ["a", "b"], "left").fillna(0)
+    return measured.select(
+        F.lit(columns)[F.col("a")].alias("determinant"),
+        F.lit(columns)[F.col("b")].alias("dependent"),
+        "n_rows",
+        "n_groups",
+        F.expr("n_rows - n_groups - repeats AS n_exceptions"),
     )
-    measured = (
-        joint.selectExpr("count", "inline(array((a, b, a_value), (b AS a, a AS b, b_value AS a_value)))")
-        .where(F.isnotnull("a_value"))
-        .groupBy("a", "b", "a_value")
-        .agg(F.sum("count").alias("size"), F.max("count").alias("commonest"))
-        .selectExpr("a", "b", "size", "1 AS groups", "size - commonest AS exceptions")
+
+
+def _hash_of(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
+def _column_sizes(rows: DataFrame, texts: list[Column]) -> DataFrame:
+    return (
+        rows.select(F.posexplode(F.array(*texts)).alias("a", "value"))
+        .dropna()
+        .groupBy("a", "value")
+        .count()
+        .groupBy("a")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.count("*").alias("n_groups"),
+            (F.count_distinct(_hash_of(F.col("value"))) < F.count("*")).alias("hashes_collide"),
+        )
     )
-    indexes = f"explode(sequence(0, {len(columns) - 1}))"
-    every_pair = log.sparkSession.range(1, numPartitions=1).selectExpr(f"{indexes} AS a").selectExpr("a", f"{indexes} AS b")
-    names = F.lit(columns)
+
+
+def _commonest_repeats(rows: DataFrame) -> DataFrame:
+    """Per ordered pair of columns, summed over the values of ``a``: the repeats of its commonest value of ``b``."""
     return (
-        measured.union(every_pair.where("a != b").selectExpr("a", "b", "0", "0", "0"))
+        rows.selectExpr("codes", "posexplode(codes) AS (a, a_code)")
+        .selectExpr("a", "a_code", "posexplode(slice(codes, 1, a)) AS (b, b_code)")
+        .groupBy("a", "b", "a_code", "b_code")
+        .agg((F.count("*") - 1).alias("repeats"))
+        .where(F.col("repeats") > 0)
+        .selectExpr("repeats", "stack(2, a, b, a_code, b, a, b_code) AS (a, b, code)")
+        .where(F.isnotnull("code"))
+        .groupBy("a", "b", "code")
+        .agg(F.max("repeats").alias("repeats"))
         .groupBy("a", "b")
-        .agg(F.sum("size").alias("n_rows"), F.sum("groups").alias("n_groups"), F.sum("exceptions").alias("n_exceptions"))
-        .select(
-            names[F.col("a")].alias("determinant"), names[F.col("b")].alias("dependent"), "n_rows", "n_groups", "n_exceptions"
-        )
+        .agg(F.sum("repeats").alias("repeats"))
     )
