@@ -47,7 +47,10 @@ class SerialStore:
     def _children(self, table, row):
         key = row[table.key.name]
         return [
-            (each, link.name) for child, link in children_of(table) for each in self.rows[child.name] if each.get(link.name) == key
+            (each, link.name)
+            for child, link in children_of(table)
+            for each in self.rows[child.name]
+            if each.get(link.name) == key
         ]
 
     def _apply(self, statement):

@@ -28,7 +28,8 @@ _ARROW_TYPES = {
 def arrow_table(ddl, rows):
     """Rows are tuples in column order, or dicts in which a missing column is null."""
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(", ")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, ddl, rows):

@@ -63,7 +63,11 @@ def test_sale_statements_are_refused_with_reasons_and_audited_without_gaps(spark
 
 @pytest.mark.parametrize(
     ("job", "queue"),
-    [(apply_sale_changes, "cambio_venta"), (apply_customer_changes, "cambio_maestro"), (insert_products, "cambio_maestro")],
+    [
+        (apply_sale_changes, "cambio_venta"),
+        (apply_customer_changes, "cambio_maestro"),
+        (insert_products, "cambio_maestro"),
+    ],
 )
 def test_each_statement_is_processed_once_however_often_the_job_runs(spark, odd_store, job, queue):
     store = working_copy(spark, odd_store)
@@ -112,7 +116,8 @@ def test_an_inserted_sale_gets_defaults_and_never_a_deleted_id(spark, small_copy
 def test_branches_without_a_city_may_share_a_name(spark, small_copy):
     rows = frame(spark, "nombre string, ciudad_fk string", [("Norte", None), ("Norte", None), ("Norte", "Pasto")])
     store = insert_rows(small_copy, BRANCH, rows)
-    assert_rows(store.appended_since(small_copy, "sucursal"), [(3, "Norte", None), (4, "Norte", None), (5, "Norte", "Pasto")])
+    added = store.appended_since(small_copy, "sucursal")
+    assert_rows(added, [(3, "Norte", None), (4, "Norte", None), (5, "Norte", "Pasto")])
     assert tuples(store.appended_since(small_copy, "ciudad")) == [("Pasto", "Sin definir")]
 
 

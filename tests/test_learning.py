@@ -37,14 +37,15 @@ def test_outsized_visits_are_counted_exactly(either_session, monkeypatch):
 def test_categories_are_predicted_far_better_than_by_the_commonest(spark, sample_store):
     found = queries.product_category_model(spark, sample_store).toArrow().to_pandas()
     labelled = found.dropna(subset="categoria")
-    assert (labelled.predicted == labelled.categoria).mean() > labelled.categoria.value_counts(normalize=True).max() + 0.5
+    commonest_share = labelled.categoria.value_counts(normalize=True).max()
+    assert (labelled.predicted == labelled.categoria).mean() > commonest_share + 0.5
     assert found.confidence.between(0, 1).all()
     assert set(found.predicted) <= set(labelled.categoria)
 
 
 def test_a_product_is_never_predicted_from_its_own_label(either_session):
     def predictions(rows):
-        products = [{"codigo": str(code), "nombre": name, "categoria": label} for code, (name, label) in enumerate(rows)]
+        products = [(str(code), name, label) for code, (name, label) in enumerate(rows)]
         predicted = categories.predict_categories(frame(either_session, PRODUCT.ddl, products))
         return {int(code): guess for code, _, guess, _ in tuples(predicted)}
 
@@ -126,8 +127,9 @@ def test_recommendations_equal_scoring_every_product(crowded, odd_store):
             SELECT DISTINCT documento, codigo, categoria FROM {NAMED_SALES} JOIN producto ON codigo = producto_fk
             WHERE fecha < '2022-07-01'
         ), scored AS (
-            SELECT c.documento, p.codigo, round(p.buyers * ({recommendations.CROWD_WEIGHT} / (SELECT count(*) FROM bought)
-                + (SELECT coalesce(avg((b.documento = c.documento)::INT), 0) FROM bought b WHERE b.categoria = p.categoria)
+            SELECT c.documento, p.codigo, round(p.buyers * (
+                {recommendations.CROWD_WEIGHT} / (SELECT count(*) FROM bought)
+                + (SELECT coalesce(avg((documento = c.documento)::INT), 0) FROM bought WHERE categoria = p.categoria)
             ), 9) AS score
             FROM (SELECT DISTINCT documento FROM bought) c,
                 (SELECT codigo, categoria, count(*) AS buyers FROM bought GROUP BY ALL) p

@@ -137,7 +137,8 @@ def test_a_line_break_is_not_exported_where_it_would_split_a_line(spark, tmp_pat
 
 
 def test_bootstrap_finishes_after_a_stop_and_then_adds_nothing(spark, tmp_path):
-    folder = write_files(tmp_path / "in", a=[insert(cliente_documento="'c1'", cliente_nombre="'Ana'"), insert(cantidad=1)])
+    script = [insert(cliente_documento="'c1'", cliente_nombre="'Ana'"), insert(cantidad=1)]
+    folder = write_files(tmp_path / "in", a=script)
     load_files(Store.open(spark, tmp_path / "store"), folder, "sql", NOW)
     finished = bootstrap(spark, folder, str(tmp_path / "store"), NOW)
     filled = {name: count for name, count in tuples(row_counts(finished)) if count}

@@ -36,7 +36,8 @@ def test_sample_queue(spark, sample_store, tmp_path):
 @pytest.mark.parametrize("seed", [2, 15])
 def test_tangled_queue_on_few_keys(spark, tmp_path, seed):
     _, outcomes = apply_and_compare(spark, tmp_path, OddStore(seed).tables())
-    assert {"applied", "duplicate_key", "duplicate_name", "in_use", "not_found", "unknown_parent"} <= {*outcomes.values()}
+    expected = {"applied", "duplicate_key", "duplicate_name", "in_use", "not_found", "unknown_parent"}
+    assert expected <= set(outcomes.values())
 
 
 def test_statements_that_depend_on_each_other(crowded, tmp_path):
@@ -57,14 +58,15 @@ def test_statements_that_depend_on_each_other(crowded, tmp_path):
         "proveedor": [{"id": 1, "nombre": "Acme"}],
         "producto": [{"codigo": "p1", "nombre": "Rice", "proveedor_fk": 1}],
         "venta": [sale(1, producto_fk="p1"), sale(2)],
-        "cambio_maestro": [statement(seq, operation, target, **given) for seq, (_, operation, target, given) in enumerate(script)],
+        "cambio_maestro": [statement(seq, *heading, **given) for seq, (_, *heading, given) in enumerate(script)],
     }
     changed, outcomes = apply_and_compare(crowded, tmp_path, tables)
 
     assert list(outcomes.values()) == [expected for expected, *_ in script]
     assert tuples(changed["proveedor"]) == [(6, "Acme", None)]
     products = [from_image(image)["producto_fk"] for image in ("datos_anteriores", "datos_nuevos")]
-    assert tuples(changed["auditoria_venta"].select("id", "id_venta", *products, "usuario_bd")) == [(1, 1, "p1", "p9", "tester")]
+    audited = changed["auditoria_venta"].select("id", "id_venta", *products, "usuario_bd")
+    assert tuples(audited) == [(1, 1, "p1", "p9", "tester")]
 
 
 def test_a_second_run_applies_nothing(spark, tmp_path):

@@ -20,7 +20,8 @@ def log_of(spark, rows):
 
 def test_tables(small_store):
     assert_rows(small_store["ciudad"], [("Cali", "Valle"), ("Neiva", "Huila"), ("Tunja", "Boyaca")])
-    assert_rows(small_store["cliente"].drop("nombre"), [("c1", None, "Neiva"), ("c2", "222", "Cali"), ("c3", "334", "Neiva")])
+    customers = small_store["cliente"].drop("nombre")
+    assert_rows(customers, [("c1", None, "Neiva"), ("c2", "222", "Cali"), ("c3", "334", "Neiva")])
     assert_rows(small_store["proveedor"], [(1, "Acme", "Tunja"), (2, "Beta", "Cali"), (3, "Gamma", "Cali")])
     assert_rows(small_store["sucursal"], [(1, "Norte", "Cali"), (2, "Sur", "Neiva")])
     assert_rows(small_store["vendedor"].drop("nombre"), [("v1", 1), ("v2", 1), ("v3", 1), ("v4", 2), ("v5", None)])

@@ -29,7 +29,8 @@ def test_best_rows_are_taken_whole_and_null_is_least(spark):
     rows = frame(spark, SKEWED, [("a", 1, None), ("a", None, 5), ("b", None, 6), (None, 2, 7)])
     assert_rows(greatest_per_group(rows, ["key"], ["place"]), [("a", 1, None), ("b", None, 6), (None, 2, 7)])
     assert_rows(least_per_group(rows, ["key"], ["place"]), [("a", None, 5), ("b", None, 6), (None, 2, 7)])
-    assert_rows(top_per_group(rows, ["key"], [F.desc("value")], 1).select("value", "position"), [(5, 1), (6, 1), (7, 1)])
+    top = top_per_group(rows, ["key"], [F.desc("value")], 1)
+    assert_rows(top.select("value", "position"), [(5, 1), (6, 1), (7, 1)])
 
 
 def test_hot_keys_are_found_only_beyond_the_limit(spark, crowded):
@@ -65,7 +66,8 @@ def test_timeline_equals_a_loop(either_session):
         total[key] = total.get(key, 0) + (last.get(key) or 0)
         last[key] = last.get(key) if value is None else value
     timeline = Timeline.of(frame(either_session, SKEWED, rows), ["key"], ["place"])
-    assert_rows(timeline.look_back(last={"seen": F.col("value")}).look_back(total={"sum": F.col("seen")}).rows, expected)
+    traced = timeline.look_back(last={"seen": F.col("value")}).look_back(total={"sum": F.col("seen")})
+    assert_rows(traced.rows, expected)
 
 
 @pytest.mark.parametrize("size", [0, 1, 200])
@@ -77,7 +79,8 @@ def test_numbers_are_consecutive_in_code_point_order(either_session, size):
 
 def test_running_totals_are_exact(either_session):
     amounts = sorted((Decimal(cents) / 100 for cents in range(-5000, 9000, 97)), reverse=True)
-    ranked = rank_with_running_total(frame(either_session, "amount decimal(10,2)", zip(amounts)), [F.desc("amount")], "amount")
+    rows = frame(either_session, "amount decimal(10,2)", zip(amounts))
+    ranked = rank_with_running_total(rows, [F.desc("amount")], "amount")
     assert_rows(ranked, zip(amounts, range(1, len(amounts) + 1), accumulate(amounts)))
 
 

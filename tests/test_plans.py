@@ -44,7 +44,8 @@ def test_product_units_reads_two_columns(spark, odd_store, plan_of):
 
 
 def test_a_period_reads_only_its_months(spark, odd_store, plan_of):
-    (filters,) = [line for line in plan_of(access.sales_in_period(spark, odd_store)).splitlines() if "PartitionFilters" in line]
+    plan = plan_of(access.sales_in_period(spark, odd_store))
+    (filters,) = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert ">= 2023-11-01" in filters
     assert "<= 2024-01-31" in filters
 

@@ -4,13 +4,15 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, sale, store_with, tuples
+from tests.support import assert_rows, duckdb_result, sale, store_with, tuples
 from tillwright import Store
-from tillwright.plans.quality import queries
+from tillwright.plans.quality import dependencies, queries
 from tillwright.plans.quality.constraints import check_stored_values
 from tillwright.plans.quality.findings import write_findings
 from tillwright.plans.quality.profile import KEY_COLUMNS, hot_keys
+from tillwright.plans.quality.sql import DEPENDENCY_STRENGTHS
 
 
 def test_every_kind_of_broken_stored_value_is_found_and_written(spark, tmp_path):
@@ -36,6 +38,11 @@ def test_a_sound_store_passes(small_store):
     assert write_findings("values", check_stored_values(small_store)).passed
 
 
+def test_dependencies_stay_exact_when_hashes_collide(spark, odd_store, monkeypatch):
+    monkeypatch.setattr(dependencies, "_hash_of", F.length)
+    assert_rows(queries.fd_discovery(spark, odd_store), tuples(duckdb_result(odd_store, DEPENDENCY_STRENGTHS)))
+
+
 def test_the_profile_is_exact_but_for_distinct_values(spark, any_store):
     log = pq.read_table(f"{any_store}/pos_general.parquet").to_pydict()
     found = tuples(queries.profile_log(spark, any_store))
@@ -60,6 +67,6 @@ def test_hot_keys_are_all_reported_and_rare_ones_never(spark, any_store):
 
 
 def test_a_hot_key_is_found_among_more_keys_than_the_sketch_holds(spark):
-    rows = spark.range(200_000).selectExpr("CASE WHEN id < 2000 THEN 'hot' WHEN id < 2900 THEN 'warm' ELSE string(id) END AS k")
+    rows = spark.range(200_000).selectExpr("IF(id < 2000, 'hot', IF(id < 2900, 'warm', string(id))) AS k")
     ((_, key, n_rows, _),) = tuples(hot_keys(rows, ["k"]))
     assert (key, n_rows) == ("hot", pytest.approx(2000, abs=200))

@@ -1,11 +1,12 @@
 """Reports on the small log, the SQL routines, and the accuracy of the estimates."""
 
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, duckdb_result, tuples
+from tests.support import assert_rows, duckdb_result, sale, tuples, write_tables
 from tillwright.plans.changes.bulk import delete_rows
 from tillwright.plans.reports import loyalty, queries, rankings, revenue, routines
 from tillwright.plans.reports.publish import publish_reports
@@ -25,7 +26,8 @@ def test_winners(small_store):
 
 
 def test_loyal_customers_come_by_supplier_and_name(small_store):
-    assert tuples(loyalty.loyal_customers(small_store)) == [("c1", "c1", "Acme"), ("c1", "c1", "Beta"), ("c3", "c3", "Beta")]
+    expected = [("c1", "c1", "Acme"), ("c1", "c1", "Beta"), ("c3", "c3", "Beta")]
+    assert tuples(loyalty.loyal_customers(small_store)) == expected
 
 
 def test_an_unknown_total_ranks_first(small_store):
@@ -65,19 +67,31 @@ def test_a_rerun_replaces_all_reports(spark, small_copy, tmp_path):
 def test_estimated_customers_are_within_five_percent(spark, any_store):
     exact = """
         SELECT ciudad, period, count(*), count(DISTINCT cliente_fk) FROM (
-            SELECT ciudad_fk AS ciudad, cliente_fk, unnest([strftime(fecha, '%Y-%m'), strftime(fecha, '%Y'), 'all']) AS period
+            SELECT ciudad_fk AS ciudad, cliente_fk,
+                unnest([strftime(fecha, '%Y-%m'), strftime(fecha, '%Y'), 'all']) AS period
             FROM venta JOIN vendedor ON documento = vendedor_fk JOIN sucursal ON id = sucursal_fk
             WHERE fecha IS NOT NULL AND cliente_fk IS NOT NULL AND ciudad_fk IS NOT NULL
         ) GROUP BY ALL
     """
-    expected, found = sorted(tuples(duckdb_result(any_store, exact))), sorted(tuples(queries.approx_city_customers(spark, any_store)))
+    expected = sorted(tuples(duckdb_result(any_store, exact)))
+    found = sorted(tuples(queries.approx_city_customers(spark, any_store)))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=0.05)
 
 
+def test_quantiles_of_huge_amounts_keep_their_cents(spark, tmp_path):
+    price = Decimal("99999999.99")
+    quantities = [1, 123_456_789, 2**31 - 1]
+    sales = [sale(units, producto_fk="p", cantidad=units, precio_unitario=price) for units in quantities]
+    folder = write_tables(tmp_path, venta=sales, producto=[{"codigo": "p", "nombre": "p"}])
+    found = queries.approx_amount_quantiles(spark, folder).select("min_amount", "p50", "p99")
+    assert tuples(found) == [tuple(units * price for units in quantities)]
+
+
 def test_estimated_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, any_store):
     amounts = defaultdict(list)
-    sales = "SELECT categoria, cantidad * precio_unitario::DECIMAL(20,2) FROM venta JOIN producto ON codigo = producto_fk"
+    sales = """SELECT categoria, cantidad * precio_unitario::DECIMAL(20,2)
+        FROM venta JOIN producto ON codigo = producto_fk"""
     for category, amount in tuples(duckdb_result(any_store, sales)):
         if amount is not None:
             amounts[category].append(amount)

@@ -44,7 +44,10 @@ def test_a_failed_write_or_verification_shows_nothing(spark, tmp_path):
     with pytest.raises(PySparkException, match="disk full"):
         store.commit(append={"ciudad": cities(spark, "Cali"), "notes": failing})
     with pytest.raises(VerificationFailed):
-        store.commit(append={"ciudad": cities(spark, "Cali")}, verify=lambda new: verify_equal("cities", 2, new["ciudad"].count()))
+        store.commit(
+            append={"ciudad": cities(spark, "Cali")},
+            verify=lambda written: verify_equal("cities", 2, written["ciudad"].count()),
+        )
     assert tuples(store.reopen().commit(append={"ciudad": cities(spark, "Buga")})["ciudad"]) == [("Buga", "Valle")]
 
 
@@ -57,7 +60,8 @@ def test_a_writer_with_a_stale_state_is_stopped(spark, tmp_path):
 
 
 def test_a_copy_leaves_its_source_alone(spark, tmp_path):
-    source = store_with(spark, tmp_path / "source", ciudad=[("Cali", "Valle")]).commit(append={"ciudad": cities(spark, "Buga")})
+    plain = store_with(spark, tmp_path / "source", ciudad=[("Cali", "Valle")])
+    source = plain.commit(append={"ciudad": cities(spark, "Buga")})
     files = set((tmp_path / "source").rglob("*"))
     source.copy_to(tmp_path / "copy").commit(append={"ciudad": cities(spark, "Tuluá")})
     assert source.copy_to(tmp_path / "copy")["ciudad"].count() == 3

@@ -46,7 +46,7 @@ def deliver(spark, tmp_path):
 
 def audit_row(audit_id, sale_id, operation, before=None, after=None):
     """``before`` and ``after`` are quantities, at a price of 2."""
-    images = [None if units is None else json.dumps({"cantidad": units, "precio_unitario": 2}) for units in (before, after)]
+    images = [units and json.dumps({"cantidad": units, "precio_unitario": 2}) for units in (before, after)]
     return (audit_id, operation, sale_id, *images, "ana", None)
 
 
@@ -74,7 +74,10 @@ def test_statements_that_come_again_are_not_applied_again(deliver, small_copy):
         statement(2, "INSERT", {"id_venta": None}, cantidad=1),
         statement(3, "INSERT", {"id_venta": 50}, cantidad=2),
     ]
-    second = [statement(4, "INSERT", {"id_venta": 51}, cantidad=3), statement(5, "INSERT", {"id_venta": None}, cantidad=4)]
+    second = [
+        statement(4, "INSERT", {"id_venta": 51}, cantidad=3),
+        statement(5, "INSERT", {"id_venta": None}, cantidad=4),
+    ]
     deliver(SALE_STATEMENTS, first, normalise.stream_audit, small_copy)
     store = deliver(SALE_STATEMENTS, first + second, normalise.stream_audit, small_copy)
 
@@ -128,7 +131,7 @@ def test_a_product_returns_to_the_board_when_another_falls(spark, deliver, outpu
 
 def test_a_loyal_customer_is_announced_once_and_at_once(deliver, small_store, output):
     def announced_after(*products):
-        rows = [sale(0, cliente_fk=customer, producto_fk=product) for product in products for customer in ("c2", "nobody")]
+        rows = [sale(0, cliente_fk=buyer, producto_fk=code) for code in products for buyer in ("c2", "nobody")]
         return tuples(deliver(SALE, rows, live_reports.stream_loyal_customers, small_store, output)["loyal_customers"])
 
     assert announced_after("p1", "p1") == []
@@ -136,9 +139,27 @@ def test_a_loyal_customer_is_announced_once_and_at_once(deliver, small_store, ou
     assert announced_after("p1", "p2") == [("c2", "Acme", 2)]
 
 
+def test_a_catalogue_of_several_pages_needs_them_all(spark, deliver, output, tmp_path):
+    codes = [f"p{number:03}" for number in range(130)]
+    masters = store_with(
+        spark,
+        tmp_path / "masters",
+        cliente=[("c", "Ana", None, None)],
+        proveedor=[(1, "Acme", None)],
+        producto=[{"codigo": code, "nombre": code, "proveedor_fk": 1} for code in codes],
+    )
+
+    def announced_after(bought):
+        rows = [sale(0, cliente_fk="c", producto_fk=code) for code in bought]
+        return tuples(deliver(SALE, rows, live_reports.stream_loyal_customers, masters, output)["loyal_customers"])
+
+    assert announced_after(codes[:63] + codes[64:]) == []
+    assert announced_after(codes[63:]) == [("c", "Acme", 130)]
+
+
 def test_an_older_audit_row_neither_revives_nor_overwrites_a_sale(deliver, output):
     newer = [audit_row(8, 1, "DELETE", before=1), audit_row(9, 2, "UPDATE", 1, 5), audit_row(3, 3, "INSERT", after=1)]
-    older = [audit_row(1, 1, "INSERT", after=1), audit_row(2, 2, "INSERT", after=1), audit_row(4, 3, "DELETE", before=1)]
+    older = [audit_row(1, 1, "INSERT", after=1), audit_row(2, 2, "INSERT", after=1), audit_row(4, 3, "DELETE", 1)]
     assert deliver(AUDIT, newer, change_feed.stream_sale_replica, output)["sale_replica"].count() == 2
     replica = deliver(AUDIT, older, change_feed.stream_sale_replica, output)["sale_replica"]
     assert tuples(replica.select("id_venta", "cantidad", "audit_id")) == [(2, 5, 9)]

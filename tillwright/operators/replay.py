@@ -39,7 +39,7 @@ def replay(stored: DataFrame, statements: DataFrame, key: str, sets: Mapping[str
 
     old = {column: F.col(f"_old_{column}")[column] for column in columns}
     before = F.struct(*(old[column].alias(column) for column in columns))
-    after = F.struct(*(F.when(writes[column], F.col(column)).otherwise(old[column]).alias(column) for column in columns))
+    after = F.struct(*(F.when(writes[name], F.col(name)).otherwise(old[name]).alias(name) for name in columns))
     return traced.rows.where(F.col("seq").isNotNull()).select(
         *(column for column in statements.columns if column not in columns),
         applied.alias("applied"),

@@ -33,4 +33,5 @@ def compare_copy(source: Tables, copy: Tables) -> DataFrame:
         )
 
     rows = union_all(compared(table) for table in _COPIED)
-    return rows.groupBy("table_name", "month").agg(F.count("*").alias("n_rows"), F.count_if("changed").alias("n_changed"))
+    counts = [F.count("*").alias("n_rows"), F.count_if("changed").alias("n_changed")]
+    return rows.groupBy("table_name", "month").agg(*counts)

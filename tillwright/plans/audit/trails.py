@@ -51,7 +51,11 @@ def field_changes(audit: DataFrame) -> DataFrame:
         return time_text(value) if field.type == TIME else value.cast("string")
 
     fields = [
-        F.struct(F.lit(field.name).alias("field"), text("old", field).alias("old_value"), text("new", field).alias("new_value"))
+        F.struct(
+            F.lit(field.name).alias("field"),
+            text("old", field).alias("old_value"),
+            text("new", field).alias("new_value"),
+        )
         for field in SALE.attributes
     ]
     return (

@@ -110,7 +110,9 @@ def _check_columns(table: Table, given: Collection[str], allowed: Collection[str
 
 def _unknown_parents(tables: Tables, table: Table, rows: DataFrame, columns: Collection[str]) -> list[DataFrame]:
     return [
-        dangling(rows, table, link, tables).selectExpr("table_name", "row_key", "fk_column AS column_name", "'link' AS rule")
+        dangling(rows, table, link, tables).selectExpr(
+            "table_name", "row_key", "fk_column AS column_name", "'link' AS rule"
+        )
         for link in table.links
         if link.name in columns and link.parent != CITY.name
     ]

@@ -31,6 +31,8 @@ def apply_customer_changes(store: Store, statements: DataFrame) -> Store:
         replace={CUSTOMER.name: merge(store[CUSTOMER.name], final_rows(replayed, "documento"), "documento")},
         append={
             CITY.name: unregistered_cities(store[CITY.name], applied.select("after.ciudad_fk")),
-            **pending.ledger_entries(MASTER_STATEMENTS, checked, applied.select("seq"), pending.without_effect(replayed)),
+            **pending.ledger_entries(
+                MASTER_STATEMENTS, checked, applied.select("seq"), pending.without_effect(replayed)
+            ),
         },
     )

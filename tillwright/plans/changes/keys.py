@@ -100,7 +100,8 @@ def _translate(rows: DataFrame, columns: Sequence[tuple[Field, str]], mapping: D
     translated = rows
     for field, owner in columns:
         new_keys = mapping.where(F.col("tabla") == owner).select(
-            F.col("clave").try_cast(field.type).alias(field.name), F.col("clave_nueva").try_cast(field.type).alias("new_key")
+            F.col("clave").try_cast(field.type).alias(field.name),
+            F.col("clave_nueva").try_cast(field.type).alias("new_key"),
         )
         translated = lookup(translated, new_keys, field.name, "left", keys_like=rows)
         translated = translated.withColumn(field.name, F.coalesce("new_key", field.name)).select(*rows.columns)

@@ -172,7 +172,9 @@ def _row_endings(applied: DataFrame) -> DataFrame:
     )
     seq = F.col("seq")
     # Inside a struct, a written null differs from no write.
-    last_written = [F.max_by(F.struct(name), F.when(pending.writes(name), seq)).alias(f"last_{name}") for name in _ATTRIBUTES]
+    last_written = [
+        F.max_by(F.struct(name), F.when(pending.writes(name), seq)).alias(f"last_{name}") for name in _ATTRIBUTES
+    ]
     return (
         applied.unionByName(registrations, allowMissingColumns=True)
         .groupBy("tabla", "row")
@@ -211,6 +213,8 @@ def _changed_table(table: Table, stored: DataFrame, endings: DataFrame) -> DataF
     values = [F.coalesce(F.col("final_key").cast(table.key.type), key).alias(table.key.name)]
     for field in table.attributes:
         last = F.col(f"last_{field.name}")
-        written = F.coalesce(F.col("parent_key").cast(field.type), last[field.name]) if field.parent else last[field.name]
+        written = last[field.name]
+        if field.parent:
+            written = F.coalesce(F.col("parent_key").cast(field.type), written)
         values.append(F.when(last.isNotNull(), written).otherwise(F.col(field.name)).alias(field.name))
     return rows.where("deleted IS NOT TRUE").select(*values)

@@ -53,7 +53,7 @@ def slot_of(table: Column, key: Column) -> Column:
 
 
 def settle(statements: DataFrame, stored: DataFrame, references: DataFrame) -> Verdicts:
-    """Judge valid statements against each other and against the stored rows that they can meet.
+    """Weigh valid statements against each other and against the stored rows that they can meet.
 
     ``statements`` has ``seq``, ``tabla``, ``operacion``, ``slot``, ``new_slot``, ``sets_link``, ``link_slot`` and
     the ``name`` that it writes to a table with unique names. ``stored`` has ``tabla``, ``slot``, ``link_slot``
@@ -86,7 +86,7 @@ def _meet_rows(guess: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFram
     carries = visits.where((F.col("event") == _VACATE) & F.isnotnull("mark")).selectExpr("mark", "found", "NULL")
     rows = follow_chains(offers.union(carries)).selectExpr("node AS mark", "value AS row").dropna()
 
-    roles = [F.max(F.when(F.col("role") == role, F.col("row"))).alias(f"at_{role}") for role in ("key", "new_key", "link")]
+    roles = [F.expr(f"max(row) FILTER (WHERE role = '{role}') AS at_{role}") for role in ("key", "new_key", "link")]
     found = lookup(visits, rows.withColumnRenamed("mark", "found"), "found").groupBy("seq").agg(*roles)
     arrivals = visits.where(F.col("event").isin(_OFFER, _CARRY)).join(rows, "mark")
     heirs = least_per_group(arrivals.selectExpr("slot", "seq AS since", "row"), ["slot"], ["since"])
@@ -137,7 +137,13 @@ def _trace_rows(met: DataFrame, stored: DataFrame, heirs: DataFrame) -> DataFram
         }
     )
     starts = lookup(stored, heirs.withColumnRenamed("slot", "link_slot"), "link_slot", "left").selectExpr(
-        "tabla", "slot AS row", "name", "coalesce(row, link_slot) AS parent", "since", "true AS sets_link", "true AS effective"
+        "tabla",
+        "slot AS row",
+        "name",
+        "coalesce(row, link_slot) AS parent",
+        "since",
+        "true AS sets_link",
+        "true AS effective",
     )
     written = {
         "old_name": F.when(F.col("effective"), F.col("name")),

@@ -39,7 +39,8 @@ def frequent_product_sets(sales: DataFrame, min_visits: int = 5, one_in: int = 1
         sets = _count_in(_mine(lines.where(F.isnull("bit")), needed - n_aside), lines.where(F.isnotnull("bit")))
     else:
         sets = _mine(lines, needed)
-    return sets.where(F.col("n_visitas") >= needed).selectExpr("productos", "size(productos) AS n_productos", "n_visitas")
+    frequent = sets.where(F.col("n_visitas") >= needed)
+    return frequent.selectExpr("productos", "size(productos) AS n_productos", "n_visitas")
 
 
 def _mine(lines: DataFrame, needed: int) -> DataFrame:

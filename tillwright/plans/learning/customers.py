@@ -92,8 +92,9 @@ def _fit_log_odds(examples: DataFrame) -> Column:
     came, stayed_away = examples.agg(F.count_if("returned"), F.count_if(~F.col("returned"))).first()
     if not (came and stayed_away):
         return F.log(F.lit((came + 1) / (stayed_away + 1)))
-    labelled = examples.select(array_to_vector("traits").alias("features"), F.col("returned").cast("double").alias("label"))
+    labelled = examples.withColumns({"features": array_to_vector("traits"), "label": F.col("returned").cast("double")})
     model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(labelled)
     # Six decimals hide the noise that the order of floating-point sums leaves in the weights.
-    terms = (round(float(weight), 6) * F.col("traits")[index] for index, weight in enumerate(model.coefficients.toArray()))
+    weights = model.coefficients.toArray().round(6).tolist()
+    terms = (weight * F.col("traits")[index] for index, weight in enumerate(weights))
     return sum(terms, F.lit(round(model.intercept, 6)))

@@ -59,7 +59,7 @@ def _shelves() -> Column:
 def _ranked_shelves(bought: DataFrame) -> DataFrame:
     """Each shelf's products with their ``buyers``, their ``share`` of the shelf's, and their ``rank`` from 0."""
     popularity = materialize(bought.groupBy("producto_fk", "categoria").agg(F.count("*").alias("buyers")))
-    shelved = popularity.select("producto_fk", "buyers", (-F.col("buyers")).alias("descending"), _shelves().alias("shelf"))
+    shelved = popularity.withColumns({"shelf": _shelves(), "descending": -F.col("buyers")})
     ranked = Timeline.of(shelved, ["shelf"], ["descending", "producto_fk"]).look_back(total={"rank": F.lit(1)}).rows
     sizes = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
     return lookup(ranked, sizes, "shelf", keys_like=shelved).selectExpr(

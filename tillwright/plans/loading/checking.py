@@ -41,7 +41,9 @@ def check_lines(lines: DataFrame, loaded_at: datetime) -> DataFrame:
     )
     now = moment(loaded_at)
     values = [
-        F.when(is_given[field.name], conform(field, F.col(field.name))).otherwise(default_value(field, now)).alias(field.name)
+        F.when(is_given[field.name], conform(field, F.col(field.name)))
+        .otherwise(default_value(field, now))
+        .alias(field.name)
         for field in WIDE_LOG.fields
     ]
     outcome = (

@@ -76,9 +76,10 @@ def _split_sql(lines: DataFrame) -> DataFrame:
         }
     )
     known_names = F.coalesce(*(F.when(F.col("_table") == log.name, F.lit(log.columns)) for log in LOGS))
-    n_names = F.size("_names")
+    n_names = F.array_size("_names")
     # The intersection shrinks for a repeated name as well as for an unknown one.
-    fits = (F.size(F.array_intersect("_names", known_names)) == n_names) & (F.size("_literals") == n_names)
+    n_known = F.array_size(F.array_intersect("_names", known_names))
+    fits = (n_known == n_names) & (F.array_size("_literals") == n_names)
     given = F.map_from_arrays("_names", F.transform("_literals", unquoted))
     return parts.withColumn("_sql", F.when(fits, _read_as(F.col("_table"), given)))
 
@@ -105,6 +106,6 @@ def _split_json(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.withColumn("_objects", objects)
-        .withColumn("_members", F.when(F.size("_objects") == 1, members))
+        .withColumn("_members", F.when(F.array_size("_objects") == 1, members))
         .withColumn("_json", F.when(all_marked, _read_as(F.lit(WIDE_LOG.name), given)))
     )

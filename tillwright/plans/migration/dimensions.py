@@ -32,7 +32,11 @@ def cities(log: DataFrame) -> DataFrame:
 
 def customers(log: DataFrame) -> DataFrame:
     return _latest(
-        log, documento="cliente_documento", nombre="cliente_nombre", telefono="cliente_telefono", ciudad_fk="cliente_ciudad"
+        log,
+        documento="cliente_documento",
+        nombre="cliente_nombre",
+        telefono="cliente_telefono",
+        ciudad_fk="cliente_ciudad",
     )
 
 

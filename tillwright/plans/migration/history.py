@@ -16,7 +16,11 @@ def customer_history(log: DataFrame) -> DataFrame:
     """
     sightings = (
         log.selectExpr(
-            "cliente_documento AS documento", "fecha", "id_venta", "cliente_ciudad AS ciudad", "cliente_telefono AS telefono"
+            "cliente_documento AS documento",
+            "fecha",
+            "id_venta",
+            "cliente_ciudad AS ciudad",
+            "cliente_telefono AS telefono",
         )
         .unpivot(["documento", "fecha", "id_venta"], ["ciudad", "telefono"], "attribute", "value")
         .dropna()

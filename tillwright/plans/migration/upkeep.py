@@ -57,6 +57,7 @@ def repair_provinces(log: DataFrame, store: Store) -> tuple[Store, DataFrame]:
     outcome = materialize(
         store[CITY.name]
         .join(known, "nombre", "left")
-        .select("nombre", F.coalesce(repair, "departamento").alias("departamento"), repair.isNotNull().alias("repaired"))
+        .withColumns({"departamento": F.coalesce(repair, "departamento"), "repaired": repair.isNotNull()})
+        .drop("logged")
     )
     return store.commit(replace={CITY.name: outcome}), outcome

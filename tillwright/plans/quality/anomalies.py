@@ -22,7 +22,9 @@ def duplicate_sales(log: DataFrame) -> DataFrame:
     )
     repeated_hashes = materialize(lines.groupBy("hash").count().where(F.col("count") > 1).drop("count"))
     suspects = materialize(lookup(lines, repeated_hashes, "hash", "left_semi"))
-    groups = suspects.groupBy("hash", "line").agg(F.min("id_venta").alias("original_id"), F.count("*").alias("n_copies"))
+    groups = suspects.groupBy("hash", "line").agg(
+        F.min("id_venta").alias("original_id"), F.count("*").alias("n_copies")
+    )
     copies = lookup(suspects, groups, ["hash", "line"]).where(F.col("id_venta") != F.col("original_id"))
     return copies.select("id_venta", "original_id", "n_copies")
 

@@ -56,7 +56,8 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
 def check_column_rules(tables: Tables) -> DataFrame:
     """Every value that a pending insert or update would write against a rule, by ``seq`` and ``column_name``."""
     return union_all(
-        _list_faults(_pending_on(table, tables), table, F.col("seq"), pending.broken_rules(table)) for table in NORMALISED
+        _list_faults(_pending_on(table, tables), table, F.col("seq"), pending.broken_rules(table))
+        for table in NORMALISED
     ).distinct()
 
 

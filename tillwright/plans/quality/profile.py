@@ -5,30 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.functions.sketches import distinct_count, distinct_sketch, merge_lane
+
 KEY_COLUMNS = ("cliente_documento", "vendedor_documento", "producto_codigo", "proveedor_nombre")
 
-# 2^14 registers give a standard error below 1%.
-_DISTINCT_SKETCH_BITS = 14
 # A count from the frequent-items sketch is off by at most about 3.5 rows in this many.
 _TRACKED_KEYS = 4096
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: the exact rows, nulls and longest text, and an estimate of the distinct values."""
-
-    def summary(name: str, type_name: str) -> str:
-        # The sketch takes few types and skips empty text, so it is given a hash.
-        sketch = f"hll_sketch_agg(IF(`{name}` IS NULL, NULL, xxhash64(`{name}`)), {_DISTINCT_SKETCH_BITS})"
-        return f"""struct(
-            '{name}' AS column_name,
-            count(*) AS n_rows,
-            count(*) - count(`{name}`) AS n_null,
-            {f"max(length(`{name}`))" if type_name == "string" else "CAST(NULL AS int)"} AS max_length,
-            hll_sketch_estimate({sketch}) AS n_distinct
-        )"""
-
-    summaries = F.array(*(F.expr(summary(name, type_name)) for name, type_name in rows.dtypes))
-    return rows.agg(summaries.alias("summaries")).select(F.inline("summaries"))
+    summaries = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull(name)).alias("n_null"),
+            (F.max(F.length(name)) if type_name == "string" else F.lit(None).cast("int")).alias("max_length"),
+            distinct_sketch(name).alias("sketch"),
+        )
+        for name, type_name in rows.dtypes
+    ]
+    return (
+        rows.groupBy(merge_lane())
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+        .union(_blank_summaries(rows))
+        .groupBy("column_name")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_null").alias("n_null"),
+            F.max("max_length").alias("max_length"),
+            distinct_count("sketch").alias("n_distinct"),
+        )
+    )
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str] = KEY_COLUMNS, share: float = 0.01) -> DataFrame:
@@ -38,14 +47,23 @@ def hot_keys(rows: DataFrame, columns: Sequence[str] = KEY_COLUMNS, share: float
     """
     cut = 0.75 * share
     most = int(1 / cut) + 1
+    tracked = max(_TRACKED_KEYS, 30 * most)
     return (
         rows.unpivot([], list(columns), "column_name", "key_value")
         .where(F.isnotnull("key_value"))
+        .groupBy("column_name", merge_lane())
+        .agg(F.count("*").alias("n_total"), F.expr(f"approx_top_k_accumulate(key_value, {tracked}) AS sketch"))
         .groupBy("column_name")
         .agg(
-            F.count("*").alias("n_total"),
-            F.expr(f"approx_top_k(key_value, {most}, {max(_TRACKED_KEYS, 30 * most)})").alias("heaviest"),
+            F.sum("n_total").alias("n_total"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most}) AS heaviest"),
         )
         .selectExpr("column_name", "inline(heaviest) AS (key_value, n_rows)", "n_total")
         .where(F.col("n_rows") >= cut * F.col("n_total"))
     )
+
+
+def _blank_summaries(rows: DataFrame) -> DataFrame:
+    """These keep every column in the profile of an empty table."""
+    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(rows.columns)))
+    return names.selectExpr("*", "0", "0", "NULL", "NULL")

@@ -26,7 +26,7 @@ def reconcile_sales(log: DataFrame, sales: DataFrame, audit: DataFrame) -> DataF
     stored = sales.select("id_venta", sale_values().alias("stored"))
     last_operations = audit.groupBy("id_venta").agg(F.max_by("operacion", "id").alias("last_operation"))
     status = F.when(F.isnull("stored"), "only_log").when(F.isnull("logged"), "only_store").otherwise("different")
-    differing = F.expr(" + ".join(f"IF(logged.{field.name} <=> stored.{field.name}, 0, 1)" for field in SALE.attributes))
+    differing = F.expr(" + ".join(f"IF(logged.{name} <=> stored.{name}, 0, 1)" for name in SALE.columns[1:]))
     return (
         logged.join(stored, "id_venta", "full")
         .where(~F.col("logged").eqNullSafe(F.col("stored")))

@@ -1,20 +1,21 @@
 """Reports that trade exactness for a single pass with sketches of fixed size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.money import amount
+from tillwright.functions.sketches import distinct_count, distinct_sketch, merge_lane
 from tillwright.functions.times import month_of
 from tillwright.operators.skew import lookup
 from tillwright.plans.reports.attribution import seller_branches
 from tillwright.schema import Tables
 
-# 2^14 registers give a standard error below 1%.
-SKETCH_BITS = 14
-# A quantile's rank is off by at most 1/2000 of the rows.
-QUANTILE_ACCURACY = 2000
+# With this many items per level, the rank of a quantile is off by less than 0.1% of the rows.
+QUANTILE_SKETCH_SIZE = 4096
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_MAX_CENTS = 2**63 - 1
+
 
 def city_customers(tables: Tables) -> DataFrame:
     """Exact sales and estimated distinct customers per branch city and month, year and whole history.
@@ -26,30 +27,51 @@ def city_customers(tables: Tables) -> DataFrame:
     monthly = (
         lookup(sales, cities, "vendedor_fk")
         .groupBy("ciudad", month_of("fecha").alias("month"))
-        # The sketch would skip an empty text, but not its hash.
-        .agg(F.count("*").alias("n_ventas"), F.hll_sketch_agg(F.xxhash64("cliente_fk"), SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("n_ventas"), distinct_sketch("cliente_fk").alias("sketch"))
     )
     month = F.col("month").cast("string")
     return (
         monthly.withColumn("period", F.explode(F.array(month.substr(1, 7), month.substr(1, 4), F.lit("all"))))
         .groupBy("ciudad", "period")
-        .agg(F.sum("n_ventas").alias("n_ventas"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_clientes"))
+        .agg(F.sum("n_ventas").alias("n_ventas"), distinct_count("sketch").alias("n_clientes"))
     )
 
 
 def amount_quantiles(tables: Tables) -> DataFrame:
-    """The exact range and the estimated median, 90th and 99th percentile of sale amounts per category."""
+    """The exact range and the estimated median, 90th and 99th percentile of sale amounts per category.
+
+    The sketch holds whole cents, so every estimate is the exact amount of some sale.
+    """
     sales = tables["venta"].select("id_venta", "producto_fk", amount().alias("amount")).dropna()
     categories = tables["producto"].selectExpr("codigo AS producto_fk", "categoria")
+    cents = F.greatest(F.least(F.col("amount") * 100, F.lit(_MAX_CENTS)), F.lit(-_MAX_CENTS)).cast("bigint")
     summaries = (
         lookup(sales, categories, "producto_fk")
-        .groupBy("categoria")
+        .withColumn("cents", cents)
+        .groupBy("categoria", merge_lane())
         .agg(
             F.count("*").alias("n_ventas"),
             F.min("amount").alias("min_amount"),
-            F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
             F.max("amount").alias("max_amount"),
+            F.kll_sketch_agg_bigint("cents", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("categoria")
+        .agg(
+            F.sum("n_ventas").alias("n_ventas"),
+            F.min("min_amount").alias("min_amount"),
+            F.max("max_amount").alias("max_amount"),
+            F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
-    quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)]
+    quantiles = [_quantile(rank).alias(name) for name, rank in QUANTILES.items()]
     return summaries.select("categoria", "n_ventas", "min_amount", *quantiles, "max_amount")
+
+
+def _quantile(rank: float) -> Column:
+    """An amount whose cents do not fit 64 bits stands for the extreme on its side."""
+    cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank))
+    return (
+        F.when(cents == _MAX_CENTS, F.col("max_amount"))
+        .when(cents == -_MAX_CENTS, F.col("min_amount"))
+        .otherwise((cents.cast("decimal(19,0)") / 100).cast("decimal(21,2)"))
+    )

@@ -20,7 +20,7 @@ def catalogues(products: DataFrame, suppliers: DataFrame, *figures: Column) -> D
 
 
 def purchases(sales: DataFrame) -> DataFrame:
-    """The distinct pairs of ``documento`` and ``producto_fk`` among some sales, or in a stream of them."""
+    """The distinct pairs of ``documento`` and ``producto_fk`` among some sales."""
     return sales.selectExpr("cliente_fk AS documento", "producto_fk").dropna().distinct()
 
 
@@ -46,7 +46,8 @@ def catalogue_gaps(tables: Tables) -> DataFrame:
     leave the tag of the missing product, so no customer is ever paired with a whole catalogue.
     """
     sales = tables["venta"]
-    tagged = materialize(tables["producto"].select("codigo", "proveedor_fk", F.monotonically_increasing_id().alias("tag")))
+    products = tables["producto"].select("codigo", "proveedor_fk")
+    tagged = materialize(products.withColumn("tag", F.monotonically_increasing_id()))
     catalogue = catalogues(tagged, tables["proveedor"], F.bit_xor("tag").alias("all_tags"))
     one_short = (
         lookup(purchases(sales), catalogue.where(F.col("n_productos") >= 2), "producto_fk", keys_like=sales)

@@ -33,16 +33,18 @@ def number_lines(lines: DataFrame, among: DataFrame) -> DataFrame:
     on another reading.
     """
     earlier = Window.partitionBy("archivo").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first")
     shifts = (
         among.groupBy("archivo", "split_start")
         .agg(F.count("*").alias("size"), F.min("row_in_task").alias("first"))
-        .select("archivo", "split_start", (F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+        .select("archivo", "split_start", shift.alias("shift"))
     )
-    numbered = lookup(lines, shifts, ["archivo", "split_start"]).withColumn("linea", F.col("row_in_task") + F.col("shift") + 1)
+    numbered = lookup(lines, shifts, ["archivo", "split_start"]).withColumn("linea", F.expr("row_in_task + shift + 1"))
     return numbered.drop("split_start", "row_in_task", "shift")
 
 
 def write_lines(lines: DataFrame, order: str, path: str) -> None:
     """Write the column ``texto`` to a new folder, so that reading its files by name follows ``order``."""
-    files = min(shuffle_partitions(lines.sparkSession), _MAX_ORDERED_FILES)
-    lines.repartitionByRange(files, order).sortWithinPartitions(order).select("texto").write.text(path)
+    too_many = shuffle_partitions(lines.sparkSession) > _MAX_ORDERED_FILES
+    ranges = lines.repartitionByRange(_MAX_ORDERED_FILES, order) if too_many else lines.repartitionByRange(order)
+    ranges.sortWithinPartitions(order).select("texto").write.text(path)

@@ -12,8 +12,9 @@ from tillwright.functions.times import day_of
 from tillwright.operators.ranking import top_per_group
 from tillwright.operators.sets import absent_from
 from tillwright.operators.skew import lookup
+from tillwright.operators.timeline import Timeline
 from tillwright.plans.reports.attribution import sales_totals, seller_branches
-from tillwright.plans.reports.loyalty import catalogues, purchases
+from tillwright.plans.reports.loyalty import catalogues
 from tillwright.schema import SALE, Tables
 from tillwright.sources.store import Patch, Store
 from tillwright.streaming.sink import into_store, upsert_into
@@ -23,8 +24,10 @@ DAILY_CITY_REVENUE = "daily_city_revenue"
 CITY_PRODUCT_UNITS = "city_product_units"
 TOP_PRODUCTS = "top_products"
 LOYAL_CUSTOMERS = "loyal_customers"
+FULL_PAGES = "full_catalogue_pages"
 BOARD_SIZE = 3
 
+_PAGE_SIZE = 64
 _CITY_PRODUCT = ["ciudad", "codigo"]
 
 
@@ -60,22 +63,44 @@ def stream_top_products(sales: DataFrame, masters: Tables, output: Store) -> Dat
 def stream_loyal_customers(sales: DataFrame, masters: Tables, output: Store) -> DataStreamWriter:
     """Append a customer and supplier to ``loyal_customers`` in the batch that completes the catalogue.
 
-    Repeated purchases are dropped before counting, so a complete count never changes and is announced once.
+    A catalogue is cut into pages of 64 products, and the state of a customer and page is one bit per product.
+    So repeats merge before the shuffle, and no entry grows with a catalogue. The bits stand for places in the
+    catalogues, so after products are added or moved the stream has to start again with a new output.
     """
-    catalogue = catalogues(masters["producto"].select("codigo", "proveedor_fk"), masters["proveedor"])
     customers = masters["cliente"].select("documento")
-    completed = (
-        _joined(purchases(sales), catalogue, "producto_fk", masters)
-        .groupBy("documento", "proveedor_fk", "proveedor", "n_productos")
-        .count()
-        .where(F.col("count") == F.col("n_productos"))
-        .select("documento", "proveedor", "n_productos")
+    full_pages = (
+        _joined(sales.where(F.isnotnull("cliente_fk")), _paged_catalogues(masters), "producto_fk", masters)
+        .groupBy(F.col("cliente_fk").alias("documento"), "proveedor_fk", "proveedor", "n_productos", "page")
+        .agg(F.bit_or("bit").alias("bought"))
+        .where(f"bit_count(bought) = least({_PAGE_SIZE}, n_productos - page * {_PAGE_SIZE})")
+        .drop("bought")
     )
 
-    def announce(store: Store, pairs: DataFrame) -> Store:
-        return store.commit(append={LOYAL_CUSTOMERS: pairs.join(customers, "documento")})
+    def announce(store: Store, pages: DataFrame) -> Store:
+        pair = ["documento", "proveedor_fk"]
+        earlier = store[FULL_PAGES].join(pages, pair, "left_semi") if FULL_PAGES in store else pages.where("false")
+        new = absent_from(earlier, pages, [*pair, "page"])
+        completed = (
+            new.withColumn("is_new", F.lit(True))
+            .unionByName(earlier, allowMissingColumns=True)
+            .groupBy(*pair, "proveedor", "n_productos")
+            .agg(F.count("*").alias("n_pages"), F.bool_or("is_new").alias("has_new"))
+            .where(f"has_new AND n_pages * {_PAGE_SIZE} >= n_productos")
+            .join(customers, "documento")
+            .select("documento", "proveedor", "n_productos")
+        )
+        return store.commit(append={FULL_PAGES: new, LOYAL_CUSTOMERS: completed})
+
+    return into_store(full_pages, output, LOYAL_CUSTOMERS, announce)
 
-    return into_store(completed, output, LOYAL_CUSTOMERS, announce)
+
+def _paged_catalogues(masters: Tables) -> DataFrame:
+    products = masters["producto"].select("codigo", "proveedor_fk").dropna()
+    placed = Timeline.of(products, ["proveedor_fk"], ["codigo"]).look_back(total={"place": F.lit(1)}).rows
+    paged = placed.selectExpr(
+        "codigo", "proveedor_fk", f"place DIV {_PAGE_SIZE} AS page", f"shiftleft(1L, int(place % {_PAGE_SIZE})) AS bit"
+    )
+    return catalogues(paged, masters["proveedor"])
 
 
 def _joined(stream: DataFrame, table: DataFrame, link: str, masters: Tables) -> DataFrame:

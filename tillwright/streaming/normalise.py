@@ -35,7 +35,8 @@ def stream_audit(statements: DataFrame, store: Store, new_ids_after: int = STREA
 
     Each batch writes only the sales that it changes.
     """
-    return into_store(statements, store, "audit", partial(apply_sale_changes, new_ids_after=new_ids_after, rewrite=False))
+    apply_batch = partial(apply_sale_changes, new_ids_after=new_ids_after, rewrite=False)
+    return into_store(statements, store, "audit", apply_batch)
 
 
 def stream_register_cities(statements: DataFrame, store: Store) -> DataStreamWriter:
