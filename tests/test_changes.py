@@ -15,6 +15,7 @@ from tillwright.plans.changes import cities, keys, references
 from tillwright.plans.changes.bulk import delete_rows, insert_rows, update_rows
 from tillwright.plans.changes.customers import apply_customer_changes
 from tillwright.plans.changes.demo import run_sample_statements, traces
+from tillwright.plans.changes.merging import merge_customers
 from tillwright.plans.changes.products import insert_products
 from tillwright.plans.changes.sales import apply_sale_changes
 from tillwright.plans.quality.constraints import check_foreign_keys
@@ -97,6 +98,14 @@ def test_key_changes_reach_parents_children_and_the_audit_log(spark, small_copy)
     assert_rows(audit_gaps(changed["auditoria_venta"], changed["venta"]), [])
 
 
+def test_merged_customers_hand_their_sales_to_the_busiest_record(spark, small_copy):
+    groups = frame(spark, "documento string, group_documento string", [("c2", "c2"), ("c3", "c2")])
+    merged = merge_customers(small_copy, groups)
+    assert_rows(merged["cliente"].select("documento"), [("c1",), ("c3",)])
+    assert_rows(merged["venta"].groupBy("cliente_fk").count(), [("c1", 4), ("c3", 4), (None, 1)])
+    assert tuples(merged["auditoria_venta"].select("operacion", "id_venta")) == [("UPDATE", 3)]
+
+
 def test_only_unreferenced_rows_are_deleted(spark, small_copy):
     requests = master_statements(spark, "DELETE", ("proveedor", "1"), ("proveedor", "3"), ("proveedor", "02"))
     changed, _ = references.restrict_delete(small_copy, requests)

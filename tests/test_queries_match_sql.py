@@ -75,6 +75,7 @@ RESTATEMENTS = {
     changes.cascade_key_update: changes_sql.REWRITTEN_LINKS,
     changes.resolve_key_chains: changes_sql.KEY_CHAINS,
     changes.restrict_delete: changes_sql.DELETE_VERDICTS,
+    changes.merge_duplicate_customers: changes_sql.MERGED_CUSTOMERS,
     changes.update_sales: changes_sql.TRIMMED_BANKS,
     changes.delete_sales: changes_sql.PURGED_SALES,
     changes.demo_mutations: changes_sql.SAMPLE_TRACES,
@@ -93,6 +94,7 @@ RESTATEMENTS = {
     quality.duplicate_sales: quality_sql.DUPLICATE_SALES,
     quality.price_outliers: quality_sql.PRICE_OUTLIERS,
     quality.duplicate_customer_groups: quality_sql.CUSTOMER_GROUPS,
+    quality.city_spellings: quality_sql.CITY_SPELLINGS,
     audit.latest_audit: audit_sql.LATEST_AUDIT,
     audit.audit_history: audit_sql.TRAILS_OF_EDITED_SALES,
     audit.audit_field_changes: audit_sql.FIELD_CHANGES,

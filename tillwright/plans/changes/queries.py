@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillwright.functions.images import from_image
 from tillwright.functions.times import in_period
 from tillwright.operators.skew import lookup, use_all_cores
-from tillwright.plans.changes import bulk, cities, customers, demo, keys, masters, products, references, sales
+from tillwright.plans.changes import bulk, cities, customers, demo, keys, masters, merging, products, references, sales
+from tillwright.plans.quality.identities import duplicate_customer_groups
 from tillwright.schema import AUDIT, CITY, CUSTOMER, MASTER_STATEMENTS, PRODUCT, SALE, SALE_STATEMENTS
 from tillwright.sources.store import Store, working_copy
 
@@ -73,6 +74,13 @@ def restrict_delete(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts
 
 
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the records that share a document or phone, and list the removed ones with where their sales went."""
+    store = working_copy(spark, folder)
+    groups = duplicate_customer_groups(store[CUSTOMER.name]).where(F.col("group_size") > 1)
+    return merging.merge_customers(store, groups)[merging.MERGED_CUSTOMERS]
+
+
 def update_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Strip stray spaces from bank names, and read each old and new name back from the audit log."""
     before = working_copy(spark, folder)

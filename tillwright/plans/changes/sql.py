@@ -3,7 +3,7 @@
 Statements on one key are replayed one at a time by recursion, which the Spark jobs avoid.
 """
 
-from tillwright.plans.quality.sql import BROKEN_PENDING_VALUES, STORED_KEYS
+from tillwright.plans.quality.sql import BROKEN_PENDING_VALUES, CUSTOMER_GROUPS, STORED_KEYS
 from tillwright.schema import CUSTOMER, NORMALISED, SALE, Table
 
 
@@ -167,6 +167,15 @@ FROM (SELECT tabla, clave FROM cambio_maestro WHERE operacion = 'DELETE' INTERSE
 GROUP BY ALL
 """
 
+MERGED_CUSTOMERS = f"""
+SELECT c.*, first(documento) OVER (PARTITION BY group_documento ORDER BY n_ventas DESC, documento) AS merged_into,
+    n_ventas
+FROM cliente c JOIN (
+    SELECT *, (SELECT count(*) FROM venta WHERE cliente_fk = documento) AS n_ventas FROM ({CUSTOMER_GROUPS})
+) USING (documento)
+WHERE documento <> '0000000000' QUALIFY documento <> merged_into
+"""
+
 _NEXT_AUDIT_ID = "(SELECT coalesce(max(id), 0) FROM auditoria_venta) + row_number() OVER (ORDER BY id_venta)"
 
 TRIMMED_BANKS = f"""

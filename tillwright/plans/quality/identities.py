@@ -1,10 +1,12 @@
-"""Customer records that belong to one person."""
+"""Records that stand for the same thing: customers who are one person, and spellings of one city."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.graphs import connected_components
 from tillwright.operators.skew import lookup
+from tillwright.plans.changes.references import reference_counts
+from tillwright.schema import CITY, Tables
 from tillwright.workspace import materialize
 
 
@@ -29,3 +31,19 @@ def duplicate_customer_groups(customers: DataFrame) -> DataFrame:
     return customers.join(grouped, "documento", "left").selectExpr(
         "documento", "coalesce(lowest, documento) AS group_documento", "coalesce(size, 1) AS group_size"
     )
+
+
+def city_spellings(tables: Tables) -> DataFrame:
+    """The cities that differ only in case, accents, spaces or Unicode form from a more used, ``preferred`` one.
+
+    Automatic registration makes a city of every misspelling, and that splits the city's rows in reports.
+    """
+    uses = reference_counts(tables, (CITY,)).groupBy(F.col("clave").alias("nombre")).agg(F.sum("n_rows").alias("uses"))
+    plain_name = F.collate(F.trim(F.regexp_replace("nombre", " +", " ")), "UNICODE_CI_AI")
+    cities = tables[CITY.name].join(uses, "nombre", "left").fillna(0).withColumn("plain_name", plain_name)
+    most_used = F.min_by("nombre", F.struct(-F.col("uses"), "nombre")).alias("preferred")
+    return (
+        cities.join(cities.groupBy("plain_name").agg(most_used), "plain_name")
+        .where(F.col("nombre") != F.col("preferred"))
+        .selectExpr("nombre", "departamento", "uses AS n_links", "preferred")
+    )

@@ -65,6 +65,11 @@ def duplicate_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
     return identities.duplicate_customer_groups(Store.open(spark, folder)[CUSTOMER.name])
 
 
+def city_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The registered cities that are misspellings of another."""
+    return identities.city_spellings(Store.open(spark, folder))
+
+
 def profile_log(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, longest text and distinct values of every log column."""
     return profile.profile_columns(Store.open(spark, folder)[WIDE_LOG.name])

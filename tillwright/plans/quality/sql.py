@@ -155,3 +155,15 @@ WITH RECURSIVE holdings AS (
 )
 SELECT documento, min(other) AS group_documento, count(*) AS group_size FROM reached GROUP BY ALL
 """
+
+CITY_SPELLINGS = """
+SELECT *, first(nombre) OVER (
+    PARTITION BY lower(strip_accents(trim(regexp_replace(nombre, ' +', ' ', 'g'), ' '))) ORDER BY n_links DESC, nombre
+) AS preferred
+FROM (
+    SELECT nombre, departamento, count(ciudad_fk) AS n_links
+    FROM ciudad LEFT JOIN (
+        SELECT ciudad_fk FROM cliente UNION ALL SELECT ciudad_fk FROM proveedor UNION ALL SELECT ciudad_fk FROM sucursal
+    ) ON ciudad_fk = nombre GROUP BY ALL
+) QUALIFY nombre <> preferred
+"""
