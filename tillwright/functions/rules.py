@@ -42,12 +42,8 @@ def broken_rule(field: Field, value: Column) -> Column:
 
 
 def first_fault(faults: Iterable[tuple[str, Column]]) -> Column:
-    """``"<column>: <rule>"`` for the first of some (column, broken rule) pairs whose rule is not null.
-
-    With ``coalesce``, Spark would fuse the checks of a wide table into one method that is too long for the JVM
-    to compile, and run several times slower. ``array_compact`` makes it generate small methods instead.
-    """
-    return F.get(F.array_compact(F.array(*(F.concat(F.lit(f"{column}: "), rule) for column, rule in faults))), 0)
+    """``"<column>: <rule>"`` for the first of some (column, broken rule) pairs whose rule is not null."""
+    return F.coalesce(*(F.concat(F.lit(f"{column}: "), rule) for column, rule in faults), _unfused_null())
 
 
 def every_fault(faults: Iterable[tuple[str, Column]]) -> Column:
@@ -58,3 +54,12 @@ def every_fault(faults: Iterable[tuple[str, Column]]) -> Column:
 def is_plain_id(text: Column) -> Column:
     """Whether text is exactly how a 64-bit integer is written: no plus sign, spaces or leading zeros."""
     return text.try_cast("bigint").cast(TEXT).eqNullSafe(text)
+
+
+def _unfused_null() -> Column:
+    """Null, in a form that keeps its projection out of whole-stage code generation.
+
+    Fused, the checks of a wide table become one method that is too long for the JVM to compile, and run
+    several times slower than the small methods that Spark generates otherwise.
+    """
+    return F.transform(F.array(no_text()), lambda value: value)[0]

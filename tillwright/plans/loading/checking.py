@@ -30,9 +30,10 @@ def check_lines(lines: DataFrame, loaded_at: datetime) -> DataFrame:
 
     Omitted columns take their defaults, with ``loaded_at`` as the time. Only a script may omit the id.
     """
-    texts = split_lines(lines).selectExpr("*", *(f"given['{column}'] AS {column}" for column in WIDE_LOG.columns))
-    given_names = F.map_keys("given")
-    is_given = {column: F.array_contains(given_names, column) for column in WIDE_LOG.columns}
+    places = [f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in WIDE_LOG.columns]
+    picked = [f"get(texts, {name}_at) AS {name}" for name in WIDE_LOG.columns]
+    texts = split_lines(lines).selectExpr("*", *places).selectExpr("*", *picked)
+    is_given = {name: F.col(f"{name}_at") >= 0 for name in WIDE_LOG.columns}
     is_given["id_venta"] |= F.col("formato") != "sql"
 
     bad_form = first_fault((field.name, _bad_form(field)) for field in WIDE_LOG.fields if field.type != TEXT)
@@ -52,7 +53,8 @@ def check_lines(lines: DataFrame, loaded_at: datetime) -> DataFrame:
         .when(F.isnotnull("bad_value"), RULE)
         .otherwise(LOADED)
     )
-    typed = texts.select(*lines.columns, "tabla", *values, bad_form.alias("bad_form"), bad_value.alias("bad_value"))
+    faults = [bad_form.alias("bad_form"), bad_value.alias("bad_value")]
+    typed = texts.select(*lines.columns, "tabla", *values, *faults)
     judged = typed.withColumns({"outcome": outcome, "detail": F.coalesce("bad_form", "bad_value")})
     return judged.drop("bad_form", "bad_value")
 

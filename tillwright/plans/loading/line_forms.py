@@ -20,8 +20,8 @@ FORMATS = ("sql", "csv", "json")
 
 _COLUMNS_AS_TEXT = ", ".join(f"{column} string" for column in WIDE_LOG.columns)
 
-_SQL_LITERAL = r"(?:(?i:NULL)|-?\d++(?:\.\d++)?+|'[^']*+(?:''[^']*+)*+')"
-_SQL_HEAD = r"\A(?i:INSERT INTO) (\w++) \((\w++(?:, *+\w++)*+)\) (?i:VALUES) \("
+_SQL_LITERAL = r"(?:'[^']*+(?:''[^']*+)*+'|-?\d++(?:\.\d++)?+|(?i:NULL))"
+_SQL_HEAD = r"\A(?i:INSERT INTO) \w++ \(\w++(?:, *+\w++)*+\) (?i:VALUES) \("
 _SQL_LINE = rf"{_SQL_HEAD}{_SQL_LITERAL}(?:, *+{_SQL_LITERAL})*+\);\z"
 
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -42,10 +42,10 @@ def holds_no_data(text: Column) -> Column:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the log that each line is for as ``tabla``, and the map ``given`` from column name to text.
+    """Add the log that each line is for as ``tabla``, the ``names`` of the columns it gives, and their ``texts``.
 
-    An omitted column is absent from the map, and an explicit null is a null in it. Both new columns are null
-    for a line that fits no form of its ``formato``.
+    An omitted column is absent from the names, and an explicit null is a null text. All three are null for a
+    line that fits no form of its ``formato``.
     """
     split = lines.transform(_split_sql).transform(_split_csv).transform(_split_json)
     return split.withColumn("_read", F.coalesce("_sql", "_csv", "_json")).select(*lines.columns, "_read.*")
@@ -55,12 +55,8 @@ def _text_if(formato: str, pattern: str) -> Column:
     return F.when((F.col("formato") == formato) & F.col("texto").rlike(pattern), F.col("texto"))
 
 
-def _read_as(table: Column, given: Column) -> Column:
-    return F.struct(table.alias("tabla"), given.alias("given"))
-
-
-def _as_map(record: str) -> Column:
-    return F.expr("map({})".format(", ".join(f"'{column}', {record}.{column}" for column in WIDE_LOG.columns)))
+def _read_as(table: Column, names: Column, texts: Column) -> Column:
+    return F.struct(table.alias("tabla"), names.alias("names"), texts.alias("texts"))
 
 
 def _split_sql(lines: DataFrame) -> DataFrame:
@@ -68,11 +64,14 @@ def _split_sql(lines: DataFrame) -> DataFrame:
         inner = F.replace(literal.substr(F.lit(2), F.length(literal) - 2), F.lit("''"), F.lit("'"))
         return F.when(literal.startswith("'"), inner).when(~literal.substr(1, 1).isin("N", "n"), literal)
 
-    parts = lines.withColumn("_line", _text_if("sql", _SQL_LINE)).withColumns(
+    # Once a line fits the pattern, its first closing bracket ends the column names.
+    headed = lines.withColumn("_head", F.substring_index(_text_if("sql", _SQL_LINE), ")", 1))
+    literals = F.substr("texto", F.length("_head") + len(") VALUES (") + 1)
+    parts = headed.withColumns(
         {
-            "_table": F.regexp_extract("_line", _SQL_HEAD, 1),
-            "_names": F.split(F.regexp_extract("_line", _SQL_HEAD, 2), ", *"),
-            "_literals": F.regexp_extract_all(F.regexp_replace("_line", _SQL_HEAD, ""), F.lit(_SQL_LITERAL), 0),
+            "_table": F.substring_index(F.substring_index("_head", " ", 3), " ", -1),
+            "_names": F.split(F.replace(F.substring_index("_head", "(", -1), F.lit(" ")), ","),
+            "_literals": F.regexp_extract_all(literals, F.lit(_SQL_LITERAL), 0),
         }
     )
     known_names = F.coalesce(*(F.when(F.col("_table") == log.name, F.lit(log.columns)) for log in LOGS))
@@ -80,13 +79,13 @@ def _split_sql(lines: DataFrame) -> DataFrame:
     # The intersection shrinks for a repeated name as well as for an unknown one.
     n_known = F.array_size(F.array_intersect("_names", known_names))
     fits = (n_known == n_names) & (F.array_size("_literals") == n_names)
-    given = F.map_from_arrays("_names", F.transform("_literals", unquoted))
-    return parts.withColumn("_sql", F.when(fits, _read_as(F.col("_table"), given)))
+    read = _read_as(F.col("_table"), F.col("_names"), F.transform("_literals", unquoted))
+    return parts.withColumn("_sql", F.when(fits, read))
 
 
 def _split_csv(lines: DataFrame) -> DataFrame:
     fields = F.from_csv(_text_if("csv", _CSV_LINE), _COLUMNS_AS_TEXT, {"escape": '"'})
-    read = _read_as(F.lit(WIDE_LOG.name), _as_map("_fields"))
+    read = _read_as(F.lit(WIDE_LOG.name), F.lit(WIDE_LOG.columns), F.array("_fields.*"))
     return lines.withColumn("_fields", fields).withColumn("_csv", F.when(F.isnotnull("_fields"), read))
 
 
@@ -99,13 +98,13 @@ def _split_json(lines: DataFrame) -> DataFrame:
     """
     marked = F.regexp_replace(_text_if("json", _JSON_LINE), _JSON_NEXT_VALUE, '$1"$4=$2$3"')
     objects = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), f"array<struct<{_COLUMNS_AS_TEXT}>>", _STRICT_JSON)
-    members = F.map_filter(_as_map("get(_objects, 0)"), lambda _, value: value.isNotNull())
-    all_marked = F.forall(F.map_values("_members"), lambda value: value.startswith("=") | (value == "null="))
-    given = F.transform_values(
-        "_members", lambda _, value: F.when(value != "null=", value.substr(F.lit(2), F.length(value)))
-    )
+    values = F.array("_object.*")
+    all_marked = F.forall(values, lambda value: value.isNull() | value.startswith("=") | (value == "null="))
+    names = F.zip_with(F.lit(WIDE_LOG.columns), values, lambda name, value: F.when(value.isNotNull(), name))
+    texts = F.transform(values, lambda value: F.when(value != "null=", F.substr(value, F.lit(2))))
+    read = F.when(F.isnotnull("_object") & all_marked, _read_as(F.lit(WIDE_LOG.name), names, texts))
     return (
         lines.withColumn("_objects", objects)
-        .withColumn("_members", F.when(F.array_size("_objects") == 1, members))
-        .withColumn("_json", F.when(all_marked, _read_as(F.lit(WIDE_LOG.name), given)))
+        .withColumn("_object", F.when(F.array_size("_objects") == 1, F.get("_objects", 0)))
+        .withColumn("_json", read)
     )
