@@ -1,4 +1,4 @@
-"""Nine sales, few enough to work every table and report out by hand."""
+"""Nine sales, made up for the tests and few enough to work every table and report out by hand."""
 
 from datetime import datetime
 from decimal import Decimal

@@ -37,11 +37,21 @@ def test_findings_give_exit_code_one(spark, odd_store, tmp_path):
     assert len(Store.open(spark, tmp_path)) == 4
 
 
+def test_queries_are_listed_with_their_purpose(capsys):
+    assert run("queries") == 0
+    assert "The amount sold in each city" in capsys.readouterr().out
+
+
 def test_a_named_query_is_written_to_its_output(spark, small_store, tmp_path):
     assert run("query", small_store.folder, "top_product", "--output", tmp_path) == 0
     assert tuples(Store.open(spark, tmp_path)["top_product"]) == [("p1", "p1", 7)]
 
 
+def test_sql_results_may_have_any_column_name(spark, small_store, tmp_path):
+    assert run("sql", small_store.folder, "SELECT sum(v.cantidad) * 0.5 FROM venta v", "--output", tmp_path) == 0
+    assert tuples(Store.open(spark, tmp_path)["result"]) == [(32.5,)]
+
+
 def test_a_stream_catches_up_and_stops(small_copy, tmp_path):
     (tmp_path / "in").mkdir()
     rows = [statement(1, "UPDATE", {"tabla": "sucursal"}, ciudad_fk="Buga")]

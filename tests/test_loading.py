@@ -91,7 +91,7 @@ def checked(spark):
 @pytest.mark.parametrize("number", range(len(LINES)))
 def test_line(checked, number):
     *_, expected = LINES[number]
-    expected = {"outcome": expected} if isinstance(expected, str) else {"outcome": "loaded", **expected}
+    expected = {"outcome": expected} if isinstance(expected, str) else {"outcome": "valid", **expected}
     assert {column: checked[number][column] for column in expected} == expected
 
 
@@ -117,7 +117,7 @@ def test_order_and_line_numbers_hold_when_files_are_split(spark, tmp_path):
 def test_a_later_load_takes_only_new_files_and_new_ids(spark, tmp_path):
     folder = write_files(tmp_path / "in", a=[insert(id_venta=5, cantidad=1), insert(cantidad=2)])
     store = load_files(Store.open(spark, tmp_path / "store"), folder, "sql", NOW)
-    write_files(tmp_path / "in", b=[insert(id_venta=6, cantidad=3), insert(cantidad=4)])
+    write_files(tmp_path / "in", **{"b [copy] 100%": [insert(id_venta=6, cantidad=3), insert(cantidad=4)]})
     store = load_files(store, folder, "sql", NOW)
     assert_rows(store["pos_general"].select("id_venta", "cantidad"), [(5, 1), (6, 2), (7, 4)])
     assert tuples(store["refused_lines"].select("reason", "texto")) == [("duplicate", insert(id_venta=6, cantidad=3))]
@@ -146,7 +146,12 @@ def test_bootstrap_finishes_after_a_stop_and_then_adds_nothing(spark, tmp_path):
     assert contents(bootstrap(spark, folder, str(tmp_path / "store"), NOW)) == contents(finished)
 
 
-def test_bootstrap_keeps_the_logs_when_the_migration_is_refused(spark, tmp_path):
-    store = bootstrap(spark, write_files(tmp_path / "in", a=[insert(cliente_ciudad="'Cali'")]), str(tmp_path / "store"))
+def test_bootstrap_keeps_the_logs_when_the_migration_is_refused_and_can_be_mended(spark, tmp_path):
+    folder = write_files(tmp_path / "in", a=[insert(cliente_ciudad="'Cali'")])
+    store = bootstrap(spark, folder, str(tmp_path / "store"))
     assert {name: count for name, count in tuples(row_counts(store)) if count} == {"pos_general": 1}
-    assert tuples(store["incomplete_rows"]) == [("ciudad", "Cali", "departamento")]
+    assert tuples(store["migration_blockers"]) == [("ciudad", "Cali", "departamento")]
+
+    write_files(tmp_path / "in", b=[insert(cliente_ciudad="'Cali'", cliente_departamento="'Valle'")])
+    mended = bootstrap(spark, folder, str(tmp_path / "store"))
+    assert (mended["venta"].count(), mended["migration_blockers"].count()) == (2, 0)

@@ -11,6 +11,7 @@ from tests.support import assert_rows, frame, tuples
 from tillwright.operators.graphs import connected_components, follow_chains
 from tillwright.operators.numbering import highest_id, number_rows, rank_with_running_total
 from tillwright.operators.ranking import greatest_per_group, least_per_group, top_per_group
+from tillwright.operators.sets import absent_from
 from tillwright.operators.skew import can_broadcast, find_hot_keys, lookup
 from tillwright.operators.timeline import Timeline
 
@@ -59,6 +60,13 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(crowded):
     assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) < 300
 
 
+def test_a_few_candidates_do_not_shuffle_a_large_table(spark, capsys):
+    absent = absent_from(spark.range(5_000_000), spark.range(-2, 3), ["id"])
+    absent.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+    assert_rows(absent, [(-2,), (-1,)])
+
+
 def test_timeline_equals_a_loop(either_session):
     rows, last, total, expected = skewed_rows(), {}, {}, []
     for key, place, value in rows:

@@ -87,7 +87,12 @@ def test_patches_replace_and_delete_rows_also_after_being_folded(spark, tmp_path
     store = store.commit(append={"ciudad": cities(spark, "Cali", province="back")})
     for province in ("one", "two", "three"):
         store = patched(store, cities(spark, "Pasto", None, province=province))
-    assert_rows(store.reopen()["ciudad"], [("Cali", "back"), ("Pasto", "three"), (None, "three")])
+    expected = [("Cali", "back"), ("Pasto", "three"), (None, "three")]
+    assert_rows(store.reopen()["ciudad"], expected)
+
+    compacted = store.compact()["ciudad"]
+    assert_rows(compacted, expected)
+    assert len({Path(file).parent for file in compacted.inputFiles()}) == 1
 
 
 def test_adjoining_periods_share_no_sale_and_miss_none(spark, tmp_path):

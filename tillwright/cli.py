@@ -9,14 +9,13 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.errors import ConstraintViolation, VerificationFailed
-from tillwright.plans.access.copying import write_tables
 from tillwright.plans.changes.masters import apply_master_changes
 from tillwright.plans.changes.sales import apply_sale_changes
 from tillwright.plans.loading.bootstrap import bootstrap, row_counts
 from tillwright.plans.loading.export import export_log
 from tillwright.plans.loading.line_forms import FORMATS
 from tillwright.plans.loading.load import load_files
-from tillwright.plans.migration.migrate import migrate
+from tillwright.plans.migration.migrate import MIGRATION_BLOCKERS, migrate
 from tillwright.plans.quality import constraints
 from tillwright.plans.quality.findings import write_findings
 from tillwright.plans.reports.publish import publish_reports
@@ -50,6 +49,8 @@ _FEED_STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
+    if arguments.run is _list_queries:
+        return _list_queries()
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
     try:
@@ -71,11 +72,18 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _list_queries() -> int:
+    """Show every named query with its purpose."""
+    for name, query in named_queries().items():
+        print(f"{name:27}{query.__doc__.replace('`', '')}")
+    return 0
+
+
 def _bootstrap(spark: SparkSession, arguments: Namespace) -> int:
     """Build a new store from a folder of INSERT scripts."""
     store = bootstrap(spark, arguments.input, arguments.store)
     row_counts(store).show()
-    return 0 if store.was_written(SALE.name) else 1
+    return 1 if MIGRATION_BLOCKERS in store and not store[MIGRATION_BLOCKERS].isEmpty() else 0
 
 
 def _load(spark: SparkSession, arguments: Namespace) -> None:
@@ -122,9 +130,8 @@ def _publish(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, arguments: Namespace) -> None:
-    """Rewrite the normalised tables and the audit log without patches and small files."""
-    store = Store.open(spark, arguments.store)
-    write_tables(store, store)
+    """Fold patches and appended folders into their tables."""
+    Store.open(spark, arguments.store).compact()
 
 
 def _sql(spark: SparkSession, arguments: Namespace) -> None:
@@ -178,8 +185,9 @@ def _parser() -> ArgumentParser:
     command("check", _check, "store", "output")
     command("publish", _publish, "store", "output")
     command("compact", _compact, "store")
+    command("queries", _list_queries)
     query = command("query", _query, "store")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see the command queries")
     for reader in (query, command("sql", _sql, "store", "statement")):
         reader.add_argument("--output", help="a folder for all rows; without it the first rows are shown")
 

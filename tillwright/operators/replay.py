@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwright.operators.ranking import greatest_per_group
 from tillwright.operators.timeline import Timeline
 from tillwright.schema import DELETE, INSERT, UPDATE
+from tillwright.workspace import materialize
 
 
 def replay(stored: DataFrame, statements: DataFrame, key: str, sets: Mapping[str, Column]) -> DataFrame:
@@ -25,8 +26,9 @@ def replay(stored: DataFrame, statements: DataFrame, key: str, sets: Mapping[str
     """
     columns = list(sets)
     operation = F.col("operacion")
+    touched = materialize(stored.join(statements.select(key).distinct(), key, "left_semi"))
     # A stored row enters as an insert with a null seq, which sorts before every statement.
-    starts = stored.join(statements.select(key).distinct(), key, "left_semi").withColumn("operacion", F.lit(INSERT))
+    starts = touched.withColumn("operacion", F.lit(INSERT))
     events = Timeline.of(statements.unionByName(starts, allowMissingColumns=True), [key], ["seq"])
 
     exists = F.coalesce("_exists", F.lit(False))

@@ -4,6 +4,9 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwright.operators.skew import can_broadcast
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -12,5 +15,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def absent_from(stored: DataFrame, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The candidates whose key is not stored. Appending only these inserts without ever updating."""
-    return candidates.join(stored.select(*key), list(key), "left_anti").select(*candidates.columns)
+    """The candidates whose key is not stored. Appending only these inserts without ever updating.
+
+    An anti join cannot broadcast the side that it keeps. So a few candidates are first looked up in a large
+    table, which is then only scanned and not shuffled.
+    """
+    taken = stored.select(*key)
+    if not can_broadcast(taken) and can_broadcast(candidates):
+        taken = taken.join(F.broadcast(candidates.select(*key)), list(key), "left_semi")
+    return candidates.join(taken, list(key), "left_anti").select(*candidates.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MAX_GROUP_ROWS = "spark.tillwright.maxGroupRows"
 MAX_HOT_KEYS = 1000
 
-_DEFAULT_GROUP_ROWS = 200_000
+_DEFAULT_GROUP_ROWS = 100_000
 _SAMPLES_PER_FULL_GROUP = 100
 # Salts are dealt to tasks by hash and not in turn, so it takes many per task to load them evenly.
 _SALTS_PER_TASK = 16

@@ -1,4 +1,4 @@
-"""Writing a whole store afresh. Run on the store's own folder, this compacts its patches and small files."""
+"""Writing a whole store afresh in its reading layout, and showing that the copy is faithful."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.images import from_image
 from tillwright.operators.ranking import greatest_per_group, least_per_group
+from tillwright.operators.sets import absent_from
 from tillwright.schema import AUDIT, DELETE, SALE
 from tillwright.sources.store import Store
 
@@ -28,9 +29,7 @@ def deleted_sales(audit: DataFrame, sales: DataFrame) -> DataFrame:
     """The sales that were deleted and never came back, as they last were, with who deleted them and when."""
     deletions = audit.where((F.col("operacion") == DELETE) & F.isnotnull("id_venta")).drop("datos_nuevos")
     return (
-        greatest_per_group(deletions, ["id_venta"], ["id"])
-        .join(sales.selectExpr("id_venta", "true AS is_back"), "id_venta", "left")
-        .where(F.isnull("is_back"))
+        absent_from(sales, greatest_per_group(deletions, ["id_venta"], ["id"]), ["id_venta"])
         .withColumn("sale", from_image("datos_anteriores"))
         .selectExpr("id_venta", "sale.*", "id AS audit_id", "usuario_bd", "fecha_operacion")
     )

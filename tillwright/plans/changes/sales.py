@@ -33,6 +33,8 @@ def apply_sale_changes(
         },
     )
     checked = prepared["checked"]
+    if pending.applied_table(SALE_STATEMENTS) in store and checked.isEmpty():
+        return store
     highest = prepared["highest"] if new_ids_after is None else max(prepared["highest"], new_ids_after)
     sets = {field.name: pending.gives(field.name) for field in SALE.attributes}
     replayed = materialize(replay(store[SALE.name], _valid_with_ids(checked, highest), "id_venta", sets))

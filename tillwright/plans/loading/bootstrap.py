@@ -25,7 +25,7 @@ def bootstrap(
 
     The load and the migration each commit whole and skip what is already there, so after a stop at any point
     the same call finishes the work. If the migration is refused, the logs stay loaded, the normalised tables
-    stay empty, and the table ``incomplete_rows`` says why.
+    stay empty, and the table ``migration_blockers`` says why.
     """
     empty = Store.create(spark, output_folder, STORE_TABLES)
     loaded = load_files(empty, input_folder, "sql", loaded_at, line_end)

@@ -1,6 +1,5 @@
 """Deciding for each line of a load whether it is a valid sale, and with which typed values."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,13 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.rules import broken_rule, conform, default_value, first_fault
 from tillwright.functions.times import moment
-from tillwright.operators.skew import lookup
 from tillwright.plans.loading.line_forms import holds_no_data, split_lines
 from tillwright.schema import ID, INT, PRICE, TEXT, TIME, WIDE_LOG, Field
-from tillwright.workspace import materialize
 
-LOADED, SKIPPED = "loaded", "skipped"
-REFUSALS = UNREADABLE, RULE, DUPLICATE = "unreadable", "rule", "duplicate"
+VALID, SKIPPED, UNREADABLE, RULE = "valid", "skipped", "unreadable", "rule"
 
 # How a value of each type is written, quoted or not.
 _VALUE_FORMS = {
@@ -51,7 +47,7 @@ def check_lines(lines: DataFrame, loaded_at: datetime) -> DataFrame:
         F.when(holds_no_data(F.col("texto")), SKIPPED)
         .when(F.isnull("tabla") | F.isnotnull("bad_form"), UNREADABLE)
         .when(F.isnotnull("bad_value"), RULE)
-        .otherwise(LOADED)
+        .otherwise(VALID)
     )
     faults = [bad_form.alias("bad_form"), bad_value.alias("bad_value")]
     typed = texts.select(*lines.columns, "tabla", *values, *faults)
@@ -59,23 +55,6 @@ def check_lines(lines: DataFrame, loaded_at: datetime) -> DataFrame:
     return judged.drop("bad_form", "bad_value")
 
 
-def refuse_repeated_ids(checked: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Of the valid lines with one id, format and log, only the first in ``order`` stays loaded.
-
-    Repeats are found from the ids alone. They are few as a rule, so the wide rows are not shuffled.
-    """
-    key = ["formato", "tabla", "id_venta"]
-    is_valid, place = F.col("outcome") == LOADED, F.struct(*order)
-    repeats = (
-        checked.where(is_valid & F.isnotnull("id_venta"))
-        .groupBy(*key)
-        .agg(F.min(place).alias("first_place"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    outcome = F.when(is_valid & (place > F.col("first_place")), DUPLICATE).otherwise(F.col("outcome"))
-    return lookup(checked, materialize(repeats), key, "left").withColumn("outcome", outcome).select(*checked.columns)
-
-
 def _bad_form(field: Field) -> Column:
     """A price that is well written but too large breaks a rule; any other value that does not fit is unreadable."""
     text = F.col(field.name)

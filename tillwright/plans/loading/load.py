@@ -11,15 +11,16 @@ from tillwright.errors import verify_equal
 from tillwright.operators.numbering import highest_id, number_rows
 from tillwright.operators.sets import union_all
 from tillwright.operators.skew import lookup, use_all_cores
-from tillwright.plans.loading.checking import DUPLICATE, LOADED, REFUSALS, SKIPPED, check_lines, refuse_repeated_ids
+from tillwright.plans.loading.checking import RULE, SKIPPED, UNREADABLE, VALID, check_lines
 from tillwright.plans.loading.line_forms import FORMATS
-from tillwright.schema import LOGS, WIDE_LOG, Table
+from tillwright.schema import LOGS, WIDE_LOG, Table, Tables
 from tillwright.sources.store import Store
-from tillwright.sources.text_files import READING_ORDER, number_lines, read_lines
+from tillwright.sources.text_files import READING_ORDER, number_lines, read_lines, unread_files
 from tillwright.workspace import in_parallel, materialize
 
 REFUSED_LINES = "refused_lines"
 LOADED_FILES = "loaded_files"
+DUPLICATE = "duplicate"
 
 
 def load_files(
@@ -33,60 +34,72 @@ def load_files(
     """
     if formato not in FORMATS:
         raise ValueError(f"unknown format {formato!r}; choose from {', '.join(FORMATS)}")
-    logs = LOGS if formato == "sql" else (WIDE_LOG,)
-    store = Store.create(store.spark, store.folder, logs)
+    spark, logs = store.spark, LOGS if formato == "sql" else (WIDE_LOG,)
+    store = Store.create(spark, store.folder, logs)
+    paths = unread_files(spark, path, store[LOADED_FILES]) if LOADED_FILES in store else [path]
+    if not paths:
+        return store
 
-    lines = read_lines(store.spark, path, line_end).withColumn("formato", F.lit(formato))
-    if LOADED_FILES in store:
-        lines = lookup(lines, store[LOADED_FILES], "archivo", "left_anti")
+    lines = read_lines(spark, paths, line_end).withColumn("formato", F.lit(formato))
     checked = materialize(check_lines(lines, loaded_at or datetime.now()))
-    judged = refuse_repeated_ids(checked, READING_ORDER)
-    for log in logs:
-        judged = _refuse_stored_ids(judged, store, log)
-
-    def verify(written: Store) -> None:
-        added = [written.appended_since(store, name) for name in (*(log.name for log in logs), REFUSED_LINES)]
-        _verify_no_line_lost(checked, [*added, checked.where(F.col("outcome") == SKIPPED)])
-
-    sales = in_parallel(store.spark, {log.name: partial(_accepted_sales, judged, store, log) for log in logs})
+    filled_logs = {log.name: store[log.name] for log in logs if store.was_written(log.name)}
+    duplicates = _duplicates(checked, READING_ORDER, filled_logs)
+    sales = in_parallel(spark, {log.name: partial(_sales_for, log, checked, duplicates, store) for log in logs})
     bookkeeping = {
-        REFUSED_LINES: number_lines(_refused(judged, READING_ORDER), among=checked),
+        REFUSED_LINES: number_lines(_refused(checked, duplicates), among=checked),
         LOADED_FILES: checked.select("archivo").distinct(),
     }
+
+    def verify(written: Store) -> None:
+        added = [written.appended_since(store, name) for name in (*sales, REFUSED_LINES)]
+        _verify_no_line_lost(checked, [*added, _with_outcome(checked, SKIPPED)])
+
     return store.commit(append={**sales, **bookkeeping}, verify=verify)
 
 
 def quarantine_lines(store: Store, lines: DataFrame) -> Store:
     """A dry run over a table of raw lines in any formats: write those that a load would refuse, and why."""
     checked = materialize(check_lines(use_all_cores(lines), datetime.now()).drop(*WIDE_LOG.columns[1:]))
-    judged = refuse_repeated_ids(checked, ["linea_id"])
-    others = judged.where(F.col("outcome").isin(LOADED, SKIPPED))
+    duplicates = _duplicates(checked, ["linea_id", "archivo"], {})
+    others = _with_outcome(checked, VALID, SKIPPED).join(duplicates, "linea_id", "left_anti")
     return store.commit(
-        replace={REFUSED_LINES: _refused(judged, ["linea_id", "archivo"])},
+        replace={REFUSED_LINES: _refused(checked, duplicates)},
         verify=lambda written: _verify_no_line_lost(lines, [written[REFUSED_LINES], others]),
     )
 
 
-def _refuse_stored_ids(judged: DataFrame, store: Store, log: Table) -> DataFrame:
-    if not store.was_written(log.name):
-        return judged
-    stored = store[log.name].selectExpr(f"'{log.name}' AS tabla", "id_venta", "true AS is_stored")
-    outcome = F.when((F.col("outcome") == LOADED) & F.col("is_stored"), DUPLICATE).otherwise(F.col("outcome"))
-    return lookup(judged, stored, ["tabla", "id_venta"], "left").withColumn("outcome", outcome).drop("is_stored")
+def _with_outcome(checked: DataFrame, *outcomes: str) -> DataFrame:
+    return checked.where(F.col("outcome").isin(*outcomes))
 
 
-def _accepted_sales(judged: DataFrame, store: Store, log: Table) -> DataFrame:
-    accepted = judged.where((F.col("outcome") == LOADED) & (F.col("tabla") == log.name))
-    with_id = accepted.where(F.isnotnull("id_venta")).select(*log.columns)
-    without_id = accepted.where(F.isnull("id_venta")).select(*READING_ORDER, *log.columns[1:])
+def _duplicates(checked: DataFrame, order: Sequence[str], logs: Tables) -> DataFrame:
+    """The ``order`` columns of each valid line whose id is taken, in ``logs`` or by an earlier line of its format.
+
+    Only ids and places are shuffled to find them.
+    """
+    key = ["formato", "tabla", "id_venta"]
+    claims = _with_outcome(checked, VALID).where(F.isnotnull("id_venta")).select(*key, F.struct(*order).alias("place"))
+    firsts = claims.groupBy(*key).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    taken = [lookup(claims, firsts.where("copies > 1"), key).where("place > first")]
+    for name, log in logs.items():
+        taken.append(lookup(claims.where(F.col("tabla") == name), log.select("id_venta"), "id_venta"))
+    return materialize(union_all(lines.select("place.*") for lines in taken))
+
+
+def _sales_for(log: Table, checked: DataFrame, duplicates: DataFrame, store: Tables) -> DataFrame:
+    valid = _with_outcome(checked, VALID).where(F.col("tabla") == log.name).select(*READING_ORDER, *log.columns)
+    with_id = valid.where(F.isnotnull("id_venta")).join(duplicates, READING_ORDER, "left_anti")
+    without_id = valid.where(F.isnull("id_venta"))
     if without_id.isEmpty():
         return with_id
-    highest = highest_id(store[log.name].select("id_venta"), with_id.select("id_venta"))
-    return with_id.union(number_rows(without_id, READING_ORDER, "id_venta", highest).select(*log.columns))
+    highest = highest_id(store[log.name].select("id_venta"), valid.select("id_venta"))
+    return with_id.unionByName(number_rows(without_id, READING_ORDER, "id_venta", highest))
 
 
-def _refused(judged: DataFrame, place: Sequence[str]) -> DataFrame:
-    refused = judged.where(F.col("outcome").isin(*REFUSALS))
+def _refused(checked: DataFrame, duplicates: DataFrame) -> DataFrame:
+    place = duplicates.columns
+    repeated = checked.join(duplicates, place, "left_semi").withColumn("outcome", F.lit(DUPLICATE))
+    refused = _with_outcome(checked, UNREADABLE, RULE).unionByName(repeated)
     return refused.selectExpr(*place, "formato", "outcome AS reason", "detail", "texto")
 
 

@@ -15,7 +15,7 @@ from tillwright.schema import AUDIT, BRANCH, CITY, CUSTOMER, PRODUCT, SALE, SELL
 from tillwright.sources.store import Store
 from tillwright.workspace import in_parallel, materialize
 
-INCOMPLETE_ROWS = "incomplete_rows"
+MIGRATION_BLOCKERS = "migration_blockers"
 
 _logger = logging.getLogger(__name__)
 # The columns that the store requires but that the log may leave null.
@@ -34,20 +34,22 @@ def migrate(log: DataFrame, store: Store, stamp: Stamp | None = None) -> Store:
     candidates = derive_masters(log, store, dimensions.branch_votes(log))
     refuse_if_any(incomplete_rows(candidates), "migration")
     additions = absent_rows(store, {**candidates, SALE.name: dimensions.sales(log)})
+    cleared = {MIGRATION_BLOCKERS: store[MIGRATION_BLOCKERS].where("false")} if MIGRATION_BLOCKERS in store else {}
 
     if not store.was_written(SALE.name):
-        return store.commit(append=additions, verify=partial(_verify_all_sales_arrived, log))
+        return store.commit(append=additions, replace=cleared, verify=partial(_verify_all_sales_arrived, log))
     audited = audit_rows(store, insertions(additions[SALE.name], stamp or Stamp.now(store.spark)), ["id_venta"])
-    return store.commit(append={**additions, SALE.name: audited.select("id_venta", "after.*"), AUDIT.name: audited})
+    with_audit = {**additions, SALE.name: audited.select("id_venta", "after.*"), AUDIT.name: audited}
+    return store.commit(append=with_audit, replace=cleared)
 
 
 def migrate_or_report(log: DataFrame, store: Store, stamp: Stamp | None = None) -> Store:
-    """Like ``migrate``, but a refusal is logged and its causes are written to the table ``incomplete_rows``."""
+    """Like ``migrate``, but a refusal is logged, and its causes stay in ``migration_blockers`` until one succeeds."""
     try:
         return migrate(log, store, stamp)
     except ConstraintViolation as refusal:
-        _logger.error("%s; see the table %s in %s", refusal, INCOMPLETE_ROWS, store.folder)
-        return store.commit(replace={INCOMPLETE_ROWS: refusal.violations})
+        _logger.error("%s; see the table %s in %s", refusal, MIGRATION_BLOCKERS, store.folder)
+        return store.commit(replace={MIGRATION_BLOCKERS: refusal.violations})
 
 
 def merge_sales(log: DataFrame, store: Store) -> Store:

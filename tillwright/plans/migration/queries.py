@@ -120,5 +120,5 @@ def _branches(log: DataFrame) -> DataFrame:
 
 def _reporting_incomplete(name: str, rows: DataFrame) -> DataFrame:
     rows = materialize(rows)
-    write_findings(migration.INCOMPLETE_ROWS, migration.incomplete_rows({name: rows}))
+    write_findings(migration.MIGRATION_BLOCKERS, migration.incomplete_rows({name: rows}))
     return rows

@@ -61,7 +61,10 @@ class _Entry:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{name} {type_name}" for name, type_name in self.columns.items())
+        return ", ".join(f"`{name}` {type_name}" for name, type_name in self.columns.items())
+
+    def rows_of(self, scans: Iterable[DataFrame]) -> DataFrame:
+        return union_all(rows.selectExpr(*(f"`{name}`" for name in self.columns)) for rows in scans)
 
 
 @dataclasses.dataclass(frozen=True, eq=False)
@@ -135,7 +138,7 @@ class Store(Mapping[str, DataFrame]):
         entry = self._entries[name]
         known = set(earlier._locate(earlier._entries[name].parts)) if name in earlier else set()
         scans = self._scans(entry.ddl, [part for part in self._locate(entry.parts) if part not in known])
-        return union_all(rows.selectExpr(*entry.columns) for rows in scans)
+        return entry.rows_of(scans)
 
     def marking_added(self, earlier: Store, name: str) -> DataFrame:
         """A table that was only appended to since ``earlier``, with ``added`` true for the new rows."""
@@ -172,6 +175,11 @@ class Store(Mapping[str, DataFrame]):
             verify(written)
         return written._publish()
 
+    def compact(self) -> Store:
+        """Write every table anew that was appended to or patched, so that it is read from one folder again."""
+        scattered = [name for name, entry in self._entries.items() if entry.patches or len(entry.parts) > 1]
+        return self.commit(replace={name: self[name] for name in scattered})
+
     def _read(self, name: str, months: Column | None = None) -> DataFrame:
         if name not in self:
             raise KeyError(f"{self.folder} has no table {name}")
@@ -182,7 +190,7 @@ class Store(Mapping[str, DataFrame]):
         if entry.patches:
             patches = self._newest_patches(entry)
             scans = [*(_unpatched(rows, patches, entry.key) for rows in scans), patches.where(~F.col(DELETED))]
-        return union_all(rows.selectExpr(*entry.columns) for rows in scans)
+        return entry.rows_of(scans)
 
     def _newest_patches(self, entry: _Entry, *unwritten: DataFrame) -> DataFrame:
         written = self._scans(f"{entry.ddl}, {DELETED} boolean, {_COMMIT} string", entry.patches)

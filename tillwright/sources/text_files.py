@@ -1,5 +1,7 @@
 """Text files as lines that know their place, read in parallel however large a file is."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,12 +15,19 @@ READING_ORDER = ["archivo", "split_start", "row_in_task"]
 _MAX_ORDERED_FILES = 100_000
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def unread_files(spark: SparkSession, path: str, read: DataFrame) -> list[str]:
+    """The files under ``path`` that are not an ``archivo`` in ``read``, escaped so that none is a pattern."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    unread = files.selectExpr("path", "_metadata.file_path AS archivo").join(read, "archivo", "left_anti")
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row["path"]) for row in unread.collect()]
+
+
+def read_lines(spark: SparkSession, paths: list[str], line_end: str | None = None) -> DataFrame:
     """Each line as ``texto``, with its place in the columns of ``READING_ORDER``.
 
     Lines end in any of the usual ways, or only in ``line_end`` if that is given.
     """
-    return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
+    return spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("archivo"),
         F.col("_metadata.file_block_start").alias("split_start"),
         index_in_partition().alias("row_in_task"),

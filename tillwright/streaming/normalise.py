@@ -10,13 +10,14 @@ from tillwright.operators.sets import absent_from
 from tillwright.plans.changes.cities import named_cities, register_cities
 from tillwright.plans.changes.sales import apply_sale_changes
 from tillwright.plans.migration import dimensions
-from tillwright.plans.migration.migrate import INCOMPLETE_ROWS, absent_rows, derive_masters, incomplete_rows
+from tillwright.plans.migration.migrate import absent_rows, derive_masters, incomplete_rows
 from tillwright.schema import SALE
 from tillwright.sources.store import Store
 from tillwright.streaming.sink import into_store
 from tillwright.workspace import materialize
 
 BRANCH_VOTES = "branch_votes"
+INCOMPLETE_ROWS = "incomplete_rows"
 # A stream cannot know the ids that tills will choose later, so its own come from far above theirs.
 STREAMED_IDS_AFTER = 1 << 62
 
