@@ -82,12 +82,13 @@ class SerialStore:
             raise Refused("duplicate_key")
         for link in table.links:
             value = new.get(link.name)
-            if link.parent != "ciudad" and value is not None and link.name in new.get("written", ()):
+            if link.parent != "ciudad" and value is not None and link.name in new["written"]:
                 if not self._find(TABLES[link.parent], value):
                     raise Refused("unknown_parent")
         name = [new.get(column) for column in table.unique]
         others = (row for row in self.rows[table.name] if row is not old)
-        if name and None not in name and any([row.get(column) for column in table.unique] == name for row in others):
+        claims_name = new["written"] & set(table.unique) and None not in name
+        if claims_name and any([row.get(column) for column in table.unique] == name for row in others):
             raise Refused("duplicate_name")
         self._register_city(new)
         if new.get("id") is not None:

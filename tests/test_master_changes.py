@@ -1,5 +1,7 @@
 """The master statements end exactly as if they had run one at a time."""
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,6 +9,7 @@ from tests.odd_store import OddStore
 from tests.serial_masters import SerialStore
 from tests.support import STAMP, assert_rows, contents, sale, statement, store_with, tuples
 from tillwright.functions.images import from_image
+from tillwright.plans.changes import verdicts
 from tillwright.plans.changes.masters import apply_master_changes, statement_outcomes
 from tillwright.schema import NORMALISED
 
@@ -69,6 +72,22 @@ def test_statements_that_depend_on_each_other(crowded, tmp_path):
     assert tuples(audited) == [(1, 1, "p1", "p9", "tester")]
 
 
+def test_repeated_attempts_on_a_hot_key_take_few_passes(spark, tmp_path):
+    attempts = [
+        ("INSERT", on("cliente", "hot"), {"nombre": "Ana"}),
+        ("INSERT", on("cliente", "hot"), {"nombre": "Ana", "ciudad_fk": "Never"}),
+        ("DELETE", on("cliente", "hot"), {}),
+        ("INSERT", on("producto", "orphan"), {"nombre": "Tea", "proveedor_fk": 404}),
+        ("UPDATE", on("proveedor", "1"), {"nombre": "Beta"}),
+        ("UPDATE", on("proveedor", "2", "3"), {}),
+    ]
+    queue = [statement(seq, *heading, **given) for seq, (*heading, given) in enumerate(attempts * 50)]
+    suppliers = [{"id": 1, "nombre": "Acme"}, {"id": 2, "nombre": "Beta"}]
+    with patch.object(verdicts, "_reassess", wraps=verdicts._reassess) as passes:
+        apply_and_compare(spark, tmp_path, {"proveedor": suppliers, "cambio_maestro": queue})
+    assert passes.call_count <= 3
+
+
 def test_a_second_run_applies_nothing(spark, tmp_path):
     store = store_with(spark, tmp_path, cambio_maestro=[statement(1, "INSERT", on("sucursal", None), nombre="Norte")])
     once = apply_master_changes(store, store["cambio_maestro"])

@@ -4,8 +4,8 @@ A statement's fate hangs on earlier ones in other tables: a product needs its su
 supplier can go only once its last product has. So the job starts from a guess of which statements are
 allowed, works out for all statements at once what state each would then meet, corrects the guess, and repeats
 until nothing changes. Each pass is right at least up to the first statement that it corrects, so the end is
-exactly the serial outcome. The number of passes is the longest chain of refusals that cause one another,
-which is small; long runs on one key and long chains of key changes cost no extra pass.
+exactly the serial outcome. The number of passes is about the longest chain of refusals that cause one another;
+long runs on one key, repeated attempts and long chains of key changes add none.
 
 Two names are kept apart. A *slot* is a key of a table, written ``table:key``. A *row* is what sits in a slot,
 and keeps its identity when its key changes. Links point at rows, which makes them follow key changes. A stored
@@ -64,10 +64,10 @@ def settle(statements: DataFrame, stored: DataFrame, references: DataFrame) -> V
     while True:
         met, heirs = _meet_rows(guess, stored)
         traced = materialize(_trace_rows(met, stored, heirs))
-        judged = materialize(_judge(traced, _conflicts(traced, references.join(heirs, "slot"))))
-        if judged.where("corrected").isEmpty():
-            return Verdicts(judged.select("seq", "reason", "row", "parent", "registers"), heirs.select("slot", "row"))
-        guess = judged.select(*guess.columns)
+        assessed = materialize(_reassess(traced, _conflicts(traced, references.join(heirs, "slot"))))
+        if assessed.where("corrected").isEmpty():
+            return Verdicts(assessed.select("seq", "reason", "row", "parent", "registers"), heirs.select("slot", "row"))
+        guess = assessed.select(*guess.columns)
 
 
 def _named(prefix: str) -> Column:
@@ -87,7 +87,11 @@ def _meet_rows(guess: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFram
     rows = follow_chains(offers.union(carries)).selectExpr("node AS mark", "value AS row").dropna()
 
     roles = [F.expr(f"max(row) FILTER (WHERE role = '{role}') AS at_{role}") for role in ("key", "new_key", "link")]
-    found = lookup(visits, rows.withColumnRenamed("mark", "found"), "found").groupBy("seq").agg(*roles)
+    found = (
+        lookup(visits.where(F.isnotnull("found")), rows.withColumnRenamed("mark", "found"), "found", "left")
+        .groupBy("seq")
+        .agg(*roles, F.bool_or(F.col("role") == "new_key").alias("new_key_contested"))
+    )
     arrivals = visits.where(F.col("event").isin(_OFFER, _CARRY)).join(rows, "mark")
     heirs = least_per_group(arrivals.selectExpr("slot", "seq AS since", "row"), ["slot"], ["since"])
     written = in_parallel(
@@ -154,21 +158,22 @@ def _trace_rows(met: DataFrame, stored: DataFrame, heirs: DataFrame) -> DataFram
 
 
 def _conflicts(traced: DataFrame, inherited: DataFrame) -> DataFrame:
-    """The ``seq`` of each statement that claims a name while it is held, or deletes a row while it is linked to.
+    """The ``seq`` of each statement that writes a name which another row holds, or deletes a row that is linked to.
 
-    Both are running counts: of the rows that hold a name, and of the links to a row.
+    Both are running counts: of the rows that hold a name, and of the links to a row. An entry with a ``limit``
+    conflicts if the count before it is higher.
     """
 
     def unique_name(name: Column, parent: Column) -> Column:
         scope = F.when(F.col("tabla") == BRANCH.name, parent).otherwise(F.col("tabla"))
         return F.when(name.isNotNull() & scope.isNotNull(), F.to_json(F.array(scope, name)))
 
-    def entry(counter: Column, step: int, asks: bool = False, time: Column | None = None) -> Column:
+    def entry(counter: Column, step: int, limit: int | None = None, time: Column | None = None) -> Column:
         return F.struct(
             counter.alias("counter"),
             (F.col("seq") if time is None else time).alias("seq"),
             F.when(F.col("effective"), step).otherwise(0).alias("step"),
-            F.lit(asks).alias("asks"),
+            F.lit(limit).cast("int").alias("limit"),
         )
 
     deletes, relinks = is_operation(DELETE), F.col("sets_link") & F.isnotnull("seq")
@@ -176,42 +181,47 @@ def _conflicts(traced: DataFrame, inherited: DataFrame) -> DataFrame:
     old_name = unique_name(F.col("old_name"), F.col("old_link.parent"))
     new_name = F.when(deletes, None).otherwise(unique_name(F.coalesce("name", "old_name"), new_parent))
     renames = ~old_name.eqNullSafe(new_name)
+    writes_name = F.isnotnull("name") | (F.col("sets_link") & (F.col("tabla") == BRANCH.name))
     entries = F.array(
         entry(F.when(renames, old_name), -1),
-        entry(F.when(renames, new_name), +1, asks=True),
+        entry(F.when(renames, new_name), +1, limit=0),
+        entry(F.when(writes_name & ~renames, new_name), 0, limit=1),
         # A stored link that led nowhere is counted only from when a row arrives, and cannot be let go sooner.
         entry(F.when(deletes | relinks, F.col("old_link.parent")), -1, time=F.greatest("seq", "old_link.since")),
         entry(F.when(relinks, F.col("parent")), +1),
-        entry(F.when(deletes, F.col("row")), 0, asks=True),
+        entry(F.when(deletes, F.col("row")), 0, limit=0),
     )
-    stored_links = inherited.selectExpr("row AS counter", "since AS seq", "n_rows AS step", "false AS asks")
+    stored_links = inherited.selectExpr("row AS counter", "since AS seq", "n_rows AS step", "NULL AS limit")
     counted = traced.select(F.inline(entries)).where(F.isnotnull("counter")).unionByName(stored_links)
     counts = Timeline.of(counted, ["counter"], ["seq"]).look_back(total={"count": F.col("step")}).rows
-    return counts.where("asks AND count > 0 AND seq IS NOT NULL").select("seq")
+    return counts.where("count > limit AND seq IS NOT NULL").select("seq")
 
 
-def _judge(traced: DataFrame, conflicts: DataFrame) -> DataFrame:
-    """Each statement's ``reason`` under the guess, the next guess, and whether that was ``corrected``.
+def _reassess(traced: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """Each statement's ``reason`` under the guess, the next guess, and whether a guess that mattered was ``corrected``.
 
-    Where a guess made no difference it is kept, so that a chain of key changes stays ready for its row.
+    Guesses that made no difference are improved as well, so that many statements which fail alike are all found
+    in one pass. A statement that found no row stays allowed, so that a chain of key changes is ready for it.
     """
-    reason = (
-        F.when(~F.col("key_fits"), F.when(is_operation(INSERT), DUPLICATE_KEY).otherwise(NOT_FOUND))
-        .when(F.isnotnull("at_new_key"), DUPLICATE_KEY)
+    inserts, key_fits, new_key_taken = is_operation(INSERT), F.col("key_fits"), F.isnotnull("at_new_key")
+    obstacle = (
+        F.when(new_key_taken, DUPLICATE_KEY)
         .when(F.isnotnull("link_slot") & F.isnull("parent"), UNKNOWN_PARENT)
         .when(F.col("conflicts"), F.when(is_operation(DELETE), IN_USE).otherwise(DUPLICATE_NAME))
     )
-    succeeds, city_is_new = F.isnull("reason"), _links_to_city() & F.isnull("at_link")
-    allowed = F.when(F.col("key_fits"), succeeds).otherwise(F.col("allowed") & F.isnull("at_new_key"))
-    offers_city = F.when(city_is_new, succeeds).otherwise(F.col("offers_city"))
+    stays_ready = F.col("allowed") & ~F.coalesce("new_key_contested", F.lit(False))
+    allowed = obstacle.isNull() & (key_fits | inserts | stays_ready)
+    offers_city = obstacle.isNull() & key_fits & _links_to_city()
+    wrongly_allowed = (allowed != F.col("allowed")) & (key_fits | new_key_taken)
+    wrongly_offered = (offers_city != F.col("offers_city")) & F.isnull("at_link")
     return (
         traced.where(F.isnotnull("seq"))
         .join(conflicts.withColumn("conflicts", F.lit(True)), "seq", "left")
-        .withColumn("reason", reason)
         .withColumns(
             {
-                "corrected": (allowed != F.col("allowed")) | (offers_city != F.col("offers_city")),
-                "registers": city_is_new & succeeds,
+                "reason": F.when(key_fits, obstacle).when(inserts, DUPLICATE_KEY).otherwise(NOT_FOUND),
+                "registers": offers_city & F.isnull("at_link"),
+                "corrected": wrongly_allowed | wrongly_offered,
                 "allowed": allowed,
                 "offers_city": offers_city,
             }
