@@ -122,6 +122,14 @@ def test_an_inserted_sale_gets_defaults_and_never_a_deleted_id(spark, small_copy
     assert audit_history(store, end=STAMP.time).count() == 0
 
 
+def test_a_statement_that_matches_nothing_writes_nothing(small_copy):
+    is_old = F.col("id_venta") < 4
+    purged = delete_rows(small_copy, SALE, is_old)
+    delete_rows(purged, SALE, is_old)
+    update_rows(purged, SALE, is_old, {"banco": F.lit("Uno")})
+    assert purged.reopen().version == purged.version
+
+
 def test_branches_without_a_city_may_share_a_name(spark, small_copy):
     rows = frame(spark, "nombre string, ciudad_fk string", [("Norte", None), ("Norte", None), ("Norte", "Pasto")])
     store = insert_rows(small_copy, BRANCH, rows)

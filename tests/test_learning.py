@@ -21,7 +21,8 @@ def without_sales_from(spark, folder, day):
     return {**store, "venta": store["venta"].where(F.col("fecha").cast("date") < F.lit(day))}
 
 
-def test_outsized_visits_are_counted_exactly(either_session, monkeypatch):
+@pytest.mark.parametrize("needed", [2, 4])
+def test_outsized_visits_are_counted_exactly(either_session, monkeypatch, needed):
     monkeypatch.setattr(baskets, "OUTSIZED_VISIT", 3)
     visits = ["abcde", "abcdef", "bcdef", "ab", "ab", "abc", "cd", "cd", "ef", "a", "e"]
     rows = [
@@ -30,8 +31,19 @@ def test_outsized_visits_are_counted_exactly(either_session, monkeypatch):
         for product in products + products[0]
     ]
     counts = Counter(each for products in visits for size in range(2, 7) for each in combinations(products, size))
-    found = baskets.frequent_product_sets(frame(either_session, SALE.ddl, rows), min_visits=4)
-    assert_rows(found, [(each, len(each), count) for each, count in counts.items() if count >= 4])
+    found = baskets.frequent_product_sets(frame(either_session, SALE.ddl, rows), min_visits=needed)
+    assert_rows(found, [(each, len(each), count) for each, count in counts.items() if count >= needed])
+
+
+def test_several_visits_with_thousands_of_popular_products(spark):
+    def visit(seller, products):
+        shared = {"cliente_fk": "c", "vendedor_fk": seller, "fecha": datetime(2024, 1, 1)}
+        return [sale(0, producto_fk=product, **shared) for product in products]
+
+    codes = [f"p{number:04}" for number in range(3000)]
+    rows = [line for seller in "abcd" for line in visit(seller, codes)] + visit("e", codes[:2])
+    rows += [line for code in codes for line in visit(code, [code])]
+    assert tuples(baskets.frequent_product_sets(frame(spark, SALE.ddl, rows))) == [(("p0000", "p0001"), 2, 5)]
 
 
 def test_categories_are_predicted_far_better_than_by_the_commonest(spark, sample_store):

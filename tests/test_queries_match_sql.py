@@ -114,8 +114,8 @@ RESTATEMENTS = {
 
 @pytest.fixture(scope="module")
 def stores(spark, crowded, sample_store, odd_store, empty_store):
-    """The session and folder of each case. The odd rows take the paths that are meant for large tables."""
-    return {"sample": (spark, sample_store), "odd": (crowded, odd_store), "empty": (spark, empty_store)}
+    """Each folder with a session of its own. The odd rows take the paths that are meant for large tables."""
+    return {"sample": (spark, sample_store), "odd": (crowded, odd_store), "empty": (spark.newSession(), empty_store)}
 
 
 @pytest.fixture(scope="module")

@@ -71,6 +71,8 @@ def update_rows(
     stored, matches = store[table.name], F.coalesce(where, F.lit(False))
     new_values = {field.name: conform(field, values[field.name]) for field in table.attributes if field.name in values}
     updated = stored.where(where).withColumns({"before": F.struct(*table.columns[1:]), **new_values})
+    if rewrite and updated.isEmpty():
+        return store
 
     violations = [
         broken_values(stored.where(where).withColumns(dict(values)), table, values),
@@ -91,6 +93,8 @@ def delete_rows(store: Store, table: Table, where: Column, stamp: Stamp | None =
     """Remove the rows that match, unless other rows refer to any of them."""
     stored, matches = store[table.name], F.coalesce(where, F.lit(False))
     doomed, effects = stored.where(where), {}
+    if rewrite and doomed.isEmpty():
+        return store
     if table is SALE:
         changes = recording.deletions(doomed, stamp or Stamp.now(store.spark))
         effects[AUDIT.name] = recording.audit_rows(store, changes, ["id_venta"])

@@ -1,4 +1,10 @@
-"""Products that are bought together, found with Spark's parallel FP-growth."""
+"""Products that are bought together.
+
+A visit is the sales with one customer, seller and time, and its basket is the set of their products. Baskets
+are mined with Spark's parallel FP-growth. A stuck till clock makes a visit with thousands of products, which is
+too deep for an FP-tree. If there are such visits, sets are instead grown one product at a time from the other
+baskets, and the outsized visits only add to their counts.
+"""
 
 import math
 
@@ -7,23 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.numbering import number_rows
+from tillwright.operators.sets import union_all
 from tillwright.operators.skew import lookup, shuffle_partitions
 from tillwright.workspace import materialize
 
-# A visit with more products than this is more likely a stuck till clock than a basket.
-OUTSIZED_VISIT = 100
-# As many as fit the bits of one number.
-_MAX_SET_ASIDE = 63
+OUTSIZED_VISIT = 200
+
 _VISIT = ["cliente_fk", "vendedor_fk", "fecha"]
 
 
 def frequent_product_sets(sales: DataFrame, min_visits: int = 5, one_in: int = 10_000) -> DataFrame:
-    """Every set of two or more products in at least ``min_visits`` visits and in ``one_in`` of all visits.
-
-    A visit is the sales with one customer, seller and time. The largest outsized visits are never gathered
-    into a basket. The others are mined with a threshold lowered by that many visits, which cannot miss a set,
-    and the visits set aside are then counted back in exactly.
-    """
+    """Every set of two or more products in at least ``min_visits`` visits and in ``one_in`` of all visits."""
     lines = materialize(sales.select(*_VISIT, "producto_fk").dropna().distinct())
     sizes = lines.groupBy(*_VISIT).agg(F.count("*").alias("size"))
     is_outsized = F.col("size") > OUTSIZED_VISIT
@@ -32,36 +32,61 @@ def frequent_product_sets(sales: DataFrame, min_visits: int = 5, one_in: int = 1
 
     popular = lines.groupBy("producto_fk").count().where(F.col("count") >= needed)
     lines = lookup(lines, materialize(popular), "producto_fk", "left_semi")
-    n_aside = min(n_outsized, needed // 2, _MAX_SET_ASIDE)
-    if n_aside:
-        ranked = number_rows(sizes.where(is_outsized), [F.desc("size"), *_VISIT], "bit", after=-1)
-        lines = lookup(lines, ranked.where(F.col("bit") < n_aside), _VISIT, "left")
-        sets = _count_in(_mine(lines.where(F.isnull("bit")), needed - n_aside), lines.where(F.isnotnull("bit")))
+    if n_outsized:
+        # Fewer are set aside than could make a set frequent among themselves, so no set is missed.
+        ranked = number_rows(sizes.where(is_outsized), [F.desc("size"), *_VISIT], "aside")
+        sets = _grow_sets(lookup(lines, ranked.where(F.col("aside") < needed), _VISIT, "left"), needed)
     else:
-        sets = _mine(lines, needed)
-    frequent = sets.where(F.col("n_visitas") >= needed)
-    return frequent.selectExpr("productos", "size(productos) AS n_productos", "n_visitas")
+        sets = _fp_growth(_baskets(lines), needed)
+    return sets.selectExpr("productos", "size(productos) AS n_productos", "n_visitas")
 
 
-def _mine(lines: DataFrame, needed: int) -> DataFrame:
+def _baskets(lines: DataFrame) -> DataFrame:
     """A basket holds only popular products, whose number does not grow with the sales."""
-    gathered = lines.groupBy(*_VISIT).agg(F.collect_list("producto_fk").alias("items"))
-    baskets = materialize(gathered.select("items").where(F.size("items") > 1))
+    gathered = lines.groupBy(*_VISIT).agg(F.sort_array(F.collect_list("producto_fk")).alias("items"))
+    return materialize(gathered.where(F.size("items") > 1).select(F.hash(*_VISIT).alias("visit"), "items"))
+
+
+def _fp_growth(baskets: DataFrame, needed: int) -> DataFrame:
     n_baskets = baskets.count()
     if n_baskets < needed:
         return baskets.selectExpr("items AS productos", "0L AS n_visitas").where(F.lit(False))
-    tasks = shuffle_partitions(lines.sparkSession)
-    # Spark rounds the support times the baskets up; the half keeps a floating-point error from adding one.
-    found = FPGrowth(minSupport=(needed - 0.5) / n_baskets, numPartitions=tasks).fit(baskets).freqItemsets
-    return found.where(F.size("items") > 1).selectExpr("sort_array(items) AS productos", "freq AS n_visitas")
-
-
-def _count_in(sets: DataFrame, set_aside: DataFrame) -> DataFrame:
-    """Each product has one bit per visit that holds it, so a set is in the visits whose bits all its products share."""
-    holders = set_aside.groupBy("producto_fk").agg(F.expr("bit_or(shiftleft(1L, CAST(bit AS int)))").alias("bits"))
-    members = materialize(sets).withColumn("producto_fk", F.explode("productos"))
-    return (
-        lookup(members, holders, "producto_fk", "left")
-        .groupBy("productos")
-        .agg(F.expr("max(n_visitas) + bit_count(bit_and(coalesce(bits, 0)))").alias("n_visitas"))
+    # Spark takes the ceiling of support times baskets; the half keeps a floating-point error from adding one.
+    miner = FPGrowth(minSupport=(needed - 0.5) / n_baskets, numPartitions=shuffle_partitions(baskets.sparkSession))
+    found = miner.fit(baskets).freqItemsets.where(F.size("items") > 1)
+    return found.selectExpr("sort_array(items) AS productos", "freq AS n_visitas")
+
+
+def _grow_sets(lines: DataFrame, needed: int) -> DataFrame:
+    """Each pass extends the frequent sets in a basket by each later product in it, and keeps the frequent results."""
+    holders = materialize(
+        lines.where(F.isnotnull("aside"))
+        .groupBy("producto_fk", F.expr("aside DIV 64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(aside % 64))) AS bits"))
+    )
+    growing = _extended(_baskets(lines.where(F.isnull("aside"))).withColumn("productos", F.slice("items", 1, 0)))
+    found = []
+    while True:
+        candidates = _extended(growing)
+        counted = _count_in(candidates.groupBy("productos").agg(F.count("*").alias("n_visitas")), holders)
+        found.append(materialize(counted.where(F.col("n_visitas") >= needed)))
+        if found[-1].isEmpty():
+            return union_all(found)
+        growing = materialize(lookup(candidates.where(F.size("items") > 0), found[-1], "productos", "left_semi"))
+
+
+def _extended(growing: DataFrame) -> DataFrame:
+    """Move each of the remaining ``items`` in turn into ``productos``, and keep the items after it."""
+    return growing.selectExpr("*", "posexplode(items) AS (place, item)").selectExpr(
+        "visit", "array_append(productos, item) AS productos", "slice(items, place + 2, size(items)) AS items"
+    )
+
+
+def _count_in(sets: DataFrame, holders: DataFrame) -> DataFrame:
+    """Add the visits set aside. A product has one bit for each that holds it, so a set has the bits that all share."""
+    further_visits = (
+        lookup(sets.select("productos", F.explode("productos").alias("producto_fk")), holders, "producto_fk")
+        .groupBy("productos", "word")
+        .agg(F.expr("IF(count(*) = size(productos), bit_count(bit_and(bits)), 0) AS n_visitas"))
     )
+    return sets.union(further_visits.drop("word")).groupBy("productos").agg(F.sum("n_visitas").alias("n_visitas"))
