@@ -23,6 +23,8 @@ from tillwright.workspace import materialize
 CROWD_WEIGHT = 6.0
 
 _WHOLE_RANGE = "all"
+# Customers are joined to pages of a shelf and not to single places, which makes for far fewer rows to shuffle.
+_PAGE_SIZE = 32
 
 
 def recommend_products(tables: Tables, until: datetime, size: int = 10) -> DataFrame:
@@ -35,10 +37,11 @@ def recommend_products(tables: Tables, until: datetime, size: int = 10) -> DataF
 
     # The customer's own purchases may fill the top of a shelf, so that many more places are looked at.
     habits = bought.withColumn("shelf", _shelves()).groupBy("documento", "shelf").agg(F.count("*").alias("own"))
-    places = habits.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("own") + (size - 1))))
+    pages = habits.withColumn("page", F.expr(f"explode(sequence(0, (own + {size - 1}) DIV {_PAGE_SIZE}))"))
+    places = lookup(pages, shelves, ["shelf", "page"]).where(F.col("rank") < F.col("own") + size)
     from_habit = F.when(F.col("shelf") != _WHOLE_RANGE, F.col("own") * F.col("share")).otherwise(0.0)
     from_crowd = CROWD_WEIGHT * F.col("buyers") / max(bought.count(), 1)
-    candidates = lookup(places, shelves, ["shelf", "rank"]).select(
+    candidates = places.select(
         "documento", "producto_fk", (from_habit + from_crowd).alias("score"), F.lit(False).alias("owned")
     )
     unbought = (
@@ -63,5 +66,5 @@ def _ranked_shelves(bought: DataFrame) -> DataFrame:
     ranked = Timeline.of(shelved, ["shelf"], ["descending", "producto_fk"]).look_back(total={"rank": F.lit(1)}).rows
     sizes = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
     return lookup(ranked, sizes, "shelf", keys_like=shelved).selectExpr(
-        "shelf", "rank", "producto_fk", "buyers", "buyers / shelf_buyers AS share"
+        "shelf", "rank", f"rank DIV {_PAGE_SIZE} AS page", "producto_fk", "buyers", "buyers / shelf_buyers AS share"
     )
