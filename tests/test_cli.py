@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 
 from tests.small_log import NORTE_MOVES, SMALL_LOG
-from tests.support import arrow_table, assert_rows, frame, statement, tuples
+from tests.support import arrow_table, assert_rows, frame, statement, tuples, write_tables
 from tillwright import Store
 from tillwright.cli import main
 from tillwright.plans.loading.export import export_log
@@ -37,6 +37,16 @@ def test_findings_give_exit_code_one(spark, odd_store, tmp_path):
     assert len(Store.open(spark, tmp_path)) == 4
 
 
+def test_a_refused_migration_gives_exit_code_one_and_keeps_its_causes(spark, tmp_path):
+    assert run("migrate", write_tables(tmp_path, pos_general=NORTE_MOVES)) == 1
+    assert tuples(Store.open(spark, tmp_path)["migration_blockers"]) == [("ciudad", "Tunja", "departamento")]
+
+
+def test_a_wrong_folder_is_named_in_the_error(spark, tmp_path, caplog):
+    assert run("publish", tmp_path / "nowhere", tmp_path / "reports") == 1
+    assert "nowhere has no table venta" in caplog.text
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert run("queries") == 0
     assert "The amount sold in each city" in capsys.readouterr().out
@@ -45,6 +55,7 @@ def test_queries_are_listed_with_their_purpose(capsys):
 def test_a_named_query_is_written_to_its_output(spark, small_store, tmp_path):
     assert run("query", small_store.folder, "top_product", "--output", tmp_path) == 0
     assert tuples(Store.open(spark, tmp_path)["top_product"]) == [("p1", "p1", 7)]
+    assert run("sql", tmp_path, "SELECT * FROM top_product") == 0
 
 
 def test_sql_results_may_have_any_column_name(spark, small_store, tmp_path):

@@ -1,7 +1,7 @@
 """Point-of-sale data on Spark: load a wide sales log, normalise it, change it under audit, report on it."""
 
-from tillwright.errors import ConstraintViolation, VerificationFailed
+from tillwright.errors import ConstraintViolation, MissingTable, VerificationFailed
 from tillwright.session import build_session
 from tillwright.sources.store import Store
 
-__all__ = ["ConstraintViolation", "Store", "VerificationFailed", "build_session"]
+__all__ = ["ConstraintViolation", "MissingTable", "Store", "VerificationFailed", "build_session"]

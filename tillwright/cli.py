@@ -8,14 +8,14 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.errors import ConstraintViolation, VerificationFailed
+from tillwright.errors import ConstraintViolation, MissingTable, VerificationFailed
 from tillwright.plans.changes.masters import apply_master_changes
 from tillwright.plans.changes.sales import apply_sale_changes
 from tillwright.plans.loading.bootstrap import bootstrap, row_counts
 from tillwright.plans.loading.export import export_log
 from tillwright.plans.loading.line_forms import FORMATS
 from tillwright.plans.loading.load import load_files
-from tillwright.plans.migration.migrate import MIGRATION_BLOCKERS, migrate
+from tillwright.plans.migration.migrate import MIGRATION_BLOCKERS, migrate_or_report
 from tillwright.plans.quality import constraints
 from tillwright.plans.quality.findings import write_findings
 from tillwright.plans.reports.publish import publish_reports
@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch(spark):
             return arguments.run(spark, arguments) or 0
-    except (ConstraintViolation, VerificationFailed) as refusal:
+    except (ConstraintViolation, MissingTable, VerificationFailed) as refusal:
         _logger.error("%s", refusal)
         return 1
 
@@ -83,7 +83,7 @@ def _bootstrap(spark: SparkSession, arguments: Namespace) -> int:
     """Build a new store from a folder of INSERT scripts."""
     store = bootstrap(spark, arguments.input, arguments.store)
     row_counts(store).show()
-    return 1 if MIGRATION_BLOCKERS in store and not store[MIGRATION_BLOCKERS].isEmpty() else 0
+    return _migration_status(store)
 
 
 def _load(spark: SparkSession, arguments: Namespace) -> None:
@@ -96,10 +96,10 @@ def _export(spark: SparkSession, arguments: Namespace) -> None:
     export_log(Store.open(spark, arguments.store)[WIDE_LOG.name], arguments.output, arguments.format)
 
 
-def _migrate(spark: SparkSession, arguments: Namespace) -> None:
+def _migrate(spark: SparkSession, arguments: Namespace) -> int:
     """Add to the normalised tables whatever the wide log has and they lack."""
     log = Store.open(spark, arguments.store)[WIDE_LOG.name]
-    migrate(log, Store.create(spark, arguments.store))
+    return _migration_status(migrate_or_report(log, Store.create(spark, arguments.store)))
 
 
 def _apply_sales(spark: SparkSession, arguments: Namespace) -> None:
@@ -156,6 +156,10 @@ def _stream(spark: SparkSession, arguments: Namespace) -> None:
         writer.start().awaitTermination()
 
 
+def _migration_status(store: Store) -> int:
+    return 1 if MIGRATION_BLOCKERS in store and not store[MIGRATION_BLOCKERS].isEmpty() else 0
+
+
 def _deliver(name: str, rows: DataFrame, output: str | None) -> None:
     if output:
         save(name, rows, output)

@@ -1,4 +1,4 @@
-"""The ways in which a job declines to commit its work."""
+"""The ways in which a job declines to do or to commit its work."""
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +14,10 @@ class ConstraintViolation(Exception):
         self.violations = violations
 
 
+class MissingTable(KeyError):
+    """A job needs a table that the store does not have."""
+
+
 class VerificationFailed(Exception):
     """A job's check of its own output failed, so the output was not made visible."""
 

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from tillwright.functions.money import MONEY
 from tillwright.plans.reports.rankings import city_product_totals, top_product, top_product_per_branch_city
 from tillwright.plans.reports.revenue import revenue_by_city
-from tillwright.schema import Tables
+from tillwright.schema import NORMALISED, Tables
 
 
 def register_all(spark: SparkSession, tables: Tables) -> None:
-    """Make every table a view and both routines callable, for the rest of the session."""
+    """Make every table a view and, given the normalised tables, both routines callable, for this session."""
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    register_city_revenue(spark, tables)
-    register_top_product(spark, tables)
+    if all(table.name in tables for table in NORMALISED):
+        register_city_revenue(spark, tables)
+        register_top_product(spark, tables)
 
 
 def register_city_revenue(spark: SparkSession, tables: Tables) -> None:

@@ -24,6 +24,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.errors import MissingTable
 from tillwright.functions.times import in_period, month_overlaps
 from tillwright.operators.ranking import greatest_per_group
 from tillwright.operators.sets import union_all
@@ -182,7 +183,7 @@ class Store(Mapping[str, DataFrame]):
 
     def _read(self, name: str, months: Column | None = None) -> DataFrame:
         if name not in self:
-            raise KeyError(f"{self.folder} has no table {name}")
+            raise MissingTable(f"{self.folder} has no table {name}")
         entry = self._entries[name]
         scans = self._scans(entry.ddl, entry.parts)
         if months is not None:
