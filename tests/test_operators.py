@@ -95,6 +95,8 @@ def test_running_totals_are_exact(either_session):
 def test_highest_id(spark):
     assert highest_id(spark.range(0)) == 0
     assert highest_id(spark.range(-9, -2), spark.range(0)) == -3
+    assert highest_id(spark.range(9), at_least=5) == 8
+    assert highest_id(spark.range(-9, -2), at_least=-1) == -1
 
 
 def test_long_and_merging_chains_reach_their_end(either_session):

@@ -48,6 +48,7 @@ _FEED_STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     arguments = _parser().parse_args(argv)
     if arguments.run is _list_queries:
         return _list_queries()

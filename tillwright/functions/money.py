@@ -17,6 +17,7 @@ def total(amounts: Column | str) -> Column:
 
 
 def or_zero(money: Column | str) -> Column:
+    """An amount with 0 in place of null."""
     return F.coalesce(money, F.lit(0)).cast(MONEY)
 
 

@@ -9,6 +9,7 @@ from tillwright.schema import TEXT, TIME, Field
 
 
 def no_text() -> Column:
+    """A null of type string."""
     return F.lit(None).cast(TEXT)
 
 

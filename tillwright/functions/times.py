@@ -14,6 +14,7 @@ def moment(time: datetime) -> Column:
 
 
 def day_of(column: str) -> Column:
+    """The date on which a time falls."""
     return F.col(column).cast("date")
 
 

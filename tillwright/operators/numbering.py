@@ -19,10 +19,14 @@ _RANGE, _INDEX = "_range", "_index"
 _EXACT = Context(prec=38)
 
 
-def highest_id(*ids: DataFrame) -> int:
-    """The highest value in some one-column tables, or 0 if they have none."""
+def highest_id(*ids: DataFrame, at_least: int | None = None) -> int:
+    """The highest value in some one-column tables and ``at_least``, or 0 if there is none.
+
+    With ``at_least``, files whose statistics show nothing higher are not read.
+    """
     pooled = union_all(table.toDF("id") for table in ids)
-    return pooled.agg(F.max("id")).first()[0] or 0
+    higher = pooled if at_least is None else pooled.where(F.col("id") > at_least)
+    return higher.agg(F.coalesce(F.max("id"), F.lit(at_least), F.lit(0))).first()[0]
 
 
 def index_in_partition() -> Column:

@@ -88,6 +88,7 @@ def lookup(
 
 
 def can_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size is within the session's broadcast threshold."""
     return _estimated_bytes(table) <= _bytes_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
@@ -101,6 +102,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -32,10 +32,12 @@ class Stamp:
 
 
 def insertions(sales: DataFrame, stamp: Stamp) -> DataFrame:
+    """The changes that add these sales."""
     return _changes(sales, INSERT, _no_sale(), sale_values(), stamp)
 
 
 def deletions(sales: DataFrame, stamp: Stamp) -> DataFrame:
+    """The changes that remove these sales."""
     return _changes(sales, DELETE, sale_values(), _no_sale(), stamp)
 
 

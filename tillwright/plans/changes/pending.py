@@ -27,22 +27,27 @@ UNKNOWN_TABLE = "unknown_table"
 
 
 def applied_table(queue: Table) -> str:
+    """The table with the ``seq`` of every statement that took effect."""
     return f"{queue.name}_applied"
 
 
 def refused_table(queue: Table) -> str:
+    """The table with every other statement, whole and with its ``reason``."""
     return f"{queue.name}_refused"
 
 
 def is_operation(*operations: str) -> Column:
+    """Whether a statement is of one of these kinds."""
     return F.col("operacion").isin(*operations)
 
 
 def gives(column: str) -> Column:
+    """Whether a statement lists the column."""
     return F.expr(f"array_contains(columnas, '{column}') IS TRUE")
 
 
 def writes(column: str) -> Column:
+    """Whether a statement sets the column, to a given value or to its default."""
     return is_operation(INSERT) | (is_operation(UPDATE) & gives(column))
 
 

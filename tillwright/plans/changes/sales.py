@@ -10,7 +10,7 @@ from tillwright.plans.audit.recording import audit_rows
 from tillwright.plans.changes import pending
 from tillwright.schema import AUDIT, SALE, SALE_STATEMENTS, Tables
 from tillwright.sources.store import Patch, Store
-from tillwright.workspace import in_parallel, materialize
+from tillwright.workspace import materialize
 
 
 def apply_sale_changes(
@@ -25,19 +25,17 @@ def apply_sale_changes(
     With ``rewrite`` the sale table is written anew; without it only the changed rows are, as a patch.
     """
     fresh = pending.validated(SALE, pending.unprocessed(store, SALE_STATEMENTS, statements))
-    prepared = in_parallel(
-        store.spark,
-        {
-            "checked": lambda: materialize(pending.refuse_unknown_parents(fresh, SALE, store)),
-            "highest": lambda: highest_sale_id(store, statements),
-        },
-    )
-    checked = prepared["checked"]
-    if pending.applied_table(SALE_STATEMENTS) in store and checked.isEmpty():
+    checked = materialize(pending.refuse_unknown_parents(fresh, SALE, store))
+    sale_id = F.col("id_venta")
+    n_statements, lowest_named, highest_named = checked.agg(F.count("*"), F.min(sale_id), F.max(sale_id)).first()
+    if n_statements == 0 and pending.applied_table(SALE_STATEMENTS) in store:
         return store
-    highest = prepared["highest"] if new_ids_after is None else max(prepared["highest"], new_ids_after)
-    sets = {field.name: pending.gives(field.name) for field in SALE.attributes}
-    replayed = materialize(replay(store[SALE.name], _valid_with_ids(checked, highest), "id_venta", sets))
+
+    # Stored files are sorted by id, so statements about recent sales read only recent files.
+    nearby = store[SALE.name].where(sale_id.between(F.lit(lowest_named), F.lit(highest_named)))
+    floor = max((bound for bound in (highest_named, new_ids_after) if bound is not None), default=None)
+    valid = _valid_with_ids(checked, highest_sale_id(store, at_least=floor))
+    replayed = materialize(replay(nearby, valid, "id_venta", {name: pending.gives(name) for name in SALE.columns[1:]}))
 
     audited = audit_rows(store, replayed.where("applied").drop("columnas"), ["seq"])
     applied = audited.selectExpr("seq", "given_id", "id AS audit_id")
@@ -48,9 +46,10 @@ def apply_sale_changes(
     return store.commit(patch={SALE.name: Patch(changed, ["id_venta"])}, append=appended)
 
 
-def highest_sale_id(tables: Tables, *others: DataFrame) -> int:
+def highest_sale_id(tables: Tables, *others: DataFrame, at_least: int | None = None) -> int:
     """Counting the audit log in keeps the id of a deleted sale from being used again."""
-    return highest_id(*(rows.select("id_venta") for rows in (tables[SALE.name], tables[AUDIT.name], *others)))
+    holders = (tables[SALE.name], tables[AUDIT.name], *others)
+    return highest_id(*(rows.select("id_venta") for rows in holders), at_least=at_least)
 
 
 def audited_statements(before: Store, after: Store) -> DataFrame:

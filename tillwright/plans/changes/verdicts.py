@@ -49,6 +49,7 @@ class Verdicts:
 
 
 def slot_of(table: Column, key: Column) -> Column:
+    """``table:key``, or null for a null key."""
     return F.concat(table, F.lit(":"), key.cast("string"))
 
 

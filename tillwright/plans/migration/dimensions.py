@@ -31,6 +31,7 @@ def cities(log: DataFrame) -> DataFrame:
 
 
 def customers(log: DataFrame) -> DataFrame:
+    """Each customer with the name, phone and city of their latest sale."""
     return _latest(
         log,
         documento="cliente_documento",

@@ -12,6 +12,8 @@ _logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Findings:
+    """A check's rows as written. It has ``passed`` if there are none."""
+
     rows: DataFrame
     passed: bool
 

@@ -14,6 +14,7 @@ from tillwright.schema import Tables
 
 
 def branch_cities(tables: Tables) -> DataFrame:
+    """``sucursal_id`` with the branch's name and city."""
     return tables["sucursal"].selectExpr("id AS sucursal_id", "nombre AS sucursal", "ciudad_fk AS ciudad")
 
 
