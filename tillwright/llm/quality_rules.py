@@ -7,7 +7,10 @@ within a Jensen-Shannon distance of one language's. Everything here is a Spark e
 
 import json
 import math
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,9 +24,13 @@ MAX_LANGUAGES = 1000
 
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
-_SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
-# The other character classes: capitals, digits and the punctuation of sentences. A fifth class holds the rest.
-_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\-\p{Pi}\p{Pf}¿。、，""")
+# Small or caseless letters with white space, capitals, the punctuation of sentences, and digits.
+_CLASSES = (
+    _SPACE + r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    r"\p{Lu}\p{Lt}",
+    r""".,;:?'"()\-\p{Pi}\p{Pf}¿。、，""",
+    r"\p{N}",
+)
 _PLAIN_WORD = r"\A[\p{L}\p{M}']{1,32}\z"
 _REFERENCES_TYPE = (
     "array<struct<lang: string, character_shares: array<double>, words: array<string>, word_shares: array<double>>>"
@@ -44,7 +51,7 @@ class QualityLimits(NamedTuple):
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    max_character_distance: float = 0.19
+    max_character_distance: float = 0.175
     max_word_distance: float = 0.26
 
 
@@ -65,8 +72,8 @@ def learn_references(
     labelled = labelled.where(F.col("lang").isNotNull())
     word, n = F.col("word"), F.col("n")
 
-    measured = add_fields(labelled, _characters(F.col("text")), ["word_chars", "n_symbols", "classes"])
-    shares = (F.round(F.try_divide(F.col("classes")[i], "word_chars"), 3) for i in range(len(_CLASSES) + 2))
+    measured = add_fields(labelled, _characters(F.col("text")), ["n_chars", "n_symbols", "classes"])
+    shares = (F.round(F.try_divide(F.col("classes")[i], "n_chars"), 3) for i in range(len(_CLASSES) + 1))
     medians = measured.groupBy("lang").agg(F.array(*map(F.median, shares)).alias("medians"))
 
     counts = labelled.select("lang", F.explode(_words(F.col("text"))).alias("word"))
@@ -114,7 +121,8 @@ def apply_quality_rules(
     def measures(whole: Column, words: Column, characters: Column) -> Column:
         return F.struct(
             F.size(words).cast("bigint").alias("n_words"),
-            *(characters[name].alias(name) for name in ("word_chars", "n_symbols", "classes")),
+            F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
+            *(characters[name].alias(name) for name in ("n_chars", "n_symbols", "classes")),
             _repeated_lines(whole).cast("bigint").alias("n_dup_lines"),
             _repeated_words(words).cast("bigint").alias("n_repeat_words"),
             _occurrences(words, vocabulary).alias("common"),
@@ -165,7 +173,7 @@ def _fit(doc: Column, reference: Column, limits: QualityLimits) -> Column:
 
     word_counts = F.transform(reference.words, lambda word: F.coalesce(doc.common[word], F.lit(0)).cast("bigint"))
     distances = F.array(
-        jensen_shannon_distance(doc.classes, doc.word_chars, reference.character_shares),
+        jensen_shannon_distance(doc.classes, doc.n_chars, reference.character_shares),
         jensen_shannon_distance(let(word_counts, with_other_words), doc.n_words, reference.word_shares),
     )
     return let(
@@ -183,25 +191,27 @@ def _fit(doc: Column, reference: Column, limits: QualityLimits) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{_SPACE}]+"), "")
+    """Splitting at one plain character bypasses the regular expression engine, and is much the faster."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _characters(text: Column) -> Column:
-    """``word_chars``, ``n_symbols`` and ``classes``: the small letters, each of ``_CLASSES``, and all the rest."""
+    """``n_chars``, ``n_symbols``, and ``classes``: the characters in each of ``_CLASSES`` and in none."""
 
-    def count(among: Column, characters: str) -> Column:
-        return F.length(F.regexp_replace(among, f"[^{characters}]+", "")).cast("bigint")
+    def without(among: Column, characters: str) -> Column:
+        return F.regexp_replace(among, f"[{characters}]+", "")
 
-    def counts(word_chars: Column, unusual: Column) -> Column:
-        rest = F.length(F.regexp_replace(unusual, f"[{''.join(_CLASSES)}]+", ""))
-        classes = F.array(word_chars - F.length(unusual), *(count(unusual, members) for members in _CLASSES), rest)
-        symbols = count(unusual, _SYMBOLS)
-        return F.struct(word_chars.alias("word_chars"), symbols.alias("n_symbols"), classes.alias("classes"))
+    def peel(rest: Column, lengths: list[Column]) -> Column:
+        lengths = [*lengths, F.length(rest).cast("bigint")]
+        if len(lengths) <= len(_CLASSES):
+            # Listed one by one, the commonest characters are matched several times faster than by their class.
+            thinned = without(rest, f" {string.ascii_lowercase}") if len(lengths) == 1 else rest
+            return let(without(thinned, _CLASSES[len(lengths) - 1]), lambda less: peel(less, lengths))
+        classes = F.array(*(longer - shorter for longer, shorter in pairwise(lengths)), lengths[-1])
+        symbols = lengths[-1] - F.length(without(rest, _SYMBOLS))
+        return F.struct(lengths[0].alias("n_chars"), symbols.alias("n_symbols"), classes.alias("classes"))
 
-    # Without white space and small letters, little is left to search for the other classes.
-    remainder = F.regexp_replace(text, f"[{_SPACE}{_SMALL_LETTERS}]+", "")
-    visible = F.length(F.regexp_replace(text, f"[{_SPACE}]+", "")).cast("bigint")
-    return let(visible, lambda word_chars: let(remainder, lambda unusual: counts(word_chars, unusual)))
+    return let(text, lambda whole: peel(whole, []))
 
 
 def _occurrences(words: Column, vocabulary: Sequence[str]) -> Column:
@@ -222,18 +232,31 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the runs of three words with their positions brings equal runs together, in O(n log n)."""
-    n_runs = F.size(words) - 2
-    shifted = (F.slice(words, first, n_runs).alias(name) for first, name in enumerate("abc", 1))
-    runs = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), n_runs).alias("at")))
+    """Sorting the runs of three words brings equal ones together, in O(n log n).
+
+    They are sorted first as one number each, a hash above a position, and only those that share a hash as text.
+    """
+
+    def run_at(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*run_at(start)), 32).bitwiseOR(start)
+
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *run_at(start)).alias("run"), start.alias("start"))
+
+    suspects = _not_alone(F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed), lambda n: F.shiftright(n, 32))
+    repeats = _not_alone(F.transform(suspects, spelled), lambda suspect: suspect.run)
+    covered = F.flatten(F.transform(repeats, lambda repeat: F.array(*(repeat.start + step for step in range(3)))))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+
 
-    def covered(ordered: Column) -> Column:
-        def equals_previous(i: Column) -> Column:
-            run, previous = ordered[i], F.get(ordered, i - 1)
-            return (run.c == previous.c) & (run.b == previous.b) & (run.a == previous.a)
+def _not_alone(elements: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements that share their key with another. Elements must sort by their key first."""
 
-        repeats = F.filter(F.sequence(F.lit(0), n_runs - 1), equals_previous)
-        places = F.transform(repeats, lambda i: F.array(*(ordered[i - j].at + k for j in range(2) for k in range(3))))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def among(ordered: Column, keys: Column) -> Column:
+        return F.filter(ordered, lambda _, i: (keys[i] == F.get(keys, i - 1)) | (keys[i] == F.get(keys, i + 1)))
 
-    return F.when(n_runs > 1, let(runs, covered)).otherwise(0)
+    return let(F.sort_array(elements), lambda ordered: let(F.transform(ordered, key), partial(among, ordered)))
