@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, tuples
 from tillwright.operators.graphs import connected_components, follow_chains
+from tillwright.operators.id_ranges import near_ids
 from tillwright.operators.numbering import highest_id, number_rows, rank_with_running_total
 from tillwright.operators.ranking import greatest_per_group, least_per_group, top_per_group
 from tillwright.operators.sets import absent_from
@@ -92,6 +93,14 @@ def test_running_totals_are_exact(either_session):
     assert_rows(ranked, zip(amounts, range(1, len(amounts) + 1), accumulate(amounts)))
 
 
+@pytest.mark.parametrize("n_blocks", [0, 1, 100, 5000])
+def test_id_ranges_cover_every_id_and_leave_out_the_widest_gap(spark, n_blocks):
+    ids = frame(spark, "id bigint", zip([None, -(2**63), *range(0, n_blocks << 20, 1 << 20)]))
+    near = near_ids(ids, "id")
+    assert ids.where(near).count() == n_blocks + 1
+    assert spark.range(-9, -1).where(near).isEmpty() == (n_blocks < 5000)
+
+
 def test_highest_id(spark):
     assert highest_id(spark.range(0)) == 0
     assert highest_id(spark.range(-9, -2), spark.range(0)) == -3

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.skew import lookup
-from tillwright.workspace import materialize
+from tillwright.workspace import materialize, materialize_and_measure
 
 # Each pass makes every node see this many times farther along its chain.
 _REACH_PER_PASS = 5
@@ -19,8 +19,11 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
     Chains may merge but not loop. Each node comes back with ``length``, the number of nodes from it to the
     end, and with the last ``value`` on the way that is not null.
     """
-    reached = materialize(nodes.select("node", "next", "value", F.lit(1).cast("bigint").alias("length")))
-    while not reached.where(F.col("next").isNotNull()).isEmpty():
+    reached = nodes.select("node", "next", "value", F.lit(1).cast("bigint").alias("length"))
+    while True:
+        reached, figures = materialize_and_measure(reached, moving=F.count("next"))
+        if not figures["moving"]:
+            return reached.drop("next")
         ahead = reached.select(F.col("node").alias("next"), F.struct("next", "value", "length").alias("ahead"))
         moving = reached.where(F.col("next").isNotNull())
         for _ in range(_REACH_PER_PASS - 1):
@@ -30,8 +33,7 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
                 F.coalesce("ahead.value", "value").alias("value"),
                 (F.col("length") + F.coalesce("ahead.length", F.lit(0))).alias("length"),
             )
-        reached = materialize(reached.where(F.col("next").isNull()).unionByName(moving))
-    return reached.drop("next")
+        reached = reached.where(F.col("next").isNull()).unionByName(moving)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 import math
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,32 +19,46 @@ _DEFAULT_GROUP_ROWS = 100_000
 _SAMPLES_PER_FULL_GROUP = 100
 # Salts are dealt to tasks by hash and not in turn, so it takes many per task to load them evenly.
 _SALTS_PER_TASK = 16
-_SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of some key columns: for the hash of each, the number of ``tasks`` that it fills."""
+    """The heaviest values of some key columns: for the hash of each, the number of ``tasks`` that it fills.
+
+    ``is_complete`` is false if more keys may be hot than are listed. At least as many are then listed as a shuffle
+    has tasks, so none of the others holds more than one task's even share.
+    """
 
     keys: Sequence[str]
     tasks: Mapping[int, int]
+    is_complete: bool = True
 
     def __bool__(self) -> bool:
         return bool(self.tasks)
 
-    @property
-    def is_complete(self) -> bool:
-        """False if more keys may be hot than are listed."""
-        return len(self.tasks) < MAX_HOT_KEYS
-
     def matches(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.tasks)
+        return self._among(self.tasks)
 
     def salts(self, partitions: int) -> Column:
-        """How many ways a row's key is split: in proportion to its rows, and 1 for an ordinary key."""
-        pairs = [(key, _SALTS_PER_TASK * min(tasks, 2 * partitions)) for key, tasks in self.tasks.items()]
-        per_key = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in pairs)})")
-        return F.when(self.matches(), per_key[F.xxhash64(*self.keys)]).otherwise(1)
+        """How many ways a row's key is split: by its rows, rounded up to a power of two, and 1 for an ordinary key."""
+        tiers = defaultdict(list)
+        for key, tasks in self.tasks.items():
+            tiers[min(1 << (tasks - 1).bit_length(), 2 * partitions)].append(key)
+        per_tier = (F.when(self._among(hashes), _SALTS_PER_TASK * tasks) for tasks, hashes in tiers.items())
+        return F.coalesce(*per_tier, F.lit(1))
+
+    def _among(self, hashes: Iterable[int]) -> Column:
+        return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in self.keys)}) IN ({'L, '.join(map(str, hashes))}L)")
+
+
+@dataclass(frozen=True)
+class _KeySample:
+    """Equal for equal plans, so that the joins of a job do not each sample the same column again."""
+
+    plan: int
+    limit: int
+    keys: tuple[str, ...]
+    rows: DataFrame = field(compare=False)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -52,11 +69,23 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     if can_broadcast(rows):
         return HotKeys(keys, {})
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_GROUP_ROWS)))
-    fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / limit)
-    sizes = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    heaviest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return HotKeys(keys, {key: math.ceil(sampled / (limit * fraction)) for key, sampled in heaviest})
+    values = rows.select(*keys)
+    return _sampled_hot_keys(_KeySample(values.semanticHash(), _max_group_rows(rows), tuple(keys), values))
+
+
+@lru_cache(maxsize=32)
+def _sampled_hot_keys(request: _KeySample) -> HotKeys:
+    fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / request.limit)
+    sizes = request.rows.sample(fraction, seed=0).groupBy(*request.keys).agg(F.count("*").alias("_sampled"))
+    return hot_keys_by_size(sizes, request.keys, F.col("_sampled") / fraction)
+
+
+def hot_keys_by_size(groups: DataFrame, keys: Sequence[str], size: Column) -> HotKeys:
+    """The hot keys of a table whose rows have already been counted, in ``groups`` with one row per key."""
+    limit, most = _max_group_rows(groups), max(MAX_HOT_KEYS, shuffle_partitions(groups.sparkSession))
+    heavy = groups.where(size > limit).select(F.xxhash64(*keys), size.alias("size"))
+    heaviest = heavy.orderBy(F.desc("size")).take(most)
+    return HotKeys(keys, {key: math.ceil(rows / limit) for key, rows in heaviest}, len(heaviest) < most)
 
 
 def lookup(
@@ -64,27 +93,35 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join many rows to a table that has few rows per key. ``how`` is inner, left, left_semi or left_anti.
 
     A table within the session's broadcast threshold is broadcast. Otherwise the rows of each hot key, null
     included, are salted over several tasks, and the table's rows for those keys are repeated once per salt.
-    Where ``rows`` is a stream or costly to compute, ``keys_like`` names another table in which to look for
-    the hot keys. The key columns must have the same types on both sides.
+    Where ``rows`` is a stream or costly to compute, ``keys_like`` gives the hot keys, or another table in which
+    to look for them. A stream with no known hot key has every key split a few ways, since any may turn hot.
+    The key columns must have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if can_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    sampled = rows if keys_like is None else keys_like
-    hot = None if sampled.isStreaming else find_hot_keys(sampled, keys)
-    if not hot:
+    hot = rows if keys_like is None else keys_like
+    if isinstance(hot, DataFrame):
+        hot = HotKeys(keys, {}) if hot.isStreaming else find_hot_keys(hot, keys)
+    if not hot and not rows.isStreaming:
         return rows.join(table, keys, how)
-    salts = hot.salts(shuffle_partitions(rows.sparkSession))
-    one_salt = F.pmod(F.hash(*rows.columns), salts)
+    salt = f"_salt_{uuid4().hex}"
+    salts = hot.salts(shuffle_partitions(rows.sparkSession)) if hot else F.lit(_SALTS_PER_TASK)
+    one_salt = F.pmod(F.hash(*hashable_columns(rows)), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted = rows.withColumn(_SALT, one_salt).join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how)
-    return salted.drop(_SALT)
+    return rows.withColumn(salt, one_salt).join(table.withColumn(salt, every_salt), [*keys, salt], how).drop(salt)
+
+
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """All columns, whatever their names. Those that Spark refuses to hash are given as text."""
+    columns = ((F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes)
+    return [column.cast("string") if re.search(r"\b(map<|variant\b)", kind) else column for column, kind in columns]
 
 
 def can_broadcast(table: DataFrame) -> bool:
@@ -106,6 +143,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _max_group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_GROUP_ROWS)))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, but no more than that of the files read.
 

@@ -9,12 +9,12 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
+from functools import cache, wraps
 from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillwright.sources.folders import Folder
 
@@ -55,6 +55,17 @@ def scratch(spark: SparkSession) -> Iterator[None]:
             _scratch_folder.reset(token)
 
 
+def in_scratch(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Run a job in ``scratch``. Its first argument is a store, and what it returns must not need a work folder."""
+
+    @wraps(job)
+    def run(store, *arguments, **options) -> Result:
+        with scratch(store.spark):
+            return job(store, *arguments, **options)
+
+    return run
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a written table, in their own session or in ``spark``."""
     spark = spark or rows.sparkSession
@@ -63,6 +74,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and some aggregates of the rows that are taken while they are written."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    return written, observation.get
+
+
 def in_parallel(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
     if len(steps) < 2:
