@@ -22,8 +22,8 @@ def without_sales_from(spark, folder, day):
 
 
 @pytest.mark.parametrize("needed", [2, 4])
-def test_outsized_visits_are_counted_exactly(either_session, monkeypatch, needed):
-    monkeypatch.setattr(baskets, "OUTSIZED_VISIT", 3)
+def test_visits_of_several_tiles_are_counted_exactly(either_session, monkeypatch, needed):
+    monkeypatch.setattr(baskets, "TILE_SIZE", 2)
     visits = ["abcde", "abcdef", "bcdef", "ab", "ab", "abc", "cd", "cd", "ef", "a", "e"]
     rows = [
         sale(0, cliente_fk="c", vendedor_fk="v", fecha=datetime(2024, 1, 1 + day), producto_fk=product)
@@ -46,6 +46,25 @@ def test_several_visits_with_thousands_of_popular_products(spark):
     assert tuples(baskets.frequent_product_sets(frame(spark, SALE.ddl, rows))) == [(("p0000", "p0001"), 2, 5)]
 
 
+def test_five_huge_visits_are_mined_exactly_and_one_is_spread_over_all_tasks(spark):
+    shared = {"cliente_fk": "c", "fecha": datetime(2024, 1, 1)}
+    visits = {seller: ["x", "y", *(f"{seller}{number}" for number in range(1998))] for seller in "abcde"}
+    rows = [sale(0, vendedor_fk=seller, producto_fk=code, **shared) for seller in visits for code in visits[seller]]
+    assert tuples(baskets.frequent_product_sets(frame(spark, SALE.ddl, rows))) == [(("x", "y"), 2, 5)]
+
+    one_visit = spark.range(2000).selectExpr("1 AS visit", "array('') AS prefix", "string(id) AS item")
+    per_task = dict(tuples(baskets.unions_within_visits(one_visit).groupBy(F.spark_partition_id()).count())).values()
+    assert sum(per_task) == 2000 * 1999 // 2 > 3 * max(per_task)
+
+
+def test_a_small_category_is_found_among_the_words_of_a_large_one(spark):
+    words = "flor de sal marina fina gris pura seca del sur".split()
+    large = [(f"a{number}", words[number % 10], "pantry") for number in range(20_000)]
+    small = [(f"b{number}", " ".join(words), "gourmet") for number in range(30)]
+    predicted = categories.predict_categories(frame(spark, PRODUCT.ddl, large + small))
+    assert predicted.where("predicted != categoria").count() == 0
+
+
 def test_categories_are_predicted_far_better_than_by_the_commonest(spark, sample_store):
     found = queries.product_category_model(spark, sample_store).toArrow().to_pandas()
     labelled = found.dropna(subset="categoria")

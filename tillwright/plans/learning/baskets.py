@@ -1,92 +1,60 @@
 """Products that are bought together.
 
-A visit is the sales with one customer, seller and time, and its basket is the set of their products. Baskets
-are mined with Spark's parallel FP-growth. A stuck till clock makes a visit with thousands of products, which is
-too deep for an FP-tree. If there are such visits, sets are instead grown one product at a time from the other
-baskets, and the outsized visits only add to their counts.
+A visit is the sales with one customer, seller and time. Sets are grown one product at a time, as in Eclat: where a
+visit holds two frequent sets that differ only in their last product, it holds their union. Each level counts those
+unions and passes on only the frequent ones.
+
+The products that can follow one prefix in one visit are cut into tiles, and a task pairs up one or two tiles at a
+time. So the huge visit that a stuck till clock makes is spread over the cluster, and no row holds a whole basket.
 """
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.operators.numbering import number_rows
 from tillwright.operators.sets import union_all
 from tillwright.operators.skew import lookup, shuffle_partitions
 from tillwright.workspace import materialize
 
-OUTSIZED_VISIT = 200
+TILE_SIZE = 64
 
-_VISIT = ["cliente_fk", "vendedor_fk", "fecha"]
+_GROUP = ["visit", "prefix"]
+_SET = ["prefix", "item"]
 
 
 def frequent_product_sets(sales: DataFrame, min_visits: int = 5, one_in: int = 10_000) -> DataFrame:
     """Every set of two or more products in at least ``min_visits`` visits and in ``one_in`` of all visits."""
-    lines = materialize(sales.select(*_VISIT, "producto_fk").dropna().distinct())
-    sizes = lines.groupBy(*_VISIT).agg(F.count("*").alias("size"))
-    is_outsized = F.col("size") > OUTSIZED_VISIT
-    n_visits, n_outsized = sizes.agg(F.count("*"), F.count_if(is_outsized)).first()
-    needed = max(min_visits, math.ceil(n_visits / one_in))
-
-    popular = lines.groupBy("producto_fk").count().where(F.col("count") >= needed)
-    lines = lookup(lines, materialize(popular), "producto_fk", "left_semi")
-    if n_outsized:
-        # Fewer are set aside than could make a set frequent among themselves, so no set is missed.
-        ranked = number_rows(sizes.where(is_outsized), [F.desc("size"), *_VISIT], "aside")
-        sets = _grow_sets(lookup(lines, ranked.where(F.col("aside") < needed), _VISIT, "left"), needed)
-    else:
-        sets = _fp_growth(_baskets(lines), needed)
-    return sets.selectExpr("productos", "size(productos) AS n_productos", "n_visitas")
-
-
-def _baskets(lines: DataFrame) -> DataFrame:
-    """A basket holds only popular products, whose number does not grow with the sales."""
-    gathered = lines.groupBy(*_VISIT).agg(F.sort_array(F.collect_list("producto_fk")).alias("items"))
-    return materialize(gathered.where(F.size("items") > 1).select(F.hash(*_VISIT).alias("visit"), "items"))
-
-
-def _fp_growth(baskets: DataFrame, needed: int) -> DataFrame:
-    n_baskets = baskets.count()
-    if n_baskets < needed:
-        return baskets.selectExpr("items AS productos", "0L AS n_visitas").where(F.lit(False))
-    # Spark takes the ceiling of support times baskets; the half keeps a floating-point error from adding one.
-    miner = FPGrowth(minSupport=(needed - 0.5) / n_baskets, numPartitions=shuffle_partitions(baskets.sparkSession))
-    found = miner.fit(baskets).freqItemsets.where(F.size("items") > 1)
-    return found.selectExpr("sort_array(items) AS productos", "freq AS n_visitas")
+    complete = sales.select("cliente_fk", "vendedor_fk", "fecha", "producto_fk").dropna().distinct()
+    lines = materialize(complete.selectExpr("struct(cliente_fk, vendedor_fk, fecha) AS visit", "producto_fk AS item"))
+    sizes = materialize(lines.groupBy("visit").count())
+    needed = max(min_visits, math.ceil(sizes.count() / one_in))
 
-
-def _grow_sets(lines: DataFrame, needed: int) -> DataFrame:
-    """Each pass extends the frequent sets in a basket by each later product in it, and keeps the frequent results."""
-    holders = materialize(
-        lines.where(F.isnotnull("aside"))
-        .groupBy("producto_fk", F.expr("aside DIV 64 AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(aside % 64))) AS bits"))
-    )
-    growing = _extended(_baskets(lines.where(F.isnull("aside"))).withColumn("productos", F.slice("items", 1, 0)))
-    found = []
+    shared = materialize(lookup(lines, sizes.where(F.col("count") > 1), "visit", "left_semi"))
+    occurrences, levels = shared.withColumn("prefix", F.array().cast("array<string>")), []
     while True:
-        candidates = _extended(growing)
-        counted = _count_in(candidates.groupBy("productos").agg(F.count("*").alias("n_visitas")), holders)
-        found.append(materialize(counted.where(F.col("n_visitas") >= needed)))
-        if found[-1].isEmpty():
-            return union_all(found)
-        growing = materialize(lookup(candidates.where(F.size("items") > 0), found[-1], "productos", "left_semi"))
-
-
-def _extended(growing: DataFrame) -> DataFrame:
-    """Move each of the remaining ``items`` in turn into ``productos``, and keep the items after it."""
-    return growing.selectExpr("*", "posexplode(items) AS (place, item)").selectExpr(
-        "visit", "array_append(productos, item) AS productos", "slice(items, place + 2, size(items)) AS items"
-    )
-
-
-def _count_in(sets: DataFrame, holders: DataFrame) -> DataFrame:
-    """Add the visits set aside. A product has one bit for each that holds it, so a set has the bits that all share."""
-    further_visits = (
-        lookup(sets.select("productos", F.explode("productos").alias("producto_fk")), holders, "producto_fk")
-        .groupBy("productos", "word")
-        .agg(F.expr("IF(count(*) = size(productos), bit_count(bit_and(bits)), 0) AS n_visitas"))
-    )
-    return sets.union(further_visits.drop("word")).groupBy("productos").agg(F.sum("n_visitas").alias("n_visitas"))
+        counts = occurrences.groupBy(*_SET).agg(F.count("*").alias("n_visitas"))
+        levels.append(materialize(counts.where(F.col("n_visitas") >= needed)))
+        if levels[-1].isEmpty():
+            break
+        occurrences = unions_within_visits(lookup(occurrences, levels[-1], _SET, "left_semi"))
+    sets = union_all(levels).where(F.size("prefix") > 0)
+    return sets.selectExpr("array_append(prefix, item) AS productos", "size(prefix) + 1 AS n_productos", "n_visitas")
+
+
+def unions_within_visits(occurrences: DataFrame) -> DataFrame:
+    """The next level's occurrences: a set is a sorted ``prefix`` and a later ``item``, held by a ``visit``.
+
+    The window sees only frequent products, whose number does not grow with the sales.
+    """
+    place = F.row_number().over(Window.partitionBy(*_GROUP).orderBy("item")) - 1
+    placed = occurrences.withColumn("tile", F.floor(place / TILE_SIZE))
+    gathered = placed.groupBy(*_GROUP, "tile").agg(F.collect_list("item").alias("items"))
+    tiles = materialize(gathered.where("tile > 0 OR size(items) > 1"))
+
+    later = tiles.where("tile > 0").selectExpr(*_GROUP, "explode(sequence(0, tile - 1)) AS tile", "items AS later")
+    across = later.join(tiles.where(F.size("items") == TILE_SIZE), [*_GROUP, "tile"])
+    spread = across.repartition(shuffle_partitions(tiles.sparkSession), *_GROUP, "tile", "later")
+    paired = tiles.withColumn("later", F.col("items")).unionByName(spread)
+    pairs = paired.withColumn("first", F.explode("items")).withColumn("item", F.explode("later"))
+    return pairs.where("first < item").selectExpr("visit", "array_append(prefix, first) AS prefix", "item")

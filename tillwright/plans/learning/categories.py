@@ -15,8 +15,6 @@ from tillwright.workspace import materialize
 FOLDS = 5
 # Each word is treated as if it had also been seen in this many products of average category.
 SMOOTHING = 5.0
-# A word says nothing about a category that has less than this share of its uses, so it speaks for 50 at most.
-MIN_SHARE = 0.02
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
@@ -61,11 +59,7 @@ def _evidence(words: DataFrame) -> DataFrame:
     all_seen = F.sum(seen).over(word)
     agreement = (F.sum(seen * (seen - 1)).over(word) + 1) / (all_seen * (all_seen - 1) + 2)
     evidence = agreement * F.log1p(seen / (SMOOTHING * F.col("prior")))
-    learned = (
-        lookup(counts.where(F.col("word") != ""), priors, ["fold", "predicted"])
-        .withColumns({"evidence": evidence, "share": seen / all_seen})
-        .where(F.col("share") >= MIN_SHARE)
-        .select("fold", "word", "predicted", "prior", "evidence")
-    )
+    weighed = lookup(counts.where(F.col("word") != ""), priors, ["fold", "predicted"])
+    learned = weighed.select("fold", "word", "predicted", "prior", evidence.alias("evidence"))
     commonest = least_per_group(priors, ["fold"], [-F.col("prior"), "predicted"])
     return learned.unionByName(commonest.withColumns({"word": F.lit(""), "evidence": F.lit(0.0)}))
