@@ -1,6 +1,6 @@
 """Reports that trade exactness for a single pass with sketches of fixed size."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.money import amount
@@ -14,7 +14,10 @@ from tillwright.schema import Tables
 QUANTILE_SKETCH_SIZE = 4096
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-_MAX_CENTS = 2**63 - 1
+# A sketch holds 64-bit numbers, and cents can need 66 bits. So each band of this many cents has its own sketch.
+_BAND = 10**18
+# A sketch can be asked only for constant ranks, so it is asked for this many even steps and one of them is taken.
+_RANK_STEPS = 4000
 
 
 def city_customers(tables: Tables) -> DataFrame:
@@ -44,34 +47,42 @@ def amount_quantiles(tables: Tables) -> DataFrame:
     """
     sales = tables["venta"].select("id_venta", "producto_fk", amount().alias("amount")).dropna()
     categories = tables["producto"].selectExpr("codigo AS producto_fk", "categoria")
-    cents = F.greatest(F.least(F.col("amount") * 100, F.lit(_MAX_CENTS)), F.lit(-_MAX_CENTS)).cast("bigint")
-    summaries = (
+    cents = F.expr("CAST(amount * 100 AS decimal(21,0))")
+    bands = (
         lookup(sales, categories, "producto_fk")
-        .withColumn("cents", cents)
-        .groupBy("categoria", merge_lane())
+        .withColumns({"band": F.call_function("div", cents, F.lit(_BAND)), "rest": (cents % _BAND).cast("bigint")})
+        .groupBy("categoria", "band", merge_lane())
         .agg(
-            F.count("*").alias("n_ventas"),
-            F.min("amount").alias("min_amount"),
-            F.max("amount").alias("max_amount"),
-            F.kll_sketch_agg_bigint("cents", QUANTILE_SKETCH_SIZE).alias("sketch"),
+            F.count("*").alias("n"),
+            F.min("amount").alias("lowest"),
+            F.max("amount").alias("highest"),
+            F.kll_sketch_agg_bigint("rest", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        .groupBy("categoria")
+        .groupBy("categoria", "band")
         .agg(
-            F.sum("n_ventas").alias("n_ventas"),
-            F.min("min_amount").alias("min_amount"),
-            F.max("max_amount").alias("max_amount"),
+            F.sum("n").alias("n"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
             F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
-    quantiles = [_quantile(rank).alias(name) for name, rank in QUANTILES.items()]
-    return summaries.select("categoria", "n_ventas", "min_amount", *quantiles, "max_amount")
+    category = Window.partitionBy("categoria")
+    placed = bands.withColumns(
+        {"n_all": F.sum("n").over(category), "n_below": F.sum("n").over(category.orderBy("band")) - F.col("n")}
+    )
+    return placed.groupBy("categoria").agg(
+        F.sum("n").alias("n_ventas"),
+        F.min("lowest").alias("min_amount"),
+        *(F.max(_quantile(rank)).alias(name) for name, rank in QUANTILES.items()),
+        F.max("highest").alias("max_amount"),
+    )
 
 
 def _quantile(rank: float) -> Column:
-    """An amount whose cents do not fit 64 bits stands for the extreme on its side."""
-    cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank))
-    return (
-        F.when(cents == _MAX_CENTS, F.col("max_amount"))
-        .when(cents == -_MAX_CENTS, F.col("min_amount"))
-        .otherwise((cents.cast("decimal(19,0)") / 100).cast("decimal(21,2)"))
-    )
+    """The category's quantile in the one band where it falls, and null in the others."""
+    place = F.ceil(rank * F.col("n_all")) - F.col("n_below")
+    ranks = F.split(F.lit(",".join(str(step / _RANK_STEPS) for step in range(_RANK_STEPS + 1))), ",")
+    steps = F.kll_sketch_get_quantile_bigint("sketch", ranks.cast("array<double>"))
+    rest = F.get(steps, F.round((place - 0.5) / F.col("n") * _RANK_STEPS).cast("int"))
+    cents = F.col("band").cast("decimal(3,0)") * _BAND + rest
+    return F.when(place.between(1, F.col("n")), (cents / 100).cast("decimal(21,2)"))
