@@ -1,6 +1,6 @@
 """Functional dependencies in the wide log: those that the normalisation assumes, and those that really hold."""
 
-from itertools import permutations
+from itertools import accumulate, combinations_with_replacement, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,17 @@ ASSUMED_DEPENDENCIES = {
     "DF7": ("proveedor_ciudad", ["proveedor_departamento"]),
 }
 
+# The log's columns in families whose values repeat together. The families affect the cost, never the result.
+_FAMILIES = (
+    ["cliente_documento", "cliente_nombre", "cliente_telefono", "cliente_ciudad", "cliente_departamento"],
+    ["vendedor_documento", "vendedor_nombre", "vendedor_sucursal"],
+    ["producto_codigo", "producto_nombre", "precio_unitario"],
+    ["categoria", "subcategoria", "garantia_meses"],
+    ["proveedor_nombre", "proveedor_ciudad", "proveedor_departamento"],
+    ["cantidad", "metodo_pago", "banco"],
+    ["fecha"],
+)
+
 
 def fd_violations(log: DataFrame) -> DataFrame:
     """Each determinant value that occurs with several combinations of its dependents, null being a value."""
@@ -61,13 +72,13 @@ def fd_discovery(log: DataFrame) -> DataFrame:
     repeats. So only repeated pairs matter, and they are counted once for both directions. Values travel as
     64-bit hashes, which halves the work, unless two values of a column turn out to share one.
     """
-    columns = WIDE_LOG.columns[1:]
+    columns = [column for family in _FAMILIES for column in family]
     texts = [F.col(column).cast("string") for column in columns]
     rows = use_all_cores(log.select(*columns))
     sizes = materialize(_column_sizes(rows, texts))
     hashes_are_exact = sizes.where("hashes_collide").isEmpty()
     codes = [F.when(text.isNotNull(), _hash_of(text)) for text in texts] if hashes_are_exact else texts
-    repeats = _commonest_repeats(rows.select(F.array(*codes).alias("codes")))
+    repeats = _commonest_repeats(_weighted_rows(rows.select(*codes).toDF(*columns)))
 
     pairs = ", ".join(map(str, permutations(range(len(columns)), 2)))
     every_pair = log.sparkSession.sql(f"VALUES {pairs} AS pairs (a, b)")
@@ -100,13 +111,24 @@ def _column_sizes(rows: DataFrame, texts: list[Column]) -> DataFrame:
     )
 
 
-def _commonest_repeats(rows: DataFrame) -> DataFrame:
+def _weighted_rows(codes: DataFrame) -> DataFrame:
+    """For every two families, each combination of their values once, with the ``weight`` of the rows that have it."""
+    starts = accumulate(map(len, _FAMILIES), initial=0)
+    families = [(F.lit(start), F.array(*family)) for start, family in zip(starts, _FAMILIES)]
+    pairs = F.array(*(F.struct(*one, *other) for one, other in combinations_with_replacement(families, 2)))
+    names = ["a_start", "a_codes", "b_start", "b_codes"]
+    return codes.select(F.inline(pairs).alias(*names)).groupBy(*names).agg(F.count("*").alias("weight"))
+
+
+def _commonest_repeats(weighted: DataFrame) -> DataFrame:
     """Per ordered pair of columns, summed over the values of ``a``: the repeats of its commonest value of ``b``."""
     return (
-        rows.selectExpr("codes", "posexplode(codes) AS (a, a_code)")
-        .selectExpr("a", "a_code", "posexplode(slice(codes, 1, a)) AS (b, b_code)")
+        weighted.selectExpr("*", "posexplode(a_codes) AS (a_place, a_code)")
+        .selectExpr("*", "posexplode(b_codes) AS (b_place, b_code)")
+        .selectExpr("a_start + a_place AS a", "b_start + b_place AS b", "a_code", "b_code", "weight")
+        .where("a < b")
         .groupBy("a", "b", "a_code", "b_code")
-        .agg((F.count("*") - 1).alias("repeats"))
+        .agg((F.sum("weight") - 1).alias("repeats"))
         .where(F.col("repeats") > 0)
         .selectExpr("repeats", "stack(2, a, b, a_code, b, a, b_code) AS (a, b, code)")
         .where(F.isnotnull("code"))
