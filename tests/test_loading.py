@@ -12,7 +12,8 @@ from tillwright.plans.loading.bootstrap import bootstrap, row_counts
 from tillwright.plans.loading.checking import check_lines
 from tillwright.plans.loading.export import export_log
 from tillwright.plans.loading.load import load_files
-from tillwright.schema import WIDE_LOG
+from tillwright.schema import LOAD_LINES, WIDE_LOG
+from tillwright.sources.text_files import write_lines
 
 NOW = datetime(2025, 2, 1)
 
@@ -155,3 +156,11 @@ def test_bootstrap_keeps_the_logs_when_the_migration_is_refused_and_can_be_mende
     write_files(tmp_path / "in", b=[insert(cliente_ciudad="'Cali'", cliente_departamento="'Valle'")])
     mended = bootstrap(spark, folder, str(tmp_path / "store"))
     assert (mended["venta"].count(), mended["migration_blockers"].count()) == (2, 0)
+
+
+def test_a_refused_archived_line_is_quarantined_under_its_own_file_and_number(spark, tmp_path):
+    lines = [(70, "b\t.csv", "csv", csv()), (12, "a.csv", "csv", csv()), (95, "a.csv", "csv", "cut\tshort")]
+    write_lines(frame(spark, LOAD_LINES.ddl, lines), str(tmp_path / "files"))
+    store = load_files(Store.open(spark, tmp_path / "store"), str(tmp_path / "files"), "csv", archived=True)
+    refused = store["refused_lines"].select("archivo", "linea", "reason", "texto")
+    assert_rows(refused, [("b\t.csv", 70, "duplicate", csv()), ("a.csv", 95, "unreadable", "cut\tshort")])

@@ -1,5 +1,6 @@
 """The first start of a store: load the legacy script, migrate it, and count what arrived."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from tillwright.operators.sets import union_all
 from tillwright.plans.loading.load import load_files
 from tillwright.plans.migration.migrate import migrate_or_report
-from tillwright.schema import AUDIT, LOGS, NORMALISED, WIDE_LOG, Tables
+from tillwright.schema import AUDIT, LOGS, NORMALISED, WIDE_LOG, Table, Tables
 from tillwright.sources.store import Store
+from tillwright.workspace import scratch
 
 STORE_TABLES = (*LOGS, *NORMALISED, AUDIT)
 
@@ -19,7 +21,7 @@ def bootstrap(
     input_folder: str,
     output_folder: str,
     loaded_at: datetime | None = None,
-    line_end: str | None = None,
+    archived: bool = False,
 ) -> Store:
     """Create all ten tables in ``output_folder`` and fill them from the scripts in ``input_folder``.
 
@@ -28,13 +30,14 @@ def bootstrap(
     stay empty, and the table ``migration_blockers`` says why.
     """
     empty = Store.create(spark, output_folder, STORE_TABLES)
-    loaded = load_files(empty, input_folder, "sql", loaded_at, line_end)
-    return migrate_or_report(loaded[WIDE_LOG.name], loaded)
+    loaded = load_files(empty, input_folder, "sql", loaded_at, archived)
+    with scratch(spark):
+        return migrate_or_report(loaded[WIDE_LOG.name], loaded)
 
 
-def row_counts(tables: Tables) -> DataFrame:
-    """``n_rows`` of each of the ten tables."""
-    names = [table.name for table in STORE_TABLES]
+def row_counts(tables: Tables, counted: Sequence[Table] = STORE_TABLES) -> DataFrame:
+    """``n_rows`` of each of some tables, by default all ten."""
+    names = [table.name for table in counted]
     rows = union_all(tables[name].selectExpr(f"'{name}' AS table_name", "1 AS n") for name in names)
     zeros = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)), F.lit(0))
     return rows.union(zeros).groupBy("table_name").agg(F.sum("n").alias("n_rows"))

@@ -21,6 +21,22 @@ def export_log(log: DataFrame, path: str, formato: str) -> None:
     lines.select("texto").write.text(path)
 
 
+def compare_restored(log: DataFrame, restored: DataFrame) -> DataFrame:
+    """Each ``id_venta`` of either table with its ``outcome``: restored, changed, missing or unexpected."""
+
+    def values(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("id_venta", F.struct(*WIDE_LOG.columns[1:]).alias(name))
+
+    outcome = (
+        F.when(F.isnull("copy"), "missing")
+        .when(F.isnull("original"), "unexpected")
+        .when(F.col("original") == F.col("copy"), "restored")
+        .otherwise("changed")
+    )
+    both = values(log, "original").join(values(restored, "copy"), "id_venta", "full")
+    return both.select("id_venta", outcome.alias("outcome"))
+
+
 def _literal(field: Field, quote: str, null: str) -> Column:
     text = F.col(field.name).cast(TEXT)
     if field.type in (TEXT, TIME):

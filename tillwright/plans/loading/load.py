@@ -1,10 +1,10 @@
 """Loading files into the logs. Every line is loaded, quarantined with a reason, or holds no data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.errors import verify_equal
@@ -16,21 +16,23 @@ from tillwright.plans.loading.line_forms import FORMATS
 from tillwright.schema import LOGS, WIDE_LOG, Table, Tables
 from tillwright.sources.store import Store
 from tillwright.sources.text_files import READING_ORDER, number_lines, read_lines, unread_files
-from tillwright.workspace import in_parallel, materialize
+from tillwright.workspace import in_parallel, in_scratch, materialize, materialize_and_measure
 
 REFUSED_LINES = "refused_lines"
 LOADED_FILES = "loaded_files"
 DUPLICATE = "duplicate"
 
 
+@in_scratch
 def load_files(
-    store: Store, path: str, formato: str, loaded_at: datetime | None = None, line_end: str | None = None
+    store: Store, path: str, formato: str, loaded_at: datetime | None = None, archived: bool = False
 ) -> Store:
     """Append the sales in the files under ``path`` to the store's logs, and refused lines to ``refused_lines``.
 
     Files are read in the order of their names. Of the lines that give one id the first wins, unless the log
     already has that id; script lines without an id are numbered after the highest one. Files that an earlier
     load took are passed over, so the job can simply be run again after a stop or when more files arrive.
+    ``archived`` files are those that ``write_lines`` made from a table of lines.
     """
     if formato not in FORMATS:
         raise ValueError(f"unknown format {formato!r}; choose from {', '.join(FORMATS)}")
@@ -40,23 +42,27 @@ def load_files(
     if not paths:
         return store
 
-    lines = read_lines(spark, paths, line_end).withColumn("formato", F.lit(formato))
-    checked = materialize(check_lines(lines, loaded_at or datetime.now()))
+    lines = read_lines(spark, paths, archived).withColumn("formato", F.lit(formato))
+    checked, figures = materialize_and_measure(check_lines(lines, loaded_at or datetime.now()), **_figures(logs))
     filled_logs = {log.name: store[log.name] for log in logs if store.was_written(log.name)}
-    duplicates = _duplicates(checked, READING_ORDER, filled_logs)
-    sales = in_parallel(spark, {log.name: partial(_sales_for, log, checked, duplicates, store) for log in logs})
+    steps = {log.name: partial(_with_new_ids, log, checked, figures, filled_logs) for log in logs}
+    numbered = in_parallel(spark, {**steps, DUPLICATE: partial(_duplicates, checked, READING_ORDER, filled_logs)})
+    duplicates = numbered[DUPLICATE]
+    with_id = checked.where(F.isnotnull("id_venta")).join(duplicates, READING_ORDER, "left_anti")
+    sales = {log.name: _valid_for(log, with_id).unionByName(numbered[log.name]) for log in logs}
     bookkeeping = {
-        REFUSED_LINES: number_lines(_refused(checked, duplicates), among=checked),
+        REFUSED_LINES: number_lines(_refused(checked, duplicates, "origin"), among=checked),
         LOADED_FILES: checked.select("archivo").distinct(),
     }
 
     def verify(written: Store) -> None:
         added = [written.appended_since(store, name) for name in (*sales, REFUSED_LINES)]
-        _verify_no_line_lost(checked, [*added, _with_outcome(checked, SKIPPED)])
+        _verify_no_line_lost(figures["data lines"], added)
 
     return store.commit(append={**sales, **bookkeeping}, verify=verify)
 
 
+@in_scratch
 def quarantine_lines(store: Store, lines: DataFrame) -> Store:
     """A dry run over a table of raw lines in any formats: write those that a load would refuse, and why."""
     checked = materialize(check_lines(use_all_cores(lines), datetime.now()).drop(*WIDE_LOG.columns[1:]))
@@ -64,7 +70,7 @@ def quarantine_lines(store: Store, lines: DataFrame) -> Store:
     others = _with_outcome(checked, VALID, SKIPPED).join(duplicates, "linea_id", "left_anti")
     return store.commit(
         replace={REFUSED_LINES: _refused(checked, duplicates)},
-        verify=lambda written: _verify_no_line_lost(lines, [written[REFUSED_LINES], others]),
+        verify=lambda written: _verify_no_line_lost(lines.count(), [written[REFUSED_LINES], others]),
     )
 
 
@@ -86,23 +92,38 @@ def _duplicates(checked: DataFrame, order: Sequence[str], logs: Tables) -> DataF
     return materialize(union_all(lines.select("place.*") for lines in taken))
 
 
-def _sales_for(log: Table, checked: DataFrame, duplicates: DataFrame, store: Tables) -> DataFrame:
-    valid = _with_outcome(checked, VALID).where(F.col("tabla") == log.name).select(*READING_ORDER, *log.columns)
-    with_id = valid.where(F.isnotnull("id_venta")).join(duplicates, READING_ORDER, "left_anti")
-    without_id = valid.where(F.isnull("id_venta"))
-    if without_id.isEmpty():
-        return with_id
-    highest = highest_id(store[log.name].select("id_venta"), valid.select("id_venta"))
-    return with_id.unionByName(number_rows(without_id, READING_ORDER, "id_venta", highest))
+def _figures(logs: Sequence[Table]) -> dict[str, Column]:
+    """What a load needs to know about its checked lines, taken while these are written."""
+    figures = {"data lines": F.count_if(F.col("outcome") != SKIPPED)}
+    for log in logs:
+        is_own = (F.col("outcome") == VALID) & (F.col("tabla") == log.name)
+        figures[f"{log.name} without id"] = F.count_if(is_own & F.isnull("id_venta"))
+        figures[f"{log.name} highest id"] = F.max(F.when(is_own, F.col("id_venta")))
+    return figures
 
 
-def _refused(checked: DataFrame, duplicates: DataFrame) -> DataFrame:
+def _valid_for(log: Table, checked: DataFrame) -> DataFrame:
+    return _with_outcome(checked, VALID).where(F.col("tabla") == log.name).select(*READING_ORDER, *log.columns)
+
+
+def _with_new_ids(log: Table, checked: DataFrame, figures: Mapping[str, int | None], filled_logs: Tables) -> DataFrame:
+    """The valid lines that give no id, numbered after the highest that the log or any other line has."""
+    without_id = _valid_for(log, checked).where(F.isnull("id_venta"))
+    if not figures[f"{log.name} without id"]:
+        return without_id.where("false")
+    highest = figures[f"{log.name} highest id"]
+    if log.name in filled_logs:
+        highest = highest_id(filled_logs[log.name].select("id_venta"), at_least=highest)
+    return number_rows(without_id, READING_ORDER, "id_venta", highest or 0)
+
+
+def _refused(checked: DataFrame, duplicates: DataFrame, *further: str) -> DataFrame:
     place = duplicates.columns
     repeated = checked.join(duplicates, place, "left_semi").withColumn("outcome", F.lit(DUPLICATE))
     refused = _with_outcome(checked, UNREADABLE, RULE).unionByName(repeated)
-    return refused.selectExpr(*place, "formato", "outcome AS reason", "detail", "texto")
+    return refused.selectExpr(*place, "formato", "outcome AS reason", "detail", "texto", *further)
 
 
-def _verify_no_line_lost(lines: DataFrame, destinations: Sequence[DataFrame]) -> None:
+def _verify_no_line_lost(n_lines: int, destinations: Sequence[DataFrame]) -> None:
     arrived = union_all(rows.select() for rows in destinations)
-    verify_equal("lines loaded, refused or skipped", lines.count(), arrived.count())
+    verify_equal("lines accounted for", n_lines, arrived.count())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwright.operators.skew import use_all_cores
 from tillwright.plans.loading.bootstrap import bootstrap, row_counts
-from tillwright.plans.loading.export import export_log
+from tillwright.plans.loading.export import compare_restored, export_log
 from tillwright.plans.loading.load import REFUSED_LINES, load_files, quarantine_lines
 from tillwright.schema import LOAD_LINES, NARROW_LOG, WIDE_LOG
 from tillwright.sources.store import Store
@@ -24,7 +24,7 @@ ARCHIVE_LOAD_TIME = datetime(2025, 2, 1)
 def bootstrap_store(spark: SparkSession, folder: str) -> DataFrame:
     """Build a whole store from the legacy script, and count the rows of its ten tables."""
     scripts = _unpack(spark, folder, "sql")
-    return row_counts(bootstrap(spark, scripts, work_folder(spark, "store"), ARCHIVE_LOAD_TIME, line_end="\n"))
+    return row_counts(bootstrap(spark, scripts, work_folder(spark, "store"), ARCHIVE_LOAD_TIME, archived=True))
 
 
 def load_pos_script(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,18 +55,19 @@ def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the wide log as JSON lines and load them into a new store, to show that a backup restores."""
-    files = work_folder(spark, "export")
-    export_log(use_all_cores(Store.open(spark, folder)[WIDE_LOG.name]), files, "json")
-    return load_files(Store.open(spark, work_folder(spark, "store")), files, "json")[WIDE_LOG.name]
+    """Export the wide log as JSON lines, load them into a new store, and tell for each sale if it came back."""
+    log, files = Store.open(spark, folder)[WIDE_LOG.name], work_folder(spark, "export")
+    export_log(use_all_cores(log), files, "json")
+    restored = load_files(Store.open(spark, work_folder(spark, "store")), files, "json")
+    return compare_restored(log, restored[WIDE_LOG.name])
 
 
 def _unpack(spark: SparkSession, folder: str, formato: str) -> str:
     files = work_folder(spark, f"{formato}-files")
-    write_lines(Store.open(spark, folder)[LOAD_LINES.name].where(F.col("formato") == formato), "linea_id", files)
+    write_lines(Store.open(spark, folder)[LOAD_LINES.name].where(F.col("formato") == formato), files)
     return files
 
 
 def _load(spark: SparkSession, folder: str, formato: str) -> Store:
     store = Store.open(spark, work_folder(spark, "store"))
-    return load_files(store, _unpack(spark, folder, formato), formato, ARCHIVE_LOAD_TIME, line_end="\n")
+    return load_files(store, _unpack(spark, folder, formato), formato, ARCHIVE_LOAD_TIME, archived=True)

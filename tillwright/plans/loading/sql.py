@@ -105,8 +105,12 @@ JSON_WIDE_LOG = f"WITH {_JUDGED_LINES} {_loaded('json', WIDE_LOG)}"
 
 REFUSED_LINES = f"WITH {_JUDGED_LINES} SELECT linea_id, archivo, formato, reason FROM judged WHERE reason IS NOT NULL"
 
-VALID_LOG_ROWS = f"""
-SELECT * FROM pos_general WHERE coalesce({", ".join(broken_rule(f, f.name) for f in WIDE_LOG.fields)}) IS NULL
+RESTORED_SALES = f"""
+SELECT id_venta, CASE
+    WHEN coalesce({", ".join(broken_rule(f, f.name) for f in WIDE_LOG.fields)}) IS NOT NULL THEN 'missing'
+    WHEN {" OR ".join(f"length({f.name}) > {f.length}" for f in WIDE_LOG.fields if f.length)} THEN 'changed'
+    ELSE 'restored' END AS outcome
+FROM pos_general
 """
 
 _MIGRATED_COUNTS = " UNION ALL ".join(

@@ -22,24 +22,28 @@ def unread_files(spark: SparkSession, path: str, read: DataFrame) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row["path"]) for row in unread.collect()]
 
 
-def read_lines(spark: SparkSession, paths: list[str], line_end: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, paths: list[str], archived: bool = False) -> DataFrame:
     """Each line as ``texto``, with its place in the columns of ``READING_ORDER``.
 
-    Lines end in any of the usual ways, or only in ``line_end`` if that is given.
+    Lines end in any of the usual ways. In ``archived`` files, those of ``write_lines``, only a line feed ends one,
+    and each begins with its ``origin``.
     """
-    return spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True).select(
+    line = F.col("value")
+    origin, text = (F.get(F.split(line, "\t", 2), part) for part in (0, 1)) if archived else (F.lit(""), line)
+    return spark.read.text(paths, lineSep="\n" if archived else None, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("archivo"),
         F.col("_metadata.file_block_start").alias("split_start"),
         index_in_partition().alias("row_in_task"),
-        F.col("value").alias("texto"),
+        origin.alias("origin"),
+        F.coalesce(text, line).alias("texto"),
     )
 
 
 def number_lines(lines: DataFrame, among: DataFrame) -> DataFrame:
     """Turn the place of some lines into their number within the file, from 1, as ``linea``.
 
-    ``among`` holds all lines that were read. It must be materialized, because files may be split differently
-    on another reading.
+    An archived line gets the file and the number of its origin instead. ``among`` holds all lines that were read.
+    It must be materialized, because files may be split differently on another reading.
     """
     earlier = Window.partitionBy("archivo").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first")
@@ -49,11 +53,16 @@ def number_lines(lines: DataFrame, among: DataFrame) -> DataFrame:
         .select("archivo", "split_start", shift.alias("shift"))
     )
     numbered = lookup(lines, shifts, ["archivo", "split_start"]).withColumn("linea", F.expr("row_in_task + shift + 1"))
-    return numbered.drop("split_start", "row_in_task", "shift")
+    origin = F.from_json("origin", "archivo string, linea_id bigint")
+    places = {"archivo": F.coalesce(origin["archivo"], "archivo"), "linea": F.coalesce(origin["linea_id"], "linea")}
+    return numbered.withColumns(places).drop("split_start", "row_in_task", "shift", "origin")
 
 
-def write_lines(lines: DataFrame, order: str, path: str) -> None:
-    """Write the column ``texto`` to a new folder, so that reading its files by name follows ``order``."""
-    too_many = shuffle_partitions(lines.sparkSession) > _MAX_ORDERED_FILES
-    ranges = lines.repartitionByRange(_MAX_ORDERED_FILES, order) if too_many else lines.repartitionByRange(order)
-    ranges.sortWithinPartitions(order).select("texto").write.text(path)
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write archived lines to a new folder, so that reading its files by name follows ``linea_id``.
+
+    Each ``texto`` stands behind its ``archivo`` and ``linea_id``, so that a refusal can name where it came from.
+    """
+    most = [_MAX_ORDERED_FILES] if shuffle_partitions(lines.sparkSession) > _MAX_ORDERED_FILES else []
+    ordered = lines.repartitionByRange(*most, "linea_id").sortWithinPartitions("linea_id")
+    ordered.select(F.concat_ws("\t", F.to_json(F.struct("archivo", "linea_id")), "texto")).write.text(path)
