@@ -50,6 +50,8 @@ def either_session(request):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample stores sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,8 +1,10 @@
 """Master statements run one at a time on dictionaries: the plain meaning that the Spark job must match."""
 
+from contextlib import suppress
 from copy import deepcopy
+from itertools import count
 
-from tillwright.schema import ID, MASTERS, NORMALISED, TABLES, UNDEFINED_PROVINCE, children_of
+from tillwright.schema import ID, MASTERS, NORMALISED, SALE, TABLES, UNDEFINED_PROVINCE, children_of
 
 
 class Refused(Exception):
@@ -12,26 +14,29 @@ class Refused(Exception):
 class SerialStore:
     def __init__(self, tables):
         self.rows = {table.name: deepcopy(tables.get(table.name, [])) for table in NORMALISED}
-        self.ids = {table.name: [row["id"] for row in self.rows[table.name]] for table in MASTERS if table.unique}
-        for name in ("cliente", "proveedor", "sucursal"):
-            for row in self.rows[name]:
-                self._register_city(row)
+        self.audit = []
 
     def run(self, statements):
         """Apply the statements and return the outcome of each seq."""
-        outcomes = {}
-        for seq, statement in sorted({each["seq"]: each for each in statements}.items()):
+        outcomes, queue = {}, sorted({each["seq"]: each for each in statements}.items())
+        self.new_ids = {table.name: count(self._highest_id(table, statements) + 1) for table in MASTERS if table.unique}
+        for seq, statement in queue:
             try:
                 self._apply(statement)
                 outcomes[seq] = "applied"
             except Refused as refusal:
                 outcomes[seq] = str(refusal)
-        for name, ids in self.ids.items():
-            waiting = [row for row in self.rows[name] if row["id"] is None]
-            for number, row in enumerate(waiting, max(ids, default=0) + 1):
-                row["id"] = number
         return outcomes
 
+    def _highest_id(self, table, statements):
+        ids = [row["id"] for row in self.rows[table.name]]
+        for each in statements:
+            renames = each["operacion"] == "UPDATE" and each["clave"] not in (None, each.get("clave_nueva"))
+            if each["tabla"] == table.name and (renames or each["operacion"] == "INSERT"):
+                with suppress(Refused):
+                    ids.append(_written_values(table, each).get("id"))
+        return max((each for each in ids if each is not None), default=0)
+
     def tuples(self, table):
         return [tuple(row.get(column) for column in table.columns) for row in self.rows[table.name]]
 
@@ -61,6 +66,8 @@ class SerialStore:
             raise Refused("unknown_operation")
         written = {} if operation == "DELETE" else _written_values(table, statement)
         if operation == "INSERT":
+            if table.unique and written["id"] is None:
+                written["id"] = next(self.new_ids[table.name])
             self.rows[table.name].append(self._admitted(table, None, written))
             return
         row = self._find(table, statement["clave"])
@@ -73,8 +80,13 @@ class SerialStore:
             self.rows[table.name].remove(row)
             return
         row.update(self._admitted(table, row, {**row, **written}))
-        for child, link in children:
+        for child, link in sorted(children, key=lambda pair: pair[0].get("id_venta", 0)):
+            before = tuple(child.get(each.name) for each in SALE.links)
             child[link] = row[table.key.name]
+            after = tuple(child.get(each.name) for each in SALE.links)
+            if before != after:
+                stamp = statement.get("usuario_bd"), statement.get("fecha_operacion")
+                self.audit.append((statement["seq"], child["id_venta"], *before, *after, *stamp))
 
     def _admitted(self, table, old, new):
         holder = self._find(table, new[table.key.name])
@@ -91,8 +103,6 @@ class SerialStore:
         if claims_name and any([row.get(column) for column in table.unique] == name for row in others):
             raise Refused("duplicate_name")
         self._register_city(new)
-        if new.get("id") is not None:
-            self.ids[table.name].append(new["id"])
         return new
 
 

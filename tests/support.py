@@ -76,6 +76,14 @@ def duckdb_result(folder, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def assert_promised_columns(name, rows):
+    """A query whose result other systems read keeps the columns and types in ``result_columns.txt``."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    promised = dict(line.split(": ") for line in lines)
+    if name in promised:
+        assert ", ".join(map(" ".join, rows.dtypes)) == promised[name]
+
+
 def contents(store):
     return {name: Counter(tuples(rows)) for name, rows in store.items()}
 

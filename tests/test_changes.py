@@ -22,6 +22,9 @@ from tillwright.plans.quality.constraints import check_foreign_keys
 from tillwright.schema import BRANCH, CUSTOMER, MASTER_STATEMENTS, SALE, SALE_STATEMENTS, SUPPLIER
 from tillwright.sources.store import working_copy
 
+DELETE_SECOND_SALE = [statement(1, "DELETE", {"id_venta": 2})]
+RENAME_C2 = ("cliente", "c2", "c7")
+
 
 def on_sale(sale_id):
     return {"id_venta": sale_id, "usuario_bd": STAMP.user, "fecha_operacion": STAMP.time}
@@ -33,8 +36,7 @@ def master_statements(spark, operation, *targets):
     return frame(spark, MASTER_STATEMENTS.ddl, rows)
 
 
-@pytest.mark.parametrize("rewrite", [True, False])
-def test_sale_statements_are_refused_with_reasons_and_audited_without_gaps(spark, small_copy, rewrite):
+def test_sale_statements_are_refused_with_reasons_and_audited_without_gaps(spark, small_copy):
     rows = [
         statement(1, "INSERT", on_sale(1)),
         statement(2, "UPDATE", on_sale(1), cantidad=0, banco="lost"),
@@ -45,7 +47,7 @@ def test_sale_statements_are_refused_with_reasons_and_audited_without_gaps(spark
         statement(7, "UPDATE", on_sale(1), cantidad=2),
         statement(8, "MERGE", on_sale(1)),
     ]
-    changed = apply_sale_changes(small_copy, frame(spark, SALE_STATEMENTS.ddl, rows * 2), rewrite=rewrite)
+    changed = apply_sale_changes(small_copy, frame(spark, SALE_STATEMENTS.ddl, rows * 2))
 
     refusals = {1: "duplicate_key", 2: "cantidad: range", 3: "unknown_parent", 5: "not_found", 8: "unknown_operation"}
     assert_rows(changed["cambio_venta_refused"].select("seq", "reason"), refusals.items())
@@ -98,6 +100,30 @@ def test_key_changes_reach_parents_children_and_the_audit_log(spark, small_copy)
     assert_rows(audit_gaps(changed["auditoria_venta"], changed["venta"]), [])
 
 
+def test_new_keys_are_cut_before_they_are_compared(spark, small_copy):
+    changes = [("cliente", "c1", "x".ljust(25)), ("cliente", "c2", "x".ljust(30)), ("cliente", "c3", "x" * 21)]
+    changed = keys.cascade_key_update(small_copy, master_statements(spark, "UPDATE", *changes))
+    assert_rows(changed["cliente"].select("documento"), [("x".ljust(20),), ("c2",), ("c3",)])
+    reasons = [(1, "duplicate_key"), (2, "clave_nueva: type")]
+    assert_rows(changed["dropped_key_changes"].select("seq", "reason"), reasons)
+
+
+@pytest.mark.parametrize(
+    ("change", "n_left"),
+    [
+        (lambda store: update_rows(store, SALE, F.col("id_venta") == 2, {"banco": F.lit(None)}), 9),
+        (lambda store: delete_rows(store, SALE, F.month("fecha") == 1), 6),
+        (lambda store: apply_sale_changes(store, frame(store.spark, SALE_STATEMENTS.ddl, DELETE_SECOND_SALE)), 8),
+        (lambda store: keys.cascade_key_update(store, master_statements(store.spark, "UPDATE", RENAME_C2)), 9),
+    ],
+)
+def test_a_change_in_january_leaves_the_files_of_other_months_alone(small_copy, change, n_left):
+    before, after = set(small_copy["venta"].inputFiles()), change(small_copy).reopen()["venta"]
+    assert before & set(after.inputFiles()) == {file for file in before if "month=2024-01-01" not in file}
+    assert all("month=2024-01-01" in file for file in set(after.inputFiles()) - before)
+    assert after.count() == n_left
+
+
 def test_merged_customers_hand_their_sales_to_the_busiest_record(spark, small_copy):
     groups = frame(spark, "documento string, group_documento string", [("c2", "c2"), ("c3", "c2")])
     merged = merge_customers(small_copy, groups)
@@ -138,10 +164,9 @@ def test_branches_without_a_city_may_share_a_name(spark, small_copy):
     assert tuples(store.appended_since(small_copy, "ciudad")) == [("Pasto", "Sin definir")]
 
 
-@pytest.mark.parametrize("rewrite", [True, False])
-def test_update_expressions_see_the_old_row(small_copy, rewrite):
+def test_update_expressions_see_the_old_row(small_copy):
     swapped = {"nombre": F.col("telefono"), "telefono": F.col("nombre")}
-    store = update_rows(small_copy, CUSTOMER, F.col("telefono") == "222", swapped, rewrite=rewrite)
+    store = update_rows(small_copy, CUSTOMER, F.col("telefono") == "222", swapped)
     assert_rows(store["cliente"].select("nombre", "telefono"), [("c1", None), ("222", "c2"), ("c3", "334")])
 
 

@@ -27,14 +27,14 @@ def test_from_script_to_reports(spark, tmp_path, capsys):
     assert run("compact", store) == 0
     assert run("check", store, tmp_path / "findings") == 0
     assert run("publish", store, reports) == 0
-    assert_rows(Store.open(spark, reports)["revenue_by_city"], [("Cali", 85 + 48 - 40), ("Neiva", 41)])
+    assert_rows(spark.read.parquet(f"{reports}/revenue_by_city"), [("Cali", 85 + 48 - 40), ("Neiva", 41)])
     assert run("sql", store, "SELECT city_revenue('Cali')") == 0
     assert "93.00" in capsys.readouterr().out
 
 
 def test_findings_give_exit_code_one(spark, odd_store, tmp_path):
     assert run("check", odd_store, tmp_path) == 1
-    assert len(Store.open(spark, tmp_path)) == 4
+    assert len(list(tmp_path.glob("check_*"))) == 4
 
 
 def test_a_refused_migration_gives_exit_code_one_and_keeps_its_causes(spark, tmp_path):
@@ -53,14 +53,22 @@ def test_queries_are_listed_with_their_purpose(capsys):
 
 
 def test_a_named_query_is_written_to_its_output(spark, small_store, tmp_path):
-    assert run("query", small_store.folder, "top_product", "--output", tmp_path) == 0
-    assert tuples(Store.open(spark, tmp_path)["top_product"]) == [("p1", "p1", 7)]
-    assert run("sql", tmp_path, "SELECT * FROM top_product") == 0
+    for _ in range(2):
+        assert run("query", small_store.folder, "top_product", "--output", tmp_path) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/top_product")) == [("p1", "p1", 7)]
+    assert run("sql", tmp_path, f"SELECT * FROM parquet.`{tmp_path}/top_product`") == 0
+
+
+def test_a_statement_is_answered_from_the_written_accounts(spark, small_store, tmp_path):
+    assert run("write-accounts", small_store.folder, tmp_path / "accounts") == 0
+    assert run("statement", tmp_path / "accounts", "cliente_fk", "c1", "--output", tmp_path) == 0
+    rows = spark.read.parquet(f"{tmp_path}/statement").select("id_venta", "position", "running_total")
+    assert_rows(rows, [(1, 1, 20), (2, 2, 45), (4, 3, 61.5), (5, 4, 67)])
 
 
 def test_sql_results_may_have_any_column_name(spark, small_store, tmp_path):
     assert run("sql", small_store.folder, "SELECT sum(v.cantidad) * 0.5 FROM venta v", "--output", tmp_path) == 0
-    assert tuples(Store.open(spark, tmp_path)["result"]) == [(32.5,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/result")) == [(32.5,)]
 
 
 def test_a_stream_catches_up_and_stops(small_copy, tmp_path):

@@ -1,5 +1,6 @@
 """The master statements end exactly as if they had run one at a time."""
 
+from itertools import pairwise
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -10,26 +11,36 @@ from tests.serial_masters import SerialStore
 from tests.support import STAMP, assert_rows, contents, sale, statement, store_with, tuples
 from tillwright.functions.images import from_image
 from tillwright.plans.changes import verdicts
-from tillwright.plans.changes.masters import apply_master_changes, statement_outcomes
-from tillwright.schema import NORMALISED
+from tillwright.plans.changes.masters import apply_master_changes, audited_cascades, statement_outcomes
+from tillwright.schema import NORMALISED, TABLES
 
 
 def on(table, key, new_key=None):
-    return {"tabla": table, "clave": key, "clave_nueva": new_key}
+    return {"tabla": table, "clave": key, "clave_nueva": new_key, "usuario_bd": key, "fecha_operacion": STAMP.time}
 
 
 def apply_and_compare(session, folder, tables):
     """Returns the new store and the outcome of each seq."""
     store = store_with(session, folder, **tables)
-    changed = apply_master_changes(store, store["cambio_maestro"], STAMP)
+    changed = apply_master_changes(store, store["cambio_maestro"])
     serial = SerialStore(tables)
     outcomes = serial.run(tables["cambio_maestro"])
     assert_rows(statement_outcomes(changed, store["cambio_maestro"]).select("seq", "outcome"), outcomes.items())
     for table in NORMALISED:
         assert_rows(changed[table.name], serial.tuples(table))
+    first_id = max((row["id"] for row in tables.get("auditoria_venta", [])), default=0) + 1
+    assert_rows(audited_cascades(store, changed), [(number, *row) for number, row in enumerate(serial.audit, first_id)])
     return changed, outcomes
 
 
+def run_script(session, folder, script, **tables):
+    """Each line of a script is the expected outcome and then a statement. Returns the new store."""
+    queue = [statement(seq, *heading, **given) for seq, (_, *heading, given) in enumerate(script)]
+    changed, outcomes = apply_and_compare(session, folder, {**tables, "cambio_maestro": queue})
+    assert list(outcomes.values()) == [expected for expected, *_ in script]
+    return changed
+
+
 def test_sample_queue(spark, sample_store, tmp_path):
     names = [*(table.name for table in NORMALISED), "cambio_maestro"]
     tables = {name: pq.read_table(f"{sample_store}/{name}.parquet").to_pylist() for name in names}
@@ -61,15 +72,63 @@ def test_statements_that_depend_on_each_other(crowded, tmp_path):
         "proveedor": [{"id": 1, "nombre": "Acme"}],
         "producto": [{"codigo": "p1", "nombre": "Rice", "proveedor_fk": 1}],
         "venta": [sale(1, producto_fk="p1"), sale(2)],
-        "cambio_maestro": [statement(seq, *heading, **given) for seq, (_, *heading, given) in enumerate(script)],
     }
-    changed, outcomes = apply_and_compare(crowded, tmp_path, tables)
+    changed = run_script(crowded, tmp_path, script, **tables)
 
-    assert list(outcomes.values()) == [expected for expected, *_ in script]
-    assert tuples(changed["proveedor"]) == [(6, "Acme", None)]
+    assert tuples(changed["proveedor"]) == [(7, "Acme", None)]
     products = [from_image(image)["producto_fk"] for image in ("datos_anteriores", "datos_nuevos")]
     audited = changed["auditoria_venta"].select("id", "id_venta", *products, "usuario_bd")
-    assert tuples(audited) == [(1, 1, "p1", "p9", "tester")]
+    hops = enumerate(pairwise(["p1", "p9", *["p8", "p9"] * 5]), 1)
+    assert_rows(audited, [(number, 1, old, new, old) for number, (old, new) in hops])
+
+
+def test_missing_cities_are_registered_only_by_accepted_writes_and_new_ids_can_be_used(spark, tmp_path):
+    script = [
+        ("not_found", "DELETE", on("ciudad", "Tunja"), {}),
+        ("duplicate_name", "INSERT", on("sucursal", "8"), {"nombre": "Norte", "ciudad_fk": "Tunja"}),
+        ("applied", "INSERT", on("ciudad", "Tunja"), {"departamento": "Boyaca"}),
+        ("duplicate_name", "INSERT", on("sucursal", "8"), {"nombre": "Norte", "ciudad_fk": "Tunja"}),
+        ("applied", "UPDATE", on("cliente", "Pasto"), {"telefono": "1"}),
+        ("duplicate_key", "INSERT", on("ciudad", "Pasto"), {"departamento": "Nariño"}),
+        ("applied", "INSERT", on("sucursal", "9"), {"nombre": "Sur", "ciudad_fk": "Cali"}),
+        ("applied", "UPDATE", on("sucursal", "9"), {"nombre": "Este"}),
+        ("applied", "UPDATE", on("ciudad", "Cali", "Buga"), {}),
+        ("duplicate_name", "UPDATE", on("sucursal", "9"), {"nombre": "Sur"}),
+        ("applied", "INSERT", on("proveedor", None), {"nombre": "Acme"}),
+        ("applied", "INSERT", on("producto", "p1"), {"nombre": "Tea", "proveedor_fk": 1}),
+    ]
+    customers = [(city, "Ana", None, city) for city in ("Tunja", "Pasto", "Untouched")]
+    branches = [(1, "Norte", "Tunja"), (2, "Sur", "Buga")]
+    tables = {"cliente": customers, "sucursal": branches, "ciudad": [("Cali", "Valle")]}
+    as_dicts = {name: [dict(zip(TABLES[name].columns, row)) for row in rows] for name, rows in tables.items()}
+    changed = run_script(spark, tmp_path, script, **as_dicts)
+    assert_rows(changed["ciudad"], [("Tunja", "Boyaca"), ("Pasto", "Sin definir"), ("Buga", "Valle")])
+
+
+def sizes_of_passes(spark, folder, script, **tables):
+    """Run a script among a hundred unrelated statements, and count the statements that each pass reads."""
+    sizes, meet_rows = [], verdicts._meet_rows
+
+    def counting(guess, stored):
+        sizes.append(guess.count())
+        return meet_rows(guess, stored)
+
+    others = [("applied", "INSERT", on("cliente", f"x{n}"), {"nombre": "Ana", "ciudad_fk": "Cali"}) for n in range(100)]
+    with patch.object(verdicts, "_meet_rows", counting):
+        run_script(spark, folder, others + script, ciudad=[{"nombre": "Cali", "departamento": "Valle"}], **tables)
+    return sizes
+
+
+def test_two_hundred_key_changes_that_block_each_other_take_two_passes(spark, tmp_path):
+    chain = [("duplicate_key", "UPDATE", on("cliente", f"c{n + 1}", f"c{n}"), {}) for n in range(200)]
+    customers = [{"documento": f"c{n}", "nombre": "Ana"} for n in range(201)]
+    assert len(sizes_of_passes(spark, tmp_path, chain, cliente=customers)) == 2
+
+
+def test_later_passes_read_only_the_statements_that_are_still_changing(spark, tmp_path):
+    chain = [("duplicate_name", "UPDATE", on("proveedor", str(n + 1)), {"nombre": f"n{n}"}) for n in range(3)]
+    suppliers = [{"id": n, "nombre": f"n{n}", "ciudad_fk": "Cali"} for n in range(4)]
+    assert sizes_of_passes(spark, tmp_path, chain, proveedor=suppliers) == [103, 103, 3, 3]
 
 
 def test_repeated_attempts_on_a_hot_key_take_few_passes(spark, tmp_path):

@@ -47,7 +47,7 @@ def test_a_grown_log_adds_new_keys_and_changes_no_stored_row(spark, small_copy):
 
 
 def test_a_deleted_sale_returns(spark, small_copy):
-    without = delete_rows(small_copy, SALE, F.col("id_venta") == 9, rewrite=False)
+    without = delete_rows(small_copy, SALE, F.col("id_venta") == 9)
     restored = migrate(log_of(spark, SMALL_LOG), without)
     assert_rows(restored["venta"], tuples(small_copy["venta"]))
     assert_rows(restored["auditoria_venta"].select("id", "operacion", "id_venta"), [(1, "DELETE", 9), (2, "INSERT", 9)])

@@ -1,9 +1,14 @@
 """Properties of the physical plans that decide whether a job holds up on large tables."""
 
+import json
+import subprocess
+import sys
+
 import pytest
 
+from tests.support import assert_rows, frame, tuples
 from tillwright.plans.access import queries as access
-from tillwright.plans.access.searches import rows_by_key
+from tillwright.plans.access import searches, statements
 from tillwright.plans.audit import queries as audit
 from tillwright.plans.learning import queries as learning
 from tillwright.plans.migration import queries as migration
@@ -50,10 +55,30 @@ def test_a_period_reads_only_its_months(spark, odd_store, plan_of):
     assert "<= 2024-01-31" in filters
 
 
-def test_a_search_by_key_reaches_the_files(small_store, plan_of):
-    found = rows_by_key(small_store["venta"], "cliente_fk", ["c2", "c3"])
-    assert "PushedFilters: [In(cliente_fk, [c2,c3])]" in plan_of(found)
-    assert found.count() == 4
+def test_a_search_by_key_is_one_scan_and_reaches_the_files(spark, small_store, plan_of, monkeypatch):
+    wanted = frame(spark, "tabla string, clave string", [("cliente", "c2"), ("cliente", "c3"), ("vendedor", "v3")])
+    pushed = searches.sales_by_key(small_store["venta"], wanted)
+    monkeypatch.setattr(searches, "MAX_PUSHED_KEYS", 2)
+    joined = searches.sales_by_key(small_store["venta"], wanted)
+    assert "PushedFilters: [Or(In(cliente_fk, [c2,c3]),EqualTo(vendedor_fk,v3))]" in plan_of(pushed)
+    assert [plan_of(rows).count("metodo_pago:string") for rows in (pushed, joined)] == [1, 1]
+    assert pushed.count() == 5
+    assert_rows(joined, tuples(pushed))
+
+
+def test_a_statement_reads_one_folder_and_searches_it_by_key(small_store, plan_of, tmp_path):
+    accounts = statements.write_accounts(small_store["venta"], str(tmp_path / "accounts"))
+    plan = plan_of(statements.account_statement(accounts, "vendedor_fk", "v4"))
+    (filters,) = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert "= vendedor_fk" in filters and "(bucket" in filters
+    assert "EqualTo(clave,v4)" in plan
+
+
+def test_jobs_scan_the_sales_only_a_few_times(sample_data, tmp_path):
+    limits = {"cascade_key_update": 4, "publish_reports": 4, "update_sales": 3, "sales_by_key": 1}
+    command = [sys.executable, "-m", "tests.scan_counts", sample_data / "sf0.001", tmp_path, *limits]
+    scans = json.loads(subprocess.run(command, capture_output=True, check=True, timeout=900).stdout.splitlines()[-1])
+    assert {name: 0 < scans[name] <= most for name, most in limits.items()} == dict.fromkeys(limits, True), scans
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, odd_store, plan_of):

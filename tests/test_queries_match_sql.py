@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_rows, duckdb_result, tuples
+from tests.support import assert_promised_columns, assert_rows, duckdb_result, tuples
 from tillwright.plans.access import queries as access
 from tillwright.plans.access import sql as access_sql
 from tillwright.plans.audit import queries as audit
@@ -31,7 +31,7 @@ RESTATEMENTS = {
     loading.load_pos_csv: loading_sql.CSV_WIDE_LOG,
     loading.load_pos_json: loading_sql.JSON_WIDE_LOG,
     loading.load_rejects: loading_sql.REFUSED_LINES,
-    loading.export_round_trip: loading_sql.VALID_LOG_ROWS,
+    loading.export_round_trip: loading_sql.RESTORED_SALES,
     migration.migrate: migration_sql.MIGRATED_KEYS,
     migration.migrate_incremental: migration_sql.ADDED_KEYS,
     migration.log_to_city_revenue: migration_sql.LOGGED_CITY_REVENUE,
@@ -82,6 +82,7 @@ RESTATEMENTS = {
     access.write_tables: access_sql.ROWS_PER_MONTH,
     access.sales_in_period: access_sql.SALES_IN_PERIOD,
     access.sales_by_key: access_sql.SALES_OF_DOOMED_KEYS,
+    access.account_statement: access_sql.ACCOUNT_STATEMENTS,
     access.product_units: access_sql.PRODUCT_UNITS,
     quality.check_column_rules: quality_sql.BROKEN_PENDING_VALUES,
     quality.check_stored_values: quality_sql.BROKEN_STORED_VALUES,
@@ -130,7 +131,9 @@ def results(request, stores):
 
 
 def _run(query, session, folder):
-    return query(session, folder).toArrow()
+    rows = query(session, folder)
+    assert_promised_columns(query.__name__, rows)
+    return rows.toArrow()
 
 
 @pytest.mark.parametrize("query", RESTATEMENTS)

@@ -57,11 +57,12 @@ def test_the_city_of_top_product_can_be_left_out(spark, small_store):
 
 def test_a_rerun_replaces_all_reports(spark, small_copy, tmp_path):
     first = publish_reports(spark, small_copy.folder, str(tmp_path / "reports"))
+    assert tuples(first["revenue_by_city"]) == [("Cali", 85), ("Neiva", 41)]
     delete_rows(small_copy, SALE, F.lit(True))
     second = publish_reports(spark, small_copy.folder, str(tmp_path / "reports"))
-    assert len(second) == 7
-    assert all(report.isEmpty() for report in second.values())
-    assert tuples(first["revenue_by_city"]) == [("Cali", 85), ("Neiva", 41)]
+    plain = [spark.read.parquet(f"{tmp_path}/reports/{name}") for name in second]
+    assert [(rows.dtypes, rows.count()) for rows in plain] == [(rows.dtypes, 0) for rows in first.values()]
+    assert len(plain) == 7
 
 
 def test_estimated_customers_are_within_five_percent(spark, any_store):
@@ -88,6 +89,16 @@ def test_quantiles_of_huge_amounts_keep_their_cents(spark, tmp_path):
     assert tuples(found) == [tuple(units * price for units in quantities)]
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_hundred_amounts_beyond_64_bits_of_cents_keep_their_ranks(spark, tmp_path, sign):
+    price, quantities = sign * Decimal("99999999.99"), range(11 * 10**8, 21 * 10**8, 10**7)
+    sales = [sale(units, producto_fk="p", cantidad=units, precio_unitario=price) for units in quantities]
+    folder = write_tables(tmp_path, venta=sales, producto=[{"codigo": "p", "nombre": "p"}])
+    amounts = sorted(units * price for units in quantities)
+    found = queries.approx_amount_quantiles(spark, folder).select("p50", "p90", "p99")
+    assert tuples(found) == [(amounts[49], amounts[89], amounts[98])]
+
+
 def test_estimated_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, any_store):
     amounts = defaultdict(list)
     sales = """SELECT categoria, cantidad * precio_unitario::DECIMAL(20,2)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, sale, store_with, tuples
 from tillwright import Store, VerificationFailed
 from tillwright.errors import verify_equal
+from tillwright.plans.access.copying import write_tables
 from tillwright.schema import CITY, SALE
-from tillwright.sources import store as store_module
 from tillwright.sources.folders import Folder
-from tillwright.sources.store import Patch
+from tillwright.sources.outputs import publish
+from tillwright.sources.store import Rewrite
 from tillwright.workspace import materialize, scratch
 
 
@@ -76,25 +77,57 @@ def test_a_store_can_be_copied_elsewhere(spark, tmp_path):
     assert not any("/old/" in file for file in moved.inputFiles())
 
 
-def test_patches_replace_and_delete_rows_also_after_being_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+def test_a_rewrite_replaces_only_its_files_also_in_a_copy(spark, tmp_path):
+    def without(store, city):
+        touched = store.files_of("ciudad", store.with_files("ciudad").where(F.col("nombre") == city))
+        assert len(touched.files) == 1
+        return store.commit(rewrite={"ciudad": Rewrite(touched.files, touched.rows.where(F.col("nombre") != city))})
 
-    def patched(store, rows):
-        return store.commit(patch={"ciudad": Patch(rows, ["nombre"])})
+    folder = tmp_path / "año 100%"
+    cities(spark, *"abcd").coalesce(1).write.option("maxRecordsPerFile", 2).parquet(f"{folder}/ciudad.parquet")
+    store = Store.open(spark, folder).commit(append={"ciudad": cities(spark, *"ef")})
+    copy = without(without(without(store, "a").copy_to(tmp_path / "copy"), "e"), "c")
+    assert_rows(store.reopen()["ciudad"].select("nombre"), zip("bcdef"))
+    assert_rows(copy.reopen()["ciudad"].select("nombre"), zip("bdf"))
 
-    store = store_with(spark, tmp_path, ciudad=[("Cali", "Valle"), ("Buga", "Valle"), ("Pasto", "Valle")])
-    store = patched(store, cities(spark, "Cali", "Buga").withColumn("deleted", F.lit(True)))
-    store = store.commit(append={"ciudad": cities(spark, "Cali", province="back")})
-    for province in ("one", "two", "three"):
-        store = patched(store, cities(spark, "Pasto", None, province=province))
-    expected = [("Cali", "back"), ("Pasto", "three"), (None, "three")]
-    assert_rows(store.reopen()["ciudad"], expected)
+    with pytest.raises(ValueError, match="not part of the table"):
+        copy.commit(rewrite={"ciudad": store.files_of("ciudad", store.with_files("ciudad"))})
 
-    compacted = store.compact()["ciudad"]
-    assert_rows(compacted, expected)
+    compacted = copy.compact()["ciudad"]
+    assert_rows(compacted.select("nombre"), zip("bdf"))
     assert len({Path(file).parent for file in compacted.inputFiles()}) == 1
 
 
+def test_plain_readers_see_one_version_after_a_rerun_or_a_stopped_run(spark, tmp_path, monkeypatch):
+    def results(*names):
+        return {"first": cities(spark, *names), "second": cities(spark, *names)}
+
+    def failing_on_the_second(folder, source, target):
+        if source.startswith("_staging") and target == "second":
+            raise OSError("lost the connection")
+        move(folder, source, target)
+
+    publish(spark, results("Cali", "Buga"), tmp_path)
+    publish(spark, results("Tuluá"), tmp_path)
+    failing = spark.range(1).select(F.raise_error("disk full").cast("string").alias("note"))
+    with pytest.raises(PySparkException, match="disk full"):
+        publish(spark, {**results("Pasto"), "second": failing}, tmp_path)
+    move = Folder._move
+    monkeypatch.setattr(Folder, "_move", failing_on_the_second)
+    with pytest.raises(OSError, match="connection"):
+        publish(spark, results("Pasto"), tmp_path)
+    assert [tuples(spark.read.parquet(f"{tmp_path}/{name}")) for name in results()] == [[("Tuluá", "Valle")]] * 2
+
+
+def test_tables_written_twice_are_there_once(spark, small_store, tmp_path):
+    for _ in range(2):
+        write_tables(small_store, str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/venta").drop("month"), tuples(small_store["venta"]))
+    assert_rows(Store.open(spark, tmp_path)["venta"], tuples(small_store["venta"]))
+    with pytest.raises(ValueError, match="live store"):
+        write_tables(small_store, small_store.folder)
+
+
 def test_adjoining_periods_share_no_sale_and_miss_none(spark, tmp_path):
     border = datetime(2024, 2, 1)
     times = [None, datetime(2024, 1, 31, 23, 59, 59, 999999), border, datetime(2024, 3, 10, 2, 30)]
@@ -104,7 +137,8 @@ def test_adjoining_periods_share_no_sale_and_miss_none(spark, tmp_path):
     assert_rows(store.period("venta", None, border).select("id_venta"), [(1,)])
     assert_rows(store.period("venta", border, None).select("id_venta"), [(2,), (3,)])
 
-    moved = store.commit(patch={"venta": Patch(frame(spark, SALE.ddl, [sale(1, fecha=border)]), ["id_venta"])})
+    january = store.files_of("venta", store.with_files("venta").where("id_venta = 1"))
+    moved = store.commit(rewrite={"venta": Rewrite(january.files, frame(spark, SALE.ddl, [sale(1, fecha=border)]))})
     assert_rows(moved.period("venta", None, border), [])
     assert moved.period("venta", border, None).count() == 3
 

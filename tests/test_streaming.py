@@ -165,6 +165,16 @@ def test_an_older_audit_row_neither_revives_nor_overwrites_a_sale(deliver, outpu
     assert tuples(replica.select("id_venta", "cantidad", "audit_id")) == [(2, 5, 9)]
 
 
+def test_a_batch_leaves_the_replica_files_of_other_id_ranges_alone(crowded, deliver, tmp_path):
+    output = Store.open(crowded, tmp_path / "output")
+    inserts = [audit_row(number, number << 20, "INSERT", after=1) for number in range(40)]
+    before = set(deliver(AUDIT, inserts, change_feed.stream_sale_replica, output)["sale_replica"].inputFiles())
+    at_both_ends = [audit_row(50, 0, "DELETE", 1), audit_row(51, 39 << 20, "UPDATE", 1, 5)]
+    replica = deliver(AUDIT, at_both_ends, change_feed.stream_sale_replica, output)["sale_replica"]
+    assert (len(before), len(before & set(replica.inputFiles()))) == (4, 2)
+    assert_rows(replica.groupBy("cantidad").count(), [(1, 38), (5, 1)])
+
+
 def test_changes_add_up_across_restarts(deliver, output):
     deliver(AUDIT, [audit_row(1, 1, "INSERT", after=3)], change_feed.stream_revenue_changes, output)
     later = [audit_row(2, 1, "UPDATE", 3, 10), audit_row(3, 2, "DELETE", before=1)]

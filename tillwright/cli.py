@@ -9,6 +9,8 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.errors import ConstraintViolation, MissingTable, VerificationFailed
+from tillwright.plans.access.statements import account_statement, write_accounts
+from tillwright.plans.changes.catch_up import catch_up_store
 from tillwright.plans.changes.masters import apply_master_changes
 from tillwright.plans.changes.sales import apply_sale_changes
 from tillwright.plans.loading.bootstrap import bootstrap, row_counts
@@ -22,7 +24,8 @@ from tillwright.plans.reports.publish import publish_reports
 from tillwright.plans.reports.routines import register_all
 from tillwright.schema import AUDIT, MASTER_STATEMENTS, SALE, SALE_STATEMENTS, WIDE_LOG
 from tillwright.session import build_session
-from tillwright.sources.store import Store, save
+from tillwright.sources.outputs import save
+from tillwright.sources.store import Store
 from tillwright.streaming import change_feed, live_reports, normalise
 from tillwright.streaming.arrivals import arriving_files, catch_up
 from tillwright.workspace import scratch
@@ -130,8 +133,24 @@ def _publish(spark: SparkSession, arguments: Namespace) -> None:
     publish_reports(spark, arguments.store, arguments.output)
 
 
+def _catch_up(spark: SparkSession, arguments: Namespace) -> int:
+    """Migrate, apply the store's two queues and publish the reports; after a stop, go on under the same run name."""
+    return _migration_status(catch_up_store(spark, arguments.store, arguments.output, arguments.name))
+
+
+def _write_accounts(spark: SparkSession, arguments: Namespace) -> None:
+    """Store all sales by customer, seller and product in a new folder, for the command statement."""
+    write_accounts(Store.open(spark, arguments.store)[SALE.name], arguments.accounts)
+
+
+def _statement(spark: SparkSession, arguments: Namespace) -> None:
+    """Give the sales of one customer, seller or product in time order, with a running total."""
+    rows = account_statement(spark.read.parquet(arguments.accounts), arguments.link, arguments.key)
+    _deliver("statement", rows.orderBy("position"), arguments.output)
+
+
 def _compact(spark: SparkSession, arguments: Namespace) -> None:
-    """Fold patches and appended folders into their tables."""
+    """Write each table that changes have scattered into one folder again."""
     Store.open(spark, arguments.store).compact()
 
 
@@ -189,11 +208,16 @@ def _parser() -> ArgumentParser:
     command("apply-masters", _apply_masters, "input", "store")
     command("check", _check, "store", "output")
     command("publish", _publish, "store", "output")
+    command("catch-up", _catch_up, "store", "output").add_argument("name", help="of this run, such as the day")
+    command("write-accounts", _write_accounts, "store", "accounts")
+    statement = command("statement", _statement, "accounts")
+    statement.add_argument("link", choices=[link.name for link in SALE.links])
+    statement.add_argument("key")
     command("compact", _compact, "store")
     command("queries", _list_queries)
     query = command("query", _query, "store")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see the command queries")
-    for reader in (query, command("sql", _sql, "store", "statement")):
+    for reader in (query, statement, command("sql", _sql, "store", "statement")):
         reader.add_argument("--output", help="a folder for all rows; without it the first rows are shown")
 
     kinds = [(_STORE_STREAMS, ["store"]), (_REPORT_STREAMS, ["store", "output"]), (_FEED_STREAMS, ["output"])]

@@ -5,7 +5,7 @@ delete it does not; so the last insert or delete before a statement tells whethe
 Each column then holds what the last effective statement wrote to it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 from tillwright.operators.ranking import greatest_per_group
 from tillwright.operators.timeline import Timeline
 from tillwright.schema import DELETE, INSERT, UPDATE
-from tillwright.workspace import materialize
+
+DELETED = "deleted"
 
 
 def replay(stored: DataFrame, statements: DataFrame, key: str, sets: Mapping[str, Column]) -> DataFrame:
     """Work out what each statement does to the row with its key.
 
     ``statements`` has a unique ``seq``, an ``operacion``, the key and a value for every other column of
-    ``stored``. An insert writes them all; ``sets`` tells for each column whether an update writes it.
-    The statements come back without their values, and with ``applied`` and the structs ``before`` and
-    ``after``, each null where there is no row.
+    ``stored``, which need only hold the rows that they name. An insert writes all columns; ``sets`` tells for each
+    whether an update writes it. The statements come back without their values, and with ``applied`` and the
+    structs ``before`` and ``after``, each null where there is no row.
     """
     columns = list(sets)
     operation = F.col("operacion")
-    touched = materialize(stored.join(statements.select(key).distinct(), key, "left_semi"))
     # A stored row enters as an insert with a null seq, which sorts before every statement.
-    starts = touched.withColumn("operacion", F.lit(INSERT))
+    starts = stored.withColumn("operacion", F.lit(INSERT))
     events = Timeline.of(statements.unionByName(starts, allowMissingColumns=True), [key], ["seq"])
 
     exists = F.coalesce("_exists", F.lit(False))
@@ -53,10 +53,16 @@ def replay(stored: DataFrame, statements: DataFrame, key: str, sets: Mapping[str
 def final_rows(replayed: DataFrame, key: str) -> DataFrame:
     """One row per key that a replay changed: its last values, and whether it ended up ``deleted``."""
     last = greatest_per_group(replayed.where("applied").select(key, "seq", "after"), [key], ["seq"])
-    return last.select(key, "after.*", F.col("after").isNull().alias("deleted"))
+    return last.select(key, "after.*", F.col("after").isNull().alias(DELETED))
+
+
+def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """A semi or anti join in which a null key equals a null key."""
+    keys = others.select(*(F.col(column).alias(f"other_{column}") for column in key))
+    return rows.join(keys, [F.col(column).eqNullSafe(F.col(f"other_{column}")) for column in key], how)
 
 
-def merge(stored: DataFrame, changed: DataFrame, key: str) -> DataFrame:
-    """The stored table with the outcome of ``final_rows`` applied."""
-    untouched = stored.join(changed.select(key), key, "left_anti")
-    return untouched.unionByName(changed.where(~F.col("deleted")).drop("deleted"))
+def merge(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows with each changed one in the place of its key, or without it if it has ``deleted`` set."""
+    remaining = changed.where(~F.col(DELETED)).drop(DELETED) if DELETED in changed.columns else changed
+    return with_key_in(stored, changed, key, "left_anti").unionByName(remaining)

@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 from tillwright.functions.times import month_of
 from tillwright.operators.sets import union_all
 from tillwright.schema import AUDIT, NORMALISED, Table, Tables
+from tillwright.sources.outputs import publish
 from tillwright.sources.store import Store
 
 _COPIED = (*NORMALISED, AUDIT)
 
 
-def write_tables(source: Tables, target: Store) -> Store:
-    """Replace the target's normalised tables and audit log, all at once, with those of the source."""
-    return target.commit(replace={table.name: source[table.name] for table in _COPIED})
+def write_tables(source: Store, folder: str) -> Tables:
+    """Write the normalised tables and the audit log as plain Parquet to ``folder/<table>``, and read them back.
+
+    A rerun replaces them. Sales and audit rows are partitioned by ``month``. The folder can be opened as a store,
+    but must not be one that jobs have committed to, because its commit files would hide the new tables.
+    """
+    if Store.open(source.spark, folder).version:
+        raise ValueError(f"{folder} is a live store; write the tables to another folder")
+    return publish(source.spark, {table.name: source[table.name] for table in _COPIED}, folder)
 
 
 def compare_copy(source: Tables, copy: Tables) -> DataFrame:

@@ -1,20 +1,25 @@
 """Each way of reading the store as a function of a session and a store folder."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.plans.access import copying, searches
+from tillwright.operators.sets import union_all
+from tillwright.plans.access import copying, searches, statements
 from tillwright.plans.changes.pending import is_operation
 from tillwright.schema import DELETE, MASTER_STATEMENTS, SALE
 from tillwright.sources.store import Store
 from tillwright.workspace import work_folder
 
+# The statements that are asked for unless others are named: a customer's, a seller's and a product's.
+STANDING_REQUESTS = (("cliente_fk", "1033255593"), ("vendedor_fk", "724264071"), ("producto_fk", "REF-9E3779D"))
+
 
 def write_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the store to a new folder in its reading layout, read it back and compare."""
     source = Store.open(spark, folder)
-    return copying.compare_copy(source, copying.write_tables(source, Store.open(spark, work_folder(spark, "store"))))
+    return copying.compare_copy(source, copying.write_tables(source, work_folder(spark, "store")))
 
 
 def sales_in_period(
@@ -31,6 +36,14 @@ def sales_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return searches.sales_by_key(store[SALE.name], store[MASTER_STATEMENTS.name].where(is_operation(DELETE)))
 
 
+def account_statement(
+    spark: SparkSession, folder: str, requests: Sequence[tuple[str, str]] = STANDING_REQUESTS
+) -> DataFrame:
+    """Store the sales by customer, seller and product, and give some of their statements with running totals."""
+    accounts = statements.write_accounts(Store.open(spark, folder)[SALE.name], work_folder(spark, "accounts"))
+    return union_all(statements.account_statement(accounts, link, key) for link, key in requests)
+
+
 def product_units(spark: SparkSession, folder: str) -> DataFrame:
     """The units and sales of every product code."""
     return searches.product_units(Store.open(spark, folder)[SALE.name])

@@ -1,34 +1,36 @@
 """Finding rows by key. For finding them by time, see ``Store.period``."""
 
-from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.operators.sets import union_all
 from tillwright.operators.skew import lookup
+from tillwright.plans.changes.references import ROW, links_of
 from tillwright.schema import SALE
 from tillwright.workspace import materialize
 
-
-def rows_by_key(rows: DataFrame, column: str, values: Collection[str | int]) -> DataFrame:
-    """The rows that hold one of a few values. The filter reaches the files' dictionaries and bloom filters."""
-    return rows.where(F.col(column).isin(*values))
+MAX_PUSHED_KEYS = 1000
 
 
 def sales_by_key(sales: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The sales of any number of customers, sellers and products, given as ``tabla`` and ``clave``.
+    """The sales of any number of customers, sellers and products, given as ``tabla`` and ``clave``, in one scan.
 
-    A sale appears once for each of its links that is wanted, with that link's name as ``fk_column``.
+    A sale appears once for each of its links that is wanted, with that link's name as ``fk_column``. Up to
+    ``MAX_PUSHED_KEYS`` keys become a filter that reaches the files' dictionaries and bloom filters; more are joined.
     """
-    wanted = materialize(wanted.select("tabla", "clave").distinct())
-
-    def linked_by(link: str, parent: str) -> DataFrame:
-        keys = wanted.where(F.col("tabla") == parent).select(F.col("clave").alias(link))
-        found = lookup(sales.where(F.isnotnull(link)), keys, link, "left_semi")
-        return found.selectExpr(f"'{link}' AS fk_column", *SALE.columns)
-
-    return union_all(linked_by(link.name, link.parent) for link in SALE.links)
+    keys = wanted.where(F.col("tabla").isin(*(link.parent for link in SALE.links))).select(*ROW).dropna().distinct()
+    few = keys.take(MAX_PUSHED_KEYS + 1)
+    if len(few) > MAX_PUSHED_KEYS:
+        found = lookup(links_of(sales, SALE.links, *SALE.columns), materialize(keys), ROW, "left_semi")
+        return found.select("fk_column", *SALE.columns)
+    holds = {
+        link.name: F.col(link.name).isin(sorted(key for table, key in few if table == link.parent))
+        for link in SALE.links
+    }
+    names = F.array_compact(F.array(*(F.when(matches, name) for name, matches in holds.items())))
+    return sales.where(reduce(or_, holds.values())).select(F.explode(names).alias("fk_column"), *SALE.columns)
 
 
 def product_units(sales: DataFrame) -> DataFrame:

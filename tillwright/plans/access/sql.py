@@ -21,3 +21,15 @@ SALES_OF_DOOMED_KEYS = " UNION ALL ".join(
 PRODUCT_UNITS = """
 SELECT producto_fk, sum(cantidad)::BIGINT AS total_unidades, count(*) AS n_ventas FROM venta GROUP BY ALL
 """
+
+ACCOUNT_STATEMENTS = """
+WITH requested AS (
+    SELECT 'cliente_fk' AS fk_column, * FROM venta WHERE cliente_fk = '1033255593'
+    UNION ALL SELECT 'vendedor_fk', * FROM venta WHERE vendedor_fk = '724264071'
+    UNION ALL SELECT 'producto_fk', * FROM venta WHERE producto_fk = 'REF-9E3779D'
+), entries AS (
+    SELECT fk_column, id_venta, fecha, cantidad * precio_unitario::DECIMAL(20,2) AS monto FROM requested
+)
+SELECT *, row_number() OVER so_far AS position, sum(coalesce(monto, 0)) OVER so_far AS running_total FROM entries
+WINDOW so_far AS (PARTITION BY fk_column ORDER BY fecha NULLS LAST, id_venta)
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.plans.audit import recovery, trails
 from tillwright.schema import AUDIT, SALE
-from tillwright.sources.store import Store, save
+from tillwright.sources.outputs import save
+from tillwright.sources.store import Store
 
 
 def latest_audit(spark: SparkSession, folder: str) -> DataFrame:

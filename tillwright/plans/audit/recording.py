@@ -16,7 +16,10 @@ from tillwright.functions.images import sale_values, to_image
 from tillwright.functions.times import moment
 from tillwright.operators.numbering import highest_id, number_rows
 from tillwright.operators.ranking import Order
-from tillwright.schema import AUDIT, DELETE, INSERT, UPDATE, Tables
+from tillwright.schema import AUDIT, DELETE, INSERT, UPDATE
+from tillwright.sources.store import Store
+
+AUDIT_ID_MARK = "audit id reached"
 
 
 @dataclass(frozen=True)
@@ -46,9 +49,14 @@ def updates(sales: DataFrame, stamp: Stamp) -> DataFrame:
     return _changes(sales, UPDATE, F.col("before"), sale_values(), stamp)
 
 
-def audit_rows(tables: Tables, changes: DataFrame, order: Order) -> DataFrame:
+def highest_audit_id(store: Store) -> int:
+    """The log only grows, so an id that a job has marked rules out every file that was written before."""
+    return highest_id(store[AUDIT.name].select("id"), at_least=store.marks.get(AUDIT_ID_MARK))
+
+
+def audit_rows(store: Store, changes: DataFrame, order: Order, after: int | None = None) -> DataFrame:
     """The changes with the columns of the audit table added: JSON images, and ids that continue the log's."""
-    numbered = number_rows(changes, order, "id", after=highest_id(tables[AUDIT.name].select("id")))
+    numbered = number_rows(changes, order, "id", after=highest_audit_id(store) if after is None else after)
     return numbered.withColumns(
         {
             "datos_anteriores": to_image(F.col("id_venta"), F.col("before")),

@@ -1,11 +1,12 @@
 """Insert, update and delete as single statements on any normalised table.
 
 Each takes effect whole or raises ``ConstraintViolation`` and writes nothing. Unknown cities are registered and
-changed sales are audited in the same commit. With ``rewrite`` the table is written anew, which suits large
-changes; without it only the changed rows are, as a patch.
+changed sales are audited in the same commit. The table is searched once. Only the files that hold a
+matching row are then written anew, without a shuffle where they are already laid out.
 """
 
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tillwright.plans.changes.references import reference_counts
 from tillwright.plans.changes.sales import highest_sale_id
 from tillwright.plans.quality.constraints import broken_values, dangling
 from tillwright.schema import AUDIT, CITY, ID, SALE, Table, Tables
-from tillwright.sources.store import DELETED, Patch, Store
+from tillwright.sources.store import Store
 from tillwright.workspace import materialize
 
 
@@ -56,44 +57,48 @@ def insert_rows(store: Store, table: Table, rows: DataFrame, stamp: Stamp | None
 
 
 def update_rows(
-    store: Store,
-    table: Table,
-    where: Column,
-    values: Mapping[str, Column],
-    stamp: Stamp | None = None,
-    rewrite: bool = True,
+    store: Store, table: Table, where: Column, values: Mapping[str, Column], stamp: Stamp | None = None
 ) -> Store:
     """Set non-key columns of the rows that match. The expressions see the old row and must be deterministic.
 
     Every matched sale is audited, also one that keeps its values.
     """
     _check_columns(table, values, table.columns[1:])
-    stored, matches = store[table.name], F.coalesce(where, F.lit(False))
-    new_values = {field.name: conform(field, values[field.name]) for field in table.attributes if field.name in values}
-    updated = stored.where(where).withColumns({"before": F.struct(*table.columns[1:]), **new_values})
-    if rewrite and updated.isEmpty():
+    # A bare null has no type in which it could be written, and takes that of its column.
+    kinds = dict(store[table.name].withColumns(dict(values)).dtypes)
+    given = {
+        f"given_{name}": value.cast(table.types[name]) if kinds[name] == "void" else value
+        for name, value in values.items()
+    }
+    matched = materialize(store.with_files(table.name).where(where).withColumns(given))
+    touched = store.files_of(table.name, matched)
+    if not touched.files:
         return store
 
+    fields, matches = [field for field in table.attributes if field.name in values], F.coalesce(where, F.lit(False))
+    proposed = matched.withColumns({"before": F.struct(*table.columns[1:]), **dict(zip(values, map(F.col, given)))})
+    updated = proposed.withColumns({field.name: conform(field, F.col(field.name)) for field in fields})
     violations = [
-        broken_values(stored.where(where).withColumns(dict(values)), table, values),
+        broken_values(proposed, table, values),
         *_unknown_parents(store, table, updated, values),
     ]
     if set(table.unique) & set(values):
-        violations.append(_collisions(table, stored.where(~matches), updated, table.unique))
+        violations.append(_collisions(table, store[table.name].where(~matches), updated, table.unique))
     refuse_if_any(union_all(violations), f"update of {table.name}")
 
     effects = _side_effects(store, table, updated, lambda: recording.updates(updated, stamp or Stamp.now(store.spark)))
-    if not rewrite:
-        return store.commit(patch={table.name: Patch(updated.drop("before"), [table.key.name])}, append=effects)
-    in_place = {name: F.when(matches, value).otherwise(F.col(name)) for name, value in new_values.items()}
-    return store.commit(replace={table.name: stored.withColumns(in_place)}, append=effects)
+    in_place = {
+        field.name: F.when(matches, conform(field, values[field.name])).otherwise(F.col(field.name))
+        for field in fields
+    }
+    return store.commit(rewrite={table.name: replace(touched, rows=touched.rows.withColumns(in_place))}, append=effects)
 
 
-def delete_rows(store: Store, table: Table, where: Column, stamp: Stamp | None = None, rewrite: bool = True) -> Store:
+def delete_rows(store: Store, table: Table, where: Column, stamp: Stamp | None = None) -> Store:
     """Remove the rows that match, unless other rows refer to any of them."""
-    stored, matches = store[table.name], F.coalesce(where, F.lit(False))
-    doomed, effects = stored.where(where), {}
-    if rewrite and doomed.isEmpty():
+    doomed, effects = materialize(store.with_files(table.name).where(where)), {}
+    touched = store.files_of(table.name, doomed)
+    if not touched.files:
         return store
     if table is SALE:
         changes = recording.deletions(doomed, stamp or Stamp.now(store.spark))
@@ -101,10 +106,8 @@ def delete_rows(store: Store, table: Table, where: Column, stamp: Stamp | None =
     else:
         keys = doomed.select(F.col(table.key.name).cast("string").alias("clave"))
         refuse_if_any(reference_counts(store, (table,)).join(keys, "clave", "left_semi"), f"delete from {table.name}")
-    if rewrite:
-        return store.commit(replace={table.name: stored.where(~matches)}, append=effects)
-    tombstones = Patch(doomed.withColumn(DELETED, F.lit(True)), [table.key.name])
-    return store.commit(patch={table.name: tombstones}, append=effects)
+    remaining = touched.rows.where(~F.coalesce(where, F.lit(False)))
+    return store.commit(rewrite={table.name: replace(touched, rows=remaining)}, append=effects)
 
 
 def _check_columns(table: Table, given: Collection[str], allowed: Collection[str]) -> None:

@@ -25,10 +25,11 @@ def apply_customer_changes(store: Store, statements: DataFrame) -> Store:
 
     valid = checked.where(F.isnull("reason")).select("seq", "operacion", "columnas", *CUSTOMER.columns)
     sets = {field.name: pending.gives(field.name) for field in CUSTOMER.attributes}
-    replayed = materialize(replay(store[CUSTOMER.name], valid, "documento", sets))
+    named = materialize(store[CUSTOMER.name].join(valid.select("documento").distinct(), "documento", "left_semi"))
+    replayed = materialize(replay(named, valid, "documento", sets))
     applied = replayed.where("applied")
     return store.commit(
-        replace={CUSTOMER.name: merge(store[CUSTOMER.name], final_rows(replayed, "documento"), "documento")},
+        replace={CUSTOMER.name: merge(store[CUSTOMER.name], final_rows(replayed, "documento"), ["documento"])},
         append={
             CITY.name: unregistered_cities(store[CITY.name], applied.select("after.ciudad_fk")),
             **pending.ledger_entries(

@@ -25,8 +25,8 @@ def run_sample_statements(store: Store) -> Store:
         store = insert_rows(store, CUSTOMER, customer)
     sale_id = F.col("id_venta")
     lowest, highest = store[SALE.name].agg(F.min(sale_id), F.max(sale_id)).first()
-    store = update_rows(store, SALE, sale_id == F.lit(lowest), {"banco": F.lit(SAMPLE_BANK)}, rewrite=False)
-    return delete_rows(store, SALE, sale_id == F.lit(highest), rewrite=False)
+    store = update_rows(store, SALE, sale_id == F.lit(lowest), {"banco": F.lit(SAMPLE_BANK)})
+    return delete_rows(store, SALE, sale_id == F.lit(highest))
 
 
 def traces(before: Store, after: Store) -> DataFrame:

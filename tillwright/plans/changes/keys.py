@@ -1,6 +1,7 @@
 """Changing the keys of master rows, and carrying the change into every link."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,22 +9,35 @@ from pyspark.sql import functions as F
 
 from tillwright.errors import verify_equal
 from tillwright.functions.images import sale_values
-from tillwright.functions.rules import is_plain_id
+from tillwright.functions.rules import broken_rule, conform, is_plain_id
+from tillwright.functions.times import moment
 from tillwright.operators.graphs import follow_chains
 from tillwright.operators.ranking import least_per_group
+from tillwright.operators.replay import final_rows, merge
 from tillwright.operators.sets import union_all
 from tillwright.operators.skew import lookup
 from tillwright.operators.timeline import Timeline
-from tillwright.plans.audit.recording import Stamp, audit_rows, updates
+from tillwright.plans.audit.recording import Stamp, audit_rows
 from tillwright.plans.changes.pending import DUPLICATE_KEY, NOT_FOUND, is_operation
-from tillwright.plans.changes.references import ROW, reference_counts, stored_keys
-from tillwright.schema import AUDIT, MASTERS, NORMALISED, SALE, UPDATE, Field, Table, Tables
-from tillwright.sources.store import Store
-from tillwright.workspace import materialize
+from tillwright.plans.changes.references import ROW, links_of, reference_counts, stored_keys
+from tillwright.schema import AUDIT, MASTERS, SALE, UPDATE, Field, Table, Tables
+from tillwright.sources.store import FILE, Rewrite, Store
+from tillwright.workspace import in_scratch, materialize
 
 DROPPED_KEY_CHANGES = "dropped_key_changes"
 REWRITTEN_LINKS = "rewritten_links"
 
+_STEP = ["seq", "usuario_bd", "fecha_operacion"]
+
+
+@dataclass(frozen=True)
+class RelinkedSales:
+    """The ``rewrite`` of the sale table, its ``audited`` changes with their ``seq``, and the moved ``links``."""
+
+    rewrite: Rewrite
+    audited: DataFrame
+    links: DataFrame
+
 
 def key_changes(statements: DataFrame) -> DataFrame:
     """``seq``, ``tabla``, ``clave`` and ``clave_nueva`` of each update that gives a new key."""
@@ -53,17 +67,19 @@ def resolve_key_chains(tables: Tables, statements: DataFrame) -> DataFrame:
     )
 
 
+@in_scratch
 def cascade_key_update(store: Store, statements: DataFrame, stamp: Stamp | None = None) -> Store:
     """Apply each stored key's first pending change, all at once and without chaining.
 
-    A change is dropped, into ``dropped_key_changes``, if its new key is stored, invalid or wanted by an
-    earlier change. Every rewritten link is listed in ``rewritten_links`` and every changed sale is audited.
+    Trailing spaces beyond a key's length are cut. A change is then dropped, into ``dropped_key_changes``, if its
+    new key is stored, invalid or wanted by an earlier change. Every rewritten link is listed in ``rewritten_links``
+    and every changed sale is audited.
     """
     changes = key_changes(statements)
     stored = stored_keys(store)
     taken = stored.selectExpr("tabla", "clave AS clave_nueva", "true AS is_taken")
-    reason = F.when(F.col("is_taken"), DUPLICATE_KEY).when(~_new_key_fits(), "clave_nueva: type")
-    first = least_per_group(changes, ROW, ["seq"]).join(stored, ROW)
+    reason = F.when(F.col("is_taken"), DUPLICATE_KEY).when(F.isnull("clave_nueva"), "clave_nueva: type")
+    first = least_per_group(changes, ROW, ["seq"]).join(stored, ROW).withColumn("clave_nueva", _storable_new_key())
     judged = materialize(lookup(first, taken, ["tabla", "clave_nueva"], "left").withColumn("reason", reason))
     mapping = materialize(least_per_group(judged.where(F.isnull("reason")), ["tabla", "clave_nueva"], ["seq"]))
 
@@ -71,15 +87,16 @@ def cascade_key_update(store: Store, statements: DataFrame, stamp: Stamp | None
         table.name: _translate(relink(store[table.name], table, mapping), [(table.key, table.name)], mapping)
         for table in MASTERS
     }
-    sales, audited = relink_sales(store, mapping, stamp or Stamp.now(store.spark))
+    sales = relink_sales(store, all_at_once(mapping, stamp or Stamp.now(store.spark)))
     records = {
         DROPPED_KEY_CHANGES: _dropped(changes, judged, mapping),
-        REWRITTEN_LINKS: _rewritten_links(store, mapping),
+        REWRITTEN_LINKS: _rewritten_links(store, mapping, sales.links),
     }
     return store.commit(
-        replace={**rekeyed, SALE.name: sales, **records},
-        append={AUDIT.name: audited},
-        verify=partial(_verify_no_link_lost_its_parent, mapping),
+        replace={**rekeyed, **records},
+        rewrite={SALE.name: sales.rewrite},
+        append={AUDIT.name: sales.audited},
+        verify=partial(_verify_no_link_lost_its_parent, mapping, sales.audited.select("after.*")),
     )
 
 
@@ -88,11 +105,35 @@ def relink(rows: DataFrame, table: Table, mapping: DataFrame) -> DataFrame:
     return _translate(rows, [(link, link.parent) for link in table.links], mapping)
 
 
-def relink_sales(tables: Tables, mapping: DataFrame, stamp: Stamp) -> tuple[DataFrame, DataFrame]:
-    """All sales with their links rewritten, and one audit row for each sale that this changes."""
-    sales = relink(tables[SALE.name].withColumn("before", sale_values()), SALE, mapping)
-    changed = sales.where(F.col("before") != sale_values())
-    return relink(tables[SALE.name], SALE, mapping), audit_rows(tables, updates(changed, stamp), ["id_venta"])
+def all_at_once(mapping: DataFrame, stamp: Stamp) -> DataFrame:
+    """A mapping as hops that form one step, so that a sale is audited once however many of its links move."""
+    return mapping.withColumns(dict(zip(_STEP, (F.lit(0), F.lit(stamp.user), moment(stamp.time)))))
+
+
+def relink_sales(store: Store, hops: DataFrame) -> RelinkedSales:
+    """Move the links of sales step by step, with one audit row for each sale and step that changes it.
+
+    In each of the ``hops``, the links that are stored as ``clave`` of ``tabla`` become ``clave_nueva``, at ``seq``
+    and under ``usuario_bd`` and ``fecha_operacion``. Only ids and links are read to find the sales concerned, and
+    only the files that hold one are read whole and written anew.
+    """
+    stored_links = links_of(store.with_files(SALE.name), SALE.links, "id_venta", FILE)
+    moved = materialize(lookup(stored_links, hops.select(*ROW, "clave_nueva", *_STEP), ROW))
+    touched = store.files_of(SALE.name, moved)
+
+    names = [link.name for link in SALE.links]
+    steps = moved.groupBy("id_venta", *_STEP).agg(
+        *(F.max(F.when(F.col("fk_column") == name, F.col("clave_nueva"))).alias(f"to_{name}") for name in names)
+    )
+    history = Timeline.of(materialize(lookup(steps, touched.rows, "id_venta")), ["id_venta"], ["seq"])
+    traced = history.look_back(last={f"from_{name}": F.col(f"to_{name}") for name in names}).rows
+    for side, source in (("before", "from"), ("after", "to")):
+        traced = traced.withColumns({name: F.coalesce(f"{source}_{name}", name) for name in names})
+        traced = traced.withColumn(side, sale_values())
+    changes = traced.select(F.lit(UPDATE).alias("operacion"), "id_venta", "before", "after", *_STEP)
+    audited = audit_rows(store, changes, ["seq", "id_venta"])
+    relinked = merge(touched.rows, final_rows(audited.withColumn("applied", F.lit(True)), "id_venta"), ["id_venta"])
+    return RelinkedSales(Rewrite(touched.files, relinked), audited, moved)
 
 
 def _translate(rows: DataFrame, columns: Sequence[tuple[Field, str]], mapping: DataFrame) -> DataFrame:
@@ -108,17 +149,16 @@ def _translate(rows: DataFrame, columns: Sequence[tuple[Field, str]], mapping: D
     return translated
 
 
-def _new_key_fits() -> Column:
+def _storable_new_key() -> Column:
+    """The new key as its table would store it, or null if it cannot."""
     new_key = F.col("clave_nueva")
-    return F.coalesce(
-        *(
-            F.when(
-                F.col("tabla") == table.name,
-                F.length(new_key) <= table.key.length if table.key.length else is_plain_id(new_key),
-            )
-            for table in MASTERS
-        )
-    )
+
+    def storable(key: Field) -> Column:
+        if key.length:
+            return F.when(broken_rule(key, new_key).isNull(), conform(key, new_key))
+        return F.when(is_plain_id(new_key), new_key)
+
+    return F.coalesce(*(F.when(F.col("tabla") == table.name, storable(table.key)) for table in MASTERS))
 
 
 def _dropped(changes: DataFrame, judged: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -132,24 +172,18 @@ def _dropped(changes: DataFrame, judged: DataFrame, mapping: DataFrame) -> DataF
     return dropped.select(*changes.columns, reason.alias("reason"))
 
 
-def _rewritten_links(tables: Tables, mapping: DataFrame) -> DataFrame:
-    links = union_all(
-        tables[child.name].selectExpr(
-            f"'{child.name}' AS child_table",
-            f"CAST({child.key.name} AS string) AS child_key",
-            f"'{link.name}' AS fk_column",
-            f"'{link.parent}' AS tabla",
-            f"CAST({link.name} AS string) AS clave",
-        )
-        for child in NORMALISED
-        for link in child.links
-    )
-    return lookup(links, mapping.select(*ROW, "clave_nueva"), ROW).selectExpr(
-        "child_table", "child_key", "fk_column", "clave AS old_value", "clave_nueva AS new_value"
-    )
+def _rewritten_links(tables: Tables, mapping: DataFrame, of_sales: DataFrame) -> DataFrame:
+    def child(table: Table) -> list[str]:
+        return [f"'{table.name}' AS child_table", f"CAST({table.key.name} AS string) AS child_key"]
+
+    links = union_all(links_of(tables[table.name], table.links, *child(table)) for table in MASTERS if table.links)
+    change = ["fk_column", "clave AS old_value", "clave_nueva AS new_value"]
+    of_masters = lookup(links, mapping.select(*ROW, "clave_nueva"), ROW).selectExpr("child_table", "child_key", *change)
+    return of_masters.union(of_sales.selectExpr(*child(SALE), *change))
 
 
-def _verify_no_link_lost_its_parent(mapping: DataFrame, written: Store) -> None:
+def _verify_no_link_lost_its_parent(mapping: DataFrame, changed_sales: DataFrame, written: Store) -> None:
     touched = mapping.selectExpr("tabla", "explode(array(clave, clave_nueva)) AS clave")
-    orphaned = reference_counts(written).join(touched, ROW, "left_semi").join(stored_keys(written), ROW, "left_anti")
+    tables = {SALE.name: changed_sales, **{table.name: written[table.name] for table in MASTERS}}
+    orphaned = reference_counts(tables).join(touched, ROW, "left_semi").join(stored_keys(tables), ROW, "left_anti")
     verify_equal("changed keys that links hold and no row has", 0, orphaned.count())

@@ -5,16 +5,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.functions.images import from_image
 from tillwright.functions.rules import broken_rule, conform, is_plain_id, no_text
 from tillwright.operators.numbering import highest_id, number_rows
 from tillwright.operators.sets import union_all
 from tillwright.operators.skew import lookup
-from tillwright.plans.audit.recording import Stamp
 from tillwright.plans.changes import pending
-from tillwright.plans.changes.cities import unregistered_cities
 from tillwright.plans.changes.keys import relink, relink_sales
 from tillwright.plans.changes.references import reference_counts
-from tillwright.plans.changes.verdicts import settle, slot_of
+from tillwright.plans.changes.verdicts import key_in, settle, slot_of
 from tillwright.schema import (
     AUDIT,
     CITY,
@@ -23,85 +22,97 @@ from tillwright.schema import (
     INSERT,
     MASTER_STATEMENTS,
     MASTERS,
-    NORMALISED,
     SALE,
     UNDEFINED_PROVINCE,
     UPDATE,
     Table,
     Tables,
-    children_of,
 )
+from tillwright.sources.layout import no_rows
 from tillwright.sources.store import Store
-from tillwright.workspace import in_parallel, materialize
+from tillwright.workspace import in_parallel, in_scratch, materialize
+
+# The ``audit_id`` of each audit row that a key change caused, with the ``seq`` of its statement.
+CASCADES = "audited_cascades"
 
 _ATTRIBUTES = list(dict.fromkeys(field.name for table in MASTERS for field in table.attributes))
 
 
-def apply_master_changes(store: Store, statements: DataFrame, stamp: Stamp | None = None) -> Store:
+@in_scratch
+def apply_master_changes(store: Store, statements: DataFrame) -> Store:
     """Apply all master statements with the outcome of running them one by one in ``seq`` order, in one commit.
 
-    Column rules, keys, unique names and links are enforced; unknown cities are registered; a key change
-    carries its links along; a row that is linked to cannot be deleted. Statements without effect go to
-    ``cambio_maestro_refused`` with their reason. Three things happen once per run and not per statement:
+    Column rules, keys, unique names and links are enforced, and a row that is linked to cannot be deleted. Writing
+    a row registers its city if that is unknown. A key change carries its links along, and audits every sale that
+    it moves under the statement's own user and time. Statements without effect go to ``cambio_maestro_refused``
+    with their reason.
 
-    * cities that stored rows name but the city table lacks are registered before the first statement;
-    * suppliers and branches inserted without an id are numbered at the end, above every id their table had;
-    * a sale gets one audit row, under ``stamp``, for the net change of its links.
+    Suppliers and branches inserted without an id are numbered in order, above every id that their table has or
+    that a valid statement gives it, so later statements can name them. A refused insert leaves a gap.
     """
     fresh = materialize(pending.unprocessed(store, MASTER_STATEMENTS, statements))
     if pending.applied_table(MASTER_STATEMENTS) in store and fresh.isEmpty():
         return store
     checked = materialize(_checked(fresh))
-    tables = _with_named_cities(store)
+    valid = materialize(_with_slots(_with_ids(checked.where(F.isnull("reason")).drop("reason", "statement"), store)))
 
-    valid = checked.where(F.isnull("reason")).drop("reason", "statement")
     outline = valid.select("seq", "tabla", "operacion", "slot", "new_slot", "sets_link", "link_slot", "name")
-    verdicts = settle(outline, *_stored_surroundings(tables, outline))
+    verdicts = settle(outline, *_stored_surroundings(store, outline))
     applied = valid.join(verdicts.statements.where(F.isnull("reason")), "seq")
-    endings = _with_generated_ids(materialize(_row_endings(applied)), tables, applied)
+    endings, hops = in_parallel(
+        store.spark,
+        {
+            "endings": lambda: materialize(_row_endings(applied)),
+            "hops": lambda: materialize(_hops_of_sales(applied, verdicts.heirs)),
+        },
+    ).values()
 
-    mapping = materialize(
-        verdicts.heirs.join(endings, "row")
-        .selectExpr("tabla", "substring(slot, length(tabla) + 2) AS clave", "final_key AS clave_nueva")
-        .where(F.col("clave") != F.col("clave_nueva"))
-    )
-    refused = verdicts.statements.select("seq", "reason").dropna()
-    appended = dict(pending.ledger_entries(MASTER_STATEMENTS, checked, applied.select("seq"), refused))
+    final_keys = verdicts.heirs.join(endings, "row").select("tabla", key_in("slot"), "final_key")
+    mapping = materialize(final_keys.toDF("tabla", "clave", "clave_nueva").where("clave != clave_nueva"))
     replaced = {
-        table.name: _changed_table(table, relink(tables[table.name], table, mapping), endings) for table in MASTERS
+        table.name: _changed_table(table, relink(store[table.name], table, mapping), endings) for table in MASTERS
     }
-    if not mapping.where(F.col("tabla").isin(*(link.parent for link in SALE.links))).isEmpty():
-        replaced[SALE.name], appended[AUDIT.name] = relink_sales(store, mapping, stamp or Stamp.now(store.spark))
-    return store.commit(replace=replaced, append=appended)
+    refused = verdicts.statements.select("seq", "reason").dropna()
+    ledgers = pending.ledger_entries(MASTER_STATEMENTS, checked, applied.select("seq"), refused)
+    if hops.isEmpty():
+        no_cascades = no_rows(store.spark, f"audit_id {ID}, seq {ID}")
+        return store.commit(replace=replaced, append={**ledgers, CASCADES: no_cascades})
+    sales = relink_sales(store, hops)
+    audit = {AUDIT.name: sales.audited, CASCADES: sales.audited.selectExpr("id AS audit_id", "seq")}
+    return store.commit(replace=replaced, rewrite={SALE.name: sales.rewrite}, append={**ledgers, **audit})
 
 
 def statement_outcomes(store: Tables, statements: DataFrame) -> DataFrame:
-    """Each processed master statement with its ``outcome``: ``applied``, or the reason why it was not."""
+    """Each processed master statement with its ``outcome``, ``applied`` or why not, and the sales it relinked."""
     applied = store[pending.applied_table(MASTER_STATEMENTS)].selectExpr("seq", "'applied' AS outcome")
     refused = store[pending.refused_table(MASTER_STATEMENTS)].select("seq", "reason")
+    relinked = store[CASCADES].groupBy("seq").agg(F.count("*").alias("n_relinked"))
     headings = statements.select("seq", "tabla", "operacion", "clave", "clave_nueva").distinct()
-    return headings.join(applied.union(refused), "seq")
+    return headings.join(applied.union(refused), "seq").join(relinked, "seq", "left").fillna({"n_relinked": 0})
 
 
-def _with_named_cities(store: Tables) -> Tables:
-    """The normalised tables, with every city that a stored row names registered."""
-    tables = {table.name: store[table.name] for table in NORMALISED}
-    named = union_all(tables[child.name].select(link.name) for child, link in children_of(CITY))
-    cities = tables[CITY.name]
-    return tables | {CITY.name: materialize(cities.unionByName(unregistered_cities(cities, named)))}
+def audited_cascades(before: Store, after: Store) -> DataFrame:
+    """The audit rows that key changes added between two states, with their ``seq`` and the links in both images."""
+    links = [f"{side}.{link.name} AS {side}_{link.name}" for side in ("old", "new") for link in SALE.links]
+    return (
+        after.appended_since(before, AUDIT.name)
+        .join(after[CASCADES].withColumnRenamed("audit_id", "id"), "id")
+        .withColumns({"old": from_image("datos_anteriores"), "new": from_image("datos_nuevos")})
+        .selectExpr("id", "seq", "id_venta", *links, "usuario_bd", "fecha_operacion")
+    )
 
 
 def _checked(statements: DataFrame) -> DataFrame:
-    """All statements validated, in the columns of the queue plus those that ``settle`` asks for."""
+    """All statements validated, in the columns of the queue plus the key that each leaves and the link it writes."""
     unknown = statements.where(~F.col("tabla").isin(*(table.name for table in MASTERS)))
     checked = unknown.select("seq", F.struct("*").alias("statement"), F.lit(pending.UNKNOWN_TABLE).alias("reason"))
     for table in MASTERS:
         checked = checked.unionByName(_checked_on(table, statements), allowMissingColumns=True)
-    return checked
+    return checked.select("*", "statement.usuario_bd", "statement.fecha_operacion")
 
 
 def _checked_on(table: Table, statements: DataFrame) -> DataFrame:
-    key, new_key = F.col("clave"), F.when(pending.is_operation(UPDATE), F.col("statement.clave_nueva"))
+    new_key = F.when(pending.is_operation(UPDATE), F.col("statement.clave_nueva"))
     if table.key.type == ID:
         key_rules = [
             ("id", F.when(pending.is_operation(INSERT) & ~is_plain_id(F.col("id")), "type")),
@@ -111,17 +122,28 @@ def _checked_on(table: Table, statements: DataFrame) -> DataFrame:
         key_rules = [("clave_nueva", F.when(new_key.isNotNull(), broken_rule(table.key, new_key)))]
         new_key = conform(table.key, new_key)
     checked = pending.validated(table, statements, key_rules).withColumnRenamed(table.key.name, "clave")
-    table_name = F.lit(table.name)
-    return checked.withColumns(
-        {
-            **_outline(table),
-            "final_key": F.coalesce(new_key, key),
-            # An insert that leaves its id to the table has a slot that no other statement can name.
-            "slot": F.coalesce(slot_of(table_name, key), F.col("seq").cast("string")),
-            "new_slot": slot_of(table_name, F.nullif(new_key, key)),
-            "sets_link": pending.writes(table.links[0].name) if table.links else F.lit(False),
-        }
-    ).withColumn("link_slot", F.when(F.col("sets_link"), F.col("link_slot")))
+    sets_link = pending.writes(table.links[0].name) if table.links else F.lit(False)
+    outlined = checked.withColumns({**_outline(table), "final_key": F.coalesce(new_key, "clave")})
+    return outlined.withColumns({"sets_link": sets_link, "link_slot": F.when(sets_link, F.col("link_slot"))})
+
+
+def _with_ids(valid: DataFrame, tables: Tables) -> DataFrame:
+    """Give an id to each insert that leaves it to the table."""
+
+    def numbered(table: Table) -> DataFrame:
+        own = valid.where(F.col("tabla") == table.name)
+        given = own.where(pending.is_operation(INSERT) | (F.col("final_key") != F.col("clave")))
+        highest = highest_id(tables[table.name].select("id"), given.select(F.col("final_key").try_cast(ID)))
+        rows = number_rows(own.where(F.isnull("clave")), ["seq"], "clave", after=highest)
+        return rows.withColumns(dict.fromkeys(("clave", "final_key"), F.col("clave").cast("string")))
+
+    steps = {table.name: partial(numbered, table) for table in MASTERS if table.key.type == ID}
+    return union_all([valid.where(F.isnotnull("clave")), *in_parallel(valid.sparkSession, steps).values()])
+
+
+def _with_slots(valid: DataFrame) -> DataFrame:
+    table, key = F.col("tabla"), F.col("clave")
+    return valid.withColumns({"slot": slot_of(table, key), "new_slot": slot_of(table, F.nullif("final_key", key))})
 
 
 def _outline(table: Table) -> dict[str, Column]:
@@ -135,7 +157,7 @@ def _outline(table: Table) -> dict[str, Column]:
 
 
 def _stored_surroundings(tables: Tables, statements: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that statements can meet by key or by name, and the stored links to the keys that they name.
+    """The stored rows that statements can meet by key or name, with their cities, and the links to the named keys.
 
     This is the only look at the store before the verdicts, whose passes then cost only the size of the queue.
     """
@@ -149,11 +171,13 @@ def _stored_surroundings(tables: Tables, statements: DataFrame) -> tuple[DataFra
     by_key = stored.join(slots, "slot", "left_semi")
     names = statements.select("name").union(by_key.select("name")).distinct()
     by_name = lookup(stored.where(F.isnotnull("name")), names, "name", "left_semi")
+    met = by_key.unionByName(by_name)
+    cities = stored.where(F.col("tabla") == CITY.name).join(met.selectExpr("link_slot AS slot").distinct(), "slot")
     references = reference_counts(tables).select(slot_of(F.col("tabla"), F.col("clave")).alias("slot"), "n_rows")
     written = in_parallel(
         statements.sparkSession,
         {
-            "rows": lambda: materialize(by_key.unionByName(by_name).distinct()),
+            "rows": lambda: materialize(met.unionByName(cities).distinct()),
             "references": lambda: materialize(references.join(slots, "slot", "left_semi")),
         },
     )
@@ -162,13 +186,13 @@ def _stored_surroundings(tables: Tables, statements: DataFrame) -> tuple[DataFra
 
 def _row_endings(applied: DataFrame) -> DataFrame:
     """How each written row ends up: its keys, whether it is deleted, and the last value written to each column."""
-    registrations = applied.where("registers").selectExpr(
+    registrations = applied.where(F.isnotnull("registers")).select(
         "seq",
-        f"'{CITY.name}' AS tabla",
-        f"'{INSERT}' AS operacion",
-        "parent AS row",
-        "ciudad_fk AS final_key",
-        f"'{UNDEFINED_PROVINCE}' AS departamento",
+        F.lit(CITY.name).alias("tabla"),
+        F.lit(INSERT).alias("operacion"),
+        F.col("parent").alias("row"),
+        key_in("registers").alias("final_key"),
+        F.lit(UNDEFINED_PROVINCE).alias("departamento"),
     )
     seq = F.col("seq")
     # Inside a struct, a written null differs from no write.
@@ -179,7 +203,6 @@ def _row_endings(applied: DataFrame) -> DataFrame:
         applied.unionByName(registrations, allowMissingColumns=True)
         .groupBy("tabla", "row")
         .agg(
-            F.min(seq).alias("first_seq"),
             F.min_by(F.when(~pending.is_operation(INSERT), F.col("clave")), seq).alias("stored_key"),
             F.max_by("final_key", seq).alias("final_key"),
             F.bool_or(pending.is_operation(DELETE)).alias("deleted"),
@@ -189,17 +212,11 @@ def _row_endings(applied: DataFrame) -> DataFrame:
     )
 
 
-def _with_generated_ids(endings: DataFrame, tables: Tables, applied: DataFrame) -> DataFrame:
-    def numbered(table: Table) -> DataFrame:
-        is_own = F.col("tabla") == table.name
-        ever_held = applied.where(is_own).select(F.col("final_key").try_cast(ID))
-        highest = highest_id(tables[table.name].select("id"), ever_held)
-        rows = number_rows(endings.where(is_own & F.isnull("final_key")), ["first_seq"], "final_key", after=highest)
-        return rows.withColumn("final_key", F.col("final_key").cast("string"))
-
-    steps = {table.name: partial(numbered, table) for table in MASTERS if table.key.type == ID}
-    generated = in_parallel(endings.sparkSession, steps).values()
-    return materialize(union_all([endings.where(F.isnotnull("final_key")), *generated]))
+def _hops_of_sales(applied: DataFrame, heirs: DataFrame) -> DataFrame:
+    """Each key change, once for every stored link value that its row has inherited by then."""
+    moves = applied.where(F.isnotnull("new_slot") & F.col("tabla").isin(*(link.parent for link in SALE.links)))
+    moves = moves.selectExpr("row", "tabla", "final_key AS clave_nueva", "seq", "usuario_bd", "fecha_operacion")
+    return lookup(moves, heirs, "row").where("since IS NULL OR since < seq").withColumn("clave", key_in("slot"))
 
 
 def _changed_table(table: Table, stored: DataFrame, endings: DataFrame) -> DataFrame:

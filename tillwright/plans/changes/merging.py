@@ -7,14 +7,15 @@ from tillwright.operators.ranking import least_per_group
 from tillwright.operators.sets import absent_from
 from tillwright.operators.skew import lookup
 from tillwright.plans.audit.recording import Stamp
-from tillwright.plans.changes.keys import relink_sales
+from tillwright.plans.changes.keys import all_at_once, relink_sales
 from tillwright.schema import AUDIT, CUSTOMER, SALE, WALK_IN_CUSTOMER
 from tillwright.sources.store import Store
-from tillwright.workspace import materialize
+from tillwright.workspace import in_scratch, materialize
 
 MERGED_CUSTOMERS = "merged_customers"
 
 
+@in_scratch
 def merge_customers(store: Store, groups: DataFrame, stamp: Stamp | None = None) -> Store:
     """Keep one record of each group, and move the sales of the others to it under audit.
 
@@ -37,8 +38,9 @@ def merge_customers(store: Store, groups: DataFrame, stamp: Stamp | None = None)
         .select(*CUSTOMER.columns, "merged_into", "n_ventas")
     )
     mapping = removed.selectExpr(f"'{CUSTOMER.name}' AS tabla", "documento AS clave", "merged_into AS clave_nueva")
-    sales, audited = relink_sales(store, mapping, stamp or Stamp.now(store.spark))
+    sales = relink_sales(store, all_at_once(mapping, stamp or Stamp.now(store.spark)))
     return store.commit(
-        replace={CUSTOMER.name: absent_from(removed, store[CUSTOMER.name], ["documento"]), SALE.name: sales},
-        append={AUDIT.name: audited, MERGED_CUSTOMERS: removed},
+        replace={CUSTOMER.name: absent_from(removed, store[CUSTOMER.name], ["documento"])},
+        rewrite={SALE.name: sales.rewrite},
+        append={AUDIT.name: sales.audited, MERGED_CUSTOMERS: removed},
     )

@@ -6,12 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.images import from_image
+from tillwright.functions.money import MONEY
 from tillwright.functions.times import in_period
 from tillwright.operators.skew import lookup, use_all_cores
-from tillwright.plans.changes import bulk, cities, customers, demo, keys, masters, merging, products, references, sales
+from tillwright.plans.changes import (
+    bulk,
+    catch_up,
+    cities,
+    customers,
+    demo,
+    keys,
+    masters,
+    merging,
+    products,
+    references,
+    sales,
+)
+from tillwright.plans.loading.bootstrap import row_counts
 from tillwright.plans.quality.identities import duplicate_customer_groups
-from tillwright.schema import AUDIT, CITY, CUSTOMER, MASTER_STATEMENTS, PRODUCT, SALE, SALE_STATEMENTS
+from tillwright.plans.reports.publish import digest, published_reports
+from tillwright.schema import AUDIT, CITY, CUSTOMER, MASTER_STATEMENTS, NORMALISED, PRODUCT, SALE, SALE_STATEMENTS
 from tillwright.sources.store import Store, working_copy
+from tillwright.workspace import work_folder
 
 
 def apply_sale_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +39,7 @@ def apply_sale_changes(spark: SparkSession, folder: str) -> DataFrame:
 def audit_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The audit rows that the pending sale statements leave, read back with their images typed."""
     before = working_copy(spark, folder)
-    after = sales.apply_sale_changes(before, before[SALE_STATEMENTS.name], rewrite=False)
+    after = sales.apply_sale_changes(before, before[SALE_STATEMENTS.name])
     return sales.audited_statements(before, after).drop("given_id")
 
 
@@ -34,6 +50,21 @@ def apply_master_changes(spark: SparkSession, folder: str) -> DataFrame:
     return masters.statement_outcomes(masters.apply_master_changes(store, statements), statements)
 
 
+def audit_cascades(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all pending master statements, and read back the audit row of every sale that each key change moved."""
+    before = working_copy(spark, folder)
+    return masters.audited_cascades(before, masters.apply_master_changes(before, before[MASTER_STATEMENTS.name]))
+
+
+def catch_up_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrate, apply both queues and publish; give the rows of all reports and the final size of each table."""
+    reports = work_folder(spark, "reports")
+    store = catch_up.catch_up_store(spark, working_copy(spark, folder).folder, reports, run=reports)
+    sizes = row_counts(store, (*NORMALISED, AUDIT))
+    counted = sizes.select(F.lit("row_count"), "table_name", F.lit(None), F.col("n_rows").cast(MONEY))
+    return digest(published_reports(spark, reports)).union(counted)
+
+
 def apply_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The customers after their pending statements, each with the province of their city."""
     before = working_copy(spark, folder)

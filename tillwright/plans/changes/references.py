@@ -1,11 +1,13 @@
 """Master rows and the links to them, in the terms of the statement queue: a ``tabla`` and a text ``clave``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.sets import union_all
 from tillwright.plans.changes.pending import is_operation
-from tillwright.schema import DELETE, MASTERS, Table, Tables, children_of
+from tillwright.schema import DELETE, MASTERS, NORMALISED, Field, Table, Tables
 from tillwright.sources.store import Store
 from tillwright.workspace import materialize
 
@@ -21,16 +23,18 @@ def stored_keys(tables: Tables) -> DataFrame:
     )
 
 
+def links_of(rows: DataFrame, links: Sequence[Field], *kept: str) -> DataFrame:
+    """One row for each link that is not null, from one scan: its ``fk_column``, ``tabla`` and ``clave``."""
+    each = ", ".join(f"'{link.name}', '{link.parent}', CAST({link.name} AS string)" for link in links)
+    return rows.selectExpr(*kept, f"stack({len(links)}, {each}) AS (fk_column, tabla, clave)").dropna(subset="clave")
+
+
 def reference_counts(tables: Tables, parents: tuple[Table, ...] = MASTERS) -> DataFrame:
     """For each ``tabla`` and ``clave`` that a link holds, stored or not, the ``n_rows`` of each ``child_table``."""
-    links = union_all(
-        tables[child.name].selectExpr(
-            f"'{parent.name}' AS tabla", f"CAST({link.name} AS string) AS clave", f"'{child.name}' AS child_table"
-        )
-        for parent in parents
-        for child, link in children_of(parent)
-    )
-    return links.where(F.isnotnull("clave")).groupBy(*ROW, "child_table").agg(F.count("*").alias("n_rows"))
+    names = {parent.name for parent in parents}
+    wanted = {child.name: [link for link in child.links if link.parent in names] for child in NORMALISED}
+    links = union_all(links_of(tables[name], own, f"'{name}' AS child_table") for name, own in wanted.items() if own)
+    return links.groupBy(*ROW, "child_table").agg(F.count("*").alias("n_rows"))
 
 
 def restrict_delete(store: Store, statements: DataFrame) -> tuple[Store, DataFrame]:

@@ -4,46 +4,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.images import from_image
+from tillwright.operators.id_ranges import near_ids
 from tillwright.operators.numbering import highest_id, number_rows
 from tillwright.operators.replay import final_rows, merge, replay
-from tillwright.plans.audit.recording import audit_rows
+from tillwright.plans.audit.recording import AUDIT_ID_MARK, audit_rows, highest_audit_id
 from tillwright.plans.changes import pending
 from tillwright.schema import AUDIT, SALE, SALE_STATEMENTS, Tables
-from tillwright.sources.store import Patch, Store
-from tillwright.workspace import materialize
+from tillwright.sources.store import FILE, Rewrite, Store
+from tillwright.workspace import in_parallel, in_scratch, materialize, materialize_and_measure
 
 
-def apply_sale_changes(
-    store: Store, statements: DataFrame, new_ids_after: int | None = None, rewrite: bool = True
-) -> Store:
+@in_scratch
+def apply_sale_changes(store: Store, statements: DataFrame, new_ids_after: int | None = None) -> Store:
     """Apply inserts, updates and deletes in ``seq`` order, and commit them together with their audit rows.
 
     A statement that breaks a column rule, links to an unknown parent, inserts a taken id or finds no sale
     changes nothing and goes to ``cambio_venta_refused``. Inserts without an id are numbered above every id that
     the sales, the audit log and the statements have, and above ``new_ids_after``.
 
-    With ``rewrite`` the sale table is written anew; without it only the changed rows are, as a patch.
+    Stored files are sorted by id. Only those near the named ids are read, and only those with a changed sale are
+    written anew.
     """
     fresh = pending.validated(SALE, pending.unprocessed(store, SALE_STATEMENTS, statements))
-    checked = materialize(pending.refuse_unknown_parents(fresh, SALE, store))
-    sale_id = F.col("id_venta")
-    n_statements, lowest_named, highest_named = checked.agg(F.count("*"), F.min(sale_id), F.max(sale_id)).first()
-    if n_statements == 0 and pending.applied_table(SALE_STATEMENTS) in store:
+    checked, queue = materialize_and_measure(
+        pending.refuse_unknown_parents(fresh, SALE, store), size=F.count("*"), highest_id=F.max("id_venta")
+    )
+    if queue["size"] == 0 and pending.applied_table(SALE_STATEMENTS) in store:
         return store
 
-    # Stored files are sorted by id, so statements about recent sales read only recent files.
-    nearby = store[SALE.name].where(sale_id.between(F.lit(lowest_named), F.lit(highest_named)))
-    floor = max((bound for bound in (highest_named, new_ids_after) if bound is not None), default=None)
-    valid = _valid_with_ids(checked, highest_sale_id(store, at_least=floor))
-    replayed = materialize(replay(nearby, valid, "id_venta", {name: pending.gives(name) for name in SALE.columns[1:]}))
+    floor = max((bound for bound in (queue["highest_id"], new_ids_after) if bound is not None), default=None)
+    valid, named, last_audit_id = in_parallel(
+        store.spark,
+        {
+            "statements": lambda: _valid_with_ids(checked, highest_sale_id(store, at_least=floor)),
+            "sales": lambda: _named_sales(store, checked),
+            "audit id": lambda: highest_audit_id(store),
+        },
+    ).values()
+    sets = {name: pending.gives(name) for name in SALE.columns[1:]}
+    replayed = materialize(replay(named.drop(FILE), valid, "id_venta", sets))
 
-    audited = audit_rows(store, replayed.where("applied").drop("columnas"), ["seq"])
+    audited, touched = in_parallel(
+        store.spark,
+        {
+            "audit": lambda: audit_rows(store, replayed.where("applied").drop("columnas"), ["seq"], last_audit_id),
+            "files": lambda: store.files_of(SALE.name, named.join(_ids(replayed.where("applied")), "id_venta")),
+        },
+    ).values()
     applied = audited.selectExpr("seq", "given_id", "id AS audit_id")
     ledgers = pending.ledger_entries(SALE_STATEMENTS, checked, applied, pending.without_effect(replayed))
-    appended, changed = {AUDIT.name: audited, **ledgers}, final_rows(replayed, "id_venta")
-    if rewrite:
-        return store.commit(replace={SALE.name: merge(store[SALE.name], changed, "id_venta")}, append=appended)
-    return store.commit(patch={SALE.name: Patch(changed, ["id_venta"])}, append=appended)
+    merged = merge(touched.rows, final_rows(replayed, "id_venta"), ["id_venta"])
+    return store.with_mark(AUDIT_ID_MARK, last_audit_id).commit(
+        rewrite={SALE.name: Rewrite(touched.files, merged)}, append={AUDIT.name: audited, **ledgers}
+    )
 
 
 def highest_sale_id(tables: Tables, *others: DataFrame, at_least: int | None = None) -> int:
@@ -67,6 +80,16 @@ def audited_statements(before: Store, after: Store) -> DataFrame:
     )
 
 
+def _ids(statements: DataFrame) -> DataFrame:
+    return statements.select("id_venta").distinct()
+
+
+def _named_sales(store: Store, statements: DataFrame) -> DataFrame:
+    """The stored sales that statements name, each with its file."""
+    nearby = store.with_files(SALE.name).where(near_ids(statements, "id_venta"))
+    return materialize(nearby.join(_ids(statements), "id_venta", "left_semi"))
+
+
 def _valid_with_ids(checked: DataFrame, highest: int) -> DataFrame:
     valid = checked.where(F.isnull("reason")).selectExpr(
         "* EXCEPT (statement, reason)", "id_venta AS given_id", "statement.usuario_bd", "statement.fecha_operacion"

@@ -137,7 +137,10 @@ WHERE operacion = 'UPDATE' AND clave IS NOT NULL AND clave_nueva IS NOT NULL
 
 REWRITTEN_LINKS = f"""
 WITH stored AS ({STORED_KEYS}), firsts AS (
-    SELECT * FROM ({_KEY_CHANGES}) SEMI JOIN stored USING (tabla, clave)
+    SELECT seq, tabla, clave,
+        IF(length(rtrim(clave_nueva, ' ')) <= width AND tabla NOT IN ('proveedor', 'sucursal'),
+            left(clave_nueva, width), clave_nueva) AS clave_nueva
+    FROM (SELECT *, IF(tabla = 'ciudad', 50, 20) AS width FROM ({_KEY_CHANGES})) SEMI JOIN stored USING (tabla, clave)
     QUALIFY seq = min(seq) OVER (PARTITION BY tabla, clave)
 ), mapping AS (
     SELECT * FROM firsts f ANTI JOIN stored s ON s.tabla = f.tabla AND s.clave = f.clave_nueva

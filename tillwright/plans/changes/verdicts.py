@@ -4,21 +4,26 @@ A statement's fate hangs on earlier ones in other tables: a product needs its su
 supplier can go only once its last product has. So the job starts from a guess of which statements are
 allowed, works out for all statements at once what state each would then meet, corrects the guess, and repeats
 until nothing changes. Each pass is right at least up to the first statement that it corrects, so the end is
-exactly the serial outcome. The number of passes is about the longest chain of refusals that cause one another;
-long runs on one key, repeated attempts and long chains of key changes add none.
+exactly the serial outcome. Long runs on one key, repeated attempts and long chains of key changes, whether they
+succeed or block each other, add no passes. Other refusals that cause one another add one each, but after the first
+two passes only the groups of related statements that are still changing are looked at again.
 
 Two names are kept apart. A *slot* is a key of a table, written ``table:key``. A *row* is what sits in a slot,
 and keeps its identity when its key changes. Links point at rows, which makes them follow key changes. A stored
-row is named after its first slot, and a new row after the statement that creates it.
+row is named after its first slot, and a new row after the statement that creates it. A stored link may point at a
+*vacant* slot; it follows the first row to arrive there, the slot's *heir*.
 """
 
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.operators.graphs import follow_chains
+from tillwright.operators.graphs import connected_components, follow_chains
 from tillwright.operators.ranking import least_per_group
+from tillwright.operators.sets import union_all
 from tillwright.operators.skew import lookup
 from tillwright.operators.timeline import Timeline
 from tillwright.plans.changes.pending import (
@@ -29,19 +34,21 @@ from tillwright.plans.changes.pending import (
     UNKNOWN_PARENT,
     is_operation,
 )
-from tillwright.schema import BRANCH, CITY, DELETE, INSERT
-from tillwright.workspace import in_parallel, materialize
+from tillwright.schema import BRANCH, CITY, DELETE, INSERT, UPDATE
+from tillwright.workspace import in_parallel, materialize, materialize_and_measure
 
 # What a statement can do to a slot: put a new row there if it is empty, bring the row of another slot, empty it.
 _OFFER, _CARRY, _VACATE = "offer", "carry", "vacate"
+# Finding the groups costs about as much as a pass, and most queues are settled by then.
+PASSES_OVER_ALL = 2
 
 
 @dataclass(frozen=True)
 class Verdicts:
     """``statements`` has each ``seq`` with its ``reason`` (null if applied), the ``row`` that it wrote, the
-    ``parent`` row that it linked to, and whether it ``registers`` that parent as a new city.
+    ``parent`` row that it linked to, and the slot in which it ``registers`` that parent as a new city.
 
-    ``heirs`` has, for each ``slot``, the first ``row`` to sit in it: the one that stored links to it follow.
+    ``heirs`` has, for each ``slot`` that stored links hold, the first ``row`` to sit in it and ``since`` which seq.
     """
 
     statements: DataFrame
@@ -53,6 +60,11 @@ def slot_of(table: Column, key: Column) -> Column:
     return F.concat(table, F.lit(":"), key.cast("string"))
 
 
+def key_in(slot: str) -> Column:
+    """The key of the slot in a column."""
+    return F.expr(f"substring({slot}, instr({slot}, ':') + 1)")
+
+
 def settle(statements: DataFrame, stored: DataFrame, references: DataFrame) -> Verdicts:
     """Weigh valid statements against each other and against the stored rows that they can meet.
 
@@ -61,22 +73,77 @@ def settle(statements: DataFrame, stored: DataFrame, references: DataFrame) -> V
     and ``name``. ``references`` has the ``n_rows`` of stored links that hold each ``slot``.
     """
     # Deletes start out refused: guessing wrongly that one succeeds would hide the row from all later ones.
-    guess = statements.withColumns({"allowed": ~is_operation(DELETE), "offers_city": _links_to_city()})
-    while True:
+    guess = statements.withColumns({"allowed": ~is_operation(DELETE), "offered_city": _city(F.col("link_slot"))})
+    guessed, groups, verdicts, all_heirs = guess.columns, None, [], []
+    for passes in count(1):
         met, heirs = _meet_rows(guess, stored)
+        inherited = references.join(heirs, "slot")
         traced = materialize(_trace_rows(met, stored, heirs))
-        assessed = materialize(_reassess(traced, _conflicts(traced, references.join(heirs, "slot"))))
-        if assessed.where("corrected").isEmpty():
-            return Verdicts(assessed.select("seq", "reason", "row", "parent", "registers"), heirs.select("slot", "row"))
-        guess = assessed.select(*guess.columns)
+        reassessed = _reassess(traced, _conflicts(traced, inherited))
+        assessed, found = materialize_and_measure(reassessed, wrong=F.count_if("corrected"), waits=F.count("waits_for"))
+        if not found["wrong"]:
+            return Verdicts(
+                union_all([*verdicts, assessed]).select("seq", "reason", "row", "parent", "registers"),
+                union_all([*all_heirs, inherited]).select("slot", "row", "since").distinct(),
+            )
+        if passes >= PASSES_OVER_ALL:
+            groups = materialize(_related_slots(statements, stored)) if groups is None else groups
+            changing = groups.join(assessed.where("corrected").select("slot").distinct(), "slot").select("group")
+            groups = materialize(lookup(groups, changing.distinct(), "group", "left_semi"))
+            verdicts.append(lookup(assessed, groups, "slot", "left_anti"))
+            all_heirs.append(inherited.join(groups, "slot", "left_anti"))
+            assessed, stored, references = _narrowed_to(groups, assessed, stored, references)
+        guess = (materialize(_passed_on(assessed)) if found["waits"] else assessed).select(*guessed)
+
+
+def _related_slots(statements: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``group`` of each ``slot``. Statements on different groups cannot affect each other.
+
+    A key change relates two slots, and a name relates its holders. A link relates a row to its parent, unless that
+    parent is stored and no statement can take it away.
+    """
+    leaving = statements.where(is_operation(DELETE) | F.isnotnull("new_slot")).select("slot").distinct()
+    lasting = stored.join(leaving, "slot", "left_anti").selectExpr("slot AS link_slot", "true AS parent_lasts")
+    rows = lookup(statements.unionByName(stored, allowMissingColumns=True), lasting, "link_slot", "left")
+    parent = F.when(F.isnull("parent_lasts"), F.col("link_slot"))
+    others = F.array("slot", "new_slot", parent, F.concat("tabla", F.lit("="), "name"))
+    return connected_components(rows.select("slot", F.explode(others)).toDF("a", "b").dropna()).toDF("slot", "group")
+
+
+def _narrowed_to(groups: DataFrame, assessed: DataFrame, stored: DataFrame, references: DataFrame) -> list[DataFrame]:
+    """The statements on some groups, the stored rows in them or linked to by those statements, and their links."""
+    statements = materialize(lookup(assessed, groups, "slot", "left_semi"))
+    slots = groups.select("slot").union(statements.select("link_slot")).distinct()
+    rows = stored.join(slots, "slot", "left_semi")
+    parents = stored.join(rows.selectExpr("link_slot AS slot").distinct(), "slot", "left_semi")
+    others = {"rows": rows.unionByName(parents).distinct(), "links": references.join(groups, "slot", "left_semi")}
+    steps = {name: partial(materialize, table) for name, table in others.items()}
+    return [statements, *in_parallel(groups.sparkSession, steps).values()]
+
+
+def _passed_on(assessed: DataFrame) -> DataFrame:
+    """Guess that key changes which wait for one another to free a key share the fate of the first that changed."""
+    flipped = F.col("allowed") != F.col("was_allowed")
+    nodes = assessed.where(flipped | F.isnotnull("waits_for")).select(
+        F.col("seq").alias("node"),
+        F.when(~flipped, F.col("waits_for")).alias("next"),
+        F.when(flipped & F.col("corrected"), F.col("allowed")).alias("value"),
+    )
+    fates = follow_chains(nodes).selectExpr("node AS seq", "value AS fate")
+    return assessed.join(fates, "seq", "left").withColumn("allowed", F.coalesce("fate", "allowed"))
 
 
 def _named(prefix: str) -> Column:
     return F.concat(F.lit(f"{prefix}#"), F.col("seq").cast("string"))
 
 
-def _links_to_city() -> Column:
-    return F.coalesce(F.col("link_slot").startswith(f"{CITY.name}:"), F.lit(False))
+def _city(slot: Column) -> Column:
+    return F.when(slot.startswith(f"{CITY.name}:"), slot)
+
+
+def _still_vacant(link: str) -> Column:
+    """The slot of a link if no row has arrived there before this statement."""
+    return F.when(F.expr(f"{link}.since IS NULL OR {link}.since >= seq"), F.col(f"{link}.vacant"))
 
 
 def _meet_rows(guess: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,68 +160,80 @@ def _meet_rows(guess: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFram
         .groupBy("seq")
         .agg(*roles, F.bool_or(F.col("role") == "new_key").alias("new_key_contested"))
     )
+    waiting = visits.select("seq", "waits_for").dropna()
+    met = guess.join(found, "seq", "left").join(waiting, "seq", "left")
     arrivals = visits.where(F.col("event").isin(_OFFER, _CARRY)).join(rows, "mark")
     heirs = least_per_group(arrivals.selectExpr("slot", "seq AS since", "row"), ["slot"], ["since"])
-    written = in_parallel(
-        guess.sparkSession,
-        {"met": lambda: materialize(guess.join(found, "seq", "left")), "heirs": lambda: materialize(heirs)},
-    )
+    written = in_parallel(guess.sparkSession, {"met": lambda: materialize(met), "heirs": lambda: materialize(heirs)})
     return written["met"], written["heirs"]
 
 
 def _visit_slots(guess: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every look at a slot, with the ``event`` it causes there and the mark of the last event that it ``found``."""
+    """Every look at a slot, with the ``event`` it causes there and the mark of the last event that it ``found``.
 
-    def visit(role: str, slot: str, event: Column, mark: Column) -> Column:
-        return F.struct(F.lit(role).alias("role"), F.col(slot).alias("slot"), event.alias("event"), mark.alias("mark"))
+    A key change ``waits_for`` the statement before it on its new key, if that one tries to leave and is guessed alike.
+    """
+
+    def visit(role: str, slot: Column, event: Column, mark: Column) -> Column:
+        return F.struct(F.lit(role).alias("role"), slot.alias("slot"), event.alias("event"), mark.alias("mark"))
 
     allowed, inserts, moves = F.col("allowed"), is_operation(INSERT), F.isnotnull("new_slot")
-    at_key = F.when(allowed & inserts, _OFFER).when(allowed & (is_operation(DELETE) | moves), _VACATE)
+    leaves, offers_city = is_operation(DELETE) | moves, F.isnotnull("offered_city")
+    at_key = F.when(allowed & inserts, _OFFER).when(allowed & leaves, _VACATE)
     three_visits = F.array(
-        visit("key", "slot", at_key, F.when(inserts, _named("new")).when(moves, _named("moved"))),
-        visit("new_key", "new_slot", F.when(allowed, _CARRY), _named("moved")),
-        visit("link", "link_slot", F.when(F.col("offers_city"), _OFFER), _named("city")),
+        visit("key", F.col("slot"), at_key, F.when(inserts, _named("new")).when(moves, _named("moved"))),
+        visit("new_key", F.col("new_slot"), F.when(allowed, _CARRY), _named("moved")),
+        visit("link", F.coalesce("link_slot", "offered_city"), F.when(offers_city, _OFFER), _named("city")),
     )
-    visits = guess.select("seq", F.inline(three_visits)).where(F.isnotnull("slot"))
+    visits = guess.select("seq", allowed, leaves.alias("leaves"), F.inline(three_visits)).where(F.isnotnull("slot"))
     starts = stored.selectExpr("slot", f"'{_OFFER}' AS event", "slot AS mark")
 
     # An offer right after another one is bound to find the slot taken.
     event = F.when(~((F.col("event") == _OFFER) & F.col("last_event").eqNullSafe(_OFFER)), F.col("event"))
     left_behind = F.when(event.isNotNull(), F.struct(F.when(event != _VACATE, F.col("mark")).alias("mark")))
+    attempt = F.when(F.expr("leaves AND role != 'link'"), F.struct("seq", "role", allowed))
+    waits_for = F.expr("IF(role = 'new_key' AND before.role = 'key' AND before.allowed = allowed, before.seq, NULL)")
     return (
         Timeline.of(visits.unionByName(starts, allowMissingColumns=True), ["slot"], ["seq"])
-        .look_back(last={"last_event": F.col("event")})
+        .look_back(last={"last_event": F.col("event"), "before": attempt})
         .look_back(last={"content": left_behind})
-        .rows.select("seq", "role", "slot", event.alias("event"), "mark", F.col("content.mark").alias("found"))
+        .rows.withColumns({"event": event, "found": F.col("content.mark"), "waits_for": waits_for})
+        .select("seq", "role", "slot", "event", "mark", "found", "waits_for")
     )
 
 
 def _trace_rows(met: DataFrame, stored: DataFrame, heirs: DataFrame) -> DataFrame:
-    """Add the ``old_name`` and ``old_link`` of each statement's row. Stored rows join in with a null ``seq``."""
-    inserts = is_operation(INSERT)
+    """Add the ``old_name`` and ``old_link`` of each statement's row. Stored rows join in with a null ``seq``.
+
+    A ``link`` has its ``parent`` row. If it was stored pointing at a ``vacant`` slot, it has that parent only
+    ``since`` the heir arrived. ``target`` tells the same of the slot that a statement links to.
+    """
+    inserts, is_stored = is_operation(INSERT), F.isnull("seq")
     key_fits = F.isnull("at_key") == inserts
+    names_city = F.isnotnull(_city(F.coalesce("link_slot", "offered_city")))
     statements = met.withColumns(
         {
             "row": F.when(inserts, _named("new")).otherwise(F.col("at_key")),
-            "parent": F.coalesce("at_link", F.when(_links_to_city(), _named("city"))),
+            "parent": F.coalesce("at_link", F.when(names_city, _named("city"))),
             "key_fits": key_fits,
             "effective": F.col("allowed") & key_fits,
         }
     )
-    starts = lookup(stored, heirs.withColumnRenamed("slot", "link_slot"), "link_slot", "left").selectExpr(
-        "tabla",
-        "slot AS row",
-        "name",
-        "coalesce(row, link_slot) AS parent",
-        "since",
-        "true AS sets_link",
-        "true AS effective",
+    starts = stored.selectExpr("tabla", "slot AS row", "name", "link_slot", "true AS sets_link", "true AS effective")
+    successions = heirs.selectExpr("slot AS link_slot", "row AS heir", "since")
+    events = lookup(statements.unionByName(starts, allowMissingColumns=True), successions, "link_slot", "left")
+
+    vacant = F.when(F.isnull("heir") | F.isnotnull("since"), F.col("link_slot"))
+    link = F.struct(
+        F.when(is_stored, F.col("heir")).otherwise(F.col("parent")).alias("parent"),
+        F.when(is_stored, F.col("since")).alias("since"),
+        F.when(is_stored, vacant).alias("vacant"),
     )
+    events = events.withColumns({"link": link, "target": F.struct("since", vacant.alias("vacant"))})
     written = {
         "old_name": F.when(F.col("effective"), F.col("name")),
-        "old_link": F.when(F.col("effective") & F.col("sets_link"), F.struct("parent", "since")),
+        "old_link": F.when(F.col("effective") & F.col("sets_link"), F.col("link")),
     }
-    events = statements.unionByName(starts, allowMissingColumns=True)
     return Timeline.of(events, ["row"], ["seq"]).look_back(last=written).rows
 
 
@@ -162,42 +241,62 @@ def _conflicts(traced: DataFrame, inherited: DataFrame) -> DataFrame:
     """The ``seq`` of each statement that writes a name which another row holds, or deletes a row that is linked to.
 
     Both are running counts: of the rows that hold a name, and of the links to a row. An entry with a ``limit``
-    conflicts if the count before it is higher.
+    conflicts if the count before its statement is higher.
     """
-
-    def unique_name(name: Column, parent: Column) -> Column:
-        scope = F.when(F.col("tabla") == BRANCH.name, parent).otherwise(F.col("tabla"))
-        return F.when(name.isNotNull() & scope.isNotNull(), F.to_json(F.array(scope, name)))
-
-    def entry(counter: Column, step: int, limit: int | None = None, time: Column | None = None) -> Column:
-        return F.struct(
-            counter.alias("counter"),
-            (F.col("seq") if time is None else time).alias("seq"),
-            F.when(F.col("effective"), step).otherwise(0).alias("step"),
-            F.lit(limit).cast("int").alias("limit"),
-        )
-
     deletes, relinks = is_operation(DELETE), F.col("sets_link") & F.isnotnull("seq")
-    new_parent = F.when(F.col("sets_link"), F.col("parent")).otherwise(F.col("old_link.parent"))
-    old_name = unique_name(F.col("old_name"), F.col("old_link.parent"))
-    new_name = F.when(deletes, None).otherwise(unique_name(F.coalesce("name", "old_name"), new_parent))
-    renames = ~old_name.eqNullSafe(new_name)
-    writes_name = F.isnotnull("name") | (F.col("sets_link") & (F.col("tabla") == BRANCH.name))
     entries = F.array(
-        entry(F.when(renames, old_name), -1),
-        entry(F.when(renames, new_name), +1, limit=0),
-        entry(F.when(writes_name & ~renames, new_name), 0, limit=1),
-        # A stored link that led nowhere is counted only from when a row arrives, and cannot be let go sooner.
-        entry(F.when(deletes | relinks, F.col("old_link.parent")), -1, time=F.greatest("seq", "old_link.since")),
-        entry(F.when(relinks, F.col("parent")), +1),
-        entry(F.when(deletes, F.col("row")), 0, limit=0),
+        *_name_entries(),
+        _step(F.when(deletes | relinks, F.col("old_link.parent")), -1, F.col("old_link.since")),
+        _step(F.when(relinks, F.col("parent")), +1),
+        _limit(F.when(deletes, F.col("row")), F.lit(0)),
     )
     stored_links = inherited.selectExpr("row AS counter", "since AS seq", "n_rows AS step", "NULL AS limit")
     counted = traced.select(F.inline(entries)).where(F.isnotnull("counter")).unionByName(stored_links)
-    counts = Timeline.of(counted, ["counter"], ["seq"]).look_back(total={"count": F.col("step")}).rows
+    ordered = Timeline.of(counted.withColumn("is_step", F.isnull("limit")), ["counter"], ["seq", "is_step"])
+    counts = ordered.look_back(total={"count": F.col("step")}).rows
     return counts.where("count > limit AND seq IS NOT NULL").select("seq")
 
 
+def _name_entries() -> list[Column]:
+    """A supplier's name is unique in its table, and a branch's under its city.
+
+    A branch that was stored in a vacant city holds its name under that slot, and also under the heir once that is
+    there. So no statement's count depends on a later statement.
+    """
+    is_branch, sets_link, deletes = F.col("tabla") == BRANCH.name, F.col("sets_link"), is_operation(DELETE)
+    writes_name = (F.isnotnull("name") & ~deletes.eqNullSafe(True)) | (sets_link & is_branch)
+    old_name, old_link = F.when(writes_name | deletes, F.col("old_name")), F.col("old_link")
+    new_name = F.when(writes_name, F.coalesce("name", "old_name"))
+    new_link = F.when(sets_link, F.col("link")).otherwise(old_link)
+
+    def counter(name: Column, city: Column) -> Column:
+        scope = F.when(is_branch, city).otherwise(F.col("tabla"))
+        return F.when(name.isNotNull() & scope.isNotNull(), F.to_json(F.array(scope, name)))
+
+    def holding(name: Column, link: Column, step: int) -> list[Column]:
+        under_parent = _step(counter(name, link["parent"]), step, F.when(is_branch, link["since"]))
+        return [under_parent, _step(F.when(is_branch, counter(name, link["vacant"])), step)]
+
+    new_vacant = F.when(sets_link, _still_vacant("target")).otherwise(_still_vacant("old_link"))
+    held = counter(old_name, F.coalesce(_still_vacant("old_link"), old_link["parent"]))
+    claimed = counter(new_name, F.coalesce(new_vacant, new_link["parent"]))
+    own = claimed.eqNullSafe(held).cast("int")
+    return [_limit(claimed, own), *holding(old_name, old_link, -1), *holding(new_name, new_link, +1)]
+
+
+def _step(counter: Column, step: int, not_before: Column | None = None) -> Column:
+    time = F.col("seq") if not_before is None else F.greatest("seq", not_before)
+    return _entry(F.when(F.col("effective"), counter), time, F.lit(step), F.lit(None))
+
+
+def _limit(counter: Column, limit: Column) -> Column:
+    return _entry(counter, F.col("seq"), F.lit(0), limit)
+
+
+def _entry(counter: Column, time: Column, step: Column, limit: Column) -> Column:
+    return F.struct(counter.alias("counter"), time.alias("seq"), step.alias("step"), limit.cast("int").alias("limit"))
+
+
 def _reassess(traced: DataFrame, conflicts: DataFrame) -> DataFrame:
     """Each statement's ``reason`` under the guess, the next guess, and whether a guess that mattered was ``corrected``.
 
@@ -212,19 +311,22 @@ def _reassess(traced: DataFrame, conflicts: DataFrame) -> DataFrame:
     )
     stays_ready = F.col("allowed") & ~F.coalesce("new_key_contested", F.lit(False))
     allowed = obstacle.isNull() & (key_fits | inserts | stays_ready)
-    offers_city = obstacle.isNull() & key_fits & _links_to_city()
+    # An update that leaves the link alone still registers the row's city, if that is unknown.
+    own_city = F.when(F.col("sets_link"), F.col("link_slot")).when(is_operation(UPDATE), _still_vacant("old_link"))
+    offered_city = F.when(obstacle.isNull() & key_fits, _city(own_city))
     wrongly_allowed = (allowed != F.col("allowed")) & (key_fits | new_key_taken)
-    wrongly_offered = (offers_city != F.col("offers_city")) & F.isnull("at_link")
+    offer_matters = F.isnull("at_link") | (offered_city.isNotNull() & ~F.col("sets_link"))
     return (
         traced.where(F.isnotnull("seq"))
         .join(conflicts.withColumn("conflicts", F.lit(True)), "seq", "left")
         .withColumns(
             {
                 "reason": F.when(key_fits, obstacle).when(inserts, DUPLICATE_KEY).otherwise(NOT_FOUND),
-                "registers": offers_city & F.isnull("at_link"),
-                "corrected": wrongly_allowed | wrongly_offered,
+                "registers": F.when(F.isnull("at_link"), offered_city),
+                "corrected": wrongly_allowed | (~offered_city.eqNullSafe(F.col("offered_city")) & offer_matters),
+                "was_allowed": F.col("allowed"),
                 "allowed": allowed,
-                "offers_city": offers_city,
+                "offered_city": offered_city,
             }
         )
     )

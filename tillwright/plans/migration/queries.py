@@ -7,7 +7,8 @@ from tillwright.plans.migration import migrate as migration
 from tillwright.plans.quality.findings import write_findings
 from tillwright.plans.reports.revenue import largest_first, revenue_by_city
 from tillwright.schema import NARROW_LOG, NORMALISED, SALE, WIDE_LOG
-from tillwright.sources.store import Store, save, working_copy
+from tillwright.sources.outputs import save
+from tillwright.sources.store import Store, working_copy
 from tillwright.workspace import materialize, work_folder
 
 

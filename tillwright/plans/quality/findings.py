@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillwright.sources.store import save
+from tillwright.sources.outputs import save
 
 _logger = logging.getLogger(__name__)
 

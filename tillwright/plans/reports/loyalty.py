@@ -7,7 +7,7 @@ from the supplier are as many as its products. The work grows with purchases, no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.operators.skew import lookup
+from tillwright.operators.skew import HotKeys, lookup
 from tillwright.schema import Tables
 from tillwright.workspace import materialize
 
@@ -24,12 +24,12 @@ def purchases(sales: DataFrame) -> DataFrame:
     return sales.selectExpr("cliente_fk AS documento", "producto_fk").dropna().distinct()
 
 
-def loyal_customers(tables: Tables) -> DataFrame:
+def loyal_customers(tables: Tables, hot_products: HotKeys | None = None) -> DataFrame:
     """Each customer and supplier where the customer bought every product, by supplier and customer name."""
     sales = tables["venta"]
     catalogue = catalogues(tables["producto"].select("codigo", "proveedor_fk"), tables["proveedor"])
     return (
-        lookup(purchases(sales), catalogue, "producto_fk", keys_like=sales)
+        lookup(purchases(sales), catalogue, "producto_fk", keys_like=sales if hot_products is None else hot_products)
         .groupBy("documento", "proveedor_fk", "proveedor", "n_productos")
         .count()
         .where(F.col("count") == F.col("n_productos"))

@@ -1,13 +1,19 @@
 """The standard reports, computed from one state of the store and published together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwright.functions.money import MONEY
 from tillwright.operators.sets import union_all
+from tillwright.operators.skew import HotKeys, can_broadcast, hot_keys_by_size
 from tillwright.plans.reports import loyalty, rankings, revenue
-from tillwright.schema import Tables
+from tillwright.plans.reports.attribution import sales_totals
+from tillwright.schema import SALE, Tables
+from tillwright.sources.outputs import publish
 from tillwright.sources.store import Store
-from tillwright.workspace import materialize
+from tillwright.workspace import in_parallel, materialize, scratch
 
 # What each report is about, what it answers and how much: the columns of the one-table digest.
 _DIGEST_COLUMNS = {
@@ -21,20 +27,32 @@ _DIGEST_COLUMNS = {
 }
 
 
-def publish_reports(spark: SparkSession, store_folder: str, output_folder: str) -> Store:
-    """Write each report to its own folder. They replace those of an earlier run all at once."""
+def publish_reports(spark: SparkSession, store_folder: str, output_folder: str) -> Tables:
+    """Write each report as plain Parquet to ``output_folder/<report>``, in place of an earlier run's.
+
+    Sales are scanned four times, each for a few columns: by seller, by product, by city and product, and by
+    customer and product. The first two also tell the other two which keys are hot.
+    """
     tables = Store.open(spark, store_folder)
-    totals = materialize(rankings.city_product_totals(tables))
-    reports = {
-        "revenue_by_city": revenue.revenue_by_city(tables),
-        "revenue_by_supplier": revenue.revenue_by_supplier(tables),
-        "top_product": rankings.top_product(tables, totals=totals),
-        "top_product_by_city": rankings.top_product_by_city(tables, totals),
-        "loyal_customers": loyalty.loyal_customers(tables),
-        "top_city_by_supplier": rankings.top_city_by_supplier(tables, totals),
-        "top_seller_by_branch": rankings.top_seller_by_branch(tables),
-    }
-    return Store.open(spark, output_folder).commit(replace=reports)
+    with scratch(spark):
+        links = {link: partial(_totals_by, tables[SALE.name], link) for link in ("vendedor_fk", "producto_fk")}
+        (per_seller, hot_sellers), (per_product, hot_products) = in_parallel(spark, links).values()
+        totals = materialize(rankings.city_product_totals(tables, hot_sellers))
+        reports = {
+            "revenue_by_city": revenue.revenue_by_city(tables, per_seller),
+            "revenue_by_supplier": revenue.revenue_by_supplier(tables, per_product),
+            "top_product": rankings.top_product(tables, totals=totals),
+            "top_product_by_city": rankings.top_product_by_city(tables, totals),
+            "loyal_customers": loyalty.loyal_customers(tables, hot_products),
+            "top_city_by_supplier": rankings.top_city_by_supplier(tables, totals),
+            "top_seller_by_branch": rankings.top_seller_by_branch(tables, per_seller),
+        }
+        return publish(spark, reports, output_folder)
+
+
+def published_reports(spark: SparkSession, output_folder: str) -> Tables:
+    """The reports that ``publish_reports`` last wrote to a folder."""
+    return {report: spark.read.parquet(f"{output_folder}/{report}") for report in _DIGEST_COLUMNS}
 
 
 def digest(published: Tables) -> DataFrame:
@@ -48,3 +66,8 @@ def digest(published: Tables) -> DataFrame:
         )
         for report, (subject, answer, measure) in _DIGEST_COLUMNS.items()
     )
+
+
+def _totals_by(sales: DataFrame, link: str) -> tuple[DataFrame, HotKeys]:
+    totals = materialize(sales_totals(sales, link))
+    return totals, HotKeys([link], {}) if can_broadcast(sales) else hot_keys_by_size(totals, [link], F.col("n_ventas"))

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.money import amount, total
 from tillwright.operators.ranking import least_per_group
-from tillwright.operators.skew import lookup
+from tillwright.operators.skew import HotKeys, lookup
 from tillwright.plans.reports.attribution import seller_branches
 from tillwright.plans.reports.revenue import seller_totals
 from tillwright.schema import Tables
 
 
-def city_product_totals(tables: Tables) -> DataFrame:
+def city_product_totals(tables: Tables, hot_sellers: HotKeys | None = None) -> DataFrame:
     """Units and revenue per branch city and product, over the sales whose product and branch are known.
 
     Three rankings start from this table; to compute it once, materialize it and pass it as their ``totals``.
     """
     sales = tables["venta"].select("id_venta", "vendedor_fk", "producto_fk", "cantidad", "precio_unitario")
     return (
-        lookup(sales, seller_branches(tables).select("vendedor_fk", "ciudad"), "vendedor_fk")
+        lookup(sales, seller_branches(tables).select("vendedor_fk", "ciudad"), "vendedor_fk", keys_like=hot_sellers)
         .groupBy("ciudad", F.col("producto_fk").alias("codigo"))
         .agg(F.sum("cantidad").alias("total_unidades"), total(amount()).alias("monto"))
         .join(tables["producto"].select("codigo", "nombre", "proveedor_fk"), "codigo")
@@ -62,7 +62,8 @@ def top_city_by_supplier(tables: Tables, totals: DataFrame | None = None) -> Dat
     return winners.join(suppliers, "proveedor_fk").select("proveedor", "ciudad", "monto")
 
 
-def top_seller_by_branch(tables: Tables) -> DataFrame:
+def top_seller_by_branch(tables: Tables, per_seller: DataFrame | None = None) -> DataFrame:
     """The seller name with the most revenue in each branch. Namesakes within a branch count as one."""
-    per_name = seller_totals(tables).groupBy("sucursal_id", "sucursal", "vendedor").agg(total("monto").alias("monto"))
+    sellers = seller_totals(tables, per_seller)
+    per_name = sellers.groupBy("sucursal_id", "sucursal", "vendedor").agg(total("monto").alias("monto"))
     return least_per_group(per_name, ["sucursal_id"], [-F.col("monto"), "vendedor"])

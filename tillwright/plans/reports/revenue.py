@@ -19,9 +19,13 @@ from tillwright.schema import PAYMENT_METHODS, Tables
 from tillwright.workspace import materialize
 
 
-def seller_totals(tables: Tables) -> DataFrame:
-    """The sales and revenue of each seller who has a branch, with that branch and its city."""
-    return sales_totals(tables["venta"], "vendedor_fk").join(seller_branches(tables), "vendedor_fk")
+def seller_totals(tables: Tables, per_seller: DataFrame | None = None) -> DataFrame:
+    """The sales and revenue of each seller who has a branch, with that branch and its city.
+
+    Here and below, ``per_seller`` and ``per_product`` are the ``sales_totals`` by that link, if already computed.
+    """
+    per_seller = sales_totals(tables["venta"], "vendedor_fk") if per_seller is None else per_seller
+    return per_seller.join(seller_branches(tables), "vendedor_fk")
 
 
 def largest_first(report: DataFrame, measure: str) -> DataFrame:
@@ -29,9 +33,9 @@ def largest_first(report: DataFrame, measure: str) -> DataFrame:
     return report.orderBy(F.desc_nulls_first(measure))
 
 
-def revenue_by_city(tables: Tables) -> DataFrame:
+def revenue_by_city(tables: Tables, per_seller: DataFrame | None = None) -> DataFrame:
     """Revenue per branch city, largest first. Branches without a city form one row."""
-    per_city = seller_totals(tables).groupBy("ciudad").agg(total("monto").alias("monto_total"))
+    per_city = seller_totals(tables, per_seller).groupBy("ciudad").agg(total("monto").alias("monto_total"))
     return largest_first(per_city, "monto_total")
 
 
@@ -40,10 +44,11 @@ def city_revenue(tables: Tables, city: str | None) -> DataFrame:
     return seller_totals(tables).where(F.col("ciudad") == F.lit(city)).agg(total_or_zero("monto").alias("total"))
 
 
-def revenue_by_supplier(tables: Tables) -> DataFrame:
+def revenue_by_supplier(tables: Tables, per_product: DataFrame | None = None) -> DataFrame:
     """Revenue per supplier, largest first."""
-    per_product = sales_totals(tables["venta"], "producto_fk").join(product_suppliers(tables), "producto_fk")
-    return largest_first(per_product.groupBy("proveedor").agg(total("monto").alias("facturacion")), "facturacion")
+    per_product = sales_totals(tables["venta"], "producto_fk") if per_product is None else per_product
+    supplied = per_product.join(product_suppliers(tables), "producto_fk")
+    return largest_first(supplied.groupBy("proveedor").agg(total("monto").alias("facturacion")), "facturacion")
 
 
 def payment_mix(tables: Tables) -> DataFrame:

@@ -1,7 +1,7 @@
 """Small file operations on any file system that Spark can read."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -42,6 +42,20 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def move_all(self, moves: Sequence[tuple[str, str]]) -> None:
+        """Rename paths inside the folder, in order and never onto another. If one fails, those before are undone."""
+        with ExitStack() as undo:
+            for source, target in moves:
+                self._move(source, target)
+                undo.callback(self._move, target, source)
+            undo.pop_all()
+
+    def _move(self, source: str, target: str) -> None:
+        old, new = (self._hadoop_path(self._location, name) for name in (source, target))
+        self._files.mkdirs(new.getParent())
+        if self._files.exists(new) or not self._files.rename(old, new):
+            raise OSError(f"could not rename {source} to {target} in {self.path}")
+
     @contextmanager
     def temporarily(self) -> Iterator[None]:
         """Create the folder for the length of a block. An existing folder is refused, never removed."""

@@ -17,11 +17,18 @@ MONTH = "month"
 _SEARCHED_COLUMNS = {SALE.name: [link.name for link in SALE.links], AUDIT.name: ["id_venta"]}
 
 
-def write_table(name: str, rows: DataFrame, path: str, in_time_order: bool = False) -> None:
+def as_declared(name: str, rows: DataFrame) -> DataFrame:
+    """The declared columns and types of the table called ``name``. Rows of any other name stay as they are."""
+    if name not in TABLES:
+        return rows
+    return rows.selectExpr(*(f"CAST({field.name} AS {field.type})" for field in TABLES[name].fields))
+
+
+def write_table(name: str, rows: DataFrame, path: str, in_order: bool = False) -> None:
     """Write rows to a new folder, in the layout of the table called ``name``.
 
     Dated rows are shuffled into ranges of month and key, which splits a busy month over as many tasks as it
-    needs. That is skipped if they come ``in_time_order``, so that each task holds few months anyway.
+    needs. That is skipped if they come ``in_order``, so that each task holds few months anyway.
     """
     table = TABLES.get(name)
     if table is None or table.dated_by is None:
@@ -29,7 +36,7 @@ def write_table(name: str, rows: DataFrame, path: str, in_time_order: bool = Fal
         return
     order = [MONTH, table.key.name]
     dated = rows.withColumn(MONTH, month_of(table.dated_by))
-    ranged = dated if in_time_order else dated.repartitionByRange(*order)
+    ranged = dated if in_order else dated.repartitionByRange(*order)
     options = ["adaptive.enabled", *(f"enabled#{column}" for column in _SEARCHED_COLUMNS[name])]
     bloom_filters = {f"parquet.bloom.filter.{option}": "true" for option in options}
     ranged.sortWithinPartitions(*order).write.options(**bloom_filters).partitionBy(MONTH).parquet(path)

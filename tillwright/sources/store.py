@@ -1,13 +1,15 @@
 """A folder of Parquet tables that change together or not at all.
 
-A job writes its rows to new folders and then adds one small commit file that lists the folders of every
+A job writes its rows to new folders and then adds one small commit file that lists the folders and files of every
 table. Readers follow the newest commit file, so they never see half a job, and nothing is ever overwritten::
 
     store/_commits/0000000002.json
-    store/venta/commit=v0000000001-5f2c19aa/month=2024-01-01/part-....parquet
-    store/venta/commit=v0000000002-9be07d13/month=2024-02-01/part-....parquet
+    store/_data/venta/commit=v0000000001-5f2c19aa/month=2024-01-01/part-....parquet
+    store/_data/venta/commit=v0000000002-9be07d13/month=2024-02-01/part-....parquet
 
-A folder without commit files is read as plain ``<table>.parquet`` files. A store has one writer at a time.
+A table is always a plain scan of what is listed. To change some rows, a job writes only the files that hold them
+anew. A folder without commit files is read as plain tables named ``<table>`` or ``<table>.parquet``. A store has
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,46 +21,44 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from itertools import groupby
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.errors import MissingTable
 from tillwright.functions.times import in_period, month_overlaps
-from tillwright.operators.ranking import greatest_per_group
 from tillwright.operators.sets import union_all
 from tillwright.schema import AUDIT, NORMALISED, TABLES, Table, Tables
 from tillwright.sources.folders import Folder
-from tillwright.sources.layout import MONTH, no_rows, write_table
+from tillwright.sources.layout import MONTH, as_declared, no_rows, write_table
 from tillwright.workspace import in_parallel, work_folder
 
-DELETED = "deleted"
-MAX_PATCHES = 16
+FILE = "_file"
 
-_COMMIT = "commit"
+_COMMIT = "/commit="
 _COMMIT_FILES = "_commits"
 
 
 @dataclasses.dataclass(frozen=True)
-class Patch:
-    """One row per changed key, which replaces the stored row or, where ``deleted`` is true, removes it.
+class Rewrite:
+    """Some ``files`` of a table, and the ``rows`` that take their place.
 
-    Writing a patch costs only its own size. Readers apply it, until a job next replaces the table.
+    ``in_order`` tells that no shuffle lies between those files and these rows, so that they still have their layout.
     """
 
+    files: Sequence[str]
     rows: DataFrame
-    key: Sequence[str]
+    in_order: bool = False
 
 
 @dataclasses.dataclass(frozen=True)
 class _Entry:
-    """What a commit file says about one table. Folders inside the store are relative to it."""
+    """What a commit file says about one table. Paths inside the store are relative to it."""
 
     columns: Mapping[str, str]
     parts: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    key: Sequence[str] = ()
 
     @property
     def ddl(self) -> str:
@@ -88,11 +88,13 @@ class Store(Mapping[str, DataFrame]):
         commits = Folder(spark, f"{root.path}/{_COMMIT_FILES}")
         newest = max((name for name in commits.names() if name.endswith(".json")), default=None)
         if newest is None:
-            files = {name.removesuffix(".parquet"): name for name in root.names() if name.endswith(".parquet")}
+            files = {name.removesuffix(".parquet"): name for name in root.names()}
             plain = {name: _Entry(TABLES[name].types, [file]) for name, file in files.items() if name in TABLES}
             return cls(spark, root.path, 0, {}, plain)
         state = json.loads(commits.read_text(newest))
-        entries = {name: _Entry(**entry) for name, entry in state["tables"].items()}
+        if any(entry.get("patches") for entry in state["tables"].values()):
+            raise ValueError(f"{root.path} has patches of version 0.1; run that version's compact on it first")
+        entries = {name: _Entry(entry["columns"], entry["parts"]) for name, entry in state["tables"].items()}
         return cls(spark, root.path, state["version"], state["marks"], entries)
 
     @classmethod
@@ -111,10 +113,7 @@ class Store(Mapping[str, DataFrame]):
         target = Store.open(self.spark, folder)
         if len(target):
             return target
-        shared = {
-            name: dataclasses.replace(entry, parts=self._locate(entry.parts), patches=self._locate(entry.patches))
-            for name, entry in self._entries.items()
-        }
+        shared = {name: _Entry(entry.columns, self._locate(entry.parts)) for name, entry in self._entries.items()}
         return dataclasses.replace(self, folder=target.folder)._successor(shared)._publish()
 
     def __iter__(self) -> Iterator[str]:
@@ -127,12 +126,26 @@ class Store(Mapping[str, DataFrame]):
         return name in self._entries
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name)
+        entry = self._entry(name)
+        return entry.rows_of(self._scans(entry.ddl, entry.parts))
+
+    def with_files(self, name: str) -> DataFrame:
+        """A table with the file of each row in the column ``FILE``."""
+        entry = self._entry(name)
+        file = F.col("_metadata.file_path") if entry.parts else F.lit("")
+        return union_all(rows.select(*entry.columns, file.alias(FILE)) for rows in self._scans(entry.ddl, entry.parts))
+
+    def files_of(self, name: str, found: DataFrame) -> Rewrite:
+        """The files in which some rows of ``with_files`` lie, with all their rows as they are."""
+        entry = self._entry(name)
+        files = sorted(unquote(file).replace(":///", ":/", 1) for (file,) in found.select(FILE).distinct().collect())
+        return Rewrite(files, entry.rows_of(self._scans(entry.ddl, files)), all(_COMMIT in file for file in files))
 
     def period(self, name: str, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows of a dated table from ``start`` up to but excluding ``end``. Other months are not read."""
-        rows = self._read(name, months=month_overlaps(F.col(MONTH).cast("date"), start, end))
-        return rows.where(in_period(TABLES[name].dated_by, start, end))
+        entry, months = self._entry(name), month_overlaps(F.col(MONTH).cast("date"), start, end)
+        scans = [rows.where(months) if MONTH in rows.columns else rows for rows in self._scans(entry.ddl, entry.parts)]
+        return entry.rows_of(scans).where(in_period(TABLES[name].dated_by, start, end))
 
     def appended_since(self, earlier: Store, name: str) -> DataFrame:
         """The rows appended to a table after the state ``earlier``."""
@@ -148,7 +161,7 @@ class Store(Mapping[str, DataFrame]):
 
     def was_written(self, name: str) -> bool:
         """Whether any job has written to the table."""
-        return name in self and bool(self._entries[name].parts or self._entries[name].patches)
+        return name in self and bool(self._entries[name].parts)
 
     def with_mark(self, name: str, value: int) -> Store:
         """This state, such that its next commit also records a mark."""
@@ -159,7 +172,7 @@ class Store(Mapping[str, DataFrame]):
         *,
         replace: Tables | None = None,
         append: Tables | None = None,
-        patch: Mapping[str, Patch] | None = None,
+        rewrite: Mapping[str, Rewrite] | None = None,
         verify: Callable[[Store], None] | None = None,
     ) -> Store:
         """Write to several tables, each in one of the three ways, and return the new state.
@@ -169,7 +182,7 @@ class Store(Mapping[str, DataFrame]):
         writes = {
             **{name: partial(self._replace, name, rows) for name, rows in (replace or {}).items()},
             **{name: partial(self._append, name, rows) for name, rows in (append or {}).items()},
-            **{name: partial(self._patch, name, changes) for name, changes in (patch or {}).items()},
+            **{name: partial(self._rewrite, name, change) for name, change in (rewrite or {}).items()},
         }
         written = self._successor(in_parallel(self.spark, writes))
         if verify:
@@ -177,31 +190,19 @@ class Store(Mapping[str, DataFrame]):
         return written._publish()
 
     def compact(self) -> Store:
-        """Write every table anew that was appended to or patched, so that it is read from one folder again."""
-        scattered = [name for name, entry in self._entries.items() if entry.patches or len(entry.parts) > 1]
-        return self.commit(replace={name: self[name] for name in scattered})
+        """Write every table anew that lies in several places, so that it is read from one folder again."""
+        return self.commit(replace={name: self[name] for name, entry in self._entries.items() if len(entry.parts) > 1})
 
-    def _read(self, name: str, months: Column | None = None) -> DataFrame:
+    def _entry(self, name: str) -> _Entry:
         if name not in self:
             raise MissingTable(f"{self.folder} has no table {name}")
-        entry = self._entries[name]
-        scans = self._scans(entry.ddl, entry.parts)
-        if months is not None:
-            scans = [rows.where(months) if MONTH in rows.columns else rows for rows in scans]
-        if entry.patches:
-            patches = self._newest_patches(entry)
-            scans = [*(_unpatched(rows, patches, entry.key) for rows in scans), patches.where(~F.col(DELETED))]
-        return entry.rows_of(scans)
-
-    def _newest_patches(self, entry: _Entry, *unwritten: DataFrame) -> DataFrame:
-        written = self._scans(f"{entry.ddl}, {DELETED} boolean, {_COMMIT} string", entry.patches)
-        return greatest_per_group(union_all([*written, *unwritten]), entry.key, [_COMMIT])
+        return self._entries[name]
 
     def _scans(self, ddl: str, parts: Sequence[str]) -> list[DataFrame]:
         """One scan for each store that holds some of the parts, however many parts that is."""
         scans = [
             self.spark.read.schema(ddl).option("basePath", parent).parquet(*siblings)
-            for parent, siblings in groupby(self._locate(parts), posixpath.dirname)
+            for parent, siblings in groupby(self._locate(parts), _table_folder)
         ]
         return scans or [no_rows(self.spark, ddl)]
 
@@ -212,29 +213,36 @@ class Store(Mapping[str, DataFrame]):
         """Sorts after every earlier commit, and differs from any attempt that stopped before committing."""
         return f"v{self.version + 1:010d}-{uuid4().hex[:8]}"
 
-    def _replace(self, name: str, rows: DataFrame, in_time_order: bool = False) -> _Entry:
-        if name in TABLES:
-            rows = rows.selectExpr(*(f"CAST({field.name} AS {field.type})" for field in TABLES[name].fields))
-        part = f"{name}/{_COMMIT}={self._new_label()}"
-        write_table(name, rows, f"{self.folder}/{part}", in_time_order)
+    def _replace(self, name: str, rows: DataFrame, in_order: bool = False) -> _Entry:
+        rows, part = as_declared(name, rows), f"_data/{name}{_COMMIT}{self._new_label()}"
+        write_table(name, rows, f"{self.folder}/{part}", in_order)
         return _Entry(dict(rows.dtypes), [part])
 
     def _append(self, name: str, rows: DataFrame) -> _Entry:
-        added = self._replace(name, rows, in_time_order=name == AUDIT.name)
+        added = self._replace(name, rows, in_order=name == AUDIT.name)
         entry = self._entries.get(name, _Entry(added.columns))
-        return dataclasses.replace(entry, parts=[*entry.parts, *added.parts])
-
-    def _patch(self, name: str, patch: Patch) -> _Entry:
-        entry = self._entries.get(name, _Entry(dict(patch.rows.drop(DELETED).dtypes)))
-        entry = dataclasses.replace(entry, key=list(patch.key))
-        label = self._new_label()
-        rows = patch.rows if DELETED in patch.rows.columns else patch.rows.withColumn(DELETED, F.lit(False))
-        rows = rows.withColumn(_COMMIT, F.lit(label))
-        earlier = entry.patches
-        if len(earlier) >= MAX_PATCHES:
-            rows, earlier = self._newest_patches(entry, rows), []
-        rows.write.parquet(f"{self.folder}/{name}/patch-{label}")
-        return dataclasses.replace(entry, patches=[*earlier, f"{name}/patch-{label}"])
+        return _Entry(entry.columns, [*entry.parts, *added.parts])
+
+    def _rewrite(self, name: str, change: Rewrite) -> _Entry:
+        entry = self._entry(name)
+        kept = [path.removeprefix(f"{self.folder}/") for path in self._without(entry.parts, change.files)]
+        return _Entry(entry.columns, [*kept, *self._replace(name, change.rows, change.in_order).parts])
+
+    def _without(self, parts: Sequence[str], files: Sequence[str]) -> list[str]:
+        """The fewest paths that cover ``parts`` except ``files``: only the folders above those files are opened."""
+        unwanted = set(files)
+        above = {file[:end] for file in files for end, character in enumerate(file) if character == "/"}
+
+        def opened(path: str) -> list[str]:
+            if path not in above:
+                return [path]
+            names = (name for name in Folder(self.spark, path).names() if not name.startswith(("_", ".")))
+            return [inner for name in names for inner in opened(f"{path}/{name}")]
+
+        paths = [path for part in self._locate(parts) for path in opened(part)]
+        if foreign := unwanted.difference(paths):
+            raise ValueError(f"{min(foreign)} is not part of the table in this state of the store")
+        return [path for path in paths if path not in unwanted]
 
     def _successor(self, entries: Mapping[str, _Entry]) -> Store:
         return dataclasses.replace(self, version=self.version + 1, _entries={**self._entries, **entries})
@@ -246,18 +254,8 @@ class Store(Mapping[str, DataFrame]):
         return self
 
 
-def _unpatched(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key was not patched after they were written."""
-    patched = [rows[column].eqNullSafe(patches[column]) for column in key]
-    if _COMMIT in rows.columns:
-        patched.append(rows[_COMMIT] < patches[_COMMIT])
-    return rows.join(patches, patched, "left_anti")
-
-
-def save(name: str, rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Replace one table of the store in ``folder``, by default a new work folder, and read it back."""
-    spark = rows.sparkSession
-    return Store.open(spark, folder or work_folder(spark, name)).commit(replace={name: rows})[name]
+def _table_folder(path: str) -> str:
+    return path.rpartition(_COMMIT)[0] or posixpath.dirname(path.partition(f"/{MONTH}=")[0])
 
 
 def working_copy(spark: SparkSession, folder: str) -> Store:

@@ -8,8 +8,9 @@ from tillwright.functions.images import from_image
 from tillwright.functions.money import total
 from tillwright.functions.times import day_of
 from tillwright.operators.ranking import greatest_per_group
+from tillwright.operators.replay import DELETED
 from tillwright.schema import DELETE, INSERT, UPDATE
-from tillwright.sources.store import DELETED, Store
+from tillwright.sources.store import Store
 from tillwright.streaming.sink import upsert_into
 
 SALE_REPLICA = "sale_replica"
@@ -45,4 +46,4 @@ def stream_revenue_changes(audit: DataFrame, output: Store) -> DataStreamWriter:
             total(amount_in("new") - amount_in("old")).alias("net_change"),
         )
     )
-    return upsert_into(totals, output, DAILY_USER_CHANGES, ["usuario_bd", "day"])
+    return upsert_into(totals, output, DAILY_USER_CHANGES, ["day", "usuario_bd"])

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwright.functions.times import day_of
-from tillwright.operators.ranking import top_per_group
+from tillwright.operators.ranking import greatest_per_group, top_per_group
 from tillwright.operators.sets import absent_from
 from tillwright.operators.skew import lookup
 from tillwright.operators.timeline import Timeline
 from tillwright.plans.reports.attribution import sales_totals, seller_branches
 from tillwright.plans.reports.loyalty import catalogues
 from tillwright.schema import SALE, Tables
-from tillwright.sources.store import Patch, Store
+from tillwright.sources.store import Store
 from tillwright.streaming.sink import into_store, upsert_into
 from tillwright.workspace import materialize
 
@@ -35,7 +35,7 @@ def stream_city_revenue(sales: DataFrame, masters: Tables, output: Store) -> Dat
     """Keep sales and revenue per branch city and day in ``daily_city_revenue``. Nulls form groups of their own."""
     cities = seller_branches(masters).select("vendedor_fk", "ciudad")
     totals = sales_totals(_joined(sales, cities, "vendedor_fk", masters), "ciudad", day_of("fecha").alias("day"))
-    return upsert_into(totals.withColumnRenamed("monto", "monto_total"), output, DAILY_CITY_REVENUE, ["ciudad", "day"])
+    return upsert_into(totals.withColumnRenamed("monto", "monto_total"), output, DAILY_CITY_REVENUE, ["day", "ciudad"])
 
 
 def stream_top_products(sales: DataFrame, masters: Tables, output: Store) -> DataStreamWriter:
@@ -54,7 +54,7 @@ def stream_top_products(sales: DataFrame, masters: Tables, output: Store) -> Dat
         board = top_per_group(_contenders(store, changed), ["ciudad"], order, BOARD_SIZE)
         return store.commit(
             replace={TOP_PRODUCTS: board.select("ciudad", "position", "codigo", "nombre", "total_unidades")},
-            patch={CITY_PRODUCT_UNITS: Patch(changed, _CITY_PRODUCT)},
+            append={CITY_PRODUCT_UNITS: changed.withColumn("version", F.lit(store.version))},
         )
 
     return into_store(totals, output, TOP_PRODUCTS, publish)
@@ -111,7 +111,7 @@ def _contenders(store: Store, changed: DataFrame) -> DataFrame:
     """The products that can be on the next board: the changed ones and those on the last board.
 
     Only where a product on the board fell, as when its null total became a number, can any other move up.
-    The totals of such cities are read again in full.
+    The totals of such cities are read again from ``city_product_units``, the history of all totals.
     """
     if TOP_PRODUCTS not in store:
         return changed
@@ -123,6 +123,7 @@ def _contenders(store: Store, changed: DataFrame) -> DataFrame:
         .distinct()
     )
     if not fallen.isEmpty():
-        recalled = lookup(store[CITY_PRODUCT_UNITS], materialize(fallen), "ciudad", "left_semi")
+        history = lookup(store[CITY_PRODUCT_UNITS], materialize(fallen), "ciudad", "left_semi")
+        recalled = greatest_per_group(history, _CITY_PRODUCT, ["version"]).drop("version")
         standing = absent_from(fallen, standing, ["ciudad"]).unionByName(recalled)
     return absent_from(changed, standing, _CITY_PRODUCT).unionByName(changed)

@@ -34,9 +34,9 @@ def stream_migrate(log: DataFrame, store: Store) -> DataStreamWriter:
 def stream_audit(statements: DataFrame, store: Store, new_ids_after: int = STREAMED_IDS_AFTER) -> DataStreamWriter:
     """Apply and audit sale statements whose batches follow ``seq``. One that comes again is ignored.
 
-    Each batch writes only the sales that it changes.
+    Each batch reads only the files near the ids that it names, and writes anew only those that it changes.
     """
-    apply_batch = partial(apply_sale_changes, new_ids_after=new_ids_after, rewrite=False)
+    apply_batch = partial(apply_sale_changes, new_ids_after=new_ids_after)
     return into_store(statements, store, "audit", apply_batch)
 
 

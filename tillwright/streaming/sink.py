@@ -5,7 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwright.sources.store import Patch, Store
+from tillwright.operators.id_ranges import near_ids
+from tillwright.operators.replay import DELETED, merge, with_key_in
+from tillwright.schema import ID
+from tillwright.sources.store import Rewrite, Store
 from tillwright.workspace import materialize, scratch
 
 Step = Callable[[Store, DataFrame], Store]
@@ -39,5 +42,20 @@ def into_store(stream: DataFrame, store: Store, name: str, step: Step) -> DataSt
 
 
 def upsert_into(stream: DataFrame, store: Store, table: str, key: Sequence[str]) -> DataStreamWriter:
-    """A writer that patches one table with the rows that an aggregation changed in each batch."""
-    return into_store(stream, store, table, lambda state, changed: state.commit(patch={table: Patch(changed, key)}))
+    """A writer that merges into one table the rows that an aggregation changed in each batch.
+
+    The table lies in ranges of ``key``, and only the files that hold a changed key are written anew. Where the key
+    begins with an id, which must not be null, files far from the changed ids are not read either.
+    """
+
+    def upsert(state: Store, changed: DataFrame) -> Store:
+        if table not in state:
+            nothing = changed.drop(DELETED).where("false")
+            return state.commit(replace={table: merge(nothing, changed, key).orderBy(*key)})
+        stored = state.with_files(table)
+        if dict(changed.dtypes)[key[0]] == ID:
+            stored = stored.where(near_ids(changed, key[0]))
+        touched = state.files_of(table, with_key_in(stored, changed, key))
+        return state.commit(rewrite={table: Rewrite(touched.files, merge(touched.rows, changed, key).orderBy(*key))})
+
+    return into_store(stream, store, table, upsert)
