@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training a language model. The rest of the library does not need them.
 
-Every operator returns its input rows with result columns added; an input column of a result's name is replaced.
+Most operators return their input rows with result columns added; an input column of a result's name is replaced.
 The code that runs inside tasks travels with the job, so executors need only the third-party packages.
 """
 
