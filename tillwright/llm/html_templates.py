@@ -10,6 +10,8 @@ from tillwright.llm.html_pages import PARAGRAPHS, TEXT, Element, Page
 _LANDMARKS = ("article", "main")
 _PARTS_OF_A_BODY = PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "ul"}
 _MOST_OF_THE_PROSE = 0.7
+# A page of a rare layout shares only minor slots with its host, and none of those is its article.
+_SHARE_OF_THE_FULLEST_SLOT = 0.2
 
 
 class Nesting(NamedTuple):
@@ -70,7 +72,8 @@ def main_text(page: Page, classes: Sequence[Sequence[int]], slot_prose: Mapping[
     """
     nesting = nest(page.roles, classes)
     filled = prose_per_gap(page.prose, nesting)
-    gaps = [position for position in nesting.placed if page.roles[position] in slot_prose]
+    enough = _SHARE_OF_THE_FULLEST_SLOT * max(slot_prose.values(), default=1)
+    gaps = [position for position in nesting.placed if slot_prose.get(page.roles[position], 0) >= enough]
     best = max(gaps, key=lambda gap: (slot_prose[page.roles[gap]], filled[gap], -gap), default=None)
     body = page.elements[0] if best is None else _single_element_around(page, best)
     article = next((element for element in _lineage(body) if element.tag == "article"), None)
