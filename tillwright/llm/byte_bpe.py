@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding and decoding with a given table of ranks.
 
 A batch of texts is cut into pieces, each distinct piece is merged once on a segment tree (``pair_merging``), and
-the ids are gathered back per text. Nothing is kept from batch to batch.
+the ids are gathered back per text. A worker remembers a bounded number of short pieces from batch to batch.
 """
 
 from collections.abc import Mapping
@@ -24,6 +24,7 @@ _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _WHITE_SPACE = 1
 # Below this many pieces of one length, merging them one by one takes fewer steps than merging them as arrays.
 _PIECES_WORTH_ARRAYS = 24
+_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 1 << 19, 32
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text") -> DataFrame:
@@ -32,8 +33,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text") -> D
     Each match of ``SPLIT_PATTERN`` is encoded on its own, and there are no special tokens. A null or empty text has
     no ids. Of pairs with equal rank the leftmost is merged first. Repeated rows are encoded each on its own.
     """
-    encoder = share(docs.sparkSession, Encoder(ranks))
-    return per_batch(docs, lambda texts: [encoder.value.encode(texts)], "token_ids array<int>", whole_text(text))
+    codec = share(docs.sparkSession, Codec(ranks))
+    return per_batch(docs, lambda texts: [codec.value.encode(texts)], "token_ids array<int>", whole_text(text))
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int], token_ids: str = "token_ids") -> DataFrame:
@@ -41,34 +42,43 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int], token_ids: str = "token_
 
     It is null where the list is null, or holds a null or an id that the table lacks.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    size = max(by_id, default=-1) + 1
-    tokens = share(rows.sparkSession, pa.array(map(by_id.get, range(size)), pa.binary()))
+    codec = share(rows.sparkSession, Codec(ranks))
+    return per_batch(rows, lambda lists: [codec.value.decode(lists)], "decoded binary", named(token_ids))
 
-    def decode_batch(lists: pa.ListArray) -> list[pa.Array]:
-        ids = lists.values
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, size)), ids, None)
-        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens.value.take(known)), b"")
-        return [pc.if_else(lists.is_valid(), joined, None)]
 
-    return per_batch(rows, decode_batch, "decoded binary", named(token_ids))
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one step, which spares the ids a journey to the JVM and back."""
+    codec = share(docs.sparkSession, Codec(ranks))
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        lists = codec.value.encode(texts)
+        return [lists, codec.value.decode(lists)]
 
+    return per_batch(docs, there_and_back, "token_ids array<int>, decoded binary", whole_text(text))
 
-class Encoder:
-    """Turns texts into ids. The ranks must include all 256 single bytes, so that every text has an encoding."""
+
+class Codec:
+    """Turns texts into ids and back. The ranks must include all 256 bytes, so that every text has an encoding."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
         self.ranks = dict(ranks)
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         pieces, first_pieces = self.split(texts)
         encoded = pieces.dictionary_encode()
-        ids = self._merge(encoded.dictionary).take(encoded.indices)
+        ids = self._recall_or_merge(encoded.dictionary.to_pylist()).take(encoded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.values
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens))), ids, None)
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, self._tokens.take(known)), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
+
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The matches of ``SPLIT_PATTERN`` in all texts, and the offsets of each text among them.
 
@@ -94,9 +104,20 @@ class Encoder:
         utf8 = np.frombuffer(joined.encode(), np.uint8)
         return slices(utf8, character_starts(utf8)[cuts]), np.searchsorted(cuts, bounds)
 
-    def _merge(self, pieces: pa.Array) -> pa.ListArray:
-        """The ids of each piece. A piece that is a token stands for itself, whether or not merges lead to it."""
-        values, lengths = pieces.to_pylist(), pc.binary_length(pieces).to_numpy()
+    def _recall_or_merge(self, pieces: list[bytes]) -> pa.ListArray:
+        packed = list(map(self._remembered.get, pieces))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        for place, ids in zip(new, self._merge([pieces[place] for place in new])):
+            packed[place] = ids
+            if len(self._remembered) < _REMEMBERED_PIECES and len(pieces[place]) <= _LONGEST_REMEMBERED:
+                self._remembered[pieces[place]] = ids
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        offsets = np.append(0, np.cumsum(np.fromiter(map(len, packed), np.int64) // ids.itemsize))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+    def _merge(self, values: list[bytes]) -> list[bytes]:
+        """The packed ids of each piece. One that is a token stands for itself, whether or not merges lead to it."""
+        lengths = np.fromiter(map(len, values), np.int64)
         data, offsets = np.frombuffer(b"".join(values), np.uint8), np.append(0, np.cumsum(lengths))
         whole = np.array([self.ranks.get(piece, NO_TOKEN) for piece in values], np.int32)
         tokens = np.full(len(data), NO_TOKEN, np.int32)
@@ -111,7 +132,12 @@ class Encoder:
                 ids = merge_piece(values[piece], self.ranks)
                 tokens[offsets[piece] : offsets[piece] + len(ids)] = ids
         live = np.flatnonzero(tokens != NO_TOKEN)
-        return pa.ListArray.from_arrays(np.searchsorted(live, offsets).astype(np.int32), tokens[live])
+        return slices(tokens[live], np.searchsorted(live, offsets) * tokens.itemsize).to_pylist()
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
     @cached_property
     def _pair_ranks(self) -> PairRanks:

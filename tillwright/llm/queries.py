@@ -28,11 +28,10 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and give the number of tokens and digests of both results."""
     ranks = read_ranks(tokenizer_file(RANKS_FILE))
-    encoded = byte_bpe.encode(_documents(spark, folder), ranks).drop("text")
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(_documents(spark, folder), ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
