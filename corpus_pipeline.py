@@ -54,7 +54,7 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give ``doc_id``, ``token_ids`` and ``n_tokens``, and fail unless the ids decode to the text (null: empty)."""
     ranks = read_ranks(tokenizer_file(RANKS_FILE))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text"), ranks), ranks)
+    decoded = byte_bpe.round_trip(docs.select("doc_id", "text"), ranks)
     lossless = F.col("decoded") == whole_text("text").cast("binary")
     complaint = F.format_string("the tokens of document %s do not decode to its text", "doc_id")
     token_ids = F.when(lossless, F.col("token_ids")).otherwise(F.raise_error(complaint))
