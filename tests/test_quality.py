@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, duckdb_result, sale, store_with, tuples
-from tillwright import Store
 from tillwright.plans.quality import dependencies, queries
 from tillwright.plans.quality.constraints import check_stored_values
 from tillwright.plans.quality.findings import write_findings
@@ -24,7 +23,7 @@ def test_every_kind_of_broken_stored_value_is_found_and_written(spark, tmp_path)
     )
     assert not write_findings("values", check_stored_values(store), tmp_path / "findings").passed
     assert_rows(
-        Store.open(spark, tmp_path / "findings")["values"],
+        spark.read.parquet(f"{tmp_path}/findings/values"),
         [
             ("cliente", "c1", "nombre", "not_null"),
             ("cliente", "c1", "telefono", "type"),
