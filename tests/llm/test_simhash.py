@@ -63,6 +63,11 @@ def test_one_row_stays_whatever_the_ids(spark):
     assert_rows(near_duplicate_groups(docs).select("component_id"), zip([3] * 5 + [None] * 2 + [9] * 2))
 
 
+def test_dropping_shuffles_the_texts_once(crowded, capsys):
+    drop_near_duplicates(documents(crowded, ["a", "b"])).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*text#", capsys.readouterr().out)) == 1
+
+
 def test_sample_corpus(spark, sample_store, sample_documents):
     fingerprints = [plain_fingerprint(text) for text in sample_documents["text"]]
     leaders = [sample_documents["doc_id"][group] for group in plain_groups(fingerprints)]

@@ -71,8 +71,10 @@ def drop_near_duplicates(
     key, place = unused_name(docs, "identity"), unused_name(docs, "place")
     keepers = _with_leaders(firsts, max_distance).where(F.col("first") == F.col("leader"))
     twins = Window.partitionBy(key).orderBy(F.xxhash64(*(named(name).cast("string") for name in docs.columns)))
-    once_each = docs.withColumn(key, identity).withColumn(place, F.row_number().over(twins)).where(F.col(place) == 1)
-    return once_each.join(keepers.select(F.col("leader").alias(key)), key, "left_semi").drop(key, place)
+    # With a text key and an inner join on the distinct keepers, the window and the join share one shuffle.
+    placed = docs.withColumn(key, identity.cast("string")).withColumn(place, F.row_number().over(twins))
+    kept = placed.where(F.col(place) == 1).join(keepers.select(F.col("leader").cast("string").alias(key)), key)
+    return kept.drop(key, place)
 
 
 def add_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
