@@ -85,7 +85,32 @@ def test_a_page_without_a_template(html, text):
     assert main_text(Page(html), [], {}) == text
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<", '<a b="', "<!--", "<script ", "</p>", "<p a=b ", "<h1>"])
+@pytest.mark.parametrize(
+    ("inside", "blocks"),
+    [
+        pytest.param("<svg><title/></svg><script src='a.js' />", [], id="elements that close themselves"),
+        pytest.param("<iframe src=//ads.example/>no frames</iframe>", [], id="an address that ends in a slash"),
+        pytest.param("<section><header><h2>Part</h2>by me</header></section>", ["Part"], id="a section's header"),
+        pytest.param("<section><header><hgroup><h2>Part</h2></header></section>", ["Part"], id="grouped headings"),
+        pytest.param("<aside><section><header><h2>Also</h2></header></section></aside>", [], id="a sidebar's header"),
+        pytest.param("<h2 id=related-work>A</h2><h2 class=part-header>B</h2>", ["A", "B"], id="named headings"),
+        pytest.param("<h3 class=comments-title>Replies</h3>", [], id="a heading of furniture"),
+        pytest.param("<div><article><header><h3>Ann</h3></header><p>Nice</article></div>", [], id="a nested comment"),
+        pytest.param("<p style='DISPLAY : none'>a<p style='visibility:hidden'>b", [], id="hidden by style"),
+        pytest.param("<p style='backface-visibility:hidden'>Seen", ["Seen"], id="a style that hides nothing"),
+    ],
+)
+def test_what_lies_within_an_article(inside, blocks):
+    page = Page(f"<article><h1>Title</h1><p>First</p>{inside}<p>Last</p></article>")
+    assert main_text(page, [], {}).split("\n") == ["Title", "First", *blocks, "Last"]
+
+
+def test_an_article_that_only_wraps_another_keeps_it():
+    page = Page("<article><header><h1>Title</h1><p>By me</p></header><article><p>Body</p></article></article>")
+    assert main_text(page, [], {}) == "Title\nBody"
+
+
+@pytest.mark.parametrize("unit", ["<div>x", "<", '<a b="', "<!--", "<script ", "</p>", "<p a=b ", "<h1>", "<article>"])
 def test_broken_markup_takes_linear_time(unit):
     started = time.process_time()
     main_text(Page(unit * 30_000), [], {})

@@ -35,10 +35,15 @@ _FURNITURE_WORDS = set(
     "newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe "
     "widget".split()
 )
+# The attributes that name an element, and the words in them that make it furniture.
+_ELEMENT_NAMES = ("class", "id", "role"), _FURNITURE_WORDS
+_HEADING_NAMES = ("class", "role"), _FURNITURE_WORDS - {"header"}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+# The rest of an element whose content is not markup. In SVG and XHTML such an element may close itself.
+_RAW_CONTENT = rf"""(?:/>|{_ATTRIBUTES}(?:(?<=[\s"']/)>|.*?(?:</\1\s*>|\Z)))"""
 _MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|(script|style|title|textarea|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1\s*>|\Z)"
+    rf"<(?:!--.*?(?:-->|\Z)|(script|style|title|textarea|noscript|iframe)(?=[\s/>]){_RAW_CONTENT}"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?|[!?/][^>]*+>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
@@ -46,6 +51,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 # Class names that tell what an element has or is about, and not what it is.
 _INCIDENTAL_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -76,6 +82,7 @@ class Page:
         self._linked, self._in_link = 0, False
         self._muted_by, self._muted_depth, self._muted_in = "", 0, None
         self._read(html)
+        self._mark_replies()
         self._mark_furniture()
 
     def _read(self, html: str) -> None:
@@ -102,7 +109,7 @@ class Page:
         if tag in _BLOCKS:
             while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
                 self._close()
-            name, is_furniture = _identify(attributes) if attributes else ("", False)
+            name, is_furniture = _identify(tag, attributes) if attributes else ("", False)
             self._open(tag, name, is_furniture or tag in _FURNITURE or self._muted_depth > 0)
         elif tag in ("br", "hr"):
             self._end_block()
@@ -110,7 +117,7 @@ class Page:
             return
         elif self._muted_depth:
             self._muted_depth += tag == self._muted_by
-        elif tag in _FURNITURE or attributes and not self._open_tags["pre"] and _identify(attributes)[1]:
+        elif tag in _FURNITURE or attributes and not self._open_tags["pre"] and _identify(tag, attributes)[1]:
             self._muted_by, self._muted_depth, self._muted_in = tag, 1, self._current
         elif tag == "a":
             self._in_link = True
@@ -158,27 +165,48 @@ class Page:
         self.texts.append(text)
         self.prose.append(prose)
 
+    def _mark_replies(self) -> None:
+        """An article inside another one, after a paragraph of that one's own, is how HTML writes a reader's comment."""
+        article_of, begun = {None: None}, set()
+        for element in self.elements:
+            outer = article_of[element.parent]
+            article_of[element] = element if element.tag == "article" else None if element.is_furniture else outer
+            if element.tag == "p" and article_of[element]:
+                begun.add(outer)
+            element.is_furniture |= element.tag == "article" and outer in begun
+
     def _mark_furniture(self) -> None:
-        """Whatever lies in furniture is furniture. But an element that holds the title and most of the text is a
-        wrapper, whatever it is called: some sites put the whole page into a form."""
+        """Whatever lies in furniture is furniture, except the heading in a section's header. But an element that holds
+        the title and most of the text is a wrapper, whatever it is called: some sites put whole pages into a form."""
         title = next((element.first for element in self.elements if element.tag in ("h1", "main")), -1)
         before = [0, *accumulate(self.prose)]
         for element in self.elements[1:]:
             inside = before[element.last] - before[element.first]
             if element.first <= title < element.last and 2 * inside > before[-1]:
                 element.is_furniture = element.tag == "header"
-            element.is_furniture |= element.parent.is_furniture
+            element.is_furniture |= element.parent.is_furniture and not _heads_a_section(element)
         self.prose = [0 if owner.is_furniture else prose for owner, prose in zip(self.owners, self.prose)]
 
 
+def _heads_a_section(element: Element) -> bool:
+    header = element.parent.parent if element.parent.tag == "hgroup" else element.parent
+    if element.tag not in HEADINGS or header.tag != "header":
+        return False
+    return header.parent.tag in ("article", "section") and not header.parent.is_furniture
+
+
 def _role(step: str, parent_role: int) -> int:
     return xxh64_intdigest(step.encode(), parent_role) >> 1
 
 
-def _identify(attributes: str) -> tuple[str, bool]:
-    """An element's name without the digits that vary from page to page, and whether it is hidden or furniture."""
+def _identify(tag: str, attributes: str) -> tuple[str, bool]:
+    """An element's name without the digits that vary from page to page, and whether it is hidden or furniture.
+
+    A heading's id is an anchor made of its own words, and to call it a header says nothing new, so neither counts.
+    """
+    naming, telling = _HEADING_NAMES if tag in HEADINGS else _ELEMENT_NAMES
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
-    names = _INCIDENTAL_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    announced = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+    names = _INCIDENTAL_NAME.sub("", " ".join(values.get(name, "") for name in naming))
+    hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    announced = not telling.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
     return "-".join(_NAME_WORD.findall("".join(names.split()[:1]))), hidden or announced
