@@ -28,7 +28,7 @@ DEFINITIONS = [
     ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits_of(found)) <= 15),
 ]
 FRAGMENTS = [*" -.@+(_é\U0001f34eİ", "a@b.c", "Ann", "0", "10.", ".255", "256", "4111 ", "1111", "+1 ", " at ", " dot "]
-FRAGMENTS += ["one ", "[at]", "org", "\N{ZERO WIDTH SPACE}"]
+FRAGMENTS += ["one ", "[at]", "org", "\N{ZERO WIDTH SPACE}", "double ", "O", "-at-", "-dot-", " @ ", "a b ", "ﬁ", "\n"]
 
 
 def by_definition(text):
@@ -61,11 +61,24 @@ def test_plain_spans_follow_their_definition(text):
         ("email", "ann&#64;example&#46;org"),
         ("email", "ann＠ex\N{CYRILLIC SMALL LETTER A}mple．org"),
         ("email", "ann\N{ZERO WIDTH SPACE}@exam\N{SOFT HYPHEN}ple.org"),
+        ("email", "ann-at-example-dot-org"),
+        ("email", "a n n @ e x a m p l e . o r g"),
+        ("email", "ann\nat  example  dot\torg"),
+        ("email", "anne arobase exemple point fr"),
+        ("email", "anna at beispiel punkt de"),
+        ("email", "ánn@exa\N{COMBINING DIAERESIS}mple.org"),
+        ("email", "\N{LATIN SMALL LIGATURE FI}óná [at] example.org"),
+        ("ip", "192.O.2.l7"),
+        ("ip", "192 punkt 0 punkt 2 punkt 17"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "192 dot 0 dot 2 dot 17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "four one one one 1111 1111 One-One-One-One"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
+        ("card", "4lll 1111 1111 111one"),
+        ("phone", "+1 2O2 555 O142"),
+        ("phone", "+1 202 five 55 0142"),
+        ("phone", "+1 two oh two triple five oh one double four"),
         ("phone", "plus one two zero two five five five zero one four two"),
         ("phone", "+1 (dos cero dos) cinco cinco cinco-0142"),
         ("phone", "+١ ٢٠٢ ٥٥٥ ٠١٤٢"),
@@ -83,10 +96,27 @@ def test_ordinary_prose_is_left_alone():
     assert [span.by_pattern for span in scan_personal_data("ask ann2 at by.44@example.org at 192.0.2.1")] == [True] * 2
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "a.", "1.", "a@", "+1 ", "one ", "a at ", "a dot ", "a at b.", "[at]", " "])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "They stared at a dot on the map.",
+        "Nobody knew at that point in time.",
+        "See stay-at-home.org for more.",
+        "Oh, one more thing: pour 10l of oil, then 20l.",
+        "Let x = a @ b . c hold.",
+    ],
+)
+def test_prose_that_resembles_a_disguise_is_left_alone(text):
+    assert scan_personal_data(text) == []
+
+
+@pytest.mark.parametrize(
+    "unit",
+    ["a", "7", "a.", "1.", "a@", "+1 ", "one ", "a at ", "a dot ", "a at b.", "[at]", " ", "a ", "-at", "o", "é", "\n"],
+)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
-    scan_personal_data(unit * (200_000 // len(unit)) + " @ [dot] 1")
+    scan_personal_data(unit * (200_000 // len(unit)) + " @ [dot] 1 -dot- 1o")
     assert time.process_time() - started < 10
 
 

@@ -4,6 +4,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
+from itertools import filterfalse
 
 # A transducer's output: replace the characters from a start to an end by a string. Edits come in order.
 Edit = tuple[int, int, str]
@@ -20,9 +21,15 @@ _DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "null eins zwei drei vier fünf sechs sieben acht neun",
 )
-# What is written in brackets, or as an escape, in place of a sign.
-_SIGN_NAMES = {"at": "@", "arroba": "@", "@": "@", "dot": ".", "punto": ".", "point": ".", "punkt": ".", ".": "."}
+# How repeated digits are dictated, and the letters that pass for digits.
+_REPEATS = {None: 1, "double": 2, "triple": 3}
+_LETTER_DIGITS = str.maketrans("oli", "011")
+# The names of the signs in those languages, and the escapes that are written in place of a sign.
+_AT_NAMES, _DOT_NAMES = ("at", "arroba", "arobase"), ("dot", "punto", "point", "punkt")
+_SIGN_NAMES = dict.fromkeys((*_AT_NAMES, "@"), "@") | dict.fromkeys((*_DOT_NAMES, "."), ".")
 _SIGN_ESCAPES = {"&#64;": "@", "&#x40;": "@", "&commat;": "@", "%40": "@", "&#46;": ".", "&#x2e;": ".", "&period;": "."}
+# Common top-level domains that are not also short English words.
+_COMMON_ENDINGS = set("biz br ca ch co com de edu es eu fr gov info io mx net nl org ru uk".split())
 
 
 def _ascii_twins() -> dict[int, int]:
@@ -39,20 +46,31 @@ _TWINS = _ascii_twins()
 _MAY_HAVE_TWIN = re.compile(r"[^\x00-\x9f\xc0-\xff]")
 _INVISIBLE = re.compile(r"[\xad\N{ZERO WIDTH SPACE}-\N{RIGHT-TO-LEFT MARK}\N{WORD JOINER}\N{BYTE ORDER MARK}]+")
 
-_DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
-_DIGIT_NAME = re.compile(rf"(?<![^\W\d])(?:{'|'.join(_DIGITS)})(?![^\W\d])")
-_WITHIN_NUMBER = re.compile(r"(?:[0-9 ,().-]|dot|punto)*+")
+_DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
+_DIGIT_NAME = re.compile(rf"(?<![^\W\d])(?:(double|triple)[ -])?({'|'.join(_DIGITS)})(?![^\W\d])")
+_WITHIN_NUMBER = re.compile(rf"(?:[0-9 ,().-]|{'|'.join(_DOT_NAMES)})*+")
+_AMONG_NUMERALS = re.compile(r"(?<=[0-9])|[^\W\d]++[0-9]|(?<=[0-9][ .-])[^\W\d]++[ .-][0-9]")
+_LETTER_BY_NUMERAL = re.compile(r"[0-9](?:\.?[oli]|(?<=[oli].))")
+_LETTERED_NUMBER = re.compile(r"(?<!\w)[oli]*+[0-9][0-9oli]*+(?!\w)|(?<=[0-9]\.)[oli]{1,3}(?=\.[0-9])")
 
 _MARKED_SIGN = re.compile(
     rf"[(\[{{<] ?({'|'.join(map(re.escape, _SIGN_NAMES))}) ?[)\]}}>] {{0,3}}|_(at|dot)_|{'|'.join(_SIGN_ESCAPES)}"
+    r"|-(dot|at(?=-[a-z0-9-]{1,63}?-dot-))-"
 )
+_MARKS = (*"([{<_&%", "-dot-")
+_SPACED_OUT = re.compile(r"(?<!\w)\w(?: [\w.@+-](?!\w)){5,}+")
 _PLUS = re.compile(r"plus(?<!\wplus) ?(?=[0-9])")
-_DOT = re.compile(r" (?:dot|punto|\.) ")
+_GAP = r"\s{1,3}+"
+_DOT = re.compile(rf"(?:{_GAP}(?:{'|'.join(_DOT_NAMES)}){_GAP}| \. )")
 _DOTTED_QUAD = re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:(?:{_DOT.pattern}|\.)[0-9]{{1,3}}){{3}}(?![0-9])")
-_AT_DOMAIN = re.compile(rf"( at | arroba | @ ?|@ ?)(?=([a-z0-9-]++(?:(?:{_DOT.pattern}|\.)[a-z0-9-]++)++)(?!@))")
+_AT_DOMAIN = re.compile(
+    rf"(?:{_GAP}(?P<name>{'|'.join(_AT_NAMES)}){_GAP}| ?@ ?)"
+    rf"(?=(?P<domain>[a-z0-9-]++(?:(?:{_DOT.pattern}|\.)(?P<ending>[a-z0-9-]++))++)(?!@))"
+)
 _MAILBOX = re.compile(rf"(?<![a-z0-9._%+-])[a-z0-9._%+-]++(?:{_DOT.pattern}[a-z0-9._%+-]++)*+\Z")
 _UNLIKE_A_WORD = re.compile(r"[a-z][._+]?[0-9]|[a-z0-9][._+][a-z]{2}")
 _LONGEST_MAILBOX = 128
+_ACCENTED_ADDRESS = re.compile(r"(?<![\w\u0300-\u036f.%+-])[\w\u0300-\u036f.%+-]++@[\w\u0300-\u036f.-]++")
 
 
 class Undisguised:
@@ -105,26 +123,45 @@ def _invisible_characters(text: str) -> Iterator[Edit]:
 
 
 def _marked_signs(text: str) -> Iterator[Edit]:
-    """``[at]``, ``(dot)``, ``_at_``, ``&#64;`` and the like, with the spaces around brackets."""
+    """``[at]``, ``(dot)``, ``_at_``, ``&#64;`` and the like, with the spaces around brackets.
+
+    ``-at-`` is also part of ordinary compounds, so it counts only before a ``-dot-``.
+    """
     done = 0
-    for sign in _MARKED_SIGN.finditer(text) if any(mark in text for mark in "([{<_&%") else ():
+    for sign in _MARKED_SIGN.finditer(text) if any(mark in text for mark in _MARKS) else ():
         start = done + len(text[done : sign.start()].rstrip(" ")) if sign[1] else sign.start()
         done = sign.end()
-        yield start, done, _SIGN_ESCAPES.get(sign[0]) or _SIGN_NAMES[sign[1] or sign[2]]
+        yield start, done, _SIGN_ESCAPES.get(sign[0]) or _SIGN_NAMES[sign[sign.lastindex]]
+
+
+def _spaced_out_addresses(text: str) -> Iterator[Edit]:
+    """``a n n @ h o s t . o r g``."""
+    for run in _SPACED_OUT.finditer(text) if " @ " in text else ():
+        if "@" in run[0]:
+            yield from ((space, space + 1, "") for space in range(run.start() + 1, run.end(), 2))
+
+
+def _letters_for_digits(text: str) -> Iterator[Edit]:
+    """``2O2``, ``4lll`` and ``192.O.2.1``: letters that look like numerals, and have only numerals around them."""
+    for number in _LETTERED_NUMBER.finditer(text) if _LETTER_BY_NUMERAL.search(text) else ():
+        if not number[0].isdigit():
+            yield *number.span(), number[0].translate(_LETTER_DIGITS)
 
 
 def _spelled_digits(text: str) -> Iterator[Edit]:
-    """Names of digits, where one number has two or more. A single one is far more likely an ordinary word."""
+    """Names of digits. A single one is far more likely an ordinary word, unless it stands among numerals."""
     numbers: list[list[re.Match]] = []
     for name in _DIGIT_NAME.finditer(text):
         if numbers and _WITHIN_NUMBER.fullmatch(text, numbers[-1][-1].end(), name.start()):
             numbers[-1].append(name)
         else:
             numbers.append([name])
-    for names in (names for names in numbers if len(names) > 1):
+    for names in numbers:
+        if len(names) == 1 and not (names[0][1] or _AMONG_NUMERALS.match(text, names[0].start())):
+            continue
         for name, following in zip(names, [*names[1:], None]):
             joins_next = following and text[name.end() : following.start()] in (" ", "-", ", ")
-            yield name.start(), following.start() if joins_next else name.end(), _DIGITS[name[0]]
+            yield name.start(), following.start() if joins_next else name.end(), _DIGITS[name[2]] * _REPEATS[name[1]]
 
 
 def _spelled_plus(text: str) -> Iterator[Edit]:
@@ -137,16 +174,31 @@ def _spelled_dots_in_numbers(text: str) -> Iterator[Edit]:
 
 
 def _spelled_addresses(text: str) -> Iterator[Edit]:
-    """``ann at host dot org``. Prose also says ``shop at host.org``, so a bare "at" needs a second sign of intent."""
+    """``ann at host dot org``."""
     done = 0
     for at in _AT_DOMAIN.finditer(text):
         mailbox = _MAILBOX.search(text, max(done, at.start() - _LONGEST_MAILBOX), at.start())
-        if not mailbox or at[2].startswith("the "):
-            continue
-        if at[1] == " at " and not (_DOT.search(mailbox[0] + at[2]) or _UNLIKE_A_WORD.search(mailbox[0])):
-            continue
-        yield from (*_dots(text, *mailbox.span()), (*at.span(), "@"), *_dots(text, *at.span(2)))
-        done = at.end(2)
+        if mailbox and not _reads_as_prose(mailbox[0], at):
+            yield from (*_dots(text, *mailbox.span()), (*at.span(), "@"), *_dots(text, *at.span("domain")))
+            done = at.end("domain")
+
+
+def _reads_as_prose(mailbox: str, at: re.Match) -> bool:
+    """People also ``shop at host.org`` and ``look at a dot on a map``, so a bare "at" needs a second sign of intent."""
+    if at["domain"].split()[0] == "the":
+        return True
+    if at["name"] != "at" or _UNLIKE_A_WORD.search(mailbox):
+        return False
+    return not (_DOT.search(mailbox + at["domain"]) and at["ending"] in _COMMON_ENDINGS)
+
+
+def _accents_in_addresses(text: str) -> Iterator[Edit]:
+    """Accents and ligatures on either side of an at sign, which would otherwise cut the address short."""
+    for address in _ACCENTED_ADDRESS.finditer(text) if "@" in text and not text.isascii() else ():
+        for position, character in enumerate(address[0], address.start()):
+            plain = "".join(filterfalse(unicodedata.combining, unicodedata.normalize("NFKD", character)))
+            if plain != character and plain.isascii():
+                yield position, position + 1, plain
 
 
 def _dots(text: str, start: int, end: int) -> list[Edit]:
@@ -156,8 +208,11 @@ def _dots(text: str, start: int, end: int) -> list[Edit]:
 _TRANSDUCERS: tuple[Callable[[str], Iterable[Edit]], ...] = (
     _invisible_characters,
     _marked_signs,
+    _spaced_out_addresses,
+    _letters_for_digits,
     _spelled_digits,
     _spelled_plus,
     _spelled_dots_in_numbers,
     _spelled_addresses,
+    _accents_in_addresses,
 )

@@ -29,10 +29,10 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     * ``card``: 12 to 19 digits, perhaps grouped by spaces or hyphens, that pass the Luhn check.
     * ``phone``: a plus and 9 to 15 digits, perhaps with spaces, brackets, dots and hyphens.
 
-    The text is searched as it is written, and again after look-alike characters, spelled digits and disguised
-    signs are undone. What only the second search finds has ``by_pattern`` false, and its offsets too are those of
-    the original. Spans are ordered by start and then by kind as listed. A null or empty text has none. Time is
-    linear in the text, and repeated rows are scanned each on its own.
+    The text is searched as it is written, and again after look-alike characters, accents, spacing, spelled digits
+    and disguised signs are undone. What only the second search finds has ``by_pattern`` false, and its offsets too
+    are those of the original. Spans are ordered by start and then by kind as listed. A null or empty text has none.
+    Time is linear in the text, and repeated rows are scanned each on its own.
     """
     return with_spans(docs, scan_personal_data, text)
 
