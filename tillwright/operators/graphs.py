@@ -10,6 +10,8 @@ from tillwright.workspace import materialize, materialize_and_measure
 
 # Each pass makes every node see this many times farther along its chain.
 _REACH_PER_PASS = 5
+# Under random ranks, few nodes lie more than three merges from one that stays.
+_MERGES_FOLLOWED = 2
 
 
 def follow_chains(nodes: DataFrame) -> DataFrame:
@@ -41,15 +43,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into whichever of itself and its neighbours hashes lowest, which removes a
     constant share of the nodes on average whatever the graph's shape (randomised contraction: Bögeholz,
-    Brand and Todor, ICDE 2020). The merges are then composed from the last to the first.
+    Brand and Todor, ICDE 2020). Where that neighbour merges in its turn the node follows it, which shrinks sparse
+    graphs in fewer passes over the edges. The merges are then composed from the last to the first.
     """
     merges = []
     edges = materialize(edges.select("a", "b"))
     for seed in count():
-        merged_into = materialize(_lowest_neighbours(edges, seed))
+        merged_into = _followed_on(materialize(_lowest_neighbours(edges, seed)))
         merges.append(merged_into)
-        edges = materialize(_contract(edges, merged_into))
-        if edges.isEmpty():
+        edges, remaining = materialize_and_measure(_contract(edges, merged_into), edges=F.count("*"))
+        if not remaining["edges"]:
             break
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -64,6 +67,15 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("lower_end")["node"].alias("component"))
 
 
+def _followed_on(merged_into: DataFrame) -> DataFrame:
+    """Each node with the component that lies a few merges on. Ranks fall along the way, so merges never loop."""
+    reached = merged_into
+    for _ in range(_MERGES_FOLLOWED):
+        onward = lookup(reached, merged_into.toDF("component", "next"), "component", keys_like=merged_into)
+        reached = onward.select("node", F.col("next").alias("component"))
+    return materialize(reached)
+
+
 def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
     moved = edges
     for end in ("a", "b"):
