@@ -1,5 +1,6 @@
 """Deciding for each line of a load whether it is a valid sale, and with which typed values."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.rules import broken_rule, conform, default_value, first_fault
 from tillwright.functions.times import moment
-from tillwright.plans.loading.line_forms import holds_no_data, split_lines
+from tillwright.plans.loading.line_forms import FORMATS, holds_no_data, split_lines
 from tillwright.schema import ID, INT, PRICE, TEXT, TIME, WIDE_LOG, Field
 
 VALID, SKIPPED, UNREADABLE, RULE = "valid", "skipped", "unreadable", "rule"
@@ -21,14 +22,15 @@ _VALUE_FORMS = {
 }
 
 
-def check_lines(lines: DataFrame, loaded_at: datetime) -> DataFrame:
+def check_lines(lines: DataFrame, loaded_at: datetime, formats: Sequence[str] = FORMATS) -> DataFrame:
     """Add to lines with ``formato`` and ``texto`` their ``outcome``, its ``detail``, and the typed log columns.
 
     Omitted columns take their defaults, with ``loaded_at`` as the time. Only a script may omit the id.
+    Naming only the ``formats`` that occur keeps the others' expressions out of the plan.
     """
     places = [f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in WIDE_LOG.columns]
     picked = [f"get(texts, {name}_at) AS {name}" for name in WIDE_LOG.columns]
-    texts = split_lines(lines).selectExpr("*", *places).selectExpr("*", *picked)
+    texts = split_lines(lines, formats).selectExpr("*", *places).selectExpr("*", *picked)
     is_given = {name: F.col(f"{name}_at") >= 0 for name in WIDE_LOG.columns}
     is_given["id_venta"] |= F.col("formato") != "sql"
 

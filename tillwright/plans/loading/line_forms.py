@@ -11,6 +11,8 @@
 The patterns use possessive quantifiers, so they take linear time and constant stack on lines of any length.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +43,17 @@ def holds_no_data(text: Column) -> Column:
     return text.isin("", "BEGIN;", "COMMIT;") | text.startswith("--") | text.startswith("id_venta,")
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
     """Add the log that each line is for as ``tabla``, the ``names`` of the columns it gives, and their ``texts``.
 
     An omitted column is absent from the names, and an explicit null is a null text. All three are null for a
-    line that fits no form of its ``formato``.
+    line that fits no form of its ``formato``, or whose ``formato`` is not among ``formats``.
     """
-    split = lines.transform(_split_sql).transform(_split_csv).transform(_split_json)
-    return split.withColumn("_read", F.coalesce("_sql", "_csv", "_json")).select(*lines.columns, "_read.*")
+    split, splitters = lines, {"sql": _split_sql, "csv": _split_csv, "json": _split_json}
+    for formato in formats:
+        split = splitters[formato](split)
+    read = F.coalesce(*(f"_{formato}" for formato in formats))
+    return split.withColumn("_read", read).select(*lines.columns, "_read.*")
 
 
 def _text_if(formato: str, pattern: str) -> Column:

@@ -43,7 +43,8 @@ def load_files(
         return store
 
     lines = read_lines(spark, paths, archived).withColumn("formato", F.lit(formato))
-    checked, figures = materialize_and_measure(check_lines(lines, loaded_at or datetime.now()), **_figures(logs))
+    judged = check_lines(lines, loaded_at or datetime.now(), [formato])
+    checked, figures = materialize_and_measure(judged, **_figures(logs))
     filled_logs = {log.name: store[log.name] for log in logs if store.was_written(log.name)}
     steps = {log.name: partial(_with_new_ids, log, checked, figures, filled_logs) for log in logs}
     numbered = in_parallel(spark, {**steps, DUPLICATE: partial(_duplicates, checked, READING_ORDER, filled_logs)})
