@@ -28,7 +28,8 @@ DEFINITIONS = [
     ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits_of(found)) <= 15),
 ]
 FRAGMENTS = [*" -.@+(_é\U0001f34eİ", "a@b.c", "Ann", "0", "10.", ".255", "256", "4111 ", "1111", "+1 ", " at ", " dot "]
-FRAGMENTS += ["one ", "[at]", "org", "\N{ZERO WIDTH SPACE}", "double ", "O", "-at-", "-dot-", " @ ", "a b ", "ﬁ", "\n"]
+FRAGMENTS += ["one ", "[at]", "org", "\N{ZERO WIDTH SPACE}"]
+FRAGMENTS += ["double ", "O", "-at-", "-dot-", " @ ", "a b ", "ﬁ", "\n"]
 
 
 def by_definition(text):

@@ -63,11 +63,12 @@ _PLUS = re.compile(r"plus(?<!\wplus) ?(?=[0-9])")
 _GAP = r"\s{1,3}+"
 _DOT = re.compile(rf"(?:{_GAP}(?:{'|'.join(_DOT_NAMES)}){_GAP}| \. )")
 _DOTTED_QUAD = re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:(?:{_DOT.pattern}|\.)[0-9]{{1,3}}){{3}}(?![0-9])")
+# A pattern that starts with the sign itself, and looks back for the space, is not tried at every word.
 _AT_DOMAIN = re.compile(
-    rf"(?:{_GAP}(?P<name>{'|'.join(_AT_NAMES)}){_GAP}| ?@ ?)"
+    rf"(?:{'|'.join(rf'{name}(?<=\s{name}){_GAP}' for name in _AT_NAMES)}|@ ?)"
     rf"(?=(?P<domain>[a-z0-9-]++(?:(?:{_DOT.pattern}|\.)(?P<ending>[a-z0-9-]++))++)(?!@))"
 )
-_MAILBOX = re.compile(rf"(?<![a-z0-9._%+-])[a-z0-9._%+-]++(?:{_DOT.pattern}[a-z0-9._%+-]++)*+\Z")
+_MAILBOX = re.compile(rf"(?<![a-z0-9._%+-])([a-z0-9._%+-]++(?:{_DOT.pattern}[a-z0-9._%+-]++)*+)(?:{_GAP})?\Z")
 _UNLIKE_A_WORD = re.compile(r"[a-z][._+]?[0-9]|[a-z0-9][._+][a-z]{2}")
 _LONGEST_MAILBOX = 128
 _ACCENTED_ADDRESS = re.compile(r"(?<![\w\u0300-\u036f.%+-])[\w\u0300-\u036f.%+-]++@[\w\u0300-\u036f.-]++")
@@ -169,7 +170,7 @@ def _spelled_plus(text: str) -> Iterator[Edit]:
 
 
 def _spelled_dots_in_numbers(text: str) -> Iterator[Edit]:
-    for quad in _DOTTED_QUAD.finditer(text) if _DOT.search(text) else ():
+    for quad in _DOTTED_QUAD.finditer(text) if any(dot in text for dot in (*_DOT_NAMES, " . ")) else ():
         yield from _dots(text, *quad.span())
 
 
@@ -178,8 +179,10 @@ def _spelled_addresses(text: str) -> Iterator[Edit]:
     done = 0
     for at in _AT_DOMAIN.finditer(text):
         mailbox = _MAILBOX.search(text, max(done, at.start() - _LONGEST_MAILBOX), at.start())
-        if mailbox and not _reads_as_prose(mailbox[0], at):
-            yield from (*_dots(text, *mailbox.span()), (*at.span(), "@"), *_dots(text, *at.span("domain")))
+        if mailbox and not _reads_as_prose(mailbox[1], at):
+            yield from _dots(text, *mailbox.span(1))
+            yield mailbox.end(1), at.end(), "@"
+            yield from _dots(text, *at.span("domain"))
             done = at.end("domain")
 
 
@@ -187,7 +190,7 @@ def _reads_as_prose(mailbox: str, at: re.Match) -> bool:
     """People also ``shop at host.org`` and ``look at a dot on a map``, so a bare "at" needs a second sign of intent."""
     if at["domain"].split()[0] == "the":
         return True
-    if at["name"] != "at" or _UNLIKE_A_WORD.search(mailbox):
+    if at[0].strip() != "at" or _UNLIKE_A_WORD.search(mailbox):
         return False
     return not (_DOT.search(mailbox + at["domain"]) and at["ending"] in _COMMON_ENDINGS)
 
