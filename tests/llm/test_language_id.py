@@ -1,10 +1,13 @@
 """The packed vector arithmetic against plain signs, and the profiles on texts that they have not seen."""
 
+import random
 import zlib
+from itertools import accumulate
 
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
 from tillwright.llm import queries
 from tillwright.llm.language_id import TrigramSpace, identify_language, learn_profiles
@@ -39,6 +42,30 @@ def test_known_languages_are_accepted_and_an_unknown_one_is_not(spark, profiles)
     assert found[3] in [("aa", False), ("bb", False)]
 
 
+def han_texts(number, skew):
+    """Texts made up for the test, of 100 out of 3,000 Han letters whose frequencies fall by the power ``skew``."""
+    draw, letters = random.Random(number), [chr(0x4E00 + rank) for rank in range(3000)]
+    weights = list(accumulate((rank + 10) ** -skew for rank in range(3000)))
+    return ["".join(draw.choices(letters, cum_weights=weights, k=100)) for _ in range(number)]
+
+
+@pytest.mark.parametrize("size", [120, 3000])
+def test_a_large_alphabet_keeps_its_texts_at_any_corpus_size(spark, size):
+    texts = han_texts(size + 100, skew=1)
+    rows = CORPUS + [(text, "zh" if number < size else None) for number, text in enumerate(texts)]
+    kept = keep_known_languages(spark, spark.createDataFrame(rows, LABELLED), "")
+    assert {row.text for row in kept.collect()} == {*texts, *(text for text, lang in CORPUS if lang in ("aa", "bb"))}
+
+
+def test_a_language_whose_own_texts_score_low_asks_for_less(spark):
+    texts = han_texts(1500, skew=0.5)
+    learned = learn_profiles(spark.createDataFrame(CORPUS + [(text, "zh") for text in texts], LABELLED))
+    found = identify_language(documents(spark, texts), learned)
+    assert set(in_order(found, "lang_pred", "accepted")) == {("zh", True)}
+    assert 0 < learned.min_scores["zh"] < learned.min_scores["aa"] == pytest.approx(3 / 2048**0.5)
+    assert not any(in_order(identify_language(documents(spark, texts[:9]), learned, min_score=0.9), "accepted"))
+
+
 def test_odd_texts(spark, profiles):
     found = in_order(identify_language(documents(spark, ODD_TEXTS), profiles), "lang_pred", "score", "accepted")
     assert found[:4] == [("und", 0, False)] * 4

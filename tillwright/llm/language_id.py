@@ -3,6 +3,9 @@
 Every letter has a random vector of signs. A trigram's vector is the product of its letters' vectors, each rotated
 by its place. A text is the weighted sum of its trigrams' vectors, and a language's prototype is the same sum over
 all of its texts. Weights grow more slowly than counts, so that a few frequent trigrams do not drown the others.
+
+A prototype's weights are the square roots of its counts. Rare trigrams thus make up the same share of its squared
+length as of the language's text, however many of them a growing corpus brings.
 """
 
 import math
@@ -27,10 +30,13 @@ UNDETERMINED = "und"
 
 _LETTER_BITS = 21
 _SPACE = ord(" ")
+_CASELESS = 3
 # As many vectors of zeros and ones as can be summed in one byte per dimension.
 _VECTORS_AT_ONCE = 255
 # The cosine of unrelated vectors has a standard deviation of 1 / sqrt(dimensions).
 _DEVIATIONS_ABOVE_CHANCE = 3
+# A score grows at most with the root of a text's length, so this allows for a sixteenth of the usual length.
+_SHARE_OF_THE_USUAL_SCORE = 0.25
 
 
 class TrigramSpace:
@@ -42,12 +48,18 @@ class TrigramSpace:
         self.dimensions = dimensions
 
     def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct trigrams and their counts, in lower case and with one space for whatever separates words."""
+        """The distinct trigrams and their counts, in lower case and with one space for whatever separates words.
+
+        A letter without case also counts as a word of its own. Scripts with thousands of letters have no case, and
+        two texts in such a script share many letters but hardly any three in a row.
+        """
         codes = code_points(f" {text.lower()} ")
-        in_word = self._in_words[codes]
+        kinds = self._kinds[codes]
+        in_word = kinds > 0
         codes = np.where(in_word, codes, _SPACE).astype(np.int64)
         trigrams = codes[:-2] << 2 * _LETTER_BITS | codes[1:-1] << _LETTER_BITS | codes[2:]
-        return np.unique(trigrams[in_word[1:-1]], return_counts=True)
+        alone = _SPACE << 2 * _LETTER_BITS | codes[kinds == _CASELESS] << _LETTER_BITS | _SPACE
+        return np.unique(np.concatenate([trigrams[in_word[1:-1]], alone]), return_counts=True)
 
     def bind(self, trigrams: np.ndarray) -> np.ndarray:
         """A vector per trigram, 64 dimensions to a word. A set bit is the sign -1, so a product is an XOR."""
@@ -82,32 +94,37 @@ class TrigramSpace:
         return state ^ state >> np.uint64(31)
 
     @cached_property
-    def _in_words(self) -> np.ndarray:
-        """For each code point, whether it is a letter or a combining mark."""
-        return class_table(pc.utf8_is_alpha, is_mark).astype(bool)
+    def _kinds(self) -> np.ndarray:
+        """For each code point, 0 unless it is a letter or a combining mark, and ``_CASELESS`` for such a letter."""
+        return class_table(pc.utf8_is_alpha, is_mark, lambda letters: pc.match_substring_regex(letters, r"\p{Lo}"))
 
 
 class LanguageProfiles(NamedTuple):
-    """The languages in alphabetical order, and a prototype of length 1 for each."""
+    """The languages in alphabetical order, and for each a prototype of length 1 and the score that it asks for."""
 
     space: TrigramSpace
     languages: list[str]
     prototypes: np.ndarray
+    min_scores: dict[str, float]
+
+    def cosines(self, text: str) -> np.ndarray:
+        """The cosine of each prototype with a text that has a letter."""
+        trigrams, counts = self.space.count(text)
+        vector = self.space.bundle(trigrams, _whole_root(np.sqrt(counts))).astype(np.float64)
+        return np.einsum("ld,d->l", self.prototypes, vector) / math.sqrt(np.square(vector).sum())
 
     def closest(self, text: str) -> tuple[str, float]:
         """The language whose prototype has the highest cosine with a text that has a letter, and that cosine."""
         if not self.languages:
             return UNDETERMINED, 0.0
-        trigrams, counts = self.space.count(text)
-        vector = self.space.bundle(trigrams, _damped(counts)).astype(np.float64)
-        cosines = np.einsum("ld,d->l", self.prototypes, vector) / math.sqrt(np.square(vector).sum())
+        cosines = self.cosines(text)
         return self.languages[cosines.argmax()], min(1.0, max(0.0, float(cosines.max())))
 
 
 def learn_profiles(
     docs: DataFrame, text: str = "text", lang: str = "lang", dimensions: int = DIMENSIONS
 ) -> LanguageProfiles:
-    """A prototype for each value of ``lang``, from the trigrams of all rows. Null labels and texts teach nothing.
+    """A prototype and a least score for each value of ``lang``, from all rows. Null labels and texts teach nothing.
 
     Trigrams are counted by ``(lang, trigram)``, so a dominant language is spread over all tasks. Sums are whole
     numbers, and so do not depend on partitioning. More than ``MAX_LANGUAGES`` labels raise ``ValueError``.
@@ -123,11 +140,12 @@ def learn_profiles(
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, rows in _by_language(batches):
-            vector = shared.value.bundle(rows["trigram"].to_numpy(), _damped(rows["n"].to_numpy()))
+            vector = shared.value.bundle(rows["trigram"].to_numpy(), _whole_root(rows["n"].to_numpy()))
             yield pa.record_batch({"lang": [language], "vector": [vector]})
 
     labelled = docs.select(named(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
-    counted = labelled.where(F.col("lang").isNotNull()).mapInArrow(count, "lang string, trigram bigint, n bigint")
+    labelled = labelled.where(F.col("lang").isNotNull())
+    counted = labelled.mapInArrow(count, "lang string, trigram bigint, n bigint")
     totals = counted.groupBy("lang", "trigram").agg(F.sum("n").alias("n")).sortWithinPartitions("lang")
     parts = totals.mapInArrow(bundle, "lang string, vector array<bigint>").select("lang", F.posexplode("vector"))
     sums = parts.groupBy("lang", "pos").agg(F.sum("col").alias("total"))
@@ -137,7 +155,8 @@ def learn_profiles(
         raise ValueError(f"the column {lang} names more than {MAX_LANGUAGES} languages")
     prototypes = np.array([vector for _, vector in learned], np.float64).reshape(-1, dimensions)
     prototypes /= np.linalg.norm(prototypes, axis=1, keepdims=True)
-    return LanguageProfiles(space, [language for language, _ in learned], prototypes)
+    profiles = LanguageProfiles(space, [language for language, _ in learned], prototypes, {})
+    return profiles._replace(min_scores=_min_scores(labelled, profiles))
 
 
 def identify_language(
@@ -146,25 +165,44 @@ def identify_language(
     """Add ``lang_pred``, ``score`` and ``accepted`` to every row, from the whole text and without a shuffle.
 
     ``score`` is the cosine with the closest prototype, 0 at least; a tie goes to the first language by name. A
-    text is accepted if it reaches ``min_score``, which by default is just above what chance would give. A null
+    text is accepted if it reaches ``min_score``, which by default is the one learned for that language. A null
     or letterless text is ``und`` with a score of 0, and is not accepted. Profiles without any language call every
     text ``und``, and by default reject none that has a letter. Repeated rows are judged each on its own.
     """
-    if min_score is None:
-        min_score = _DEVIATIONS_ABOVE_CHANCE / math.sqrt(profiles.space.dimensions) if profiles.languages else 0.0
     shared = share(docs.sparkSession, profiles)
 
     def identify(one: str) -> tuple[str, float, bool]:
         if not any(map(str.isalpha, one)):
             return UNDETERMINED, 0.0, False
         language, score = shared.value.closest(one)
-        return language, score, score >= min_score
+        needed = shared.value.min_scores.get(language, 0.0) if min_score is None else min_score
+        return language, score, score >= needed
 
     return per_row(docs, identify, "lang_pred string, score double, accepted boolean", whole_text(text))
 
 
-def _damped(counts: np.ndarray) -> np.ndarray:
-    return np.rint(np.sqrt(np.sqrt(counts))).astype(np.int64)
+def _min_scores(labelled: DataFrame, profiles: LanguageProfiles) -> dict[str, float]:
+    """A share of the mean score of all of a language's own texts, but never more than it takes to beat chance.
+
+    A quantile of those scores would reject a fixed share of even the cleanest corpus.
+    """
+    shared = share(labelled.sparkSession, profiles)
+    places = {language: place for place, language in enumerate(profiles.languages)}
+
+    def own_score(language: str, one: str) -> tuple[float | None]:
+        if language not in places or not any(map(str.isalpha, one)):
+            return (None,)
+        return (max(0.0, float(shared.value.cosines(one)[places[language]])),)
+
+    scored = per_row(labelled, own_score, "score double", F.col("lang"), F.col("text"))
+    # Decimals add up to the same sum in any order.
+    means = scored.groupBy("lang").agg(F.avg(F.col("score").cast("decimal(10,9)")).cast("double").alias("mean"))
+    above_chance = _DEVIATIONS_ABOVE_CHANCE / math.sqrt(profiles.space.dimensions)
+    return {lang: min(above_chance, _SHARE_OF_THE_USUAL_SCORE * mean) for lang, mean in means.dropna().collect()}
+
+
+def _whole_root(counts: np.ndarray) -> np.ndarray:
+    return np.rint(np.sqrt(counts)).astype(np.int64)
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
