@@ -56,6 +56,14 @@ def test_plain_spans_follow_their_definition(text):
         ("email", "ann(AT)example{dot}org"),
         ("email", "ann dot lee at mail7 dot example dot org"),
         ("email", "ann.42 at example.org"),
+        ("email", "ann at host dot jp"),
+        ("email", "li at host dot cn"),
+        ("email", "ann at uni dot edu dot au"),
+        ("email", "ann at host dot xyz"),
+        ("email", "ann at host dot berlin"),
+        ("email", "ann at host dot xn--p1ai"),
+        ("email", "ann at uni dot ac dot in"),
+        ("email", "ann dot lee at host.it"),
         ("email", "ann@example DOT org"),
         ("email", "ann @ example . org"),
         ("email", "ana arroba ejemplo punto es"),
@@ -102,6 +110,11 @@ def test_ordinary_prose_is_left_alone():
     [
         "They stared at a dot on the map.",
         "Nobody knew at that point in time.",
+        "Look at a dot in the middle.",
+        "He aimed at one dot today.",
+        "She looked at each dot closely.",
+        "And at that point London fell.",
+        "We stayed at home . Google grew .",
         "See stay-at-home.org for more.",
         "Oh, one more thing: pour 10l of oil, then 20l.",
         "Let x = a @ b . c hold.",

@@ -6,6 +6,8 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from itertools import filterfalse
 
+from tillwright.llm.top_level_domains import TOP_LEVEL_DOMAINS, WORD_ENDINGS
+
 # A transducer's output: replace the characters from a start to an end by a string. Edits come in order.
 Edit = tuple[int, int, str]
 
@@ -28,8 +30,6 @@ _LETTER_DIGITS = str.maketrans("oli", "011")
 _AT_NAMES, _DOT_NAMES = ("at", "arroba", "arobase"), ("dot", "punto", "point", "punkt")
 _SIGN_NAMES = dict.fromkeys((*_AT_NAMES, "@"), "@") | dict.fromkeys((*_DOT_NAMES, "."), ".")
 _SIGN_ESCAPES = {"&#64;": "@", "&#x40;": "@", "&commat;": "@", "%40": "@", "&#46;": ".", "&#x2e;": ".", "&period;": "."}
-# Common top-level domains that are not also short English words.
-_COMMON_ENDINGS = set("biz br ca ch co com de edu es eu fr gov info io mx net nl org ru uk".split())
 
 
 def _ascii_twins() -> dict[int, int]:
@@ -70,6 +70,9 @@ _AT_DOMAIN = re.compile(
 )
 _MAILBOX = re.compile(rf"(?<![a-z0-9._%+-])([a-z0-9._%+-]++(?:{_DOT.pattern}[a-z0-9._%+-]++)*+)(?:{_GAP})?\Z")
 _UNLIKE_A_WORD = re.compile(r"[a-z][._+]?[0-9]|[a-z0-9][._+][a-z]{2}")
+_WORD_DOT = re.compile(r"\sdot\s")
+# "At that point London fell" and "at home . Google grew": a new clause, whose first word is a name.
+_NEW_CLAUSE = re.compile(r"(?:(?:a|any|each|no|one|some|that|this|what|which)\s+point\s+|\S+ \. )[a-z]{5,}")
 _LONGEST_MAILBOX = 128
 _ACCENTED_ADDRESS = re.compile(r"(?<![\w\u0300-\u036f.%+-])[\w\u0300-\u036f.%+-]++@[\w\u0300-\u036f.-]++")
 
@@ -187,12 +190,21 @@ def _spelled_addresses(text: str) -> Iterator[Edit]:
 
 
 def _reads_as_prose(mailbox: str, at: re.Match) -> bool:
-    """People also ``shop at host.org`` and ``look at a dot on a map``, so a bare "at" needs a second sign of intent."""
+    """People also ``shop at host.org`` and ``look at a dot on a map``, so a bare "at" needs a second sign of intent.
+
+    A spelled dot and a real top-level domain are one. If that domain is also an ordinary word and stands alone, it
+    takes a second "dot".
+    """
     if at["domain"].split()[0] == "the":
         return True
     if at[0].strip() != "at" or _UNLIKE_A_WORD.search(mailbox):
         return False
-    return not (_DOT.search(mailbox + at["domain"]) and at["ending"] in _COMMON_ENDINGS)
+    address, ending = f"{mailbox}@{at['domain']}", at["ending"]
+    if not _DOT.search(address) or not (ending in TOP_LEVEL_DOMAINS or ending.startswith("xn--")):
+        return True
+    if ending in WORD_ENDINGS:
+        return len(_WORD_DOT.findall(address)) < (1 if address.endswith(f".{ending}") else 2)
+    return bool(_NEW_CLAUSE.fullmatch(at["domain"]))
 
 
 def _accents_in_addresses(text: str) -> Iterator[Edit]:

@@ -18,7 +18,7 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_TOP_LEVEL_DOMAIN = re.compile(r"\.[a-z]{2,}\Z")
+_TOP_LEVEL_DOMAIN = re.compile(r"\.(?:[a-z]{2,}|xn--[a-z0-9-]+)\Z")
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
