@@ -57,6 +57,23 @@ def test_templates_separate_articles_from_what_no_markup_announces(crowded):
     assert main_text(Page(cases[0][1]), [], {}) != cases[0][2]
 
 
+def revised_page(seed, tag="p", beside=0):
+    """One of many revisions of an article, in which only the last paragraph differs."""
+    body = [prose("first", 30), prose("second", 30), prose(seed, 40)]
+    blocks = "".join(f"<{tag}>{text}</{tag}>" for text in body)
+    html = f"""<div class=a><p>Welcome to our site.</div>
+        <article><h1>Title</h1><h2>Part</h2>{blocks}<div class=b>Print this page</div></article>
+        <div class=c>{prose(seed, beside, "cc")}</div>"""
+    return html, "\n".join(["Title", "Part", *body])
+
+
+def test_a_host_of_near_copies_keeps_the_shared_paragraphs(spark):
+    hosts = {"plain": {}, "divs": {"tag": "div"}, "busy": {"beside": 70}}
+    cases = [(f"//{host}.example/{seed}", *revised_page(seed, **hosts[host])) for host in hosts for seed in range(5)]
+    pages = spark.createDataFrame([(number, url, html) for number, (url, html, _) in enumerate(cases)], PAGES)
+    assert in_order(extract_main_text(pages), "text") == [text for *_, text in cases]
+
+
 def test_classes_must_keep_their_order_and_nest():
     frame, row = list("<|>"), list("()")
     nested = nest("<a(b)(c)|d>", [frame, row])

@@ -67,8 +67,8 @@ def prose_per_gap(prose: Sequence[int], nesting: Nesting) -> Counter[int]:
 def main_text(page: Page, classes: Sequence[Sequence[int]], slot_prose: Mapping[int, int]) -> str:
     """The article's blocks, one to a line. ``slot_prose`` is the prose that each slot holds over the whole host.
 
-    The article lies around the slot that holds most. The template's own words are left out, and so are its fixed
-    elements beside that slot unless the markup puts them inside the article.
+    The article lies around the slot that holds most. The template's own words and its fixed elements beside that
+    slot are left out. The body of an ``<article>`` is always kept, since other pages may be revisions of it.
     """
     nesting = nest(page.roles, classes)
     filled = prose_per_gap(page.prose, nesting)
@@ -77,8 +77,9 @@ def main_text(page: Page, classes: Sequence[Sequence[int]], slot_prose: Mapping[
     best = max(gaps, key=lambda gap: (slot_prose[page.roles[gap]], filled[gap], -gap), default=None)
     body = page.elements[0] if best is None else _single_element_around(page, best)
     article = next((element for element in _lineage(body) if element.tag == "article"), None)
-    region = article or _narrowed(page, body, trusted=body.parent is not None)
-    frame = None if article else nesting.placed.get(region.first)
+    region = article or _fuller_article(page, body) or _narrowed(page, body, trusted=body.parent is not None)
+    frame = None if region.tag == "article" else nesting.placed.get(region.first)
+    spared = _body_of(page, nesting, region) if region.tag == "article" else set()
 
     left_out = set()
     for element in page.elements:
@@ -89,7 +90,7 @@ def main_text(page: Page, classes: Sequence[Sequence[int]], slot_prose: Mapping[
         position
         for position in range(region.first, region.last)
         if page.kinds[position] == TEXT
-        and position not in nesting.placed
+        and (position not in nesting.placed or page.owners[position] in spared)
         and not page.owners[position].is_furniture
         and page.owners[position] not in left_out
     }
@@ -110,6 +111,27 @@ def _single_element_around(page: Page, gap: int) -> Element:
     return next(one for one in _lineage(inner) if times[one.role] == 1 and one.tag not in _PARTS_OF_A_BODY)
 
 
+def _fuller_article(page: Page, body: Element) -> Element | None:
+    """The article around the page's title, if with the words that other pages share it says more than ``body``."""
+    title = next((one for one in page.elements if one.tag == "h1" and not one.is_furniture), None)
+    article = next((one for one in _lineage(title) if one.tag == "article"), None)
+    fuller = article and sum(page.prose[article.first : article.last]) > sum(page.prose[body.first : body.last])
+    return article if fuller else None
+
+
+def _body_of(page: Page, nesting: Nesting, article: Element) -> set[Element]:
+    """The elements in which an article is written: its paragraphs, headings, lists, quotations and tables, and any
+    other kind of element that holds words of this page's own."""
+    texts = (position for position in range(article.first, article.last) if page.kinds[position] == TEXT)
+    written_in = {page.owners[position].role for position in texts if position not in nesting.placed}
+    inside = [one for one in page.elements if article.first <= one.first < article.last]
+    parts = set()
+    for element in inside:
+        if element.tag in _PARTS_OF_A_BODY or element.tag == "table" or element.parent in parts:
+            parts.add(element)
+    return parts.union(one for one in inside if one.role in written_in)
+
+
 def _narrowed(page: Page, body: Element, trusted: bool) -> Element:
     """Where the template does not tell: the fullest landmark, or the innermost element with most of the prose."""
     before = [0, *accumulate(page.prose)]
