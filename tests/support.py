@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import re
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -84,6 +85,12 @@ def assert_promised_columns(name, rows):
         assert ", ".join(map(" ".join, rows.dtypes)) == promised[name]
 
 
+def shuffled_rows(collected, capsys):
+    """The rows that a DataFrame shuffled when it was collected, as its final plan tells."""
+    collected.explain("formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)))
+
+
 def contents(store):
     return {name: Counter(tuples(rows)) for name, rows in store.items()}
 

@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, duckdb_result, sale, store_with, tuples
+from tests.support import assert_rows, duckdb_result, sale, shuffled_rows, store_with, tuples
 from tillwright.plans.quality import dependencies, queries
 from tillwright.plans.quality.constraints import check_stored_values
 from tillwright.plans.quality.findings import write_findings
 from tillwright.plans.quality.profile import KEY_COLUMNS, hot_keys
 from tillwright.plans.quality.sql import DEPENDENCY_STRENGTHS
+from tillwright.schema import TEXT, WIDE_LOG
 
 
 def test_every_kind_of_broken_stored_value_is_found_and_written(spark, tmp_path):
@@ -42,6 +43,23 @@ def test_dependencies_stay_exact_when_hashes_collide(spark, odd_store, monkeypat
     assert_rows(queries.fd_discovery(spark, odd_store), tuples(duckdb_result(odd_store, DEPENDENCY_STRENGTHS)))
 
 
+def test_dependencies_are_found_without_shuffling_the_pairs_of_each_row(spark, tmp_path, capsys):
+    texts = [field.name for field in WIDE_LOG.fields if field.type == TEXT]
+    log = [sale(number, **dict.fromkeys(texts, str(number))) for number in range(1000)]
+    store = store_with(spark, tmp_path, pos_general=log)
+    found = dependencies.fd_discovery(store["pos_general"])
+    assert_rows(found, tuples(duckdb_result(tmp_path, DEPENDENCY_STRENGTHS)))
+    assert 0 < shuffled_rows(found, capsys) < 60 * len(log)
+
+
+@pytest.mark.parametrize("hash_of", [F.xxhash64, F.length])
+def test_dependencies_stay_exact_when_most_values_are_rare(spark, odd_store, monkeypatch, hash_of):
+    monkeypatch.setattr(dependencies, "_hash_of", hash_of)
+    monkeypatch.setattr(dependencies, "_COMMON_VALUES", 2)
+    monkeypatch.setattr(dependencies, "_ROWS_PER_TASK", 100)
+    assert_rows(queries.fd_discovery(spark, odd_store), tuples(duckdb_result(odd_store, DEPENDENCY_STRENGTHS)))
+
+
 def test_the_profile_is_exact_but_for_distinct_values(spark, any_store):
     log = pq.read_table(f"{any_store}/pos_general.parquet").to_pydict()
     found = tuples(queries.profile_log(spark, any_store))

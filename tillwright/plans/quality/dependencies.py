@@ -1,12 +1,15 @@
 """Functional dependencies in the wide log: those that the normalisation assumes, and those that really hold."""
 
-from itertools import accumulate, combinations_with_replacement, permutations
+import json
+import math
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.operators.ranking import top_per_group
 from tillwright.operators.sets import union_all
-from tillwright.operators.skew import lookup, use_all_cores
+from tillwright.operators.skew import lookup
 from tillwright.schema import WIDE_LOG
 from tillwright.workspace import materialize
 
@@ -33,16 +36,11 @@ ASSUMED_DEPENDENCIES = {
     "DF7": ("proveedor_ciudad", ["proveedor_departamento"]),
 }
 
-# The log's columns in families whose values repeat together. The families affect the cost, never the result.
-_FAMILIES = (
-    ["cliente_documento", "cliente_nombre", "cliente_telefono", "cliente_ciudad", "cliente_departamento"],
-    ["vendedor_documento", "vendedor_nombre", "vendedor_sucursal"],
-    ["producto_codigo", "producto_nombre", "precio_unitario"],
-    ["categoria", "subcategoria", "garantia_meses"],
-    ["proveedor_nombre", "proveedor_ciudad", "proveedor_departamento"],
-    ["cantidad", "metodo_pago", "banco"],
-    ["fecha"],
-)
+# These two affect the cost of a discovery, never its result. The rank of a common value must fit one signed byte.
+_COMMON_VALUES = 127
+_ROWS_PER_TASK = 100_000
+# The ranks of what is not among the common values of its column, which count from 1.
+_RARE, _NULL = 0, -1
 
 
 def fd_violations(log: DataFrame) -> DataFrame:
@@ -69,16 +67,31 @@ def fd_discovery(log: DataFrame) -> DataFrame:
     """For every ordered pair of columns, the fewest rows to remove for the first to determine the second.
 
     Each determinant value keeps the rows of its commonest dependent value: one row, plus that pair of values'
-    repeats. So only repeated pairs matter, and they are counted once for both directions. Values travel as
-    64-bit hashes, which halves the work, unless two values of a column turn out to share one.
+    repeats. So only repeated pairs matter, and they are counted once for both directions. A row has 210 pairs, too
+    many to shuffle. Those of two common values are few in kind, and are added up where the rows are read. The others
+    are formed only after the row has been sent to each of its rare values, none of which can be a hot key.
+
+    Common values travel as their rank, in one byte. Rare ones travel as 64-bit hashes, unless two values of a column
+    turn out to share one.
     """
-    columns = [column for family in _FAMILIES for column in family]
+    columns = WIDE_LOG.columns[1:]
     texts = [F.col(column).cast("string") for column in columns]
-    rows = use_all_cores(log.select(*columns))
-    sizes = materialize(_column_sizes(rows, texts))
-    hashes_are_exact = sizes.where("hashes_collide").isEmpty()
-    codes = [F.when(text.isNotNull(), _hash_of(text)) for text in texts] if hashes_are_exact else texts
-    repeats = _commonest_repeats(_weighted_rows(rows.select(*codes).toDF(*columns)))
+    values = materialize(_value_counts(log, texts))
+    sizes = materialize(_column_sizes(values))
+    of_column = {size["a"]: size for size in sizes.collect()}
+    hashes_are_exact = not any(size["hashes_collide"] for size in of_column.values())
+
+    common, rare_rows = [[] for _ in columns], {a: size["n_rows"] for a, size in of_column.items()}
+    top = top_per_group(values, ["a"], [F.desc("count"), "value"], _COMMON_VALUES)
+    for a, _, code, count in sorted(top.select("a", "position", _code("value", hashes_are_exact), "count").collect()):
+        common[a].append(code)
+        rare_rows[a] -= count
+    coded = materialize(_coded_rows(log.select(*texts).toDF(*columns), common, hashes_are_exact))
+
+    # A pair of two rare values is counted at the column that has more values.
+    order = sorted((a for a in rare_rows if rare_rows[a]), key=lambda a: (-of_column[a]["n_groups"], a))
+    at_rare_values = [_pairs_at(coded, a, order[turn + 1 :], rare_rows[a]) for turn, a in enumerate(order)]
+    repeats = _commonest_repeats(union_all([_common_pairs(coded), *at_rare_values]), len(columns))
 
     pairs = ", ".join(map(str, permutations(range(len(columns)), 2)))
     every_pair = log.sparkSession.sql(f"VALUES {pairs} AS pairs (a, b)")
@@ -96,44 +109,76 @@ def _hash_of(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def _column_sizes(rows: DataFrame, texts: list[Column]) -> DataFrame:
+def _code(text: str, hashed: bool) -> Column:
+    return F.when(F.isnotnull(text), _hash_of(F.col(text))) if hashed else F.col(text)
+
+
+def _value_counts(rows: DataFrame, texts: list[Column]) -> DataFrame:
+    return rows.select(F.posexplode(F.array(*texts)).alias("a", "value")).dropna().groupBy("a", "value").count()
+
+
+def _column_sizes(values: DataFrame) -> DataFrame:
+    return values.groupBy("a").agg(
+        F.sum("count").alias("n_rows"),
+        F.count("*").alias("n_groups"),
+        (F.count_distinct(_hash_of(F.col("value"))) < F.count("*")).alias("hashes_collide"),
+    )
+
+
+def _coded_rows(texts: DataFrame, common: list[list], hashed: bool) -> DataFrame:
+    """Each row as the ``ranks`` of its values among the ``common`` codes, and a ``code_<n>`` for each rare one."""
+    codes = texts.select(*(_code(column, hashed).alias(f"code_{a}") for a, column in enumerate(texts.columns)))
+    ranks = {
+        f"rank_{a}": F.array_position(F.from_json(F.lit(json.dumps(common[a])), f"array<{kind}>"), F.col(code))
+        for a, (code, kind) in enumerate(codes.dtypes)
+    }
+    return codes.withColumns(ranks).select(
+        F.array(*(F.coalesce(rank, F.lit(_NULL)).cast("tinyint") for rank in ranks)).alias("ranks"),
+        *(F.when(F.col(rank) == _RARE, F.col(code)).alias(code) for rank, code in zip(ranks, codes.columns)),
+    )
+
+
+def _common_pairs(coded: DataFrame) -> DataFrame:
+    """The ``count`` of each pair of values of two columns ``a`` and ``b`` in which neither is rare."""
+    no_code = F.lit(None).cast(coded.schema["code_0"].dataType)
     return (
-        rows.select(F.posexplode(F.array(*texts)).alias("a", "value"))
-        .dropna()
-        .groupBy("a", "value")
+        coded.selectExpr("ranks", "posexplode(ranks) AS (a, a_rank)")
+        .where(F.col("a_rank") != _RARE)
+        .selectExpr("a", "a_rank", "posexplode(ranks) AS (b, b_rank)")
+        .where((F.col("a") < F.col("b")) & (F.col("b_rank") != _RARE))
+        .groupBy("a", "a_rank", "b", "b_rank")
         .count()
-        .groupBy("a")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.count("*").alias("n_groups"),
-            (F.count_distinct(_hash_of(F.col("value"))) < F.count("*")).alias("hashes_collide"),
-        )
+        .withColumns({"a_code": no_code, "b_code": no_code})
     )
 
 
-def _weighted_rows(codes: DataFrame) -> DataFrame:
-    """For every two families, each combination of their values once, with the ``weight`` of the rows that have it."""
-    starts = accumulate(map(len, _FAMILIES), initial=0)
-    families = [(F.lit(start), F.array(*family)) for start, family in zip(starts, _FAMILIES)]
-    pairs = F.array(*(F.struct(*one, *other) for one, other in combinations_with_replacement(families, 2)))
-    names = ["a_start", "a_codes", "b_start", "b_codes"]
-    return codes.select(F.inline(pairs).alias(*names)).groupBy(*names).agg(F.count("*").alias("weight"))
+def _pairs_at(coded: DataFrame, a: int, later: list[int], n_rows: int) -> DataFrame:
+    """The ``count`` of each rare value of column ``a`` with any value that is not rare or is in a ``later`` column.
 
+    The number of tasks follows the rows, since their pairs take far more memory than the shuffle's size suggests.
+    """
+    sent = coded.where(F.isnotnull(f"code_{a}")).select("ranks", *(f"code_{b}" for b in (a, *later)))
+    b_code = F.coalesce(*(F.when(F.col("b") == b, F.col(f"code_{b}")) for b in (*later, a)))
+    return (
+        sent.repartition(math.ceil(n_rows / _ROWS_PER_TASK), f"code_{a}")
+        .selectExpr("*", "posexplode(ranks) AS (b, b_rank)")
+        .where((F.col("b_rank") != _RARE) | F.col("b").isin(later))
+        .groupBy(F.col(f"code_{a}").alias("a_code"), "b", "b_rank", b_code.alias("b_code"))
+        .count()
+        .withColumns({"a": F.lit(a), "a_rank": F.lit(_RARE).cast("tinyint")})
+    )
 
-def _commonest_repeats(weighted: DataFrame) -> DataFrame:
+
+def _commonest_repeats(pairs: DataFrame, n_columns: int) -> DataFrame:
     """Per ordered pair of columns, summed over the values of ``a``: the repeats of its commonest value of ``b``."""
+    dependents = range(n_columns)
     return (
-        weighted.selectExpr("*", "posexplode(a_codes) AS (a_place, a_code)")
-        .selectExpr("*", "posexplode(b_codes) AS (b_place, b_code)")
-        .selectExpr("a_start + a_place AS a", "b_start + b_place AS b", "a_code", "b_code", "weight")
-        .where("a < b")
-        .groupBy("a", "b", "a_code", "b_code")
-        .agg((F.sum("weight") - 1).alias("repeats"))
-        .where(F.col("repeats") > 0)
-        .selectExpr("repeats", "stack(2, a, b, a_code, b, a, b_code) AS (a, b, code)")
-        .where(F.isnotnull("code"))
-        .groupBy("a", "b", "code")
-        .agg(F.max("repeats").alias("repeats"))
-        .groupBy("a", "b")
-        .agg(F.sum("repeats").alias("repeats"))
+        pairs.where(F.col("count") > 1)
+        .selectExpr("count", "stack(2, a, a_rank, a_code, b, b, b_rank, b_code, a) AS (a, rank, code, b)")
+        .where(F.col("rank") != _NULL)
+        .groupBy("a", "rank", "code")
+        .agg(*(F.max(F.when(F.col("b") == b, F.col("count") - 1).otherwise(0)).alias(f"in_{b}") for b in dependents))
+        .groupBy("a")
+        .agg(F.array(*(F.sum(f"in_{b}") for b in dependents)).alias("repeats"))
+        .selectExpr("a", "posexplode(repeats) AS (b, repeats)")
     )
