@@ -2,15 +2,17 @@
 
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
 from tests.odd_store import OddStore
 from tests.support import assert_rows, contents, frame, sale, tuples
-from tillwright import ConstraintViolation, Store
+from tillwright import ConstraintViolation, Store, workspace
+from tillwright.plans.loading import queries
 from tillwright.plans.loading.bootstrap import bootstrap, row_counts
 from tillwright.plans.loading.checking import check_lines
-from tillwright.plans.loading.export import export_log
+from tillwright.plans.loading.export import compare_restored, export_log
 from tillwright.plans.loading.load import load_files
 from tillwright.schema import LOAD_LINES, WIDE_LOG
 from tillwright.sources.text_files import write_lines
@@ -132,6 +134,33 @@ def test_an_export_loads_back_unchanged(spark, tmp_path, formato):
     assert_rows(loaded["pos_general"], tuples(log.replace("", None) if formato == "csv" else log))
 
 
+def test_a_round_trip_writes_far_less_than_the_plain_lines(spark, sample_store, tmp_path):
+    def size(folder):
+        return sum(file.stat().st_size for file in (tmp_path / folder).rglob("part-*"))
+
+    with patch.object(workspace, "shared_folder", return_value=str(tmp_path / "shared")):
+        outcomes = queries.export_round_trip(spark, sample_store)
+    log = Store.open(spark, sample_store)["pos_general"]
+    assert outcomes.count() == log.count()
+    export_log(log, str(tmp_path / "plain"), "json")
+    assert 0 < size("shared") < size("plain") / 3
+
+
+def test_a_restored_log_differs_by_any_null_boundary_or_microsecond(spark):
+    pairs = [
+        ({"banco": "é"}, {"banco": "é"}),
+        ({"banco": None}, {"banco": ""}),
+        ({"banco": None}, {"banco": "-"}),
+        ({"categoria": "a"}, {"subcategoria": "a"}),
+        ({"categoria": "a1:b", "subcategoria": "c"}, {"categoria": "a", "subcategoria": "b1:c"}),
+        ({"fecha": NOW.replace(microsecond=1)}, {"fecha": NOW.replace(microsecond=2)}),
+        ({"garantia_meses": 1}, {"garantia_meses": 2}),
+    ]
+    log, copy = ([sale(number, **values) for number, values in enumerate(side)] for side in zip(*pairs))
+    found = compare_restored(frame(spark, WIDE_LOG.ddl, [*log, sale(7)]), frame(spark, WIDE_LOG.ddl, [*copy, sale(8)]))
+    assert_rows(found, enumerate(["restored", *["changed"] * 6, "missing", "unexpected"]))
+
+
 def test_a_line_break_is_not_exported_where_it_would_split_a_line(spark, tmp_path):
     with pytest.raises(ConstraintViolation):
         export_log(frame(spark, WIDE_LOG.ddl, [sale(1, banco="a\nb")]), str(tmp_path / "files"), "csv")

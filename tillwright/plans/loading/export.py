@@ -7,25 +7,33 @@ from tillwright.errors import refuse_if_any
 from tillwright.functions.images import LOSSLESS_JSON
 from tillwright.schema import TEXT, TIME, WIDE_LOG, Field
 
+# A gzip file is read by one task, so a compressed export is cut into many.
+_LINES_PER_COMPRESSED_FILE = 25_000
 
-def export_log(log: DataFrame, path: str, formato: str) -> None:
+
+def export_log(log: DataFrame, path: str, formato: str, compressed: bool = False) -> None:
     """Write one line per sale to a new folder, as ``sql``, ``csv`` or ``json``.
 
     JSON carries every value. The other two are refused if a text holds a line break, and CSV cannot tell an
-    empty text from a null.
+    empty text from a null. Plain lines take many times the room of the log; ``compressed`` ones are gzip files,
+    which a load reads as they are.
     """
     lines = log.select("id_venta", _LINE_FORMS[formato]().alias("texto"))
     if formato != "json":
         texts = F.concat_ws("", *(field.name for field in WIDE_LOG.fields if field.type == TEXT))
         refuse_if_any(log.where(texts.contains("\n") | texts.contains("\r")), f"export of a line break as {formato}")
-    lines.select("texto").write.text(path)
+    options = {"compression": "gzip", "maxRecordsPerFile": _LINES_PER_COMPRESSED_FILE} if compressed else {}
+    lines.select("texto").write.options(**options).text(path)
 
 
 def compare_restored(log: DataFrame, restored: DataFrame) -> DataFrame:
-    """Each ``id_venta`` of either table with its ``outcome``: restored, changed, missing or unexpected."""
+    """Each ``id_venta`` of either table with its ``outcome``: restored, changed, missing or unexpected.
+
+    The rows stay where they are. Only ids are shuffled, each with a SHA-256 digest of all other columns.
+    """
 
     def values(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("id_venta", F.struct(*WIDE_LOG.columns[1:]).alias(name))
+        return rows.select("id_venta", _digest(WIDE_LOG.columns[1:]).alias(name))
 
     outcome = (
         F.when(F.isnull("copy"), "missing")
@@ -37,6 +45,13 @@ def compare_restored(log: DataFrame, restored: DataFrame) -> DataFrame:
     return both.select("id_venta", outcome.alias("outcome"))
 
 
+def _digest(columns: list[str]) -> Column:
+    """Each value stands behind its length and a null is a dash, so no two different rows are spelled alike."""
+    texts = (F.col(column).cast(TEXT) for column in columns)
+    spelled = (F.coalesce(F.concat(F.octet_length(text).cast(TEXT), F.lit(":"), text), F.lit("-")) for text in texts)
+    return F.unhex(F.sha2(F.concat(*spelled), 256))
+
+
 def _literal(field: Field, quote: str, null: str) -> Column:
     text = F.col(field.name).cast(TEXT)
     if field.type in (TEXT, TIME):

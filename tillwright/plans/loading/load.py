@@ -16,7 +16,7 @@ from tillwright.plans.loading.line_forms import FORMATS
 from tillwright.schema import LOGS, WIDE_LOG, Table, Tables
 from tillwright.sources.store import Store
 from tillwright.sources.text_files import READING_ORDER, number_lines, read_lines, unread_files
-from tillwright.workspace import in_parallel, in_scratch, materialize, materialize_and_measure
+from tillwright.workspace import DENSE, in_parallel, in_scratch, materialize, materialize_and_measure
 
 REFUSED_LINES = "refused_lines"
 LOADED_FILES = "loaded_files"
@@ -44,7 +44,7 @@ def load_files(
 
     lines = read_lines(spark, paths, archived).withColumn("formato", F.lit(formato))
     judged = check_lines(lines, loaded_at or datetime.now(), [formato])
-    checked, figures = materialize_and_measure(judged, **_figures(logs))
+    checked, figures = materialize_and_measure(judged, DENSE, **_figures(logs))
     filled_logs = {log.name: store[log.name] for log in logs if store.was_written(log.name)}
     steps = {log.name: partial(_with_new_ids, log, checked, figures, filled_logs) for log in logs}
     numbered = in_parallel(spark, {**steps, DUPLICATE: partial(_duplicates, checked, READING_ORDER, filled_logs)})

@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.operators.skew import use_all_cores
 from tillwright.plans.loading.bootstrap import bootstrap, row_counts
 from tillwright.plans.loading.export import compare_restored, export_log
 from tillwright.plans.loading.load import REFUSED_LINES, load_files, quarantine_lines
@@ -57,7 +56,7 @@ def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the wide log as JSON lines, load them into a new store, and tell for each sale if it came back."""
     log, files = Store.open(spark, folder)[WIDE_LOG.name], work_folder(spark, "export")
-    export_log(use_all_cores(log), files, "json")
+    export_log(log, files, "json", compressed=True)
     restored = load_files(Store.open(spark, work_folder(spark, "store")), files, "json")
     return compare_restored(log, restored[WIDE_LOG.name])
 

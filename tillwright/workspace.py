@@ -20,6 +20,9 @@ from tillwright.sources.folders import Folder
 
 Result = TypeVar("Result")
 
+# The Parquet compression for bulky tables. It packs lines of text and JSON far tighter than the default.
+DENSE = "zstd"
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -66,19 +69,21 @@ def in_scratch(job: Callable[..., Result]) -> Callable[..., Result]:
     return run
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a written table, in their own session or in ``spark``."""
     spark = spark or rows.sparkSession
     path = work_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(
+    rows: DataFrame, compression: str | None = None, **figures: Column
+) -> tuple[DataFrame, dict]:
     """``materialize``, and some aggregates of the rows that are taken while they are written."""
     observation = Observation()
-    written = materialize(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
-    return written, observation.get
+    observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+    return materialize(observed, compression=compression), observation.get
 
 
 def in_parallel(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
