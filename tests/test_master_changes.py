@@ -10,7 +10,8 @@ from tests.odd_store import OddStore
 from tests.serial_masters import SerialStore
 from tests.support import STAMP, assert_rows, contents, sale, statement, store_with, tuples
 from tillwright.functions.images import from_image
-from tillwright.plans.changes import verdicts
+from tillwright.operators.skew import MAX_GROUP_ROWS, can_broadcast, sparing_session
+from tillwright.plans.changes import masters, verdicts
 from tillwright.plans.changes.masters import apply_master_changes, audited_cascades, statement_outcomes
 from tillwright.schema import NORMALISED, TABLES
 
@@ -152,3 +153,21 @@ def test_a_second_run_applies_nothing(spark, tmp_path):
     once = apply_master_changes(store, store["cambio_maestro"])
     assert tuples(once["sucursal"]) == [(1, "Norte", None)]
     assert contents(apply_master_changes(once, store["cambio_maestro"])) == contents(once)
+
+
+def broadcasts_megabytes(session):
+    return can_broadcast(session.range(500_000))
+
+
+def test_the_passes_over_the_queue_broadcast_no_megabytes(spark, tmp_path):
+    store = store_with(spark, tmp_path, cambio_maestro=[statement(1, "DELETE", on("cliente", "c1"))])
+    with patch.object(masters, "settle", side_effect=InterruptedError) as settle, pytest.raises(InterruptedError):
+        apply_master_changes(store, store["cambio_maestro"])
+    assert [broadcasts_megabytes(rows.sparkSession) for rows in settle.call_args.args] == [False] * 3
+    assert broadcasts_megabytes(spark)
+
+
+def test_a_sparing_session_keeps_other_settings_and_a_lower_threshold(crowded):
+    session = sparing_session(crowded)
+    assert session.conf.get(MAX_GROUP_ROWS) == "6"
+    assert not can_broadcast(session.range(1))

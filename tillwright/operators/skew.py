@@ -19,6 +19,9 @@ _DEFAULT_GROUP_ROWS = 100_000
 _SAMPLES_PER_FULL_GROUP = 100
 # Salts are dealt to tasks by hash and not in turn, so it takes many per task to load them evenly.
 _SALTS_PER_TASK = 16
+_BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+_ADAPTIVE_BROADCAST_THRESHOLD = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+_SPARING_BROADCAST_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -126,7 +129,30 @@ def hashable_columns(rows: DataFrame) -> list[Column]:
 
 def can_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within the session's broadcast threshold."""
-    return _estimated_bytes(table) <= _bytes_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return _estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts for a join; negative if it broadcasts nothing."""
+    return _bytes_setting(spark, _BROADCAST_THRESHOLD)
+
+
+def sparing_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` that broadcasts only very small tables. ``spark`` itself stays as it is.
+
+    The threshold bounds each broadcast but not their sum, and each is first gathered in one process. A job that joins
+    tables of like size again and again would gather them many times over, to save shuffles that are no larger.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    session.conf.set(_BROADCAST_THRESHOLD, min(broadcast_threshold(spark), _SPARING_BROADCAST_BYTES))
+    if spark.conf.get(_ADAPTIVE_BROADCAST_THRESHOLD, None):
+        adaptive = _bytes_setting(spark, _ADAPTIVE_BROADCAST_THRESHOLD)
+        session.conf.set(_ADAPTIVE_BROADCAST_THRESHOLD, min(adaptive, _SPARING_BROADCAST_BYTES))
+    return session
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tillwright.functions.images import from_image
 from tillwright.functions.rules import broken_rule, conform, is_plain_id, no_text
 from tillwright.operators.numbering import highest_id, number_rows
 from tillwright.operators.sets import union_all
-from tillwright.operators.skew import lookup
+from tillwright.operators.skew import lookup, sparing_session
 from tillwright.plans.changes import pending
 from tillwright.plans.changes.keys import relink, relink_sales
 from tillwright.plans.changes.references import reference_counts
@@ -50,20 +50,22 @@ def apply_master_changes(store: Store, statements: DataFrame) -> Store:
     Suppliers and branches inserted without an id are numbered in order, above every id that their table has or
     that a valid statement gives it, so later statements can name them. A refused insert leaves a gap.
     """
-    fresh = materialize(pending.unprocessed(store, MASTER_STATEMENTS, statements))
+    # Every pass joins many tables that are as large as the queue.
+    sparing = store.in_session(sparing_session(store.spark))
+    fresh = materialize(pending.unprocessed(store, MASTER_STATEMENTS, statements), sparing.spark)
     if pending.applied_table(MASTER_STATEMENTS) in store and fresh.isEmpty():
         return store
     checked = materialize(_checked(fresh))
     valid = materialize(_with_slots(_with_ids(checked.where(F.isnull("reason")).drop("reason", "statement"), store)))
 
     outline = valid.select("seq", "tabla", "operacion", "slot", "new_slot", "sets_link", "link_slot", "name")
-    verdicts = settle(outline, *_stored_surroundings(store, outline))
+    verdicts = settle(outline, *_stored_surroundings(sparing, outline))
     applied = valid.join(verdicts.statements.where(F.isnull("reason")), "seq")
     endings, hops = in_parallel(
         store.spark,
         {
             "endings": lambda: materialize(_row_endings(applied)),
-            "hops": lambda: materialize(_hops_of_sales(applied, verdicts.heirs)),
+            "hops": lambda: materialize(_hops_of_sales(applied, verdicts.heirs), store.spark),
         },
     ).values()
 

@@ -45,7 +45,7 @@ _COMMIT_FILES = "_commits"
 class Rewrite:
     """Some ``files`` of a table, and the ``rows`` that take their place.
 
-    ``in_order`` tells that no shuffle lies between those files and these rows, so that they still have their layout.
+    ``in_order`` tells that the rows need no shuffle to be laid out: they come straight from those files, or in ranges.
     """
 
     files: Sequence[str]
@@ -108,6 +108,10 @@ class Store(Mapping[str, DataFrame]):
         """The newest state, which has whatever was committed since this one."""
         return Store.open(self.spark, self.folder)
 
+    def in_session(self, spark: SparkSession) -> Store:
+        """This state, with its tables read in another session."""
+        return dataclasses.replace(self, spark=spark)
+
     def copy_to(self, folder: str) -> Store:
         """A store that starts from this state and shares its files, or the copy that ``folder`` already holds."""
         target = Store.open(self.spark, folder)
