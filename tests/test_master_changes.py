@@ -171,3 +171,13 @@ def test_a_sparing_session_keeps_other_settings_and_a_lower_threshold(crowded):
     session = sparing_session(crowded)
     assert session.conf.get(MAX_GROUP_ROWS) == "6"
     assert not can_broadcast(session.range(1))
+
+
+def test_the_queue_is_not_broadcast_to_write_the_tables_or_list_the_outcomes(spark, tmp_path, capsys):
+    script = [("applied", "UPDATE", on("cliente", "c1"), {"nombre": "Eva"})]
+    with patch.object(masters, "_changed_table", wraps=masters._changed_table) as tables:
+        changed = run_script(spark, tmp_path, script, cliente=[{"documento": "c1", "nombre": "Ana"}])
+    assert [broadcasts_megabytes(call.args[1].sparkSession) for call in tables.call_args_list] == [False] * 6
+    assert changed.spark is spark
+    statement_outcomes(changed, changed["cambio_maestro"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out

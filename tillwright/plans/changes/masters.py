@@ -72,7 +72,7 @@ def apply_master_changes(store: Store, statements: DataFrame) -> Store:
     final_keys = verdicts.heirs.join(endings, "row").select("tabla", key_in("slot"), "final_key")
     mapping = materialize(final_keys.toDF("tabla", "clave", "clave_nueva").where("clave != clave_nueva"))
     replaced = {
-        table.name: _changed_table(table, relink(store[table.name], table, mapping), endings) for table in MASTERS
+        table.name: _changed_table(table, relink(sparing[table.name], table, mapping), endings) for table in MASTERS
     }
     refused = verdicts.statements.select("seq", "reason").dropna()
     ledgers = pending.ledger_entries(MASTER_STATEMENTS, checked, applied.select("seq"), refused)
@@ -90,7 +90,9 @@ def statement_outcomes(store: Tables, statements: DataFrame) -> DataFrame:
     refused = store[pending.refused_table(MASTER_STATEMENTS)].select("seq", "reason")
     relinked = store[CASCADES].groupBy("seq").agg(F.count("*").alias("n_relinked"))
     headings = statements.select("seq", "tabla", "operacion", "clave", "clave_nueva").distinct()
-    return headings.join(applied.union(refused), "seq").join(relinked, "seq", "left").fillna({"n_relinked": 0})
+    # Every side grows with the queue, so none is worth broadcasting.
+    outcomes = headings.join(applied.union(refused).hint("merge"), "seq")
+    return outcomes.join(relinked.hint("merge"), "seq", "left").fillna({"n_relinked": 0})
 
 
 def audited_cascades(before: Store, after: Store) -> DataFrame:
