@@ -3,10 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.operators.skew import can_broadcast
+from tillwright.operators.skew import broadcast_threshold, can_broadcast
+
+# A word of a Bloom filter is broadcast as a row of two longs. Each key sets three of one word's 64 bits.
+_BYTES_PER_WORD = 24
+_BITS_PER_KEY = 3
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -24,3 +28,33 @@ def absent_from(stored: DataFrame, candidates: DataFrame, key: Sequence[str]) ->
     if not can_broadcast(taken) and can_broadcast(candidates):
         taken = taken.join(F.broadcast(candidates.select(*key)), list(key), "left_semi")
     return candidates.join(taken, list(key), "left_anti").select(*candidates.columns)
+
+
+def absent_for_sorting(stored: DataFrame, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``absent_from`` for rows that are sorted by their key next. One shuffle into ranges then serves both steps."""
+    taken = stored.select(*key)
+    if can_broadcast(taken) or can_broadcast(candidates):
+        return absent_from(stored, candidates, key)
+    both = candidates.unionByName(taken.dropna().withColumn("_taken", F.lit(True)), allowMissingColumns=True)
+    marked = both.repartitionByRange(*key).withColumn("_taken", F.max("_taken").over(Window.partitionBy(*key)))
+    return marked.where(F.isnull("_taken")).drop("_taken")
+
+
+def sift(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Split rows, without a shuffle, into those whose key ``others`` may have and those whose key it surely lacks.
+
+    Only the first part need then enter a join. The keys, null included, are broadcast as a Bloom filter that stays
+    within the session's threshold however many they are. If the rows are few or the session broadcasts nothing, the
+    first part has them all and there is no second.
+    """
+    n_words = broadcast_threshold(rows.sparkSession) // _BYTES_PER_WORD
+    if n_words < 1 or can_broadcast(rows):
+        return rows, None
+    hashed = F.xxhash64(*(F.col(column).cast(rows.schema[column].dataType) for column in key))
+    places = (F.shiftright(hashed, 6 * turn).bitwiseAND(63).cast("int") for turn in range(_BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.expr("1L"), place) for place in places))
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(n_words))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(may_match).select(*rows.columns), probed.where(~may_match).select(*rows.columns)

@@ -31,8 +31,11 @@ class Timeline:
     _hot: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        hot_keys = find_hot_keys(rows, keys)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], keys_like: DataFrame | None = None
+    ) -> Timeline:
+        """Where ``rows`` is costly to compute, ``keys_like`` is another table in which to look for its hot keys."""
+        hot_keys = find_hot_keys(rows if keys_like is None else keys_like, keys)
         if not hot_keys:
             return cls(keys, order, rows)
         is_hot = hot_keys.matches() if hot_keys.is_complete else F.lit(True)

@@ -13,13 +13,14 @@ from tillwright.functions.rules import broken_rule, conform, is_plain_id
 from tillwright.functions.times import moment
 from tillwright.operators.graphs import follow_chains
 from tillwright.operators.ranking import least_per_group
-from tillwright.operators.replay import final_rows, merge
-from tillwright.operators.sets import union_all
-from tillwright.operators.skew import lookup
+from tillwright.operators.replay import final_rows
+from tillwright.operators.sets import sift, union_all
+from tillwright.operators.skew import can_broadcast, lookup
 from tillwright.operators.timeline import Timeline
 from tillwright.plans.audit.recording import Stamp, audit_rows
 from tillwright.plans.changes.pending import DUPLICATE_KEY, NOT_FOUND, is_operation
 from tillwright.plans.changes.references import ROW, links_of, reference_counts, stored_keys
+from tillwright.plans.changes.rewriting import with_changed_sales
 from tillwright.schema import AUDIT, MASTERS, SALE, UPDATE, Field, Table, Tables
 from tillwright.sources.store import FILE, Rewrite, Store
 from tillwright.workspace import in_scratch, materialize
@@ -115,25 +116,30 @@ def relink_sales(store: Store, hops: DataFrame) -> RelinkedSales:
 
     In each of the ``hops``, the links that are stored as ``clave`` of ``tabla`` become ``clave_nueva``, at ``seq``
     and under ``usuario_bd`` and ``fecha_operacion``. Only ids and links are read to find the sales concerned, and
-    only the files that hold one are read whole and written anew.
+    only the files that hold one are read whole and written anew. Other sales are sifted out ahead of each join.
     """
     stored_links = links_of(store.with_files(SALE.name), SALE.links, "id_venta", FILE)
-    moved = materialize(lookup(stored_links, hops.select(*ROW, "clave_nueva", *_STEP), ROW))
+    moves = hops.select(*ROW, "clave_nueva", *_STEP)
+    if not can_broadcast(moves):
+        stored_links, _ = sift(stored_links, moves, ROW)
+    moved = materialize(lookup(stored_links, moves, ROW))
     touched = store.files_of(SALE.name, moved)
+    candidates, _ = sift(touched.rows, moved, ["id_venta"])
 
     names = [link.name for link in SALE.links]
     steps = moved.groupBy("id_venta", *_STEP).agg(
         *(F.max(F.when(F.col("fk_column") == name, F.col("clave_nueva"))).alias(f"to_{name}") for name in names)
     )
-    history = Timeline.of(materialize(lookup(steps, touched.rows, "id_venta")), ["id_venta"], ["seq"])
+    with_sales = lookup(steps, candidates, "id_venta", keys_like=moved)
+    history = Timeline.of(with_sales, ["id_venta"], ["seq"], keys_like=moved)
     traced = history.look_back(last={f"from_{name}": F.col(f"to_{name}") for name in names}).rows
     for side, source in (("before", "from"), ("after", "to")):
         traced = traced.withColumns({name: F.coalesce(f"{source}_{name}", name) for name in names})
         traced = traced.withColumn(side, sale_values())
     changes = traced.select(F.lit(UPDATE).alias("operacion"), "id_venta", "before", "after", *_STEP)
     audited = audit_rows(store, changes, ["seq", "id_venta"])
-    relinked = merge(touched.rows, final_rows(audited.withColumn("applied", F.lit(True)), "id_venta"), ["id_venta"])
-    return RelinkedSales(Rewrite(touched.files, relinked), audited, moved)
+    relinked = final_rows(audited.withColumn("applied", F.lit(True)), "id_venta")
+    return RelinkedSales(with_changed_sales(touched, relinked), audited, moved)
 
 
 def _translate(rows: DataFrame, columns: Sequence[tuple[Field, str]], mapping: DataFrame) -> DataFrame:

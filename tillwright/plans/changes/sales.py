@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tillwright.functions.images import from_image
 from tillwright.operators.id_ranges import near_ids
 from tillwright.operators.numbering import highest_id, number_rows
-from tillwright.operators.replay import final_rows, merge, replay
+from tillwright.operators.replay import final_rows, replay
 from tillwright.plans.audit.recording import AUDIT_ID_MARK, audit_rows, highest_audit_id
 from tillwright.plans.changes import pending
+from tillwright.plans.changes.rewriting import with_changed_sales
 from tillwright.schema import AUDIT, SALE, SALE_STATEMENTS, Tables
-from tillwright.sources.store import FILE, Rewrite, Store
+from tillwright.sources.store import FILE, Store
 from tillwright.workspace import in_parallel, in_scratch, materialize, materialize_and_measure
 
 
@@ -53,9 +54,9 @@ def apply_sale_changes(store: Store, statements: DataFrame, new_ids_after: int |
     ).values()
     applied = audited.selectExpr("seq", "given_id", "id AS audit_id")
     ledgers = pending.ledger_entries(SALE_STATEMENTS, checked, applied, pending.without_effect(replayed))
-    merged = merge(touched.rows, final_rows(replayed, "id_venta"), ["id_venta"])
+    merged = with_changed_sales(touched, final_rows(replayed, "id_venta"))
     return store.with_mark(AUDIT_ID_MARK, last_audit_id).commit(
-        rewrite={SALE.name: Rewrite(touched.files, merged)}, append={AUDIT.name: audited, **ledgers}
+        rewrite={SALE.name: merged}, append={AUDIT.name: audited, **ledgers}
     )
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillwright.errors import ConstraintViolation, refuse_if_any, verify_equal
 from tillwright.operators.numbering import highest_id
-from tillwright.operators.sets import absent_from, union_all
+from tillwright.operators.sets import absent_for_sorting, absent_from, union_all
 from tillwright.plans.audit.recording import Stamp, audit_rows, insertions
 from tillwright.plans.migration import dimensions
 from tillwright.schema import AUDIT, BRANCH, CITY, CUSTOMER, PRODUCT, SALE, SELLER, SUPPLIER, TABLES, Table, Tables
-from tillwright.sources.store import Store
+from tillwright.sources.store import Rewrite, Store
 from tillwright.workspace import in_parallel, materialize
 
 MIGRATION_BLOCKERS = "migration_blockers"
@@ -33,14 +33,18 @@ def migrate(log: DataFrame, store: Store, stamp: Stamp | None = None) -> Store:
     """
     candidates = derive_masters(log, store, dimensions.branch_votes(log))
     refuse_if_any(incomplete_rows(candidates), "migration")
-    additions = absent_rows(store, {**candidates, SALE.name: dimensions.sales(log)})
+    sales = dimensions.sales(log)
+    additions = absent_rows(store, candidates)
     cleared = {MIGRATION_BLOCKERS: store[MIGRATION_BLOCKERS].where("false")} if MIGRATION_BLOCKERS in store else {}
 
     if not store.was_written(SALE.name):
-        return store.commit(append=additions, replace=cleared, verify=partial(_verify_all_sales_arrived, log))
-    audited = audit_rows(store, insertions(additions[SALE.name], stamp or Stamp.now(store.spark)), ["id_venta"])
-    with_audit = {**additions, SALE.name: audited.select("id_venta", "after.*"), AUDIT.name: audited}
-    return store.commit(append=with_audit, replace=cleared)
+        with_sales = {**additions, **absent_rows(store, {SALE.name: sales})}
+        return store.commit(append=with_sales, replace=cleared, verify=partial(_verify_all_sales_arrived, log))
+    new_sales = absent_for_sorting(store[SALE.name], sales, ["id_venta"])
+    audited = audit_rows(store, insertions(new_sales, stamp or Stamp.now(store.spark)), ["id_venta"])
+    # Numbering has left the sales in ranges of ids, so they are written without another shuffle.
+    added = Rewrite([], audited.select("id_venta", "after.*"), in_order=True)
+    return store.commit(append={**additions, AUDIT.name: audited}, rewrite={SALE.name: added}, replace=cleared)
 
 
 def migrate_or_report(log: DataFrame, store: Store, stamp: Stamp | None = None) -> Store:

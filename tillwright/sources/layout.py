@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillwright.functions.times import month_of
 from tillwright.schema import AUDIT, SALE, TABLES
+from tillwright.workspace import DENSE
 
 MONTH = "month"
 
@@ -39,7 +40,8 @@ def write_table(name: str, rows: DataFrame, path: str, in_order: bool = False) -
     ranged = dated if in_order else dated.repartitionByRange(*order)
     options = ["adaptive.enabled", *(f"enabled#{column}" for column in _SEARCHED_COLUMNS[name])]
     bloom_filters = {f"parquet.bloom.filter.{option}": "true" for option in options}
-    ranged.sortWithinPartitions(*order).write.options(**bloom_filters).partitionBy(MONTH).parquet(path)
+    writer = ranged.sortWithinPartitions(*order).write.options(**bloom_filters)
+    writer.partitionBy(MONTH).parquet(path, compression=DENSE)
 
 
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
