@@ -45,7 +45,7 @@ def test_dependencies_stay_exact_when_hashes_collide(spark, odd_store, monkeypat
 
 def test_dependencies_are_found_without_shuffling_the_pairs_of_each_row(spark, tmp_path, capsys):
     texts = [field.name for field in WIDE_LOG.fields if field.type == TEXT]
-    log = [sale(number, **dict.fromkeys(texts, str(number))) for number in range(1000)]
+    log = [sale(number, **dict.fromkeys(texts, str(number % 999))) for number in range(1000)]
     store = store_with(spark, tmp_path, pos_general=log)
     found = dependencies.fd_discovery(store["pos_general"])
     assert_rows(found, tuples(duckdb_result(tmp_path, DEPENDENCY_STRENGTHS)))
