@@ -1,6 +1,7 @@
 """The checks whose result is an estimate, and how findings reach the caller."""
 
 from collections import Counter
+from itertools import permutations
 
 import pyarrow.parquet as pq
 import pytest
@@ -60,6 +61,28 @@ def test_dependencies_stay_exact_when_most_values_are_rare(spark, odd_store, mon
     assert_rows(queries.fd_discovery(spark, odd_store), tuples(duckdb_result(odd_store, DEPENDENCY_STRENGTHS)))
 
 
+def test_dependencies_take_two_scans_however_many_columns_have_rare_values(spark, odd_store, monkeypatch, capsys):
+    monkeypatch.setattr(dependencies, "_COMMON_VALUES", 2)
+    queries.fd_discovery(spark, odd_store).explain("formatted")
+    assert capsys.readouterr().out.count("ReadSchema: struct<ranks:") == 2
+
+
+@pytest.mark.parametrize("size", [0, 1, 40])
+def test_dependencies_count_repeated_rows_and_tell_null_from_empty_text(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(dependencies, "_COMMON_VALUES", 1)
+    texts = [None, "", " ", "a", "A"]
+    log = [sale(n % 7, banco=texts[n % 5], categoria=texts[n % 4], subcategoria=texts[n % 3]) for n in range(size)]
+    log += [*log[:9], *[{}] * size]
+
+    def counted(a, b):
+        pairs = Counter((row[a], row.get(b)) for row in log if row.get(a) is not None)
+        kept = {value: count for (value, _), count in reversed(pairs.most_common())}
+        return a, b, pairs.total(), len(kept), pairs.total() - sum(kept.values())
+
+    found = dependencies.fd_discovery(store_with(spark, tmp_path, pos_general=log)["pos_general"])
+    assert_rows(found, [counted(a, b) for a, b in permutations(WIDE_LOG.columns[1:], 2)])
+
+
 def test_the_profile_is_exact_but_for_distinct_values(spark, any_store):
     log = pq.read_table(f"{any_store}/pos_general.parquet").to_pydict()
     found = tuples(queries.profile_log(spark, any_store))

fd_discovery: send rows to all their rare values from one scan

Symptom: fd_discovery read its coded copy of the log once more for every column that has rare values.
Evidence: On a log of 1.1 million rows it read 18,184,462 rows, 14,300,000 of them in 13 scans of that copy.
Fix: One scan and one shuffle serve all those columns. Each column keeps its own tasks, and small files bound what one task sends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2929 -> 2637 s, shuffle 6.33 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 1.76 GB, longest task 65 -> 49 s, peak JVM execution memory of a task 373 -> 537 MB; at 6 GB of input CPU 12140 -> 12503 s, shuffle 37.92 -> 39.58 GB, spill 0.00 -> 0.00 GB, read 28.42 -> 10.43 GB, longest task 61 -> 66 s, peak JVM execution memory of a task 403 -> 537 MB; with hot keys, at 1 GB of input CPU 2616 -> 2588 s, shuffle 6.21 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 1.74 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 371 -> 537 MB.

@@ -2,16 +2,16 @@
 
 import json
 import math
-from itertools import permutations
+from itertools import accumulate, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.ranking import top_per_group
 from tillwright.operators.sets import union_all
-from tillwright.operators.skew import lookup
+from tillwright.operators.skew import lookup, shuffle_partitions
 from tillwright.schema import WIDE_LOG
-from tillwright.workspace import materialize
+from tillwright.workspace import materialize, materialize_in_files
 
 # The dependencies that justify the seven tables: a determinant, and the columns that it should fix.
 ASSUMED_DEPENDENCIES = {
@@ -86,12 +86,22 @@ def fd_discovery(log: DataFrame) -> DataFrame:
     for a, _, code, count in sorted(top.select("a", "position", _code("value", hashes_are_exact), "count").collect()):
         common[a].append(code)
         rare_rows[a] -= count
-    coded = materialize(_coded_rows(log.select(*texts).toDF(*columns), common, hashes_are_exact))
+    # A row is sent once per rare value. Smaller files keep what one task sends from growing by that factor.
+    n_rows = max((size["n_rows"] for size in of_column.values()), default=0)
+    rows_per_file = math.ceil(_ROWS_PER_TASK * n_rows / max(sum(rare_rows.values()), 1))
+    coded = _coded_rows(log.select(*texts).toDF(*columns), common, hashes_are_exact)
+    coded = materialize_in_files(coded, rows_per_file)
 
     # A pair of two rare values is counted at the column that has more values.
-    order = sorted((a for a in rare_rows if rare_rows[a]), key=lambda a: (-of_column[a]["n_groups"], a))
-    at_rare_values = [_pairs_at(coded, a, order[turn + 1 :], rare_rows[a]) for turn, a in enumerate(order)]
-    repeats = _commonest_repeats(union_all([_common_pairs(coded), *at_rare_values]), len(columns))
+    order = sorted((a for a in rare_rows if rare_rows[a]), key=lambda a: (of_column[a]["n_groups"], -a))
+    # Pairs take far more memory than the shuffle's size suggests, and the more so the more their values differ.
+    loads = {a: rare_rows[a] + of_column[a]["n_groups"] for a in order}
+    load_per_task = min(_ROWS_PER_TASK, sum(loads.values()) / shuffle_partitions(log.sparkSession))
+    tasks = {a: math.ceil(load / load_per_task) for a, load in loads.items()}
+    at_rare_values = [_pairs_at(coded, tasks)] if tasks else []
+    # Common pairs add up better in tasks as large as the log's.
+    of_common_values = _common_pairs(coded.coalesce(max(log.rdd.getNumPartitions(), 1)))
+    repeats = _commonest_repeats(union_all([of_common_values, *at_rare_values]), len(columns))
 
     pairs = ", ".join(map(str, permutations(range(len(columns)), 2)))
     every_pair = log.sparkSession.sql(f"VALUES {pairs} AS pairs (a, b)")
@@ -152,20 +162,32 @@ def _common_pairs(coded: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_at(coded: DataFrame, a: int, later: list[int], n_rows: int) -> DataFrame:
-    """The ``count`` of each rare value of column ``a`` with any value that is not rare or is in a ``later`` column.
+def _pairs_at(coded: DataFrame, tasks: dict[int, int]) -> DataFrame:
+    """The ``count`` of each rare value with any value that is not rare or whose column comes earlier in ``tasks``.
 
-    The number of tasks follows the rows, since their pairs take far more memory than the shuffle's size suggests.
+    One scan sends each row to all its rare values, with the codes of the earlier columns only. Each column has its
+    own number of ``tasks`` in the shuffle, which keeps like rows together so that they compress well.
     """
-    sent = coded.where(F.isnotnull(f"code_{a}")).select("ranks", *(f"code_{b}" for b in (a, *later)))
-    b_code = F.coalesce(*(F.when(F.col("b") == b, F.col(f"code_{b}")) for b in (*later, a)))
+    order, ends = list(tasks), list(accumulate(tasks.values()))
+    place = F.col("place")
+    task = F.lit([0, *ends])[place] + F.pmod(F.hash("a_code"), F.lit(list(tasks.values()))[place])
+    sent = (
+        coded.select("ranks", F.array(*(f"code_{a}" for a in order)).alias("codes"))
+        .selectExpr("*", "posexplode(codes) AS (place, a_code)")
+        .where(F.isnotnull("a_code"))
+        .select(task.alias("task"), "ranks", F.slice("codes", 1, place).alias("earlier"), "a_code")
+    )
+    place_of_b = F.coalesce(*(F.when(F.col("b") == b, order.index(b)) for b in order))
+    column_of_task = F.coalesce(*(F.when(F.col("task") < end, a) for a, end in zip(order, ends)))
     return (
-        sent.repartition(math.ceil(n_rows / _ROWS_PER_TASK), f"code_{a}")
+        sent.repartitionById(ends[-1], "task")
         .selectExpr("*", "posexplode(ranks) AS (b, b_rank)")
-        .where((F.col("b_rank") != _RARE) | F.col("b").isin(later))
-        .groupBy(F.col(f"code_{a}").alias("a_code"), "b", "b_rank", b_code.alias("b_code"))
+        .withColumn("b_code", F.get("earlier", place_of_b))
+        .where((F.col("b_rank") != _RARE) | F.isnotnull("b_code"))
+        .groupBy("task", "a_code", "b", "b_rank", "b_code")
         .count()
-        .withColumns({"a": F.lit(a), "a_rank": F.lit(_RARE).cast("tinyint")})
+        .withColumns({"a": column_of_task, "a_rank": F.lit(_RARE).cast("tinyint")})
+        .drop("task")
     )
 
 
