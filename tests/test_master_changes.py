@@ -1,5 +1,6 @@
 """The master statements end exactly as if they had run one at a time."""
 
+import re
 from itertools import pairwise
 from unittest.mock import patch
 
@@ -8,7 +9,8 @@ import pytest
 
 from tests.odd_store import OddStore
 from tests.serial_masters import SerialStore
-from tests.support import STAMP, assert_rows, contents, sale, statement, store_with, tuples
+from tests.support import STAMP, assert_rows, contents, frame, sale, statement, store_with, tuples
+from tillwright import Store
 from tillwright.functions.images import from_image
 from tillwright.operators.skew import MAX_GROUP_ROWS, can_broadcast, sparing_session
 from tillwright.plans.changes import masters, verdicts
@@ -148,6 +150,35 @@ def test_repeated_attempts_on_a_hot_key_take_few_passes(spark, tmp_path):
     assert passes.call_count <= 3
 
 
+def test_slots_that_are_settled_and_related_to_nothing_are_not_grouped(spark):
+    stored = frame(spark, "slot string, tabla string, link_slot string, name string", [("a",), ("b",)])
+    queue = [(1, "UPDATE", "a"), (2, "UPDATE", "b"), (3, "UPDATE", "c", "d")]
+    statements = frame(spark, "seq bigint, operacion string, slot string, new_slot string", queue)
+    groups = dict(tuples(verdicts._related_slots(statements.selectExpr("*", "seq = 2 AS corrected"), stored)))
+    assert groups.keys() == {"b", "c", "d"}
+    assert groups["b"] != groups["c"] == groups["d"]
+
+
+def test_each_table_reads_only_its_own_endings_from_a_queue_with_nulls_and_repeats(spark, tmp_path, capsys):
+    queue = [
+        statement(1, "UPDATE", on("cliente", "c1", ""), telefono=None, ciudad_fk="Cali"),
+        statement(2, "UPDATE", on("ciudad", "Cali", "Buga")),
+        statement(3, "DELETE", on("cliente", None)),
+        statement(4, "UPDATE", on("cliente", "c2", "c1"), ciudad_fk=None),
+    ]
+    tables = {
+        "cambio_maestro": queue * 2,
+        "cliente": [{"documento": key, "nombre": "Ana", "telefono": "1"} for key in ("c1", "c2")],
+        "venta": [sale(1, cliente_fk="c1"), sale(2), sale(3, cliente_fk="c2")],
+    }
+    with patch.object(Store, "commit", autospec=True, side_effect=Store.commit) as commit:
+        _, outcomes = apply_and_compare(spark, tmp_path, tables)
+    assert list(outcomes.values()) == ["applied", "applied", "not_found", "applied"]
+    commit.call_args.kwargs["replace"]["cliente"].explain("formatted")
+    folders = re.findall(r"PartitionFilters: .*tabla#\d+ = (\w+)", capsys.readouterr().out)
+    assert sorted(folders) == ["ciudad", "ciudad", "cliente", "cliente"]
+
+
 def test_a_second_run_applies_nothing(spark, tmp_path):
     store = store_with(spark, tmp_path, cambio_maestro=[statement(1, "INSERT", on("sucursal", None), nombre="Norte")])
     once = apply_master_changes(store, store["cambio_maestro"])

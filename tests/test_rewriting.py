@@ -4,14 +4,17 @@ from datetime import datetime
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import STAMP, assert_rows, frame, sale, shuffled_rows, statement, store_with, tuples
 from tillwright import Store
 from tillwright.operators.sets import absent_for_sorting, sift
 from tillwright.plans.changes.keys import all_at_once, relink_sales
+from tillwright.plans.changes.rewriting import with_changed_sales
 from tillwright.plans.changes.sales import apply_sale_changes
 from tillwright.plans.migration.migrate import migrate
-from tillwright.schema import WIDE_LOG
+from tillwright.schema import SALE, WIDE_LOG
+from tillwright.sources.store import Rewrite
 
 N_SALES = 3000
 
@@ -67,6 +70,19 @@ def test_statements_do_not_shuffle_the_other_sales(tight, laid_out, tmp_path):
     assert tuples(changed.period("venta", june, None).select("id_venta")) == [(5,)]
 
 
+@pytest.mark.parametrize(("last_changed", "n_scans"), [(4, 1), (200, 2)])
+def test_few_changes_take_one_scan_even_of_null_and_repeated_ids(tight, tmp_path, capsys, last_changed, n_scans):
+    sales = [sale(n, cantidad=1) for n in (None, None, 0, 1, *range(N_SALES))]
+    touched = Rewrite([], store_with(tight, tmp_path, venta=sales)["venta"], in_order=True)
+    ids = [None, -1, *range(1, last_changed + 1)]
+    changed = frame(tight, SALE.ddl, [sale(n, cantidad=2) for n in ids]).withColumn("deleted", F.expr("id_venta <=> 3"))
+    rows = with_changed_sales(touched, changed).rows
+    rows.explain("formatted")
+    assert capsys.readouterr().out.count("ReadSchema") == n_scans
+    kept = [(n, 1) for n in (0, 0, *range(last_changed + 1, N_SALES))]
+    assert_rows(rows.select("id_venta", "cantidad"), [*kept, *((n, 2) for n in ids if n != 3)])
+
+
 def test_a_large_log_adds_and_audits_only_its_new_sales(tight, laid_out):
     new_ids = range(N_SALES, N_SALES + 500)
     log = frame(tight, WIDE_LOG.ddl, [sale(n, cantidad=2) for n in (*reversed(new_ids), *range(500))])

@@ -30,7 +30,7 @@ from tillwright.schema import (
 )
 from tillwright.sources.layout import no_rows
 from tillwright.sources.store import Store
-from tillwright.workspace import in_parallel, in_scratch, materialize
+from tillwright.workspace import in_parallel, in_scratch, materialize, materialize_by
 
 # The ``audit_id`` of each audit row that a key change caused, with the ``seq`` of its statement.
 CASCADES = "audited_cascades"
@@ -60,11 +60,12 @@ def apply_master_changes(store: Store, statements: DataFrame) -> Store:
 
     outline = valid.select("seq", "tabla", "operacion", "slot", "new_slot", "sets_link", "link_slot", "name")
     verdicts = settle(outline, *_stored_surroundings(sparing, outline))
-    applied = valid.join(verdicts.statements.where(F.isnull("reason")), "seq")
+    accepted = verdicts.statements.where(F.isnull("reason"))
+    applied = valid.join(accepted, "seq")
     endings, hops = in_parallel(
         store.spark,
         {
-            "endings": lambda: materialize(_row_endings(applied)),
+            "endings": lambda: materialize_by(_row_endings(applied, accepted), "tabla"),
             "hops": lambda: materialize(_hops_of_sales(applied, verdicts.heirs), store.spark),
         },
     ).values()
@@ -75,7 +76,7 @@ def apply_master_changes(store: Store, statements: DataFrame) -> Store:
         table.name: _changed_table(table, relink(sparing[table.name], table, mapping), endings) for table in MASTERS
     }
     refused = verdicts.statements.select("seq", "reason").dropna()
-    ledgers = pending.ledger_entries(MASTER_STATEMENTS, checked, applied.select("seq"), refused)
+    ledgers = pending.ledger_entries(MASTER_STATEMENTS, checked, accepted.select("seq"), refused)
     if hops.isEmpty():
         no_cascades = no_rows(store.spark, f"audit_id {ID}, seq {ID}")
         return store.commit(replace=replaced, append={**ledgers, CASCADES: no_cascades})
@@ -175,22 +176,24 @@ def _stored_surroundings(tables: Tables, statements: DataFrame) -> tuple[DataFra
     by_key = stored.join(slots, "slot", "left_semi")
     names = statements.select("name").union(by_key.select("name")).distinct()
     by_name = lookup(stored.where(F.isnotnull("name")), names, "name", "left_semi")
-    met = by_key.unionByName(by_name)
-    cities = stored.where(F.col("tabla") == CITY.name).join(met.selectExpr("link_slot AS slot").distinct(), "slot")
     references = reference_counts(tables).select(slot_of(F.col("tabla"), F.col("clave")).alias("slot"), "n_rows")
-    written = in_parallel(
+    met, links = in_parallel(
         statements.sparkSession,
         {
-            "rows": lambda: materialize(met.unionByName(cities).distinct()),
+            "rows": lambda: materialize(by_key.unionByName(by_name)),
             "references": lambda: materialize(references.join(slots, "slot", "left_semi")),
         },
-    )
-    return written["rows"], written["references"]
+    ).values()
+    cities = stored.where(F.col("tabla") == CITY.name).join(met.selectExpr("link_slot AS slot").distinct(), "slot")
+    return materialize(met.unionByName(cities).distinct()), links
+
 
+def _row_endings(applied: DataFrame, accepted: DataFrame) -> DataFrame:
+    """How each written row ends up: its keys, whether it is deleted, and the last value written to each column.
 
-def _row_endings(applied: DataFrame) -> DataFrame:
-    """How each written row ends up: its keys, whether it is deleted, and the last value written to each column."""
-    registrations = applied.where(F.isnotnull("registers")).select(
+    ``accepted`` has only the verdicts of the ``applied`` statements, which suffice to register their cities.
+    """
+    registrations = accepted.where(F.isnotnull("registers")).select(
         "seq",
         F.lit(CITY.name).alias("tabla"),
         F.lit(INSERT).alias("operacion"),
@@ -225,8 +228,10 @@ def _hops_of_sales(applied: DataFrame, heirs: DataFrame) -> DataFrame:
 
 def _changed_table(table: Table, stored: DataFrame, endings: DataFrame) -> DataFrame:
     """Lay the endings over the stored rows. A written link takes the key that its parent ends up with."""
-    parent_keys = endings.selectExpr("row AS parent", "final_key AS parent_key")
-    own = lookup(endings.where(F.col("tabla") == table.name), parent_keys, "parent", "left")
+    own = endings.where(F.col("tabla") == table.name)
+    if table.links:
+        parents = endings.where(F.col("tabla") == table.links[0].parent)
+        own = lookup(own, parents.selectExpr("row AS parent", "final_key AS parent_key"), "parent", "left")
     key = F.col(table.key.name)
     rows = stored.join(own.where(F.isnotnull("stored_key")), key.cast("string") == F.col("stored_key"), "left")
     rows = rows.unionByName(own.where(F.isnull("stored_key")), allowMissingColumns=True)

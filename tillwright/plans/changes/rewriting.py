@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tillwright.functions.times import month_of
-from tillwright.operators.replay import merge
+from tillwright.operators.replay import merge, with_key_in
 from tillwright.operators.sets import sift
+from tillwright.operators.skew import can_broadcast
 from tillwright.schema import SALE
 from tillwright.sources.store import Rewrite
 
@@ -14,7 +15,12 @@ def with_changed_sales(touched: Rewrite, changed: DataFrame) -> Rewrite:
 
     Sales that are surely unchanged pass the join by. If their files have the table's layout, they are not shuffled.
     """
-    candidates, unchanged = sift(touched.rows, changed, ["id_venta"])
+    ids = changed.select("id_venta")
+    candidates, unchanged = sift(touched.rows, ids, ["id_venta"])
+    if unchanged is not None and can_broadcast(ids):
+        # The ids themselves leave no sale in doubt, which saves the scan for candidates.
+        candidates = candidates.limit(0)
+        unchanged = with_key_in(touched.rows, ids.hint("broadcast"), ["id_venta"], "left_anti")
     merged = merge(candidates, changed, ["id_venta"])
     if unchanged is None:
         return Rewrite(touched.files, merged)

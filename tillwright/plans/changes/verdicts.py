@@ -77,17 +77,18 @@ def settle(statements: DataFrame, stored: DataFrame, references: DataFrame) -> V
     guessed, groups, verdicts, all_heirs = guess.columns, None, [], []
     for passes in count(1):
         met, heirs = _meet_rows(guess, stored)
-        inherited = references.join(heirs, "slot")
+        inherited = materialize(references.join(heirs, "slot"))
         traced = materialize(_trace_rows(met, stored, heirs))
         reassessed = _reassess(traced, _conflicts(traced, inherited))
         assessed, found = materialize_and_measure(reassessed, wrong=F.count_if("corrected"), waits=F.count("waits_for"))
         if not found["wrong"]:
+            settled = union_all([*verdicts, assessed]).select("seq", "reason", "row", "parent", "registers")
             return Verdicts(
-                union_all([*verdicts, assessed]).select("seq", "reason", "row", "parent", "registers"),
+                materialize(settled) if verdicts else settled,
                 union_all([*all_heirs, inherited]).select("slot", "row", "since").distinct(),
             )
         if passes >= PASSES_OVER_ALL:
-            groups = materialize(_related_slots(statements, stored)) if groups is None else groups
+            groups = materialize(_related_slots(assessed, stored)) if groups is None else groups
             changing = groups.join(assessed.where("corrected").select("slot").distinct(), "slot").select("group")
             groups = materialize(lookup(groups, changing.distinct(), "group", "left_semi"))
             verdicts.append(lookup(assessed, groups, "slot", "left_anti"))
@@ -100,13 +101,15 @@ def _related_slots(statements: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``group`` of each ``slot``. Statements on different groups cannot affect each other.
 
     A key change relates two slots, and a name relates its holders. A link relates a row to its parent, unless that
-    parent is stored and no statement can take it away.
+    parent is stored and no statement can take it away. A slot that is related to nothing is listed only if one of
+    its statements was ``corrected``; otherwise it is settled.
     """
     leaving = statements.where(is_operation(DELETE) | F.isnotnull("new_slot")).select("slot").distinct()
     lasting = stored.join(leaving, "slot", "left_anti").selectExpr("slot AS link_slot", "true AS parent_lasts")
     rows = lookup(statements.unionByName(stored, allowMissingColumns=True), lasting, "link_slot", "left")
     parent = F.when(F.isnull("parent_lasts"), F.col("link_slot"))
-    others = F.array("slot", "new_slot", parent, F.concat("tabla", F.lit("="), "name"))
+    itself = F.when(F.col("corrected"), F.col("slot"))
+    others = F.array(itself, "new_slot", parent, F.concat("tabla", F.lit("="), "name"))
     return connected_components(rows.select("slot", F.explode(others)).toDF("a", "b").dropna()).toDF("slot", "group")
 
 
@@ -150,18 +153,19 @@ def _meet_rows(guess: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFram
     """The statements with the rows that they find at their key, new key and link, and the heirs of the slots."""
     visits = materialize(_visit_slots(guess, stored))
     # An offer yields to a row that was carried in before it. A carry brings whatever its statement found.
-    offers = visits.where(F.col("event") == _OFFER).selectExpr("mark AS node", "found AS next", "mark AS value")
-    carries = visits.where((F.col("event") == _VACATE) & F.isnotnull("mark")).selectExpr("mark", "found", "NULL")
-    rows = follow_chains(offers.union(carries)).selectExpr("node AS mark", "value AS row").dropna()
+    offers, carries = F.col("event") == _OFFER, (F.col("event") == _VACATE) & F.isnotnull("mark")
+    nodes = visits.where(offers | carries).select("mark", "found", F.when(offers, F.col("mark")))
+    rows = follow_chains(nodes.toDF("node", "next", "value")).selectExpr("node AS mark", "value AS row").dropna()
 
     roles = [F.expr(f"max(row) FILTER (WHERE role = '{role}') AS at_{role}") for role in ("key", "new_key", "link")]
+    contested = F.expr("bool_or(role = 'new_key' AND found IS NOT NULL) AS new_key_contested")
+    telling = visits.where(F.isnotnull("found") | F.isnotnull("waits_for"))
     found = (
-        lookup(visits.where(F.isnotnull("found")), rows.withColumnRenamed("mark", "found"), "found", "left")
+        lookup(telling, rows.withColumnRenamed("mark", "found"), "found", "left")
         .groupBy("seq")
-        .agg(*roles, F.bool_or(F.col("role") == "new_key").alias("new_key_contested"))
+        .agg(*roles, contested, F.max("waits_for").alias("waits_for"))
     )
-    waiting = visits.select("seq", "waits_for").dropna()
-    met = guess.join(found, "seq", "left").join(waiting, "seq", "left")
+    met = guess.join(found, "seq", "left")
     arrivals = visits.where(F.col("event").isin(_OFFER, _CARRY)).join(rows, "mark")
     heirs = least_per_group(arrivals.selectExpr("slot", "seq AS since", "row"), ["slot"], ["since"])
     written = in_parallel(guess.sparkSession, {"met": lambda: materialize(met), "heirs": lambda: materialize(heirs)})
@@ -221,7 +225,8 @@ def _trace_rows(met: DataFrame, stored: DataFrame, heirs: DataFrame) -> DataFram
     )
     starts = stored.selectExpr("tabla", "slot AS row", "name", "link_slot", "true AS sets_link", "true AS effective")
     successions = heirs.selectExpr("slot AS link_slot", "row AS heir", "since")
-    events = lookup(statements.unionByName(starts, allowMissingColumns=True), successions, "link_slot", "left")
+    writes = statements.unionByName(starts, allowMissingColumns=True)
+    events = lookup(writes, successions, "link_slot", "left")
 
     vacant = F.when(F.isnull("heir") | F.isnotnull("since"), F.col("link_slot"))
     link = F.struct(
@@ -234,7 +239,7 @@ def _trace_rows(met: DataFrame, stored: DataFrame, heirs: DataFrame) -> DataFram
         "old_name": F.when(F.col("effective"), F.col("name")),
         "old_link": F.when(F.col("effective") & F.col("sets_link"), F.col("link")),
     }
-    return Timeline.of(events, ["row"], ["seq"]).look_back(last=written).rows
+    return Timeline.of(events, ["row"], ["seq"], keys_like=writes).look_back(last=written).rows
 
 
 def _conflicts(traced: DataFrame, inherited: DataFrame) -> DataFrame:

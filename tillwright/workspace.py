@@ -77,6 +77,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, compression:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """``materialize`` with a folder for each of a column's few values, so that a filter on it reads no other rows."""
+    path = work_folder(rows.sparkSession, "step")
+    rows.write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_in_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
     """``materialize`` ahead of a step that multiplies rows. A task reads a bounded number of files, however small."""
     path = work_folder(rows.sparkSession, "step")
