@@ -75,7 +75,7 @@ def test_a_statement_reads_one_folder_and_searches_it_by_key(small_store, plan_o
 
 
 def test_jobs_scan_the_sales_only_a_few_times(sample_data, tmp_path):
-    limits = {"cascade_key_update": 4, "publish_reports": 4, "update_sales": 3, "sales_by_key": 1}
+    limits = {"cascade_key_update": 4, "publish_reports": 3, "update_sales": 3, "sales_by_key": 1}
     command = [sys.executable, "-m", "tests.scan_counts", sample_data / "sf0.001", tmp_path, *limits]
     scans = json.loads(subprocess.run(command, capture_output=True, check=True, timeout=900).stdout.splitlines()[-1])
     assert {name: 0 < scans[name] <= most for name, most in limits.items()} == dict.fromkeys(limits, True), scans

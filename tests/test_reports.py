@@ -6,9 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, duckdb_result, sale, tuples, write_tables
+from tests.support import assert_rows, duckdb_result, frame, sale, tuples, write_tables
 from tillwright.plans.changes.bulk import delete_rows
-from tillwright.plans.reports import loyalty, queries, rankings, revenue, routines
+from tillwright.plans.reports import loyalty, publish, queries, rankings, revenue, routines
 from tillwright.plans.reports.publish import publish_reports
 from tillwright.schema import SALE
 
@@ -65,6 +65,15 @@ def test_a_rerun_replaces_all_reports(spark, small_copy, tmp_path):
     assert len(plain) == 7
 
 
+def test_totals_of_one_scan_keep_links_apart_and_count_null_keys_and_repeats(crowded):
+    priced = sale(1, vendedor_fk="x", producto_fk="", cantidad=2, precio_unitario=Decimal(5))
+    sales = frame(crowded, SALE.ddl, [*[priced] * 7, sale(2, producto_fk="x"), sale(3)])
+    (per_seller, hot_sellers), (per_product, hot_products) = publish._totals_by(sales, "vendedor_fk", "producto_fk")
+    assert_rows(per_seller, [("x", 7, 70), (None, 2, None)])
+    assert_rows(per_product, [("", 7, 70), ("x", 1, None), (None, 1, None)])
+    assert [sales.where(hot.matches()).count() for hot in (hot_sellers, hot_products)] == [7, 7]
+
+
 def test_estimated_customers_are_within_five_percent(spark, any_store):
     exact = """
         SELECT ciudad, period, count(*), count(DISTINCT cliente_fk) FROM (

catch_up_store: total sellers and products in one scan of the sales

Symptom: Publishing the reports scanned all sales once for the totals of sellers and again for those of products.
Evidence: Each of the two scans read 173 thousand rows. The whole catch-up read 6,120,484 rows, 2,530,066 of them sales.
Fix: One scan and one aggregate give both totals and their hot keys, so the reports scan the sales three times, not four.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 6005 -> 3768 s, shuffle 8.03 -> 7.73 GB, spill 0.00 -> 0.00 GB, read 8.83 -> 7.95 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 420 -> 420 MB; at 6 GB of input CPU 22611 -> 14032 s, shuffle 81.40 -> 78.91 GB, spill 4.85 -> 5.06 GB, read 54.93 -> 51.91 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 906 -> 1074 MB; with hot keys, at 1 GB of input CPU 3000 -> 2810 s, shuffle 5.54 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 5.28 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 331 -> 369 MB.

@@ -1,7 +1,5 @@
 """The standard reports, computed from one state of the store and published together."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from tillwright.plans.reports.attribution import sales_totals
 from tillwright.schema import SALE, Tables
 from tillwright.sources.outputs import publish
 from tillwright.sources.store import Store
-from tillwright.workspace import in_parallel, materialize, scratch
+from tillwright.workspace import materialize, scratch
 
 # What each report is about, what it answers and how much: the columns of the one-table digest.
 _DIGEST_COLUMNS = {
@@ -30,13 +28,13 @@ _DIGEST_COLUMNS = {
 def publish_reports(spark: SparkSession, store_folder: str, output_folder: str) -> Tables:
     """Write each report as plain Parquet to ``output_folder/<report>``, in place of an earlier run's.
 
-    Sales are scanned four times, each for a few columns: by seller, by product, by city and product, and by
-    customer and product. The first two also tell the other two which keys are hot.
+    Sales are scanned three times, each for a few columns: for the totals of sellers and of products, by city and
+    product, and by customer and product. The first also tells the other two which keys are hot.
     """
     tables = Store.open(spark, store_folder)
     with scratch(spark):
-        links = {link: partial(_totals_by, tables[SALE.name], link) for link in ("vendedor_fk", "producto_fk")}
-        (per_seller, hot_sellers), (per_product, hot_products) = in_parallel(spark, links).values()
+        by_link = _totals_by(tables[SALE.name], "vendedor_fk", "producto_fk")
+        (per_seller, hot_sellers), (per_product, hot_products) = by_link
         totals = materialize(rankings.city_product_totals(tables, hot_sellers))
         reports = {
             "revenue_by_city": revenue.revenue_by_city(tables, per_seller),
@@ -68,6 +66,13 @@ def digest(published: Tables) -> DataFrame:
     )
 
 
-def _totals_by(sales: DataFrame, link: str) -> tuple[DataFrame, HotKeys]:
-    totals = materialize(sales_totals(sales, link))
-    return totals, HotKeys([link], {}) if can_broadcast(sales) else hot_keys_by_size(totals, [link], F.col("n_ventas"))
+def _totals_by(sales: DataFrame, *links: str) -> list[tuple[DataFrame, HotKeys]]:
+    """The totals and the hot keys of each link, all from one scan."""
+    keyed = sales.select("*", F.posexplode(F.array(*links)).alias("link", "key"))
+    all_totals = materialize(sales_totals(keyed, "link", "key"))
+    by_link = []
+    for position, link in enumerate(links):
+        totals = all_totals.where(F.col("link") == position).drop("link").withColumnRenamed("key", link)
+        hot = HotKeys([link], {}) if can_broadcast(sales) else hot_keys_by_size(totals, [link], F.col("n_ventas"))
+        by_link.append((totals, hot))
+    return by_link
